@@ -70,12 +70,6 @@ def log_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return F.ln(positive(numerator) / positive(denominator))
 
 
-def clip(number: ColumnOrName, lowest: float, highest: float) -> Column:
-    """The number, moved inside the given bounds. Null stays null."""
-    number = as_column(number)
-    return F.when(number < lowest, lowest).when(number > highest, highest).otherwise(number)
-
-
 def varies(number: ColumnOrName) -> Column:
     """Aggregate: whether a group holds two different numbers.
 

@@ -5,3 +5,23 @@ Spark's state store would then have to hold every key for ever. These jobs keep
 tables instead, where a micro-batch opens only the partitions that it touches. Every step can be
 repeated without effect, so a batch that Spark replays after a stop neither loses nor doubles rows.
 """
+
+from twintape.streaming.candles import stream_repaired_candles, stream_session_candles
+from twintape.streaming.ingest import stream_candle_ingest, stream_trade_ingest
+from twintape.streaming.trades import (
+    stream_latest_trades,
+    stream_trade_candles,
+    stream_trading_bursts,
+    stream_venue_deviation,
+)
+
+__all__ = [
+    "stream_candle_ingest",
+    "stream_latest_trades",
+    "stream_repaired_candles",
+    "stream_session_candles",
+    "stream_trade_candles",
+    "stream_trade_ingest",
+    "stream_trading_bursts",
+    "stream_venue_deviation",
+]
