@@ -1,23 +1,98 @@
-"""Running plain SQL over a data folder, and comparing results."""
+"""Building small inputs, running plain SQL over a data folder, and comparing results."""
 
+import json
+import uuid
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from twintape.plain_sql import plain_sql
+from twintape.settings import PAIRED_VALUES
 from twintape.sources.tables import SCHEMAS
 
+BARS = "key_name string, ts timestamp_ntz, open double, high double, low double, close double, volume double"
+ALIGNED = "key_name string, day date, " + ", ".join(f"{name} double" for name in PAIRED_VALUES)
+TRADES = (
+    "venue string, key_name string, trade_id bigint, ts timestamp_ntz, price double, qty double, side string"
+)
+
+
+class Stop(Exception):
+    """Stands in for whatever ends a job early."""
+
+
+def day(number: int) -> date:
+    """Day 1 is 2023-01-01."""
+    return date(2022, 12, 31) + timedelta(days=number)
+
+
+def at(number: int, hours: float = 0, **more: float) -> datetime:
+    """A time on a numbered day."""
+    return datetime(2022, 12, 31) + timedelta(days=number, hours=hours, **more)
+
+
+def epoch_ms(time: datetime) -> int:
+    return (time - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
+
+
+def iso(time: datetime) -> str:
+    return time.isoformat(timespec="milliseconds") + "Z"
+
+
+def arrow(rows: Iterable[tuple], schema: str) -> pa.Table:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
+def frame(rows: Iterable[tuple], schema: str) -> DataFrame:
+    return SparkSession.active().createDataFrame(arrow(rows, schema), schema)
+
+
+def land(data_dir: str, table: str, rows: Iterable[tuple] | pa.Table) -> None:
+    """Add one file to an input table."""
+    folder = Path(data_dir, f"{table}.parquet")
+    folder.mkdir(parents=True, exist_ok=True)
+    records = rows if isinstance(rows, pa.Table) else arrow(rows, SCHEMAS[table])
+    pq.write_table(records, folder / f"{uuid.uuid4().hex}.parquet")
+
+
+def page(page_id: int, venue: str, symbol: str, page_no: int, body: object) -> tuple:
+    """A row of candle_pages or trade_pages. A list is written as JSON; text is taken as it is."""
+    return page_id, venue, symbol, page_no, at(1), json.dumps(body) if isinstance(body, list) else body
+
+
+def catalogue(page_id: int, venue: str, snapshot: int, symbols: Iterable[str]) -> tuple:
+    """A row of catalogue_pages."""
+    body = {name: {} for name in symbols} if venue == "anchor" else [{"instrument_id": name} for name in symbols]
+    return page_id, venue, day(snapshot), json.dumps(body)
+
+
+def steady_history(key_name: str, days: int = 400, **edits: dict[int, float | None]) -> list[tuple]:
+    """Aligned rows on which both venues show 100, 110, 90, 105, apart from `edits` by column and day."""
+    usual = dict(zip(PAIRED_VALUES, (100.0, 110.0, 90.0, 105.0, 1.0) * 2, strict=True))
+    return [
+        (key_name, day(number), *(edits.get(name, {}).get(number, value) for name, value in usual.items()))
+        for number in range(1, days + 1)
+    ]
+
 
 def expected(name: str, data_dir: str | Path) -> pa.Table:
-    """The result of a plain SQL statement over the tables in a folder."""
+    """The result of a plain SQL statement over the tables in a folder. Absent tables are empty."""
     with duckdb.connect() as database:
         for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():
                 database.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(table)
+            else:
+                database.register(table, arrow([], SCHEMAS[table]))
         return database.sql(plain_sql(name)).to_arrow_table()
 
 
