@@ -72,7 +72,8 @@ def test_a_flat_run_ends_at_a_gap_a_null_or_another_price():
 
 
 def test_the_hour_at_which_the_targets_day_starts_is_recovered():
-    anchor = frame([bar(at(1, hours), 100.0 + hours) for hours in range(0, 240, 4)], BARS)
-    closing_at_eight = frame([bar(at(n), 100.0 + 24 * n + 4) for n in range(1, 9)], BARS)
+    starts = [hours + late for hours in range(0, 240, 4) for late in (0.5, 0)]
+    anchor = frame([bar(at(1, hours), 100.0 + hours) for hours in starts], BARS)
+    closing_at_eight = frame([bar(at(n), 100.0 + 24 * n + 4.5) for n in range(1, 9)], BARS)
     best = session_offsets(anchor, closing_at_eight).where("is_best")
     assert rows_of(best, "offset_hours", "days", "median_dev") == [(8, 8, 0.0)]

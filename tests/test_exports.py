@@ -26,7 +26,7 @@ from tests.support import (
     steady_history,
 )
 
-AWKWARD_NAMES = [" lead", "trail ", 'q"uo,te', "back\\", "two\nlines", "币", "1e5", "007", "a=b%20*", "#x", "Case", "CASE", ""]
+AWKWARD_NAMES = [" a", "a ", 'q"uo,te', "back\\", "two\nlines", "币", "1e5", "007", "a=b%20*", "#x", "Case", "CASE", ""]
 
 
 def lines(folder):
@@ -89,7 +89,7 @@ def test_trade_files_hold_the_latest_trades_as_the_venue_serves_them(spark, land
 def test_a_history_file_has_every_day_of_either_venue_but_the_last_two(spark, landing, out):
     land(landing, "catalogue_pages", [catalogue(1, "anchor", 1, ["A/B"]), catalogue(2, "target", 1, ["A-B"])])
     anchor = page(1, "anchor", "A/B", 0, [[epoch_ms(at(1, 16)), 1, 2, 0.5, 1.5, 9]])
-    target = page(2, "target", "A-B", 0, [[iso(at(n, hours)), 3, 3, 3, 3, 1] for n, hours in [(3, 16), (3, 8), (5, 16)]])
+    target = page(2, "target", "A-B", 0, [[iso(ts), 3, 3, 3, 3, 1] for ts in (at(3, 16), at(3, 8), at(5, 16))])
     land(landing, "candle_pages", [anchor, target])
     plans.full_history_export(spark, landing, out)
     assert lines(f"{out}/histories/v000001/csv/target_name=A-B") == [

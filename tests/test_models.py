@@ -46,14 +46,14 @@ def test_close_estimates_beat_the_anchors_close(spark, small):
     days = plans.target_close_estimate(spark, small).toPandas()
     assert (np.isfinite(days.estimate) & (days.estimate > 0)).all()
     known = days.query("close_target > 0")
-    errors = {name: (known[name] / known.close_target - 1).abs().clip(upper=0.02).mean() for name in known.columns[2:]}
+    errors = (known[["estimate", "close_anchor"]].div(known.close_target, axis=0) - 1).abs().clip(upper=0.02).mean()
     assert errors["estimate"] < 0.9 * errors["close_anchor"]
 
 
 def test_a_close_estimate_never_sees_that_days_target(aligned):
     moved = F.col("close_target") * F.when(F.col("day") >= LATER, 1.01).otherwise(1)
     results = [
-        rows_of(forecasts.estimate_target_closes(rows, DEFAULT_CUTOFF).where(F.col("day") <= LATER).drop("close_target"))
+        rows_of(forecasts.estimate_target_closes(rows, DEFAULT_CUTOFF).where(F.col("day") <= LATER), "day", "estimate")
         for rows in (aligned, aligned.withColumn("close_target", moved).repartition(5))
     ]
     assert results[0] == results[1]

@@ -16,6 +16,10 @@ def entries(*rows):
     return frame([(key, day(number), version) for key, number, version in rows], "key string, day date, version int")
 
 
+def highest_version(pool):
+    return newest(pool, ["key"], ["version"])
+
+
 def contents(table):
     return [(key, when.day, version) for key, when, version in rows_of(table.read())]
 
@@ -47,38 +51,37 @@ def test_the_slower_of_two_writers_fails(spark, out):
 def test_a_merge_rewrites_only_the_partitions_that_it_touches(table):
     before = table.read()
     arriving = entries(("a", 1, 0), ("c", 4, 2), ("e", 1, 1))
-    table.merge(arriving, ["key"], lambda pool: newest(pool, ["key"], ["version"]))
+    table.merge(arriving, ["key"], highest_version)
     assert contents(table) == [("a", 1, 1), ("b", 1, 1), ("c", 4, 2), ("d", 3, 1), ("e", 1, 1)]
     [shared_file] = set(before.inputFiles()) & set(table.read().inputFiles())
     assert str(day(3)) in shared_file
     assert before.count() == 4
 
 
-def test_inserting_known_rows_publishes_nothing(spark, table):
+def test_inserting_skips_known_keys_in_any_partition(table):
     for _ in range(2):
         table.insert_new(entries(("a", 9, 9), ("e", 1, 1)), ["key"])
     assert contents(table) == [("a", 1, 1), ("b", 1, 1), ("c", 2, 1), ("d", 3, 1), ("e", 1, 1)]
-    assert len(Editions(spark, table.path).names()) == 2
 
 
 def test_replacing_can_empty_a_table(table):
-    table.replace(table.read().select("key"), entries())
+    table.replace(table.read().select("day"), entries())
     assert contents(table) == []
     assert table.read().columns == ["key", "day", "version"]
 
 
-def test_compacting_frees_the_editions_that_appends_made(table):
+def test_a_partition_scattered_by_appends_is_gathered_again(table, monkeypatch):
+    monkeypatch.setattr("twintape.storage.table._MAX_PIECES", 2)
     table.append(entries(("e", 1, 1)))
-    rows = contents(table)
     assert table.superseded_editions() == []
-    table.compact()
-    assert contents(table) == rows
+    table.append(entries(("f", 1, 1), ("g", 2, 1)))
+    assert [key for key, *_ in contents(table)] == list("abcdefg")
     assert table.superseded_editions() == [f"{table.path}/v000002"]
 
 
 def test_a_table_keeps_the_partitioning_that_it_was_created_with(spark, table):
     reopened = Table(spark, table.path, by_hash("key", 4))
-    reopened.replace(entries(("a", 1, 0)).select("key"), entries(("a", 1, 2)))
+    reopened.merge(entries(("a", 1, 2)), ["key"], highest_version)
     assert contents(table) == [("a", 1, 2), ("b", 1, 1), ("c", 2, 1), ("d", 3, 1)]
 
 

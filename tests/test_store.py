@@ -4,8 +4,7 @@ import pytest
 
 from twintape import plans
 from twintape.settings import Rules
-from twintape.storage.editions import Editions
-from twintape.storage.table import Table, by_month
+from twintape.storage.table import Table
 
 from tests.support import Stop, assert_same_rows, at, day, epoch_ms, expected, iso, land, page, rows_of
 
@@ -14,13 +13,14 @@ def test_a_stopped_candle_merge_leaves_the_table_readable(spark, tiny, out, stop
     stop_before("bars/v000002")
     with pytest.raises(Stop):
         plans.merge_candle_pages(spark, tiny, out)
-    assert_same_rows(Table(spark, f"{out}/bars", by_month("ts")).read(), expected("archived_bars", tiny))
+    assert_same_rows(Table(spark, f"{out}/bars").read(), expected("archived_bars", tiny))
 
     merged = plans.merge_candle_pages(spark, tiny, out)
     assert_same_rows(merged, expected("merge_candle_pages", tiny))
+    stored = Table(spark, f"{out}/bars").read()
     again = plans.merge_candle_pages(spark, tiny, out)
     assert_same_rows(again.where("change = 'kept'").drop("change"), merged.drop("change"))
-    assert Editions(spark, f"{out}/bars").names() == ["v000001", "v000002"]
+    assert_same_rows(Table(spark, f"{out}/bars").read(), stored)
 
 
 def test_a_stored_trade_stays_even_where_a_page_disagrees(spark, landing, out):

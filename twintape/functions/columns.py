@@ -16,6 +16,14 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def once(costly: Column) -> Column:
+    """Keep the optimizer from copying an expression into every later filter on its result.
+
+    Filters can't be pushed below the generator that produces their column. One fits in each `select`.
+    """
+    return F.explode(F.array(costly))
+
+
 def with_total(label: ColumnOrName) -> Column:
     """Emit each row under its own label and under 'all', so that one aggregation yields both."""
     return F.explode(F.array(label, F.lit("all")))

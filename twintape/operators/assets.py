@@ -73,7 +73,7 @@ def triangles(markets: DataFrame) -> DataFrame:
     asset with very many markets is never joined with itself.
     """
     edges = markets.where("base <> quote").select("base", "quote")
-    fan_out = edges.groupBy("base").count()
+    fan_out = materialize(edges.groupBy("base").count())
     x_has_fewer = F.col("x_quotes") <= F.col("b_quotes")
     ends = {
         "narrow": F.when(x_has_fewer, F.col("x")).otherwise(F.col("b")),

@@ -118,18 +118,19 @@ def session_offsets(anchor_bars: DataFrame, target: DataFrame) -> DataFrame:
         .withColumns({"day": F.date_sub(date_of("ts"), days_back), "hour": F.hour("ts") + 24 * days_back})
     )
     hour = F.col("hour")
-    closes = [F.max_by("close", F.when(hour.between(offset, offset + 23), hour)) for offset in offsets]
-    daily = placed.groupBy("key_name", "day").agg(F.array(*closes).alias("closes"))
-
-    deviations = (
-        daily.join(dated(target).select("key_name", "day", "close"), ["key_name", "day"])
-        .select("key_name", "close", F.posexplode("closes").alias("step", "anchor_close"))
-        .withColumn("dev", relative_deviation(positive("anchor_close"), positive("close")))
-        .where(F.isnotnull("dev"))
-    )
-    fits = deviations.groupBy("key_name", (F.col("step") * offsets.step).alias("offset_hours")).agg(
-        F.count("*").alias("days"), F.median("dev").alias("median_dev")
-    )
+    closes = [
+        F.max_by("close", F.when(hour.between(offset, offset + 23), F.col("ts"))).alias(f"close_{offset}")
+        for offset in offsets
+    ]
+    days = placed.groupBy("key_name", "day").agg(*closes).join(dated(target), ["key_name", "day"])
+
+    def fit(offset: int) -> Column:
+        dev = relative_deviation(positive(f"close_{offset}"), positive("close"))
+        summary = [F.count(dev).alias("days"), F.median(dev).alias("median_dev")]
+        return F.struct(F.lit(offset).alias("offset_hours"), *summary)
+
+    pairs = days.groupBy("key_name").agg(F.array(*map(fit, offsets)).alias("fits"))
+    fits = pairs.select("key_name", F.inline("fits")).where("days > 0")
     best_first = Window.partitionBy("key_name").orderBy("median_dev", "offset_hours")
     return fits.withColumn("is_best", F.row_number().over(best_first) == 1)
 

@@ -20,7 +20,7 @@ from twintape.sources.quarantine import screened_pages
 from twintape.sources.trades import native_copies
 from twintape.storage import csv_files
 from twintape.storage.editions import Editions
-from twintape.storage.scratch import output_folder
+from twintape.storage.scratch import materialize, output_folder
 
 
 def reconciled_panel(
@@ -41,7 +41,7 @@ def reconciled_panel(
     """
     output_dir = output_folder(spark, output_dir)
     _, candle_pages, trade_pages = screened_pages(spark, data_dir, KINDS, output_dir, strict)
-    symbols = read_current_symbols(spark, data_dir)
+    symbols = materialize(read_current_symbols(spark, data_dir))
     candidates = pairs.eligibility(symbols, align(*paged_daily_candles(candle_pages, rules)), rules)
     drawn = _key_names(pairs.draw_accepted(candidates, count, seed))
     repaired = repair(align(*paged_daily_candles(_pages_of(candle_pages, drawn), rules)), rules)

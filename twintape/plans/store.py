@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from twintape.operators.align import align
 from twintape.operators.pairs import unambiguous_pairs
+from twintape.operators.ranking import newest
 from twintape.operators.repair import reconcile, repair
 from twintape.operators.reshape import stack_venues
+from twintape.plans.anomalies import repair_anomalies
 from twintape.plans.candles import paged_daily_candles
 from twintape.plans.pairs import read_current_symbols
 from twintape.settings import BAR_KEY, DEFAULT_RULES, PAIR_BUCKETS, TRADE_KEY, VALUES, VENUES, Rules
-from twintape.sources.bars import all_paged_bars, read_bars
+from twintape.sources.bars import ARCHIVE_PRECEDENCE, all_paged_copies, paged_bars, read_bars, read_copies
+from twintape.sources.pages import PAGE_PRECEDENCE
 from twintape.sources.quarantine import screened_pages
 from twintape.sources.trades import paged_trades, read_trades
 from twintape.storage.scratch import materialize, output_folder
@@ -46,13 +49,18 @@ def merge_candle_pages(
 ) -> DataFrame:
     """Upsert the landed candle pages into the table `bars`, which starts out as the archives.
 
-    Returns the table, with the `change` that this run made to each bar: 'inserted', 'updated' or 'kept'.
+    Each stored bar records its last `change` and the `merge_no` that made it. Returns the table with
+    what this run did to each bar: 'inserted', 'updated' or 'kept'.
     """
     output_dir = output_folder(spark, output_dir)
     [pages] = screened_pages(spark, data_dir, ["candle"], output_dir, strict)
-    bars = _bar_table(spark, data_dir, output_dir, rules)
-    changes = _upsert_bars(bars, materialize(all_paged_bars(pages, rules)))
-    return bars.read().join(changes.select(*BAR_KEY, "change"), list(BAR_KEY), "left").fillna({"change": "kept"})
+    bars = Table(spark, f"{output_dir}/bars", by_month("ts"))
+    if not bars.exists():
+        bars.overwrite(_offered([read_bars(spark, data_dir, venue, rules) for venue in VENUES], merge_no=0))
+    merge_no = bars.version()
+    bars.merge(_offered([paged_bars(pages, venue, rules) for venue in VENUES], merge_no), BAR_KEY, _latest_change)
+    change = F.when(F.col("merge_no") == merge_no, F.col("change")).otherwise("kept")
+    return bars.read().select(*BAR_KEY, *VALUES, change.alias("change"))
 
 
 def incremental_repair_refresh(
@@ -64,23 +72,28 @@ def incremental_repair_refresh(
     buckets: int = PAIR_BUCKETS,
     strict: bool = False,
 ) -> DataFrame:
-    """Bring the table `repaired` up to date with the landed pages, redoing only the pairs they touch.
+    """Bring the table `repaired` up to date with the landed pages, redoing only the pairs that they touch.
 
-    A new day shifts a pair's mean and standard deviation, so a touched pair is redone as a whole from
-    the table `bars`. Returns the repaired candles, with `refreshed` true for those pairs.
+    A new day shifts a pair's mean and standard deviation, so a touched pair is redone as a whole: from
+    its archived bars, overlaid with those that this and earlier runs kept in `paged_bars`. Returns the
+    repaired candles, with `refreshed` true for the touched pairs.
     """
     output_dir = output_folder(spark, output_dir)
     [pages] = screened_pages(spark, data_dir, ["candle"], output_dir, strict)
-    bars = _bar_table(spark, data_dir, output_dir, rules)
     repaired = Table(spark, f"{output_dir}/repaired", by_hash("key_name", buckets))
     if not repaired.exists():
-        repaired.overwrite(reconcile(bars.read(), rules))
+        repaired.overwrite(repair_anomalies(spark, data_dir, rules=rules))
+
+    landed = materialize(all_paged_copies(pages, rules))
+    overlay = Table(spark, f"{output_dir}/paged_bars", by_month("ts"))
+    overlay.merge(landed, BAR_KEY, lambda pool: newest(pool, BAR_KEY, PAGE_PRECEDENCE))
 
-    landed = materialize(all_paged_bars(pages, rules))
-    _upsert_bars(bars, landed)
-    # All pairs in the pages count, not just the changed ones: a stopped run may have merged their bars.
     touched = materialize(landed.select("key_name").distinct())
-    repaired.refresh(bars, touched, lambda pair_bars: reconcile(pair_bars, rules))
+    archived = stack_venues(*(read_copies(spark, data_dir, venue, rules) for venue in VENUES))
+    copies = archived.unionByName(overlay.read(), allowMissingColumns=True).join(touched, "key_name", "left_semi")
+    # Archived copies have no page_id, and null sorts lowest, so a paged bar always beats them.
+    repaired.replace(touched, reconcile(newest(copies, BAR_KEY, ["page_id", *ARCHIVE_PRECEDENCE]), rules))
+
     marks = touched.withColumn("refreshed", F.lit(True))
     return repaired.read().join(marks, "key_name", "left").fillna({"refreshed": False})
 
@@ -102,23 +115,18 @@ def merge_trade_pages(
     return _merge_report(before, offered, trades.read())
 
 
-def _bar_table(spark: SparkSession, data_dir: str, output_dir: str, rules: Rules) -> Table:
-    """The stored bars of both venues, loaded from the archives on first use."""
-    bars = Table(spark, f"{output_dir}/bars", by_month("ts"))
-    if not bars.exists():
-        bars.overwrite(stack_venues(*(read_bars(spark, data_dir, venue, rules) for venue in VENUES)))
-    return bars
-
-
-def _upsert_bars(bars: Table, landed: DataFrame) -> DataFrame:
-    """Store the landed bars that are new or differ, and return them with their `change`."""
-    values = F.struct(*VALUES)
-    stored = bars.matching(landed.select(*BAR_KEY)).select(*BAR_KEY, values.alias("stored"))
-    change = F.when(F.isnull("stored"), "inserted").when(F.col("stored") != values, "updated")
-    compared = landed.join(stored, list(BAR_KEY), "left").select(*landed.columns, change.alias("change"))
-    changes = materialize(compared.where(F.isnotnull("change")))
-    bars.replace(changes.select(*BAR_KEY), changes.drop("change"))
-    return changes
+def _offered(bars_by_venue: list[DataFrame], merge_no: int) -> DataFrame:
+    """Bars as they would be stored if the table had none with their keys."""
+    bars = stack_venues(*bars_by_venue).select(*BAR_KEY, *VALUES)
+    return bars.withColumns({"change": F.lit("inserted"), "merge_no": F.lit(merge_no)})
+
+
+def _latest_change(pool: DataFrame) -> DataFrame:
+    """Of a stored and an offered bar, the offered one as an update if a value differs, else the stored one."""
+    version = F.struct("merge_no", "change", F.struct(*VALUES).alias("values"))
+    older, newer = F.min(version), F.max(version)
+    kept = F.when(older["values"] == newer["values"], older).otherwise(newer.withField("change", F.lit("updated")))
+    return pool.groupBy(*BAR_KEY).agg(kept.alias("bar")).select(*BAR_KEY, "bar.values.*", "bar.change", "bar.merge_no")
 
 
 def _merge_report(before: DataFrame, offered: DataFrame, after: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Queries over the trade archives."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from twintape.functions.symbols import on_venue
+from twintape.functions.times import hours
 from twintape.operators import sketches, trades
 from twintape.settings import ANCHOR, DEFAULT_RULES, TARGET, Rules
 from twintape.sources.bars import read_bars
@@ -26,8 +28,11 @@ def trades_to_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trades_against_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the anchor's published four-hour bars against its own trades."""
-    anchor_trades = trades.executed(read_trades(spark, data_dir).where(on_venue(ANCHOR)))
-    return trades.check_against_bars(anchor_trades, read_bars(spark, data_dir, ANCHOR))
+    copies = read_trade_copies(spark, data_dir).where(on_venue(ANCHOR))
+    # Bars go back much further than trades, and those that ended before the first trade needn't be shuffled.
+    first_trade = copies.select(F.min("ts")).scalar()
+    bars = read_bars(spark, data_dir, ANCHOR).where(F.col("ts") > first_trade - hours(ANCHOR.bar_hours))
+    return trades.check_against_bars(trades.executed(distinct_trades(copies)), bars)
 
 
 def trade_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,13 @@ the columns that tell which is the newest.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twintape.functions.columns import once
 from twintape.functions.numbers import finite, parse_number, parse_whole_number
 from twintape.functions.symbols import key_name
 from twintape.functions.times import from_epoch_ms, label_session, parse_iso_time
 from twintape.operators.ranking import newest
 from twintape.operators.reshape import stack_venues
-from twintape.settings import ANCHOR, BAR_KEY, DEFAULT_RULES, TARGET, VALUES, Rules, Venue
+from twintape.settings import ANCHOR, DEFAULT_RULES, TARGET, VALUES, Rules, Venue
 from twintape.sources.pages import PAGE_PRECEDENCE, page_records
 from twintape.sources.tables import read_table
 
@@ -33,9 +34,12 @@ def archived_copies(records: DataFrame, venue: Venue, rules: Rules = DEFAULT_RUL
 def paged_copies(pages: DataFrame, venue: Venue, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Type the records of a venue's candle pages: arrays of time, open, high, low, close and volume."""
     time, *values = (F.get("record", position) for position in range(1 + len(VALUES)))
-    start = from_epoch_ms(parse_whole_number(time)) if venue == ANCHOR else parse_iso_time(time)
-    numbers = [parse_number(value) for value in values]
-    return _typed(page_records(pages, "candle", venue), venue, rules, start, numbers, PAGE_PRECEDENCE)
+    if venue == ANCHOR:
+        time, start = parse_whole_number(time), from_epoch_ms("time")
+    else:
+        time, start = parse_iso_time(time), F.col("time")
+    records = page_records(pages, "candle", venue).withColumn("time", once(time))
+    return _typed(records, venue, rules, start, [parse_number(value) for value in values], PAGE_PRECEDENCE)
 
 
 def paged_bars(pages: DataFrame, venue: Venue, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -44,10 +48,9 @@ def paged_bars(pages: DataFrame, venue: Venue, rules: Rules = DEFAULT_RULES) ->
     return bars.drop("page_no", "record_no")
 
 
-def all_paged_bars(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The newest copy of each bar in both venues' candle pages, under a `venue` column."""
-    bars = stack_venues(paged_bars(pages, ANCHOR, rules), paged_bars(pages, TARGET, rules))
-    return bars.select(*BAR_KEY, *VALUES)
+def all_paged_copies(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The records of both venues' candle pages, under a `venue` column."""
+    return stack_venues(paged_copies(pages, ANCHOR, rules), paged_copies(pages, TARGET, rules))
 
 
 def read_copies(spark: SparkSession, data_dir: str, venue: Venue, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -1,10 +1,12 @@
 """Parsing and checking landed responses. A *page* is one response, with its JSON text in `body`."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twintape.functions.columns import once
 from twintape.functions.symbols import on_venue
 from twintape.settings import ANCHOR, TARGET, VENUES, Venue
+from twintape.sources.tables import read_table
 
 KINDS = ("catalogue", "candle", "trade")
 
@@ -31,10 +33,20 @@ _STANDARD_JSON = {
 }
 
 
+def read_pages(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """The landed pages of one kind."""
+    return spread(read_table(spark, data_dir, f"{kind}_pages"))
+
+
+def spread(pages: DataFrame) -> DataFrame:
+    """Give every core some pages. JSON compresses so well that one small file can take minutes to parse."""
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    return pages.repartition(cores, "page_id") if pages.rdd.getNumPartitions() < cores else pages
+
+
 def parse_bodies(pages: DataFrame, schema: str) -> DataFrame:
     """Add `records`: the body read as an array or map of `schema`, or null if it has another shape."""
-    # A generator keeps the optimizer from copying the parse into every filter on its result.
-    parsed = pages.select("*", F.explode(F.array(_parse_enveloped(schema))).alias("envelope"))
+    parsed = pages.withColumn("envelope", once(_parse_enveloped(schema)))
     records = F.when(_is_whole(F.col("envelope")), F.get("envelope.content", 0))
     elements = F.map_values(records) if schema.startswith("map") else records
     return parsed.withColumn("records", F.when(~F.exists(elements, F.isnull), records)).drop("envelope")

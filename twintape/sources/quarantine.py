@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from twintape.functions.symbols import on_venue
 from twintape.settings import Venue
-from twintape.sources.pages import check_pages
-from twintape.sources.tables import read_table
+from twintape.sources.pages import check_pages, read_pages
 from twintape.storage.scratch import output_folder
 from twintape.storage.table import Table, by_value
 
@@ -47,7 +46,7 @@ def screened_pages(
     venue: Venue | None = None,
 ) -> list[DataFrame]:
     """Read the landed pages of each kind, or only one venue's, once the malformed ones are in quarantine."""
-    tables = [read_table(spark, data_dir, f"{kind}_pages") for kind in kinds]
+    tables = [read_pages(spark, data_dir, kind) for kind in kinds]
     if venue:
         tables = [pages.where(on_venue(venue)) for pages in tables]
     set_aside(list(map(check_pages, tables, kinds)), output_folder(spark, output_dir), strict)

@@ -7,6 +7,7 @@ a trade many times, so the `*_copies` functions keep every delivery.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twintape.functions.columns import once
 from twintape.functions.numbers import finite, parse_number, parse_whole_number
 from twintape.functions.symbols import key_name
 from twintape.functions.times import from_epoch_ms, parse_iso_time
@@ -71,8 +72,8 @@ def native_copies(pages: DataFrame, venue: Venue) -> DataFrame:
             parse_number("record.size").alias("size"),
             F.nullif("record.side", F.lit("")).alias("side"),
         ]
-    typed = records.select(key_name("symbol", venue), *fields, *PAGE_PRECEDENCE).withColumn("ts", ts)
-    return typed.dropna(subset=["trade_id", "ts"])
+    typed = records.select(key_name("symbol", venue), *fields, *PAGE_PRECEDENCE)
+    return typed.withColumn("ts", once(F.when(F.isnotnull("trade_id"), ts))).where(F.isnotnull("ts"))
 
 
 def paged_copies(pages: DataFrame) -> DataFrame:

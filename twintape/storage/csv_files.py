@@ -1,58 +1,75 @@
 """The layouts of the CSV exports, each with a writer and a matching reader."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twintape.functions.numbers import format_amount
+from twintape.session import setting
 from twintape.settings import ANCHOR, PAIRED_VALUES, TARGET, VENUES, Venue
 
+
+class _Field(NamedTuple):
+    heading: str
+    column: str
+    kind: str
+
+
 # The headings that consumers of the candle files expect, 'Hight' included.
 _DATE_HEADING = "DateTime"
 _VALUE_HEADINGS = ("Open", "Hight", "Low", "Close", "Volume")
-_PAIRED_HEADINGS = tuple(f"{heading}_{venue.name}" for venue in VENUES for heading in _VALUE_HEADINGS)
+_PAIRED_HEADINGS = [f"{heading}_{venue.name}" for venue in VENUES for heading in _VALUE_HEADINGS]
+
+_PAIR_NAMES = ("anchor_name", "key_name", "target_name")
+
+_HISTORY_LAYOUT = (
+    _Field(_DATE_HEADING, "day", "date"),
+    *(_Field(heading, name, "double") for heading, name in zip(_PAIRED_HEADINGS, PAIRED_VALUES, strict=True)),
+)
 
-# Trade files follow each venue's payload: its field names as headings, then our column and its type.
+# Trade files keep the field names of each venue's responses.
 _TRADE_LAYOUTS = {
     ANCHOR: (
-        ("id", "trade_id", "bigint"),
-        ("price", "price", "double"),
-        ("qty", "qty", "double"),
-        ("quoteQty", "quote_qty", "double"),
-        ("time", "time_ms", "bigint"),
-        ("isBuyerMaker", "is_buyer_maker", "boolean"),
-        ("isBestMatch", "is_best_match", "boolean"),
+        _Field("id", "trade_id", "bigint"),
+        _Field("price", "price", "double"),
+        _Field("qty", "qty", "double"),
+        _Field("quoteQty", "quote_qty", "double"),
+        _Field("time", "time_ms", "bigint"),
+        _Field("isBuyerMaker", "is_buyer_maker", "boolean"),
+        _Field("isBestMatch", "is_best_match", "boolean"),
     ),
     TARGET: (
-        ("timestamp", "time_iso", "string"),
-        ("trade_id", "trade_id", "bigint"),
-        ("price", "price", "double"),
-        ("size", "size", "double"),
-        ("side", "side", "string"),
+        _Field("timestamp", "time_iso", "string"),
+        _Field("trade_id", "trade_id", "bigint"),
+        _Field("price", "price", "double"),
+        _Field("size", "size", "double"),
+        _Field("side", "side", "string"),
     ),
 }
 
-# RFC 4180 quoting, and no trimming: outer spaces are part of a name.
+# RFC 4180 quoting, and no trimming: outer spaces are part of a name. Readers fail on any other layout.
 _DIALECT = {
-    "header": True,
     "escape": '"',
     "lineSep": "\n",
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
 }
 
 
 def write_pairs(pairs: DataFrame, path: str) -> None:
-    """Write the pair list."""
-    listed = pairs.select("anchor_name", "key_name", "target_name").orderBy("key_name", "anchor_name", "target_name")
-    listed.write.options(**_DIALECT).csv(path)
+    """Write the pair list, in order of name."""
+    pairs.select(*_PAIR_NAMES).orderBy(*_PAIR_NAMES).write.options(**_DIALECT).csv(path, header=True)
 
 
 def read_pairs(spark: SparkSession, path: str) -> DataFrame:
     """Read a pair list back."""
-    return _read(spark, path, ["anchor_name string", "key_name string", "target_name string"]).fillna("")
+    schema = ", ".join(f"{name} string" for name in _PAIR_NAMES)
+    return spark.read.options(**_DIALECT).csv(path, schema, header=True).fillna("")
 
 
 def write_panel(panel: DataFrame, key_names: Sequence[str], path: str) -> None:
@@ -62,61 +79,55 @@ def write_panel(panel: DataFrame, key_names: Sequence[str], path: str) -> None:
     header = panel.sparkSession.range(1).select(F.lit(None).cast("date"), *map(F.lit, headings))
     cells = [format_amount(name).alias(name) for name in panel.columns[1:]]
     lines = panel.select("day", F.col("day").cast("string").alias("date"), *cells).union(header)
-    in_order = lines.repartition(1).sortWithinPartitions(F.asc_nulls_first("day")).drop("day")
-    in_order.write.options(**{**_DIALECT, "header": False}).csv(path)
+    lines.repartition(1).sortWithinPartitions(F.asc_nulls_first("day")).drop("day").write.options(**_DIALECT).csv(path)
 
 
 def read_panel(spark: SparkSession, path: str, pair_count: int) -> DataFrame:
     """Read a wide panel back."""
-    values = (f"{name}_{place} double" for place in range(1, pair_count + 1) for name in PAIRED_VALUES)
-    return _read(spark, path, ["day date", *values])
+    names = [f"{name}_{place}" for place in range(1, pair_count + 1) for name in PAIRED_VALUES]
+    lines = spark.read.options(**_DIALECT).csv(path, ", ".join(f"{name} string" for name in ("day", *names)))
+    days = lines.where(F.col("day") != _DATE_HEADING)
+    return days.selectExpr("date(day) AS day", *(f"double({name}) AS {name}" for name in names))
 
 
 def write_trades(trades: DataFrame, venue: Venue, path: str) -> None:
     """Write a venue's latest trades as one file per key_name, ordered as that venue serves them."""
-    cells = [
-        (format_amount(name) if kind == "double" else F.col(name)).alias(heading)
-        for heading, name, kind in _TRADE_LAYOUTS[venue]
-    ]
+    layout = _TRADE_LAYOUTS[venue]
+    amounts = {field.column: format_amount(field.column) for field in layout if field.kind == "double"}
     order = F.desc("recency") if venue == ANCHOR else F.asc("recency")
-    _write_per_name(trades, "key_name", order, cells, path)
+    _write_per_name(_in_files(trades, "key_name", order).withColumns(amounts), "key_name", layout, path, ",")
 
 
 def read_trades(spark: SparkSession, venue: Venue, path: str) -> DataFrame:
     """Read a venue's trade files back."""
-    return _read_per_name(spark, path, "key_name", [f"{name} {kind}" for _, name, kind in _TRADE_LAYOUTS[venue]])
+    return _read_per_name(spark, "key_name", _TRADE_LAYOUTS[venue], path, ",")
 
 
 def write_histories(candles: DataFrame, path: str) -> None:
     """Write paired daily candles as one semicolon-separated file per target_name, in day order."""
-    cells = [
-        F.col(name).alias(heading)
-        for name, heading in zip(("day", *PAIRED_VALUES), (_DATE_HEADING, *_PAIRED_HEADINGS), strict=True)
-    ]
-    _write_per_name(candles, "target_name", F.asc("day"), cells, path, separator=";")
+    _write_per_name(_in_files(candles, "target_name", F.asc("day")), "target_name", _HISTORY_LAYOUT, path, ";")
 
 
 def read_histories(spark: SparkSession, path: str) -> DataFrame:
     """Read history files back."""
-    fields = ["day date", *(f"{name} double" for name in PAIRED_VALUES)]
-    return _read_per_name(spark, path, "target_name", fields, separator=";")
+    return _read_per_name(spark, "target_name", _HISTORY_LAYOUT, path, ";")
 
 
-def _write_per_name(
-    rows: DataFrame, name: str, order: Column, cells: Sequence[Column], path: str, separator: str = ","
-) -> None:
+def _in_files(rows: DataFrame, name: str, order: Column) -> DataFrame:
     # The cost lies in opening many small files, so the number of tasks must not follow the bytes.
     tasks = rows.sparkSession.sparkContext.defaultParallelism
-    lines = rows.repartition(tasks, name).sortWithinPartitions(name, order).select(name, *cells)
-    lines.write.partitionBy(name).options(**_DIALECT, sep=separator).csv(path)
+    return rows.repartition(tasks, name).sortWithinPartitions(name, order)
 
 
-def _read_per_name(
-    spark: SparkSession, path: str, name: str, fields: Sequence[str], separator: str = ","
-) -> DataFrame:
-    rows = _read(spark, path, [*fields, f"{name} string"], separator).fillna({name: ""})
-    return rows.select(name, *rows.columns[:-1])
+def _write_per_name(rows: DataFrame, name: str, layout: Sequence[_Field], path: str, separator: str) -> None:
+    lines = rows.selectExpr(name, *(f"{field.column} AS {field.heading}" for field in layout))
+    lines.write.partitionBy(name).options(**_DIALECT).csv(path, sep=separator, header=True)
 
 
-def _read(spark: SparkSession, path: str, fields: Sequence[str], separator: str = ",") -> DataFrame:
-    return spark.read.schema(", ".join(fields)).options(**_DIALECT, sep=separator, mode="FAILFAST").csv(path)
+def _read_per_name(spark: SparkSession, name: str, layout: Sequence[_Field], path: str, separator: str) -> DataFrame:
+    schema = ", ".join([*(f"{field.heading} {field.kind}" for field in layout), f"{name} string"])
+    # By default Spark would start a task for every folder, just to list its one file.
+    tasks = spark.sparkContext.defaultParallelism
+    with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
+        lines = spark.read.options(**_DIALECT).csv(path, schema, sep=separator, header=True)
+    return lines.fillna({name: ""}).selectExpr(name, *(f"{field.heading} AS {field.column}" for field in layout))

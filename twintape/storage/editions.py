@@ -38,13 +38,19 @@ class Editions:
         found = [name for name in self._files.names_in(self.path) if re.fullmatch(r"v\d{6,}", name)]
         return sorted(found, key=lambda name: int(name[1:]))
 
+    def latest_number(self) -> int:
+        """The number of the current edition; 0 before the first."""
+        while self._files.exists(f"{self.path}/{_name(self._seen + 1)}"):
+            self._seen += 1
+        return self._seen
+
     def exists(self) -> bool:
         """Whether anything has been published."""
-        return self._latest_number() > 0
+        return self.latest_number() > 0
 
     def current(self) -> str:
         """The folder of the current edition."""
-        number = self._latest_number()
+        number = self.latest_number()
         if number == 0:
             raise FileNotFoundError(f"nothing has been published in {self.path}")
         return f"{self.path}/{_name(number)}"
@@ -52,19 +58,13 @@ class Editions:
     @contextmanager
     def publish(self) -> Iterator[Draft]:
         """Give out a draft, and publish it if the `with` block ends without an error."""
-        name = _name(self._latest_number() + 1)
+        name = _name(self.latest_number() + 1)
         folder = NewFolder(self._spark, f"{self.path}/_draft-{uuid.uuid4().hex}")
         try:
             yield Draft(folder.path, name)
             folder.move_to(f"{self.path}/{name}")
-        except Exception:
+        finally:
             folder.discard()
-            raise
-
-    def _latest_number(self) -> int:
-        while self._files.exists(f"{self.path}/{_name(self._seen + 1)}"):
-            self._seen += 1
-        return self._seen
 
 
 def _name(number: int) -> str:

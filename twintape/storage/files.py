@@ -50,13 +50,16 @@ class NewFolder(FileSystem):
         self.path = path
 
     def move_to(self, destination: str) -> None:
+        """Rename the folder to a path that must not exist yet."""
         if self.exists(destination):
             raise FileExistsError(f"another writer has created {destination}")
         if not self._hadoop.rename(self._path(self.path), self._path(destination)):
             raise OSError(f"could not move {self.path} to {destination}")
 
     def discard(self) -> None:
+        """Remove the folder, unless it has been moved."""
         self._hadoop.delete(self._path(self.path), True)
 
     def discard_at_exit(self) -> None:
+        """Remove the folder when the application ends."""
         self._hadoop.deleteOnExit(self._path(self.path))

@@ -33,21 +33,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and survives the loss of executors. It also tells the planner the true size
     of the rows, so a later join broadcasts them only if they really are small.
     """
-    spark = rows.sparkSession
-    folder = NewFolder(spark, f"{shared_folder(spark)}/twintape-scratch-{uuid.uuid4().hex}")
+    folder = _scratch_folder(rows.sparkSession)
     folder.discard_at_exit()
-    rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _write_and_read(rows, folder)
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for the actions inside a `with` block, unless the caller already has."""
-    if rows.is_cached:
-        yield rows
-        return
-    rows.persist()
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but only for the length of a `with` block, which suits a long-running stream."""
+    folder = _scratch_folder(rows.sparkSession)
     try:
-        yield rows
+        yield _write_and_read(rows, folder)
     finally:
-        rows.unpersist()
+        folder.discard()
+
+
+def _scratch_folder(spark: SparkSession) -> NewFolder:
+    return NewFolder(spark, f"{shared_folder(spark)}/twintape-scratch-{uuid.uuid4().hex}")
+
+
+def _write_and_read(rows: DataFrame, folder: NewFolder) -> DataFrame:
+    path = f"{folder.path}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,11 +1,12 @@
 """A partitioned Parquet table that can be merged into without a table-format plug-in.
 
-Each change is published as one edition. It holds only the partitions that the change rewrote or
-added to, and a short list that points to the earlier editions for the rest. A merge therefore
-rewrites no more than it touches, and a stop at any moment leaves the table as it was.
+Each change is published as one edition. It holds only the partitions that the change rewrote or added
+to, and a short list that points to the earlier editions for the rest. A merge therefore rewrites no more
+than it touches, and a stop at any moment leaves the table as it was.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 
@@ -15,51 +16,63 @@ from pyspark.sql.types import StructType
 
 from twintape.storage.editions import Editions
 from twintape.storage.files import FileSystem
-from twintape.storage.scratch import cached
+from twintape.storage.scratch import staged
+
+Transform = Callable[[DataFrame], DataFrame]
 
 _CONTENTS_FILE = "contents.json"
 _PART = "part"
+# A partition that appends have spread over this many editions is rewritten as one with the next append.
+_MAX_PIECES = 32
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A SQL expression over one column, whose few, plain values name a table's partitions."""
+    """A SQL expression over one column, whose few, plain and non-null values name a table's partitions."""
 
     column: str
     label: str
 
 
 def by_value(column: str) -> Partitioning:
+    """One partition for each value of a column that has only a few."""
     return Partitioning(column, column)
 
 
 def by_day(column: str) -> Partitioning:
+    """One partition for each date of a time."""
     return Partitioning(column, f"string(date({column}))")
 
 
 def by_month(column: str) -> Partitioning:
+    """One partition for each month of a time or date."""
     return Partitioning(column, f"left(string(date({column})), 7)")
 
 
 def by_hash(column: str, buckets: int) -> Partitioning:
+    """A fixed number of partitions, with equal values in the same one."""
     return Partitioning(column, f"string(pmod(xxhash64({column}), {buckets:d}))")
 
 
 class Table:
-    """The table at `path`. `partitioning` applies if it is new; an existing table keeps its own."""
+    """The table at `path`. `partitioning` is needed only to create it; an existing table keeps its own."""
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning) -> None:
+    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None) -> None:
         self.path = path
         self._spark = spark
         self._files = FileSystem(spark, path)
         self._editions = Editions(spark, path)
-        self._partitioning = partitioning
-        if self.exists():
-            self._partitioning = Partitioning(**self._contents()["partitioning"])
+        is_new = partitioning is not None and not self.exists()
+        self._partitioning = partitioning if is_new else Partitioning(**self._contents()["partitioning"])
 
     def exists(self) -> bool:
+        """Whether the table has been written, even without rows."""
         return self._editions.exists()
 
+    def version(self) -> int:
+        """How many changes the table has had."""
+        return self._editions.latest_number()
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as they are now, of all or some partitions. Later changes don't affect them."""
         contents = self._contents()
@@ -73,61 +86,60 @@ class Table:
             return self._spark.createDataFrame([], schema).limit(0)
         return self._spark.read.schema(schema).parquet(*folders)
 
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that equal a row of `keys` in all its columns."""
-        partitions = self._partitions_of(keys) if self._partitioning.column in keys.columns else None
-        return self.read(partitions).join(keys, keys.columns, "left_semi")
-
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         self._publish(rows, kept_pieces=[])
 
     def append(self, rows: DataFrame) -> None:
-        """Add `rows` without rewriting anything."""
-        self._publish(rows, self._pieces())
+        """Add `rows` beside the stored ones."""
+        pieces = Counter(partition for partition, _ in self._pieces())
+        if scattered := {partition for partition, count in pieces.items() if count >= _MAX_PIECES}:
+            self._rewrite(scattered, lambda stored: stored.unionByName(rows))
+        else:
+            self._publish(rows, self._pieces())
 
     def insert_new(self, rows: DataFrame, on: Sequence[str]) -> None:
         """Append those of `rows` whose columns `on` match no stored row."""
         if not self.exists():
             self.overwrite(rows)
             return
-        with cached(rows), cached(rows.join(self.matching(rows.select(*on)), list(on), "left_anti")) as new:
-            if not new.isEmpty():
-                self.append(new)
+        with staged(rows) as arrived:
+            if not arrived.isEmpty():
+                self.append(arrived.join(self._matching(arrived.select(*on)), list(on), "left_anti"))
 
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Delete the stored rows that match `keys` and add `rows`, in one step."""
-        with cached(keys), cached(rows):
-            located = keys if self._partitioning.column in keys.columns else self.matching(keys)
-            partitions = self._partitions_of(located, rows)
-            if partitions:
-                staying = self.read(partitions).join(keys, keys.columns, "left_anti")
-                untouched = [piece for piece in self._pieces() if piece[0] not in partitions]
-                self._publish(staying.unionByName(rows), untouched)
-
-    def merge(self, rows: DataFrame, on: Sequence[str], resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Pool `rows` with the stored rows that match in `on`, and store what `resolve` keeps of them."""
+    def merge(self, rows: DataFrame, on: Sequence[str], resolve: Transform) -> None:
+        """Pool `rows` with the stored rows that match them in `on`, and store what `resolve` keeps of them.
+
+        `resolve` first thins out `rows` alone, so it must accept its own output.
+        """
         if not self.exists():
             self.overwrite(resolve(rows))
             return
-        with cached(rows), cached(rows.select(*on).distinct()) as keys:
-            self.replace(keys, resolve(self.matching(keys).unionByName(rows)))
+        with staged(resolve(rows)) as arrived:
+            keys = arrived.select(*on)
+
+            def merged(stored: DataFrame) -> DataFrame:
+                pool = stored.join(keys, list(on), "left_semi").unionByName(arrived)
+                return stored.join(keys, list(on), "left_anti").unionByName(resolve(pool))
 
-    def refresh(self, source: "Table", keys: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> None:
-        """Keep this table equal to `derive(source)` after the source changed in the groups `keys`."""
+            partitions = self._partitions_of(arrived)
+            if self._partitioning.column not in on:
+                partitions |= self._partitions_of(self._matching(keys))
+            self._rewrite(partitions, merged)
+
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Swap the groups `keys`, which must include the partition column, for their new `rows`, if any."""
+        self._rewrite(
+            self._partitions_of(keys), lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(rows)
+        )
+
+    def refresh(self, source: "Table", keys: DataFrame, derive: Transform) -> None:
+        """Keep this table equal to `derive(source)` after the source has changed in the groups `keys`."""
         if not self.exists():
             self.overwrite(derive(source.read()))
             return
-        with cached(keys.distinct()) as changed:
-            self.replace(changed, derive(source.matching(changed)))
-
-    def compact(self) -> None:
-        """Rewrite the partitions that appends have spread over several editions."""
-        pieces = self._pieces()
-        newest = dict(pieces)
-        spread = {partition for partition, edition in pieces if edition != newest[partition]}
-        if spread:
-            self._publish(self.read(spread), [piece for piece in pieces if piece[0] not in spread])
+        with staged(keys.distinct()) as changed:
+            self.replace(changed, derive(source._matching(changed)))
 
     def superseded_editions(self) -> list[str]:
         """Folders that the table no longer needs. They may go once their last reader has finished."""
@@ -142,15 +154,21 @@ class Table:
         """A [partition, edition] entry for each folder of current rows."""
         return self._contents()["pieces"] if self.exists() else []
 
-    def _partitions_of(self, rows: DataFrame, more: DataFrame | None = None) -> set[str]:
-        labels = rows.selectExpr(self._partitioning.label)
-        if more is not None:
-            labels = labels.union(more.selectExpr(self._partitioning.label))
-        return {label for (label,) in labels.distinct().collect()}
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        return {label for (label,) in rows.selectExpr(self._partitioning.label).distinct().collect()}
+
+    def _matching(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that equal a row of `keys` in all its columns."""
+        partitions = self._partitions_of(keys) if self._partitioning.column in keys.columns else None
+        return self.read(partitions).join(keys, keys.columns, "left_semi")
+
+    def _rewrite(self, partitions: Collection[str], change: Transform) -> None:
+        if partitions:
+            stored = self.read(partitions)
+            untouched = [piece for piece in self._pieces() if piece[0] not in partitions]
+            self._publish(change(stored).select(*stored.columns), untouched)
 
     def _publish(self, rows: DataFrame, kept_pieces: list[list[str]]) -> None:
-        if self.exists():
-            rows = rows.select(*StructType.fromJson(self._contents()["schema"]).names)
         with self._editions.publish() as draft:
             labelled = rows.withColumn(_PART, F.expr(self._partitioning.label))
             # Rebalancing gathers small partitions into few files and splits large ones over many tasks.

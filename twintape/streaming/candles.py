@@ -12,7 +12,7 @@ from twintape.sources.bars import ARCHIVE_PRECEDENCE, archived_copies
 from twintape.sources.tables import stream_table
 from twintape.storage.scratch import output_folder
 from twintape.storage.table import Table, by_hash, by_month
-from twintape.streaming.runner import CATCH_UP, Pace, run
+from twintape.streaming.runner import CATCH_UP, Pace, maintain
 
 
 def stream_session_candles(
@@ -37,8 +37,7 @@ def stream_session_candles(
         candles.refresh(bars, copies.select("key_name", "day"), lambda days: dated(session_candles(days, rules)))
 
     stream = _bar_stream(spark, data_dir, ANCHOR, rules, pace)
-    run(stream.withColumn("day", session_day("ts", rules.session_hour)), absorb, f"{folder}/progress", pace)
-    return candles.read()
+    return maintain(candles, stream.withColumn("day", session_day("ts", rules.session_hour)), absorb, pace)
 
 
 def stream_repaired_candles(
@@ -64,8 +63,7 @@ def stream_repaired_candles(
         candles.refresh(bars, copies.select("key_name"), lambda pair_bars: reconcile(pair_bars, rules))
 
     stream = stack_venues(*(_bar_stream(spark, data_dir, venue, rules, pace) for venue in VENUES))
-    run(stream, absorb, f"{folder}/progress", pace)
-    return candles.read()
+    return maintain(candles, stream, absorb, pace)
 
 
 def _bar_stream(spark: SparkSession, data_dir: str, venue: Venue, rules: Rules, pace: Pace) -> DataFrame:

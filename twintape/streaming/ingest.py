@@ -1,19 +1,16 @@
 """Parsing pages as they land."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from twintape.operators.ranking import newest
-from twintape.operators.reshape import stack_venues
-from twintape.settings import BAR_KEY, DEFAULT_RULES, TRADE_KEY, VENUES, Rules
+from twintape.settings import BAR_KEY, DEFAULT_RULES, TRADE_KEY, Rules
 from twintape.sources import bars, trades
-from twintape.sources.pages import PAGE_PRECEDENCE, check_pages
+from twintape.sources.pages import PAGE_PRECEDENCE, check_pages, spread
 from twintape.sources.quarantine import set_aside
 from twintape.sources.tables import stream_table
 from twintape.storage.scratch import output_folder
 from twintape.storage.table import Table, by_day, by_month
-from twintape.streaming.runner import CATCH_UP, Pace, run
+from twintape.streaming.runner import CATCH_UP, Pace, maintain
 
 
 def stream_candle_ingest(
@@ -31,13 +28,13 @@ def stream_candle_ingest(
     folder = f"{output_folder(spark, output_dir)}/candle_ingest"
     table = Table(spark, f"{folder}/bars", by_month("ts"))
 
-    def absorb(pages: DataFrame) -> None:
+    def absorb(batch: DataFrame) -> None:
+        pages = spread(batch)
         set_aside([check_pages(pages, "candle")], folder)
-        copies = stack_venues(*(bars.paged_copies(pages, venue, rules) for venue in VENUES))
-        table.merge(copies, BAR_KEY, partial(newest, keys=BAR_KEY, precedence=PAGE_PRECEDENCE))
+        table.merge(bars.all_paged_copies(pages, rules), BAR_KEY, lambda pool: newest(pool, BAR_KEY, PAGE_PRECEDENCE))
 
-    run(stream_table(spark, data_dir, "candle_pages", pace.files_per_batch), absorb, f"{folder}/progress", pace)
-    return table.read().drop("page_no", "record_no")
+    stream = stream_table(spark, data_dir, "candle_pages", pace.files_per_batch)
+    return maintain(table, stream, absorb, pace).drop("page_no", "record_no")
 
 
 def stream_trade_ingest(
@@ -47,10 +44,10 @@ def stream_trade_ingest(
     folder = f"{output_folder(spark, output_dir)}/trade_ingest"
     table = Table(spark, f"{folder}/trades", by_day("ts"))
 
-    def absorb(pages: DataFrame) -> None:
+    def absorb(batch: DataFrame) -> None:
+        pages = spread(batch)
         set_aside([check_pages(pages, "trade")], folder)
-        keep_newest = partial(newest, keys=TRADE_KEY, precedence=PAGE_PRECEDENCE)
-        table.merge(trades.paged_copies(pages), TRADE_KEY, keep_newest)
+        table.merge(trades.paged_copies(pages), TRADE_KEY, lambda pool: newest(pool, TRADE_KEY, PAGE_PRECEDENCE))
 
-    run(stream_table(spark, data_dir, "trade_pages", pace.files_per_batch), absorb, f"{folder}/progress", pace)
-    return table.read().drop(*PAGE_PRECEDENCE)
+    stream = stream_table(spark, data_dir, "trade_pages", pace.files_per_batch)
+    return maintain(table, stream, absorb, pace).drop(*PAGE_PRECEDENCE)

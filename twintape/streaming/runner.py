@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from twintape.storage.table import Table
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -23,20 +25,19 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def run(stream: DataFrame, absorb: Callable[[DataFrame], None], progress_dir: str, pace: Pace) -> None:
-    """Feed each micro-batch to `absorb`, recording in `progress_dir` which files have been taken."""
-    absorbed = []
-
-    def absorb_batch(batch: DataFrame, batch_id: int) -> None:
-        absorb(batch)
-        absorbed[:] = [batch_id]
+def maintain(table: Table, stream: DataFrame, absorb: Callable[[DataFrame], None], pace: Pace) -> DataFrame:
+    """Feed each micro-batch to `absorb`, which updates `table`, and return the table's rows at the end.
 
+    Spark records beside the table which files have been taken, so that a later run takes only new ones.
+    """
     trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
-    query = stream.writeStream.foreachBatch(absorb_batch).trigger(**trigger).start(checkpointLocation=progress_dir)
+    writer = stream.writeStream.foreachBatch(lambda batch, _: absorb(batch)).trigger(**trigger)
+    query = writer.start(checkpointLocation=f"{table.path}/progress")
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    if not absorbed:
-        # Nothing has landed. An empty batch still creates the tables, so that they can be read.
+    if not table.exists():
+        # Nothing has landed yet. An empty batch creates the table, so that it can be read.
         absorb(stream.sparkSession.createDataFrame([], stream.schema).limit(0))
+    return table.read()

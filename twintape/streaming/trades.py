@@ -1,7 +1,5 @@
 """Tables that follow both venues' trade streams."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from twintape.functions.times import floor_time
@@ -11,7 +9,7 @@ from twintape.sources.tables import stream_table
 from twintape.sources.trades import archived_copies, distinct_trades
 from twintape.storage.scratch import output_folder
 from twintape.storage.table import Table, by_day, by_hash
-from twintape.streaming.runner import CATCH_UP, Pace, run
+from twintape.streaming.runner import CATCH_UP, Pace, maintain
 
 
 def stream_latest_trades(
@@ -35,8 +33,7 @@ def stream_latest_trades(
     def absorb(copies: DataFrame) -> None:
         snapshot.merge(trades.round_amounts(copies), ["venue", "key_name"], keep_latest)
 
-    _follow(spark, data_dir, absorb, folder, pace)
-    return snapshot.read()
+    return maintain(snapshot, _trade_stream(spark, data_dir, pace), absorb, pace)
 
 
 def stream_trade_candles(
@@ -52,8 +49,8 @@ def stream_trade_candles(
         seen.insert_new(arrived, [*TRADE_KEY, "bar_start"])
         candles.refresh(seen, arrived.select("venue", "key_name", "bar_start"), trades.candles_of)
 
-    _follow(spark, data_dir, absorb, folder, pace)
-    return candles.read().drop("vwap", "buy_volume", "sell_volume")
+    stored = maintain(candles, _trade_stream(spark, data_dir, pace), absorb, pace)
+    return stored.drop("vwap", "buy_volume", "sell_volume")
 
 
 def stream_venue_deviation(
@@ -70,8 +67,7 @@ def stream_venue_deviation(
         seen.insert_new(arrived, [*TRADE_KEY, "minute_start"])
         minutes.refresh(seen, arrived.select("key_name", "minute_start"), trades.minute_deviations)
 
-    _follow(spark, data_dir, absorb, folder, pace)
-    return minutes.read()
+    return maintain(minutes, _trade_stream(spark, data_dir, pace), absorb, pace)
 
 
 def stream_trading_bursts(
@@ -100,11 +96,10 @@ def stream_trading_bursts(
         slots.refresh(seen, arrived.select("venue", "key_name", "slot_start"), trades.slot_activity)
         bursts.refresh(slots, arrived.select("venue", "key_name"), lambda rows: trades.bursts(rows, pause_minutes))
 
-    _follow(spark, data_dir, absorb, folder, pace)
-    return bursts.read()
+    return maintain(bursts, _trade_stream(spark, data_dir, pace), absorb, pace)
 
 
-def _follow(spark: SparkSession, data_dir: str, absorb: Callable[[DataFrame], None], folder: str, pace: Pace) -> None:
-    """Feed `absorb` the deliveries of both venues in common form."""
+def _trade_stream(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+    """The deliveries of both venues in common form."""
     streams = (stream_table(spark, data_dir, f"{venue.name}_trades", pace.files_per_batch) for venue in VENUES)
-    run(archived_copies(*streams), absorb, f"{folder}/progress", pace)
+    return archived_copies(*streams)
