@@ -9,16 +9,16 @@ import pytest
 from twintape import plans
 from twintape.plans.backfill import land_histories
 from twintape.sources.fetch import Paging, function_source
-from twintape.storage.table import Table, by_value
+from twintape.storage.table import Table
 
-from tests.support import Stop, at, frame, land, page, rows_of
+from tests.support import Stop, at, frame, iso, land, page, rows_of
 
 FULL, SHORT = [[]] * 200, [[]] * 199
 ONE_BY_ONE = Paging(first_wave=1, largest_wave=1)
 
 
 def stored(spark, out, name):
-    return Table(spark, f"{out}/{name}", by_value("venue")).read()
+    return Table(spark, f"{out}/{name}").read()
 
 
 def test_windows_cover_a_request_exactly(spark, landing):
@@ -41,6 +41,25 @@ def test_windows_cover_a_request_exactly(spark, landing):
     ]
 
 
+def test_overlapping_and_touching_requests_are_fetched_once(spark, landing):
+    stretches = [(1, 50), (1, 50), (2, 3), (50, 60), (61, 62), (90, 80)]
+    land(landing, "backfill_requests", [(n, "anchor", "A/B", at(a), at(b)) for n, (a, b) in enumerate(stretches)])
+    assert rows_of(plans.merged_backfill_plan(spark, landing), "window_start", "window_end", "requests") == [
+        (at(1), at(60), 4),
+        (at(61), at(62), 1),
+    ]
+
+
+def test_nearby_gaps_share_a_page_and_a_long_gap_takes_several(spark, landing):
+    land(landing, "anchor_bars", [])
+    land(landing, "target_bars", [(n, "A-B", 0, iso(at(n, 16)), *["1"] * 5) for n in (1, 3, 6, 300)])
+    assert rows_of(plans.gap_refetch_plan(spark, landing)) == [
+        ("target", "A-B", at(2, 16), at(43, 16), 3, 39),
+        ("target", "A-B", at(43, 16), at(243, 16), 1, 200),
+        ("target", "A-B", at(243, 16), at(300, 16), 1, 57),
+    ]
+
+
 @pytest.mark.parametrize(
     ("paging", "short_history"),
     [

@@ -6,7 +6,7 @@ import statistics
 import pytest
 
 from twintape import plans
-from twintape.operators import diagnosis, iterative, scoring
+from twintape.operators import blame, iterative, scoring
 from twintape.operators.repair import repair, side_effects
 from twintape.operators.resample import trim_head
 from twintape.settings import Rules
@@ -125,8 +125,16 @@ def test_trailing_scores_stay_exact_after_a_huge_deviation_has_expired():
 
 def test_blame_goes_to_the_venue_that_left_its_neighbours():
     edits = {"open_anchor": {1: 150}, "close_target": {20: 150}, "low_anchor": {30: 80}, "low_target": {30: 100}}
-    assert rows_of(diagnosis.blame(scoring.score(histories(AB=edits))), "field", "baseline", "blamed") == [
+    assert rows_of(blame.blame(scoring.score(histories(AB=edits))), "field", "baseline", "blamed") == [
         ("close", 105.0, "target"),
         ("low", 90.0, "unclear"),
         ("open", 100.0, "anchor"),
     ]
+
+
+def test_repair_by_blame_avoids_the_side_effects_of_the_standard_repair():
+    anchor_spike = {"open_anchor": {30: 150}}
+    edits = {"close_target": {10: 150, 400: 150}, "open_target": {11: 160}, **anchor_spike}
+    repaired = rows_of(blame.repair_blamed(scoring.score(histories(AB=edits))))
+    assert [row[:-1] for row in repaired] == steady_history("AB", **anchor_spike)
+    assert {row[1]: row[-1] for row in repaired if row[-1]} == {day(10): 1, day(11): 1, day(400): 1}

@@ -13,7 +13,9 @@ def test_a_stopped_candle_merge_leaves_the_table_readable(spark, tiny, out, stop
     stop_before("bars/v000002")
     with pytest.raises(Stop):
         plans.merge_candle_pages(spark, tiny, out)
-    assert_same_rows(Table(spark, f"{out}/bars").read(), expected("archived_bars", tiny))
+    unmerged = Table(spark, f"{out}/bars").read()
+    assert_same_rows(unmerged.drop("change", "merge_no"), expected("archived_bars", tiny))
+    assert set(rows_of(unmerged, "change", "merge_no")) == {("inserted", 0)}
 
     merged = plans.merge_candle_pages(spark, tiny, out)
     assert_same_rows(merged, expected("merge_candle_pages", tiny))

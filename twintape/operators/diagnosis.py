@@ -1,4 +1,4 @@
-"""Why the venues disagree: which one erred, on which days, and whether the rules suit the data."""
+"""On which days the venues disagree at large, and whether the threshold and session hour suit the data."""
 
 from collections.abc import Sequence
 
@@ -9,43 +9,8 @@ from twintape.functions.numbers import positive, relative_deviation
 from twintape.functions.times import date_of
 from twintape.operators.align import pair_up, round_values
 from twintape.operators.resample import dated, fill_days, stamped
-from twintape.operators.reshape import per_field
-from twintape.operators.scoring import score
-from twintape.settings import ANCHOR, DEFAULT_RULES, PRICES, TARGET, VENUES, Rules
-
-# Distances from the baseline that differ by no more than this share of it count as equal.
-_BLAME_MARGIN = 1e-6
-
-
-def blame(scored: DataFrame, neighbours: int = 3) -> DataFrame:
-    """For each flagged price, the venue that lies further from the median of the neighbouring rows."""
-    by_day = Window.partitionBy("key_name").orderBy("day")
-    both_venues = F.struct(*(f"{field}_{venue.name}" for field in PRICES for venue in VENUES))
-    offsets = [offset for offset in range(-neighbours, neighbours + 1) if offset]
-    flagged_days = (
-        scored.withColumn("prices", both_venues)
-        .withColumn("nearby", F.array(*(F.lag("prices", offset).over(by_day) for offset in offsets)))
-        .where(_any_flag())
-        .withColumns({f"nearby_{f}": F.concat(f"nearby.{f}_anchor", f"nearby.{f}_target") for f in PRICES})
-    )
-    flagged = per_field(
-        flagged_days,
-        ["key_name", "day"],
-        anchor_value="{}_anchor",
-        target_value="{}_target",
-        nearby="nearby_{}",
-        flagged="flagged_{}",
-    ).where("flagged")
-
-    baseline = F.col("baseline")
-    anchor_excess = F.abs(F.col("anchor_value") - baseline) - F.abs(F.col("target_value") - baseline)
-    margin = _BLAME_MARGIN * baseline
-    blamed = F.when(anchor_excess > margin, ANCHOR.name).when(anchor_excess < -margin, TARGET.name)
-    return (
-        flagged.withColumn("baseline", _array_median(F.filter("nearby", lambda price: price > 0)))
-        .withColumn("blamed", blamed.otherwise("unclear"))
-        .drop("nearby", "flagged")
-    )
+from twintape.operators.scoring import any_flag, score
+from twintape.settings import ANCHOR, DEFAULT_RULES, PRICES, Rules
 
 
 def sweep_thresholds(scored: DataFrame, verdicts: DataFrame, thresholds: Sequence[float]) -> DataFrame:
@@ -87,7 +52,7 @@ def incident_days(sessions: DataFrame, target: DataFrame, rules: Rules = DEFAULT
     shared_day = F.when(shared, F.col("day"))
     history = Window.partitionBy("key_name")
     live = F.col("day").between(F.min(shared_day).over(history), F.max(shared_day).over(history))
-    flagged, anchor_missing, target_missing = _any_flag(), F.col("bars") == 0, ~shared
+    flagged, anchor_missing, target_missing = any_flag(), F.col("bars") == 0, ~shared
     return (
         score(round_values(calendar), rules)
         .withColumn("live", live)
@@ -133,13 +98,3 @@ def session_offsets(anchor_bars: DataFrame, target: DataFrame) -> DataFrame:
     fits = pairs.select("key_name", F.inline("fits")).where("days > 0")
     best_first = Window.partitionBy("key_name").orderBy("median_dev", "offset_hours")
     return fits.withColumn("is_best", F.row_number().over(best_first) == 1)
-
-
-def _any_flag() -> Column:
-    return F.greatest(*(f"flagged_{field}" for field in PRICES))
-
-
-def _array_median(values: Column) -> Column:
-    ordered, count = F.sort_array(values), F.array_size(values)
-    lower, upper = F.shiftright(count - 1, 1), F.shiftright(count, 1)
-    return (F.get(ordered, lower) + F.get(ordered, upper)) / 2

@@ -4,7 +4,7 @@ A *scored* row is an aligned row with `dev_<field>`, `z_<field>` and `flagged_<f
 high, low and close. Volume is never scored.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twintape.functions.columns import holds
@@ -36,6 +36,11 @@ def score(aligned: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return with_deviations(aligned).withColumns(scores).withColumns(flags)
 
 
+def any_flag() -> Column:
+    """Whether any price of a scored row is flagged."""
+    return F.greatest(*(f"flagged_{field}" for field in PRICES))
+
+
 def scores_by_field(scored: DataFrame) -> DataFrame:
     """One row per pair, day and field, with its dev, z and flagged."""
     return per_field(scored, ["key_name", "day"], dev="dev_{}", z="z_{}", flagged="flagged_{}")

@@ -10,11 +10,13 @@ from twintape.operators.asof import asof_join
 from twintape.operators.intervals import merge_intervals
 from twintape.operators.ranking import number_rows, top_rows
 from twintape.settings import ANCHOR, TRADE_KEY, VENUES
+from twintape.storage.scratch import materialize
 
 BAR_MINUTES = ANCHOR.bar_hours * 60
 
 # Trade ids are searched for gaps in blocks of 2**18, which bounds the rows of a window partition.
 _ID_BLOCK_BITS = 18
+_BASIS_POINTS = 10_000
 _FEED = ("venue", "key_name")
 
 
@@ -91,6 +93,21 @@ def check_against_bars(trades: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
+def off_market(trades: DataFrame, max_deviation: float, min_trades: int) -> DataFrame:
+    """The executed trades that deviate too far from the median price of their venue's bar.
+
+    The median is taken over prices rounded to a basis point. Tasks then pass on a count for each such
+    level, however many trades a bar has. Bars with fewer than `min_trades` have no reliable median.
+    """
+    bar = [*_FEED, "bar_start"]
+    level = F.rint(F.ln("price") * _BASIS_POINTS)
+    bars = trades.groupBy(*bar).agg(F.count("*").alias("size"), F.median(level).alias("level"))
+    market_price = F.exp(F.col("level") / _BASIS_POINTS).alias("market_price")
+    markets = materialize(bars.where(F.col("size") >= min_trades).select(*bar, market_price))
+    compared = trades.join(markets, bar).withColumn("dev", relative_deviation("price", "market_price"))
+    return compared.where(F.col("dev") > max_deviation).select(*TRADE_KEY, "ts", "price", "qty", "market_price", "dev")
+
+
 def id_gaps(copies: DataFrame) -> DataFrame:
     """The ranges of trade ids missing from each venue's feed of a pair, with the times around them.
 

@@ -13,6 +13,7 @@ from twintape.plans.anomalies import (
     outlier_blame,
     repair_anomalies,
     repair_audit,
+    repair_by_blame,
     repair_side_effects,
     repair_until_stable,
     robust_deviation_flags,
@@ -21,7 +22,7 @@ from twintape.plans.anomalies import (
     trailing_deviation_flags,
     venue_incident_days,
 )
-from twintape.plans.backfill import candle_backfill, plan_backfill_pages
+from twintape.plans.backfill import candle_backfill, gap_refetch_plan, merged_backfill_plan, plan_backfill_pages
 from twintape.plans.candles import (
     align_venues,
     align_venues_outer,
@@ -69,6 +70,7 @@ from twintape.plans.pages import (
     scan_daily_candles,
     scan_intraday_candles,
     scan_trade_pages,
+    unanswered_requests,
 )
 from twintape.plans.pairs import (
     catalogue_mismatches,
@@ -89,6 +91,7 @@ from twintape.plans.trades import (
     approx_trade_size_quantiles,
     cross_venue_trade_deviation,
     latest_trades,
+    off_market_trades,
     trade_id_gaps,
     trade_tape,
     trades_against_candles,
@@ -124,6 +127,7 @@ __all__ = [
     "flat_candle_runs",
     "flatten_json_records",
     "full_history_export",
+    "gap_refetch_plan",
     "incremental_repair_refresh",
     "iterative_outlier_peeling",
     "latest_trades",
@@ -131,8 +135,10 @@ __all__ = [
     "market_factor",
     "merge_candle_pages",
     "merge_trade_pages",
+    "merged_backfill_plan",
     "most_divergent_pairs",
     "next_day_range_forecast",
+    "off_market_trades",
     "outlier_blame",
     "page_validation",
     "pair_eligibility",
@@ -141,6 +147,7 @@ __all__ = [
     "reconciled_panel",
     "repair_anomalies",
     "repair_audit",
+    "repair_by_blame",
     "repair_side_effects",
     "repair_until_stable",
     "repaired_history_table",
@@ -164,6 +171,7 @@ __all__ = [
     "trades_against_candles",
     "trades_to_candles",
     "trailing_deviation_flags",
+    "unanswered_requests",
     "unsupervised_candle_anomalies",
     "venue_incident_days",
     "venue_return_regression",

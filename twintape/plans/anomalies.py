@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twintape.operators import diagnosis, iterative, repair, scoring, sketches
+from twintape.operators import blame, diagnosis, iterative, repair, scoring, sketches
+from twintape.operators.resample import trim_head
 from twintape.plans.candles import align_venues, daily_candles
 from twintape.settings import DEFAULT_RULES, VENUES, Rules
 from twintape.sources.bars import read_bars
@@ -65,7 +66,17 @@ def repair_side_effects(spark: SparkSession, data_dir: str, *, rules: Rules = DE
 
 def outlier_blame(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Tell which venue caused each flagged disagreement, as the repair always assumes the target did."""
-    return diagnosis.blame(_scored(spark, data_dir, rules))
+    return blame.blame(_scored(spark, data_dir, rules))
+
+
+def repair_by_blame(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Repair only the flagged prices that the target is to blame for, using the anchor's prices.
+
+    It covers the rows of `repair_anomalies`, but never nulls a price, spreads a spike to the next day
+    or overwrites a sound target price because the anchor spiked.
+    """
+    scored = repair.with_enough_history(_scored(spark, data_dir, rules), rules)
+    return trim_head(blame.repair_blamed(scored), rules.trim)
 
 
 def threshold_sweep(

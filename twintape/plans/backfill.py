@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twintape.settings import VENUES
+from twintape.functions.symbols import key_name
+from twintape.operators.paging import merge_requests, page_windows, windows_for_gaps
+from twintape.operators.reshape import stack_venues
+from twintape.plans.candles import calendar_gaps
+from twintape.settings import DEFAULT_RULES, VENUES, Rules
 from twintape.sources import fetch
 from twintape.sources.fetch import HISTORY_KEY, PageSource, Paging
 from twintape.sources.tables import read_table
@@ -15,10 +19,31 @@ DEFAULT_PAGING = Paging()
 
 def plan_backfill_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each requested stretch of history into the page windows that its venue serves."""
-    windows = fetch.page_windows(read_table(spark, data_dir, "backfill_requests"))
+    windows = page_windows(read_table(spark, data_dir, "backfill_requests"))
     return windows.select("request_id", "page_no", "venue", "symbol", "window_start", "window_end")
 
 
+def merged_backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan the pages for all requests together, so that a stretch asked for twice is fetched once.
+
+    `stretch_start` names the merged stretch that a page belongs to, and `requests` counts those it serves.
+    """
+    windows = page_windows(merge_requests(read_table(spark, data_dir, "backfill_requests")))
+    return windows.selectExpr(
+        "venue", "symbol", "start_at AS stretch_start", "requests", "page_no", "window_start", "window_end"
+    )
+
+
+def gap_refetch_plan(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Plan the pages that would fill the archives' missing days, with nearby gaps sharing one page."""
+    names = (
+        read_table(spark, data_dir, f"{venue.name}_bars").select("symbol", key_name("symbol", venue))
+        for venue in VENUES
+    )
+    windows = windows_for_gaps(calendar_gaps(spark, data_dir, rules=rules), rules)
+    return stack_venues(*names).distinct().join(windows, ["venue", "key_name"]).drop("key_name")
+
+
 def candle_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, paging: Paging = DEFAULT_PAGING
 ) -> DataFrame:

@@ -5,15 +5,12 @@ from pyspark.sql import functions as F
 
 from twintape.operators.align import align
 from twintape.operators.pairs import unambiguous_pairs
-from twintape.operators.ranking import newest
 from twintape.operators.repair import reconcile, repair
 from twintape.operators.reshape import stack_venues
-from twintape.plans.anomalies import repair_anomalies
 from twintape.plans.candles import paged_daily_candles
 from twintape.plans.pairs import read_current_symbols
 from twintape.settings import BAR_KEY, DEFAULT_RULES, PAIR_BUCKETS, TRADE_KEY, VALUES, VENUES, Rules
-from twintape.sources.bars import ARCHIVE_PRECEDENCE, all_paged_copies, paged_bars, read_bars, read_copies
-from twintape.sources.pages import PAGE_PRECEDENCE
+from twintape.sources.bars import paged_bars, read_bars
 from twintape.sources.quarantine import screened_pages
 from twintape.sources.trades import paged_trades, read_trades
 from twintape.storage.scratch import materialize, output_folder
@@ -54,11 +51,8 @@ def merge_candle_pages(
     """
     output_dir = output_folder(spark, output_dir)
     [pages] = screened_pages(spark, data_dir, ["candle"], output_dir, strict)
-    bars = Table(spark, f"{output_dir}/bars", by_month("ts"))
-    if not bars.exists():
-        bars.overwrite(_offered([read_bars(spark, data_dir, venue, rules) for venue in VENUES], merge_no=0))
-    merge_no = bars.version()
-    bars.merge(_offered([paged_bars(pages, venue, rules) for venue in VENUES], merge_no), BAR_KEY, _latest_change)
+    bars = _bar_table(spark, data_dir, output_dir, rules)
+    merge_no = _upsert_bars(bars, _landed_bars(pages, rules))
     change = F.when(F.col("merge_no") == merge_no, F.col("change")).otherwise("kept")
     return bars.read().select(*BAR_KEY, *VALUES, change.alias("change"))
 
@@ -74,26 +68,22 @@ def incremental_repair_refresh(
 ) -> DataFrame:
     """Bring the table `repaired` up to date with the landed pages, redoing only the pairs that they touch.
 
-    A new day shifts a pair's mean and standard deviation, so a touched pair is redone as a whole: from
-    its archived bars, overlaid with those that this and earlier runs kept in `paged_bars`. Returns the
-    repaired candles, with `refreshed` true for the touched pairs.
+    A new day shifts a pair's mean and standard deviation, so the pages are merged into the table `bars`
+    and each touched pair is redone from there as a whole. Returns the repaired candles, with `refreshed`
+    true for those pairs.
     """
     output_dir = output_folder(spark, output_dir)
     [pages] = screened_pages(spark, data_dir, ["candle"], output_dir, strict)
+    bars = _bar_table(spark, data_dir, output_dir, rules)
     repaired = Table(spark, f"{output_dir}/repaired", by_hash("key_name", buckets))
     if not repaired.exists():
-        repaired.overwrite(repair_anomalies(spark, data_dir, rules=rules))
-
-    landed = materialize(all_paged_copies(pages, rules))
-    overlay = Table(spark, f"{output_dir}/paged_bars", by_month("ts"))
-    overlay.merge(landed, BAR_KEY, lambda pool: newest(pool, BAR_KEY, PAGE_PRECEDENCE))
+        repaired.overwrite(reconcile(bars.read(), rules))
 
+    landed = materialize(_landed_bars(pages, rules))
+    _upsert_bars(bars, landed)
+    # All pairs in the pages count, not just the changed ones: a stopped run may have merged their bars.
     touched = materialize(landed.select("key_name").distinct())
-    archived = stack_venues(*(read_copies(spark, data_dir, venue, rules) for venue in VENUES))
-    copies = archived.unionByName(overlay.read(), allowMissingColumns=True).join(touched, "key_name", "left_semi")
-    # Archived copies have no page_id, and null sorts lowest, so a paged bar always beats them.
-    repaired.replace(touched, reconcile(newest(copies, BAR_KEY, ["page_id", *ARCHIVE_PRECEDENCE]), rules))
-
+    repaired.refresh(bars, touched, lambda pair_bars: reconcile(pair_bars, rules))
     marks = touched.withColumn("refreshed", F.lit(True))
     return repaired.read().join(marks, "key_name", "left").fillna({"refreshed": False})
 
@@ -115,9 +105,27 @@ def merge_trade_pages(
     return _merge_report(before, offered, trades.read())
 
 
-def _offered(bars_by_venue: list[DataFrame], merge_no: int) -> DataFrame:
-    """Bars as they would be stored if the table had none with their keys."""
-    bars = stack_venues(*bars_by_venue).select(*BAR_KEY, *VALUES)
+def _bar_table(spark: SparkSession, data_dir: str, output_dir: str, rules: Rules) -> Table:
+    """The stored bars of both venues, loaded from the archives on first use."""
+    bars = Table(spark, f"{output_dir}/bars", by_month("ts"))
+    if not bars.exists():
+        archived = stack_venues(*(read_bars(spark, data_dir, venue, rules) for venue in VENUES))
+        bars.overwrite(_as_inserted(archived, merge_no=0))
+    return bars
+
+
+def _landed_bars(pages: DataFrame, rules: Rules) -> DataFrame:
+    return stack_venues(*(paged_bars(pages, venue, rules) for venue in VENUES)).drop("page_id")
+
+
+def _upsert_bars(bars: Table, landed: DataFrame) -> int:
+    """Merge the landed bars into the table, and return the number of this merge."""
+    merge_no = bars.version()
+    bars.merge(_as_inserted(landed, merge_no), BAR_KEY, _latest_change)
+    return merge_no
+
+
+def _as_inserted(bars: DataFrame, merge_no: int) -> DataFrame:
     return bars.withColumns({"change": F.lit("inserted"), "merge_no": F.lit(merge_no)})
 
 

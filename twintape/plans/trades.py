@@ -35,6 +35,13 @@ def trades_against_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.check_against_bars(trades.executed(distinct_trades(copies)), bars)
 
 
+def off_market_trades(
+    spark: SparkSession, data_dir: str, *, max_deviation: float = 0.1, min_trades: int = 5
+) -> DataFrame:
+    """Find trades priced far from the median of their four-hour bar, which would spoil its high or low."""
+    return trades.off_market(trades.executed(read_trades(spark, data_dir)), max_deviation, min_trades)
+
+
 def trade_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the trades that polling missed, as ranges of absent ids for each venue and pair."""
     return trades.id_gaps(read_trade_copies(spark, data_dir))

@@ -14,6 +14,11 @@ class Venue:
     pages_forwards: bool
     recent_trades: int
 
+    @property
+    def page_hours(self) -> int:
+        """The time that a full page of bars covers."""
+        return self.bars_per_page * self.bar_hours
+
 
 ANCHOR = Venue("anchor", "/", bar_hours=4, bars_per_page=500, pages_forwards=True, recent_trades=1000)
 TARGET = Venue("target", "-", bar_hours=24, bars_per_page=200, pages_forwards=False, recent_trades=100)

@@ -1,4 +1,4 @@
-"""Planning page requests, and paging through histories with a source that the caller supplies.
+"""Paging through candle histories with a source that the caller supplies.
 
 A *source* takes requests (venue, symbol, page_no) and returns the attempts made at them: the same
 three columns, a rising `attempt` number and the `body`. A page that doesn't exist has no attempts.
@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twintape.functions.symbols import by_venue
-from twintape.functions.times import hours
 from twintape.settings import ANCHOR
 from twintape.sources.pages import BODY_SCHEMAS, parse_bodies
 from twintape.storage.scratch import materialize
@@ -49,24 +48,6 @@ class Paging:
             raise ValueError("first_wave must be from 1 to largest_wave")
 
 
-def page_windows(requests: DataFrame) -> DataFrame:
-    """Split each request from `start_at` up to `end_at` into the windows that its venue serves as pages.
-
-    Adds `page_no`, `window_start` and `window_end`. Anchor pages count forwards from the start, target
-    pages backwards from the end, and the last window is clipped to the request.
-    """
-    start, end, page_no = F.col("start_at"), F.col("end_at"), F.col("page_no")
-    span = by_venue(lambda venue: hours(venue.bars_per_page * venue.bar_hours))
-    forwards = by_venue(lambda venue: venue.pages_forwards)
-    last_page = F.call_function("div", end - start - F.expr("INTERVAL '0.000001' SECOND"), span).cast("int")
-    unclipped = F.when(forwards, start + span * page_no).otherwise(end - span * (page_no + 1))
-    return (
-        requests.where(start < end)
-        .withColumn("page_no", F.explode(F.sequence(F.lit(0), last_page)))
-        .withColumns({"window_start": F.greatest(unclipped, start), "window_end": F.least(unclipped + span, end)})
-    )
-
-
 def replay_source(pages: DataFrame) -> PageSource:
     """A source that answers from recorded pages, in the order in which they landed."""
     attempts = recorded_attempts(pages)
