@@ -30,6 +30,15 @@ def test_results_do_not_depend_on_the_block_size(spark, small):
     assert_same_rows(plans.approx_correlated_pairs(spark, small, search=search), best)
 
 
+def test_hashing_finds_the_strong_neighbours_in_the_sample_market(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    truth = best_five(expected("return_correlations", folder).to_pandas())
+    found = plans.approx_correlated_pairs(spark, folder, search=Search(exact_up_to=0)).toPandas()
+    strong = truth.query("correlation >= 0.8")
+    assert len(strong.merge(found, on=["key_name", "other_key_name", "common_days"])) >= 0.95 * len(strong)
+    assert found.key_name.nunique() >= 0.95 * truth.key_name.nunique()
+
+
 def test_constant_short_and_opposite_series_are_not_linked():
     moves = np.random.default_rng(1).normal(0, 0.02, 400)
     rows = [
@@ -40,7 +49,7 @@ def test_constant_short_and_opposite_series_are_not_linked():
         *closes("still while shared", [0] * 200 + list(moves[200:])),
         *closes("single day", []),
     ]
-    groups = comoving_groups(frame(rows, CLOSES), Search())
+    groups = comoving_groups(frame(rows, CLOSES), 0.8, Search())
     assert groups.count() == 6
     assert rows_of(groups.where("group_size > 1")) == [("base", "base", 2), ("just enough", "base", 2)]
     neighbours = nearest_neighbours(frame(rows, CLOSES), 5, Search()).where("key_name = 'base'")
@@ -54,7 +63,7 @@ def test_a_crowded_bucket_is_searched_whole_and_ties_go_to_the_lowest_name():
     moves = np.random.default_rng(2).normal(0, 0.02, 200)
     names = [f"copy {n:02}" for n in range(30)]
     copies = frame([row for name in names for row in closes(name, moves)], CLOSES)
-    found = nearest_neighbours(copies, 2, Search(exact_up_to=0, bucket_size=16, block_size=8))
+    found = nearest_neighbours(copies, 2, Search(exact_up_to=0, block_size=8))
     wanted = [(name, other) for name in names for other in [n for n in names if n != name][:2]]
     assert rows_of(found, "key_name", "other_key_name") == wanted
 
@@ -71,7 +80,7 @@ def test_hashing_finds_the_strong_neighbours_of_staggered_histories():
     matrix = pd.DataFrame(returns).corr(min_periods=180).rename_axis(index="key_name", columns="other_key_name")
     truth = matrix.stack().rename("correlation").reset_index().query("key_name != other_key_name")
 
-    found = nearest_neighbours(frame(rows, CLOSES), 5, Search(exact_up_to=0, bucket_size=12)).toPandas()
+    found = nearest_neighbours(frame(rows, CLOSES), 5, Search(exact_up_to=0)).toPandas()
     keys = ["key_name", "other_key_name"]
     strong = best_five(truth).query("correlation >= 0.8")
     assert len(strong) > 500

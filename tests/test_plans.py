@@ -43,7 +43,7 @@ def test_the_repair_shuffles_four_times(plan_of):
     """Once per venue to drop copies, once to roll up sessions, and once by pair for all the windows."""
     plan = plan_of(plans.repair_anomalies)
     assert plan.count("Exchange") == 4
-    assert plan.count("partial_max(struct(page_no") == 2
+    assert len(re.findall(r"Exchange.*\n.*partial_max\(struct\(page_no", plan)) == 2
 
 
 @pytest.mark.parametrize("query", [plans.returns_and_volatility, plans.repair_until_stable, plans.deviation_stats])

@@ -15,6 +15,11 @@ def on_venue(venue: Venue) -> Column:
     return F.col("venue") == venue.name
 
 
+def is_known_venue() -> Column:
+    """Whether a row's `venue` column names either venue."""
+    return F.col("venue").isin(ANCHOR.name, TARGET.name)
+
+
 def by_venue(value: Callable[[Venue], object]) -> Column:
     """`value(venue)`, a literal or a column, for each row's venue; null for unknown venues."""
     return F.when(on_venue(ANCHOR), value(ANCHOR)).when(on_venue(TARGET), value(TARGET))

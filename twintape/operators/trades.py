@@ -70,13 +70,13 @@ def check_against_bars(trades: DataFrame, bars: DataFrame) -> DataFrame:
     slots, so the range join becomes an equi-join on pair and slot.
     """
     width = minutes(BAR_MINUTES)
-    end = F.least(F.col("ts") + width, F.lead("ts").over(Window.partitionBy("key_name").orderBy("ts")))
-    slots = (
-        bars.withColumn("end", end)
-        .withColumn("slot", floor_time("ts", BAR_MINUTES))
+    next_start = F.lead("ts").over(Window.partitionBy("key_name", "bar_start").orderBy("ts"))
+    slots = materialize(
+        bars.withColumn("slot", floor_time("ts", BAR_MINUTES))
         .withColumn("bar_start", F.explode(F.array("slot", F.col("slot") + width)))
-        .where(F.col("bar_start") < F.col("end"))
-        .withColumnRenamed("ts", "start")
+        .where(F.col("bar_start") < F.col("ts") + width)
+        .withColumn("end", F.least(F.col("ts") + width, next_start))
+        .select("key_name", "bar_start", F.col("ts").alias("start"), "end", "high", "low", "volume")
     )
     return (
         trades.join(slots, ["key_name", "bar_start"])

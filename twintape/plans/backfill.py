@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twintape.functions.symbols import key_name
+from twintape.functions.symbols import is_known_venue, key_name
 from twintape.operators.paging import merge_requests, page_windows, windows_for_gaps
 from twintape.operators.reshape import stack_venues
 from twintape.plans.candles import calendar_gaps
 from twintape.settings import DEFAULT_RULES, VENUES, Rules
 from twintape.sources import fetch
 from twintape.sources.fetch import HISTORY_KEY, PageSource, Paging
+from twintape.sources.pages import read_pages
 from twintape.sources.tables import read_table
 from twintape.storage.scratch import output_folder
 from twintape.storage.table import Table, by_value
@@ -51,7 +52,7 @@ def candle_backfill(
 
     Returns the report of `land_histories`, and in `pages_beyond` the answers that stopping lost.
     """
-    pages = read_table(spark, data_dir, "candle_pages").where(F.col("venue").isin([venue.name for venue in VENUES]))
+    pages = read_pages(spark, data_dir, "candle").where(is_known_venue())
     histories = pages.select(*HISTORY_KEY).distinct()
     report = land_histories(histories, fetch.replay_source(pages), output_folder(spark, output_dir), paging)
 

@@ -1,11 +1,11 @@
 """Daily candles from the bar archives, and reports on their quality."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from twintape.functions.times import session_day
 from twintape.operators import quality
 from twintape.operators.align import align, pair_up
+from twintape.operators.ranking import number_rows
 from twintape.operators.resample import dated, fill_days, resample_paired, session_candles, stamped
 from twintape.operators.reshape import stack_venues
 from twintape.settings import ANCHOR, DEFAULT_RULES, TARGET, VENUES, Rules
@@ -26,18 +26,17 @@ def paged_daily_candles(pages: DataFrame, rules: Rules) -> tuple[DataFrame, Data
 
 def anchor_days(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
     """The anchor's session candles by `day`, without filled days."""
-    return dated(session_candles(read_bars(spark, data_dir, ANCHOR), rules))
+    return dated(session_candles(read_bars(spark, data_dir, ANCHOR, rules), rules))
 
 
 def session_daily_candles(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Roll the anchor's four-hour bars up into gap-filled daily candles on the session clock."""
-    return fill_days(session_candles(read_bars(spark, data_dir, ANCHOR), rules))
+    return fill_days(session_candles(read_bars(spark, data_dir, ANCHOR, rules), rules))
 
 
 def target_daily_candles(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Type the target's daily bars, keep the newest version of each, and number them per pair."""
-    row_no = F.row_number().over(Window.partitionBy("key_name").orderBy("ts")).cast("bigint")
-    return read_bars(spark, data_dir, TARGET, rules).withColumn("row_no", row_no)
+    return number_rows(read_bars(spark, data_dir, TARGET, rules), ["key_name"], ["ts"], "row_no")
 
 
 def align_venues(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:

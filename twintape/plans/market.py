@@ -1,5 +1,7 @@
 """Views of the market as a whole: turnover, risk, assets, and pairs that move together."""
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from twintape.operators import assets, correlation, market
@@ -10,7 +12,8 @@ from twintape.plans.candles import align_venues, anchor_days
 from twintape.plans.pairs import read_current_symbols
 from twintape.settings import DEFAULT_RULES, Rules
 
-DEFAULT_SEARCH = Search()
+EXACT_SEARCH = Search(exact_up_to=sys.maxsize)
+APPROXIMATE_SEARCH = Search()
 
 
 def consolidated_candles(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -56,10 +59,18 @@ def asset_daily_values(spark: SparkSession, data_dir: str, *, rules: Rules = DEF
 
 
 def comoving_pair_groups(
-    spark: SparkSession, data_dir: str, *, search: Search = DEFAULT_SEARCH, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_correlation: float = 0.8,
+    search: Search = EXACT_SEARCH,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Group the pairs whose daily returns move together, directly or through other pairs."""
-    return correlation.comoving_groups(anchor_days(spark, data_dir, rules), search)
+    """Group the pairs whose daily returns move together, directly or through other pairs.
+
+    One missed link can split a group, so the search is exact at any size unless `search` says otherwise.
+    """
+    return correlation.comoving_groups(anchor_days(spark, data_dir, rules), min_correlation, search)
 
 
 def approx_correlated_pairs(
@@ -67,7 +78,7 @@ def approx_correlated_pairs(
     data_dir: str,
     *,
     count: int = 5,
-    search: Search = DEFAULT_SEARCH,
+    search: Search = APPROXIMATE_SEARCH,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Find each pair's most strongly correlated other pairs, allowing a few misses in a large market."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from twintape.functions.columns import once
 from twintape.functions.numbers import finite, parse_number, parse_whole_number
 from twintape.functions.symbols import key_name
-from twintape.functions.times import from_epoch_ms, label_session, parse_iso_time
+from twintape.functions.times import from_epoch_ms, hours, label_session, parse_iso_time
 from twintape.operators.ranking import newest
 from twintape.operators.reshape import stack_venues
 from twintape.settings import ANCHOR, DEFAULT_RULES, TARGET, VALUES, Rules, Venue
@@ -27,10 +27,19 @@ def archived_copies(records: DataFrame, venue: Venue, rules: Rules = DEFAULT_RUL
     if venue == ANCHOR:
         start, values = from_epoch_ms("time_ms"), [finite(value) for value in VALUES]
     else:
-        start, values = parse_iso_time("time_iso"), [parse_number(value) for value in VALUES]
+        start, values = once(parse_iso_time("time_iso")), [parse_number(value) for value in VALUES]
     return _typed(records, venue, rules, start, values, ARCHIVE_PRECEDENCE)
 
 
+def archived_bars(copies: DataFrame, venue: Venue, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The newest of a venue's archived copies of each bar."""
+    if venue == ANCHOR:
+        bars = _newest_by_session(copies, venue.bar_hours, rules)
+    else:
+        bars = newest(copies, ["key_name", "ts"], ARCHIVE_PRECEDENCE)
+    return bars.drop(*ARCHIVE_PRECEDENCE)
+
+
 def paged_copies(pages: DataFrame, venue: Venue, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Type the records of a venue's candle pages: arrays of time, open, high, low, close and volume."""
     time, *values = (F.get("record", position) for position in range(1 + len(VALUES)))
@@ -60,8 +69,27 @@ def read_copies(spark: SparkSession, data_dir: str, venue: Venue, rules: Rules =
 
 def read_bars(spark: SparkSession, data_dir: str, venue: Venue, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The newest copy of each bar in a venue's archive."""
-    copies = read_copies(spark, data_dir, venue, rules)
-    return newest(copies, ["key_name", "ts"], ARCHIVE_PRECEDENCE).drop(*ARCHIVE_PRECEDENCE)
+    return archived_bars(read_copies(spark, data_dir, venue, rules), venue, rules)
+
+
+def _newest_by_session(copies: DataFrame, bar_hours: int, rules: Rules) -> DataFrame:
+    """Like `newest`, but the bars of a session share one aggregate row, with a slot for each.
+
+    They then stay in one task, so rolling them up needs no second shuffle of all bars. A bar off the grid
+    has another `first_slot`, and so a row of its own.
+    """
+    width = hours(bar_hours)
+    slot = (F.hour(F.col("ts") - hours(rules.session_hour)) / bar_hours).cast("int")
+    copy = f"struct({', '.join((*ARCHIVE_PRECEDENCE, *VALUES))})"
+    winners = (F.expr(f"max({copy}) FILTER (WHERE slot = {number})") for number in range(24 // bar_hours))
+    return (
+        copies.withColumn("slot", slot)
+        .groupBy("key_name", (F.col("ts") - F.col("slot") * width).alias("first_slot"))
+        .agg(F.array(*winners).alias("winners"))
+        .select("key_name", "first_slot", F.posexplode("winners").alias("slot", "winner"))
+        .where(F.isnotnull("winner"))
+        .select("key_name", (F.col("first_slot") + F.col("slot") * width).alias("ts"), "winner.*")
+    )
 
 
 def _typed(

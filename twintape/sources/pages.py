@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twintape.functions.columns import once
-from twintape.functions.symbols import on_venue
+from twintape.functions.columns import ColumnOrName, once
+from twintape.functions.symbols import is_known_venue, on_venue
 from twintape.settings import ANCHOR, TARGET, VENUES, Venue
 from twintape.sources.tables import read_table
 
@@ -44,9 +44,9 @@ def spread(pages: DataFrame) -> DataFrame:
     return pages.repartition(cores, "page_id") if pages.rdd.getNumPartitions() < cores else pages
 
 
-def parse_bodies(pages: DataFrame, schema: str) -> DataFrame:
+def parse_bodies(pages: DataFrame, schema: str, body: ColumnOrName = "body") -> DataFrame:
     """Add `records`: the body read as an array or map of `schema`, or null if it has another shape."""
-    parsed = pages.withColumn("envelope", once(_parse_enveloped(schema)))
+    parsed = pages.withColumn("envelope", once(_parse_enveloped(body, schema)))
     records = F.when(_is_whole(F.col("envelope")), F.get("envelope.content", 0))
     elements = F.map_values(records) if schema.startswith("map") else records
     return parsed.withColumn("records", F.when(~F.exists(elements, F.isnull), records)).drop("envelope")
@@ -69,26 +69,28 @@ def check_pages(pages: DataFrame, kind: str) -> DataFrame:
     Sound pages are 'ok' or 'empty'. The others have no record count, and are 'unknown_venue',
     'no_body', 'not_json' or 'wrong_shape'.
     """
-    strangers = pages.where(~F.col("venue").isin([venue.name for venue in VENUES]))
-    checked = strangers.withColumns({"records": F.lit(None).cast("bigint"), "status": F.lit("unknown_venue")})
+    counts = {}
+    for venue in VENUES:
+        schema = BODY_SCHEMAS[kind, venue]
+        entries = F.array_distinct(F.map_keys("records")) if schema.startswith("map") else F.col("records")
+        counts[venue] = f"{venue.name}_records"
+        parsed = parse_bodies(pages, schema, F.when(on_venue(venue), F.col("body")))
+        pages = parsed.withColumn(counts[venue], F.array_size(entries).cast("bigint"))
     status = (
-        F.when(F.col("records") > 0, "ok")
+        F.when(~is_known_venue(), "unknown_venue")
+        .when(F.col("records") > 0, "ok")
         .when(F.col("records") == 0, "empty")
         .when(F.col("body").isNull() | (F.col("body") == ""), "no_body")
-        .when(_is_whole(_parse_enveloped("string")), "wrong_shape")
+        .when(_is_whole(_parse_enveloped("body", "string")), "wrong_shape")
         .otherwise("not_json")
     )
-    for venue in VENUES:
-        is_map = BODY_SCHEMAS[kind, venue].startswith("map")
-        count = F.array_size(F.array_distinct(F.map_keys("records")) if is_map else "records")
-        counted = parse_pages(pages, kind, venue).withColumn("records", count.cast("bigint"))
-        checked = checked.unionByName(counted.withColumn("status", status))
-    return checked.withColumn("kind", F.lit(kind))
+    counted = pages.withColumn("records", F.coalesce(*counts.values())).drop(*counts.values())
+    return counted.withColumns({"status": status, "kind": F.lit(kind)})
 
 
-def _parse_enveloped(schema: str) -> Column:
-    """Parse `body` inside a larger document, because `from_json` ignores text after the first value."""
-    enveloped = F.concat(F.lit('{"content":['), "body", F.lit('],"sealed":true}'))
+def _parse_enveloped(body: ColumnOrName, schema: str) -> Column:
+    """Parse a body inside a larger document, because `from_json` ignores text after the first value."""
+    enveloped = F.concat(F.lit('{"content":['), body, F.lit('],"sealed":true}'))
     return F.from_json(enveloped, f"content array<{schema}>, sealed boolean, unreadable string", _STANDARD_JSON)
 
 
