@@ -56,12 +56,13 @@ def frame(rows: Iterable[tuple], schema: str) -> DataFrame:
     return SparkSession.active().createDataFrame(arrow(rows, schema), schema)
 
 
-def land(data_dir: str, table: str, rows: Iterable[tuple] | pa.Table) -> None:
+def land(data_dir: str, table: str, rows: Iterable[tuple] | pa.Table) -> Path:
     """Add one file to an input table."""
-    folder = Path(data_dir, f"{table}.parquet")
-    folder.mkdir(parents=True, exist_ok=True)
-    records = rows if isinstance(rows, pa.Table) else arrow(rows, SCHEMAS[table])
-    pq.write_table(records, folder / f"{uuid.uuid4().hex}.parquet")
+    file = Path(data_dir, f"{table}.parquet", f"{uuid.uuid4().hex}.parquet")
+    file.parent.mkdir(parents=True, exist_ok=True)
+    unfinished = file.with_name(f".{file.name}")
+    pq.write_table(rows if isinstance(rows, pa.Table) else arrow(rows, SCHEMAS[table]), unfinished)
+    return unfinished.rename(file)
 
 
 def page(page_id: int, venue: str, symbol: str, page_no: int, body: object) -> tuple:

@@ -1,11 +1,16 @@
 """Streams reach the batch result whatever the arrival order, the batches and the restarts."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from twintape import streaming
+from twintape.storage.editions import Editions
 from twintape.streaming.runner import Pace
 
 from tests.support import assert_same_rows, at, day, epoch_ms, expected, land, page, rows_of
@@ -77,3 +82,24 @@ def test_a_stream_can_start_before_anything_has_landed(spark, landing, out):
     land(landing, "anchor_trades", [anchor_trade(1, at(1))])
     for _ in range(2):
         assert rows_of(streaming.stream_trade_candles(spark, landing, out), "bar_start", "trades") == [(at(1), 1)]
+
+
+def test_a_file_that_lands_with_a_long_past_modification_time_is_taken(spark, landing, out):
+    land(landing, "anchor_trades", [anchor_trade(1, at(1))])
+    streaming.stream_latest_trades(spark, landing, out)
+    os.utime(land(landing, "anchor_trades", [anchor_trade(2, at(1))]), (0, 0))
+    assert rows_of(streaming.stream_latest_trades(spark, landing, out), "trade_id") == [(1,), (2,)]
+
+
+def test_a_polling_stream_takes_files_until_it_is_stopped(spark, landing, out):
+    snapshots = Editions(spark, f"{out}/latest_trades/snapshot")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(streaming.stream_latest_trades, spark, landing, out, pace=Pace(poll_seconds=1))
+        deadline = time.monotonic() + 120
+        for trade_id in (1, 2):
+            land(landing, "anchor_trades", [anchor_trade(trade_id, at(1))])
+            while snapshots.latest_number() < trade_id and not job.done() and time.monotonic() < deadline:
+                time.sleep(0.2)
+        for query in spark.streams.active:
+            query.stop()
+    assert rows_of(job.result(), "trade_id") == [(1,), (2,)]

@@ -16,6 +16,37 @@ Job = Callable[..., DataFrame]
 
 JOBS: dict[str, Job] = {name: getattr(package, name) for package in (plans, streaming) for name in package.__all__}
 
+_OPTION_HELP = {
+    "block_size": "pairs in each block of a correlation tile",
+    "buckets": "partitions of a new table that is stored by pair",
+    "count": "how many pairs, neighbours or clusters",
+    "cutoff": "first day to predict; earlier days are for training",
+    "exact_up_to": "compare all pairs up to this many, and hash them beyond",
+    "files_per_batch": "most files of each table in one micro-batch",
+    "first_wave": "pages of each history to request at first",
+    "largest_wave": "most pages of each history to request at once",
+    "max_age_ms": "age of the oldest anchor trade that still matches",
+    "max_deviation": "deviation from the median price beyond which a trade is listed",
+    "max_distance": "distance from normal candles beyond which one is an anomaly",
+    "max_passes": "most repair passes for one pair",
+    "min_common_days": "days with returns that two pairs must share",
+    "min_correlation": "correlation that links two pairs",
+    "min_history": "shared days that a pair must exceed to be repaired",
+    "min_trades": "trades that a bar needs for its median to count",
+    "pause_minutes": "longest pause within a burst",
+    "places": "pairs to list for each month",
+    "poll_seconds": "keep running and look for files this often; 0 catches up and stops",
+    "probes": "hash buckets per pair and window of days",
+    "seed": "seed of all random choices",
+    "session_hour": "UTC hour at which a trading day starts",
+    "stop_at_short_page": "end a history at its first page that isn't full",
+    "strict": "fail at a malformed page instead of skipping it",
+    "threshold": "absolute z-score beyond which a deviation is flagged",
+    "thresholds": "z-scores to try",
+    "trim": "days to drop from the start of each repaired pair",
+    "unsettled_days": "days to drop from the end of each history",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and publish what it returns as Parquet under `results` in the output folder."""
@@ -52,7 +83,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
         reading = {"type": type(default[0]), "nargs": "+"}
     else:
         reading = {"type": date.fromisoformat if isinstance(default, date) else type(default)}
-    command.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **reading)
+    text = f"{_OPTION_HELP[name]} (default: %(default)s)"
+    command.add_argument(f"--{name.replace('_', '-')}", default=default, help=text, **reading)
 
 
 def _defaults(job: Job) -> dict[str, object]:

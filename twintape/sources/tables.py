@@ -31,6 +31,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read an input table as a stream of the files that land in it."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark would skip a file whose modification time is over a week behind the newest.
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # A plain path must be a folder to be streamed; a glob may also match a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -159,8 +159,12 @@ class Table:
 
     def _matching(self, keys: DataFrame) -> DataFrame:
         """The stored rows that equal a row of `keys` in all its columns."""
-        partitions = self._partitions_of(keys) if self._partitioning.column in keys.columns else None
-        return self.read(partitions).join(keys, keys.columns, "left_semi")
+        column = self._partitioning.column
+        if column not in keys.columns:
+            return self.read().join(keys, keys.columns, "left_semi")
+        # Within a partition, Parquet statistics then skip the files that were appended at other times.
+        in_range = F.col(column).between(keys.select(F.min(column)).scalar(), keys.select(F.max(column)).scalar())
+        return self.read(self._partitions_of(keys)).where(in_range).join(keys, keys.columns, "left_semi")
 
     def _rewrite(self, partitions: Collection[str], change: Transform) -> None:
         if partitions:
