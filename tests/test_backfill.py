@@ -8,6 +8,8 @@ import pytest
 
 from twintape import plans
 from twintape.plans.backfill import land_histories
+from twintape.settings import TARGET
+from twintape.sources.bars import paged_bars
 from twintape.sources.fetch import Paging, function_source
 from twintape.storage.table import Table
 
@@ -83,6 +85,12 @@ def test_where_histories_stop(spark, landing, out, paging, short_history):
     assert rows_of(stored(spark, out, "failed_requests")) == [("target", "failing", 1)]
 
 
+def test_landed_pages_can_be_parsed_like_recorded_ones(spark, landing, out):
+    land(landing, "candle_pages", [page(1, "target", "A-B", 0, [[iso(at(1, 16)), "7"]])])
+    plans.candle_backfill(spark, landing, out)
+    assert rows_of(paged_bars(stored(spark, out, "landed_pages"), TARGET), "ts", "open") == [(at(1), 7.0)]
+
+
 def test_a_restart_fetches_no_landed_page_again(spark, tmp_path, out, stop_before):
     calls = tmp_path / "calls"
     calls.mkdir()

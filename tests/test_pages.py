@@ -1,5 +1,10 @@
 """Reading landed responses. The broken bodies in this file are made up for the tests."""
 
+import os
+from pathlib import Path
+from urllib.parse import quote
+
+import pyarrow.parquet as pq
 import pytest
 
 from twintape import plans
@@ -7,7 +12,7 @@ from twintape.sources.pages import check_pages
 from twintape.sources.quarantine import MalformedPageError, quarantine_table
 from twintape.storage.editions import Editions
 
-from tests.support import at, catalogue, day, epoch_ms, frame, iso, land, page, rows_of
+from tests.support import assert_same_rows, at, catalogue, day, epoch_ms, expected, frame, iso, land, page, rows_of
 
 ERROR = '{"code":1,"message":"busy"}'
 NEVER_JSON = [" ", "<html>", "[", "[[1],[2]", '{"a":', "[] x", "[][]", "[],[]", "[]]", "{}}", "[['a']]", "[[1,]]"]
@@ -68,6 +73,17 @@ def test_malformed_pages_are_quarantined_once_and_named_in_strict_mode(spark, la
     assert plans.scan_daily_candles(spark, landing, out, strict=True).isEmpty()
 
 
+def test_responses_saved_as_files_give_the_same_result_as_the_tables(spark, tiny, landing):
+    for table, request in {"catalogue_pages": ["snapshot_day"], "candle_pages": ["symbol", "page_no"]}.items():
+        for row in pq.read_table(f"{tiny}/{table}.parquet").to_pylist():
+            folders = (f"{name}={quote(str(row[name]), safe='')}" for name in ("venue", *request))
+            file = Path(landing, table, *folders, f"{row['page_id']}.json")
+            file.parent.mkdir(parents=True, exist_ok=True)
+            file.write_text(row["body"] or "")
+            os.utime(file, (0, 1_700_000_000 + row["page_id"]))
+    assert_same_rows(plans.repaired_history_table(spark, landing), expected("repaired_history_table", tiny))
+
+
 def test_catalogue_symbols_are_decoded_and_otherwise_untouched(spark, landing):
     mixed = '[{"instrument_id":"\\u00e9-B "},{"instrument_id":12},{"instrument_id":null},{"instrument_id":"12"}]'
     pages = [catalogue(1, "anchor", 1, ["a/B/c"]), catalogue(2, "anchor", 1, ["a/B/c"]), (3, "target", day(1), mixed)]

@@ -48,6 +48,13 @@ def test_the_slower_of_two_writers_fails(spark, out):
     assert Editions(spark, out).names() == ["v000001"]
 
 
+def test_a_reader_finds_the_current_edition_when_older_ones_have_been_expired(spark, out):
+    reader = Editions(spark, out)
+    for name in ("v000007", "v1000000", "_draft-abandoned"):
+        Path(out, name).mkdir(parents=True)
+    assert reader.current() == f"{out}/v1000000"
+
+
 def test_a_merge_rewrites_only_the_partitions_that_it_touches(table):
     before = table.read()
     arriving = entries(("a", 1, 0), ("c", 4, 2), ("e", 1, 1))

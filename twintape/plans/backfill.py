@@ -66,9 +66,9 @@ def land_histories(
 ) -> DataFrame:
     """Fetch the candle history of each venue and symbol in `histories` from `source`.
 
-    Answers land unparsed in the table `landed_pages`, and a restart carries on after them. The requests
-    that failed in this run are written to `failed_requests`. Returns, per history, the pages and bars
-    landed so far and why it stopped.
+    Answers land unparsed in the table `landed_pages`, which can be read like any candle pages, and a restart
+    carries on after them. The requests that failed in this run are written to `failed_requests`. Returns,
+    per history, the pages and bars landed so far and why it stopped.
     """
     spark = histories.sparkSession
     landing = Table(spark, f"{output_dir}/landed_pages", by_value("venue"))

@@ -8,7 +8,7 @@ from twintape.functions.times import hours
 from twintape.operators import sketches, trades
 from twintape.settings import ANCHOR, DEFAULT_RULES, TARGET, Rules
 from twintape.sources.bars import archived_bars, read_copies
-from twintape.sources.trades import distinct_trades, read_trade_copies, read_trades
+from twintape.sources.trades import read_trade_copies, read_trades
 
 
 def trade_tape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,11 +28,11 @@ def trades_to_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trades_against_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the anchor's published four-hour bars against its own trades."""
-    copies = read_trade_copies(spark, data_dir).where(on_venue(ANCHOR))
+    anchor_trades = trades.executed(read_trades(spark, data_dir).where(on_venue(ANCHOR)))
     # Bars go back much further than trades, and those that ended before the first trade needn't be shuffled.
-    first_trade = copies.select(F.min("ts")).scalar()
+    first_trade = read_trade_copies(spark, data_dir).where(on_venue(ANCHOR)).select(F.min("ts")).scalar()
     recent = read_copies(spark, data_dir, ANCHOR).where(F.col("ts") > first_trade - hours(ANCHOR.bar_hours))
-    return trades.check_against_bars(trades.executed(distinct_trades(copies)), archived_bars(recent, ANCHOR))
+    return trades.check_against_bars(anchor_trades, archived_bars(recent, ANCHOR))
 
 
 def off_market_trades(
@@ -49,14 +49,13 @@ def trade_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_venue_trade_deviation(spark: SparkSession, data_dir: str, *, max_age_ms: int = 60_000) -> DataFrame:
     """Compare each target trade with the anchor's most recent trade in the same pair."""
-    copies = read_trade_copies(spark, data_dir).drop("qty", "side")
-    target = distinct_trades(copies.where(on_venue(TARGET)))
-    return trades.compare_with_anchor(target, copies.where(on_venue(ANCHOR)), max_age_ms)
+    target = read_trades(spark, data_dir).where(on_venue(TARGET))
+    return trades.compare_with_anchor(target, read_trade_copies(spark, data_dir).where(on_venue(ANCHOR)), max_age_ms)
 
 
 def approx_trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the typical and the large trade sizes of every pair on each venue."""
-    return sketches.size_quantiles(distinct_trades(read_trade_copies(spark, data_dir).drop("price", "side")))
+    return sketches.size_quantiles(read_trades(spark, data_dir))
 
 
 def approx_distinct_trades(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:

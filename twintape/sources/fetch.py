@@ -114,7 +114,7 @@ def page_through(histories: DataFrame, source: PageSource, landing: Table, pagin
         outcomes = materialize(_ask(unfinished.select(*HISTORY_KEY, pages), source, paging))
         cursors = materialize(_advance(outcomes))
         reached = outcomes.drop("stop_reason").join(cursors, HISTORY_KEY).where("page_no < next_page")
-        landing.append(reached.select(*REQUEST_KEY, "body", "bars"))
+        landing.append(reached.select(F.xxhash64(*REQUEST_KEY).alias("page_id"), *REQUEST_KEY, "body", "bars"))
         wave = min(2 * wave, paging.largest_wave)
 
 

@@ -7,6 +7,7 @@ from twintape.functions.columns import ColumnOrName, once
 from twintape.functions.symbols import is_known_venue, on_venue
 from twintape.settings import ANCHOR, TARGET, VENUES, Venue
 from twintape.sources.tables import read_table
+from twintape.storage.files import FileSystem
 
 KINDS = ("catalogue", "candle", "trade")
 
@@ -34,10 +35,25 @@ _STANDARD_JSON = {
 
 
 def read_pages(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """The landed pages of one kind."""
+    """The landed pages of one kind: the response files in a folder `<kind>_pages`, or else that table."""
+    folder = f"{data_dir}/{kind}_pages"
+    if FileSystem(spark, folder).exists(folder):
+        return read_response_files(spark, folder, kind)
     return spread(read_table(spark, data_dir, f"{kind}_pages"))
 
 
+def read_response_files(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """Pages that were saved as one file each, in folders like venue=target/symbol=AB-CD/page_no=0.
+
+    Catalogues lie in folders like venue=target/snapshot_day=2023-01-31. A page_id is the time at which its
+    file was written, followed by a few digits from its path, so that a later retry still wins.
+    """
+    request = "snapshot_day date" if kind == "catalogue" else "symbol string, page_no int"
+    files = spark.read.schema(f"body string, venue string, {request}").text(folder, wholetext=True)
+    landing_order = "unix_millis(_metadata.file_modification_time) * 1000000 + crc32(_metadata.file_path) % 1000000"
+    return files.withColumn("page_id", F.expr(landing_order))
+
+
 def spread(pages: DataFrame) -> DataFrame:
     """Give every core some pages. JSON compresses so well that one small file can take minutes to parse."""
     cores = pages.sparkSession.sparkContext.defaultParallelism

@@ -42,7 +42,10 @@ def read_trade_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade in the archives that has a valid time, once."""
-    return distinct_trades(read_trade_copies(spark, data_dir))
+    # Dropping repeats by id before typing shuffles narrower rows, and only the columns that a query uses.
+    archives = (read_table(spark, data_dir, f"{venue.name}_trades") for venue in VENUES)
+    trades = archived_copies(*(records.dropDuplicates(["key_name", "trade_id"]) for records in archives))
+    return trades.where(F.isnotnull("ts"))
 
 
 def native_copies(pages: DataFrame, venue: Venue) -> DataFrame:

@@ -31,7 +31,6 @@ class Editions:
         self.path = path
         self._spark = spark
         self._files = FileSystem(spark, path)
-        self._seen = max((int(name[1:]) for name in self.names()), default=0)
 
     def names(self) -> list[str]:
         """All published editions, oldest first."""
@@ -40,9 +39,7 @@ class Editions:
 
     def latest_number(self) -> int:
         """The number of the current edition; 0 before the first."""
-        while self._files.exists(f"{self.path}/{_name(self._seen + 1)}"):
-            self._seen += 1
-        return self._seen
+        return max((int(name[1:]) for name in self.names()), default=0)
 
     def exists(self) -> bool:
         """Whether anything has been published."""

@@ -8,22 +8,28 @@ class FileSystem:
     """The file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _path(self, path: str) -> JavaObject:
         return self._path_class(path)
 
     def exists(self, path: str) -> bool:
+        """Whether a file or folder exists."""
         return self._hadoop.exists(self._path(path))
 
     def names_in(self, folder: str) -> list[str]:
         """The names of a folder's entries; none if it doesn't exist."""
         if not self.exists(folder):
             return []
-        return [entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder))]
+        # One string crosses from the JVM, as a call for every entry would be slow in a large folder.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._hadoop.listStatus(self._path(folder)))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in listing.splitlines()]
 
     def read_text(self, path: str) -> str:
+        """The content of a small file."""
         stream = self._hadoop.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -92,11 +92,12 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` beside the stored ones."""
-        pieces = Counter(partition for partition, _ in self._pieces())
-        if scattered := {partition for partition, count in pieces.items() if count >= _MAX_PIECES}:
+        pieces = self._pieces()
+        counts = Counter(partition for partition, _ in pieces)
+        if scattered := {partition for partition, count in counts.items() if count >= _MAX_PIECES}:
             self._rewrite(scattered, lambda stored: stored.unionByName(rows))
         else:
-            self._publish(rows, self._pieces())
+            self._publish(rows, pieces)
 
     def insert_new(self, rows: DataFrame, on: Sequence[str]) -> None:
         """Append those of `rows` whose columns `on` match no stored row."""
