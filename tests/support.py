@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -109,9 +110,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table)
         found, sought = actual[field.name], wanted[field.name]
         if pa.types.is_floating(field.type):
             agree = np.isclose(found.to_numpy(), sought.to_numpy(), rtol=1e-9, atol=1e-12)
-            agree |= found.is_null().to_numpy() & sought.is_null().to_numpy()
         else:
-            agree = np.array([a == b for a, b in zip(found.to_pylist(), sought.to_pylist(), strict=True)], bool)
+            agree = pc.equal(found, sought).fill_null(False).to_numpy()
+        agree = agree | (found.is_null().to_numpy() & sought.is_null().to_numpy())
         wrong = np.flatnonzero(~agree)[:2]
         assert not len(wrong), f"{actual.take(wrong).to_pylist()} != {wanted.take(wrong).to_pylist()}"
 

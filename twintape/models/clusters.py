@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from twintape.functions.candles import is_flat
 from twintape.functions.numbers import relative_deviation
+from twintape.models.linear import settled
 from twintape.storage.scratch import materialize
 
 _TRAITS = ["apart_share", "flat_share", "target_volume_share"]
 # Closes that deviate by more than this are apart.
 _APART = 0.01
 _PAIRS_PER_TASK = 100_000
+# A single start of k-means often ends in a poor local optimum.
+_STARTS = 3
 
 
 def profile(aligned: DataFrame) -> DataFrame:
@@ -34,11 +37,14 @@ def cluster(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
     size = profiles.count()
     if size < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
-    # k-means draws its starting points per partition, so the layout must follow from the data alone.
-    laid_out = profiles.repartition(size // _PAIRS_PER_TASK + 1, "key_name").sortWithinPartitions("key_name")
     stages = [
         VectorAssembler(inputCols=_TRAITS, outputCol="traits"),
         StandardScaler(inputCol="traits", outputCol="features", withMean=True),
-        KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster_id"),
     ]
-    return Pipeline(stages=stages).fit(laid_out).transform(profiles).select(*profiles.columns, "cluster_id")
+    points = Pipeline(stages=stages).fit(profiles).transform(profiles)
+    # k-means draws its starting points per partition, so the layout must follow from the data alone.
+    laid_out = points.repartition(size // _PAIRS_PER_TASK + 1, "key_name").sortWithinPartitions("key_name")
+    k_means = KMeans(k=clusters, maxIter=50, predictionCol="cluster_id")
+    fits = (k_means.setSeed(seed + start).fit(laid_out) for start in range(_STARTS))
+    tightest = min(fits, key=lambda fit: settled(fit.summary.trainingCost))
+    return tightest.transform(points).select(*profiles.columns, "cluster_id")

@@ -103,7 +103,7 @@ def nearest_neighbours(candles: DataFrame, count: int, search: Search) -> DataFr
 
 
 def _return_series(candles: DataFrame) -> DataFrame:
-    """One row per pair, with the arrays `days` (since the epoch) and `returns`."""
+    """One row per pair, with the arrays `days` (since the epoch) and `returns`. The calendar bounds their size."""
     point = F.when(F.isnotnull("value"), F.struct(F.unix_date("day").alias("day"), "value"))
     return (
         candles.withColumn("value", daily_return("close"))

@@ -13,59 +13,103 @@ from twintape.sources.reviews import read_verdicts
 
 
 def deviation_stats(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Measure how far the venues normally disagree, for each pair and price field."""
+    """Summarise the ordinary gap between the venues, which is the yardstick for every z-score.
+
+    One row per pair and price field, with the number of deviations, their mean and their sample standard
+    deviation. Short histories count too, and nothing is repaired first.
+    """
     return scoring.summarize_deviations(align_venues(spark, data_dir, rules=rules))
 
 
 def deviation_zscores(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Score every daily disagreement against the pair's whole history, and flag the abnormal ones."""
+    """Give each price's deviation between the venues a z-score, and flag those beyond the threshold.
+
+    One row per pair, day and field. The score is null where a price is missing or the pair's deviations never
+    vary. A sample z-score can't pass 7.5 with fewer than 59 days, so short histories are never flagged.
+    """
     return scoring.scores_by_field(_scored(spark, data_dir, rules))
 
 
 def approx_deviation_quantiles(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Estimate the typical and the extreme disagreement across all pairs, by month and overall."""
+    """Sketch the distribution of deviations over the whole market, to see whether it drifts.
+
+    One row per price field and month, and one for the month 'all', with the exact count and estimates of the
+    50th, 95th and 99th percentile.
+    """
     return sketches.deviation_quantiles(align_venues(spark, data_dir, rules=rules))
 
 
 def robust_deviation_flags(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Flag abnormal disagreements by a median-based score, which large outliers can't mask."""
+    """List the outliers by median and median absolute deviation, as a second opinion on the z-score.
+
+    A few huge spikes inflate a standard deviation and hide the smaller ones, but hardly move a median. One row
+    per abnormal pair, day and field; `flagged_by_zscore` tells whether the usual score caught it too.
+    """
     return scoring.robust_flags(_scored(spark, data_dir, rules), rules)
 
 
 def trailing_deviation_flags(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Flag abnormal disagreements by the year before them, so that a backtest never sees the future."""
+    """List the outliers that could have been known on the day, for backtests that must not peek ahead.
+
+    Each deviation is scored against the 366 calendar days before it, given at least 59 values there. One row
+    per abnormal pair, day and field; `flagged_in_hindsight` is the verdict of the whole history.
+    """
     return scoring.trailing_flags(_scored(spark, data_dir, rules), rules)
 
 
 def iterative_outlier_peeling(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Uncover outliers that mask each other, by removing the flagged ones and scoring again."""
+    """Strip outliers layer by layer, since each one removed can expose smaller ones.
+
+    One row per removed pair, day and field, with the `round_no` that removed it and its score at that point.
+    The first layer is exactly what `deviation_zscores` flags.
+    """
     return iterative.peel_outliers(align_venues(spark, data_dir, rules=rules), rules)
 
 
 def repair_anomalies(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Repair the abnormal target prices of every pair with over a year of shared history."""
+    """Return both venues' archived daily candles, with the target's flagged prices repaired.
+
+    One row per pair and day, for the pairs with enough shared history and without their first days. The rules
+    are those of `twintape.operators.repair.repair`.
+    """
     return repair.repair(align_venues(spark, data_dir, rules=rules), rules)
 
 
 def repair_until_stable(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, max_passes: int = 20
 ) -> DataFrame:
-    """Repair each pair again and again until its prices stop changing, to reach masked spikes too."""
+    """Repeat the repair on its own output, since mending the worst spikes brings lesser ones to light.
+
+    The rows are those of `repair_anomalies`. A pair stops when a pass changes nothing, or after `max_passes`,
+    and `passes` counts the passes that did change it.
+    """
     return iterative.repair_repeatedly(align_venues(spark, data_dir, rules=rules), rules, max_passes)
 
 
 def repair_audit(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Show every target price before and after repair, beside the anchor's price and the score."""
+    """Lay out the evidence for each repair, so that an analyst can check it.
+
+    One row per repaired pair, day and field, with the target's old and new price, the anchor's price and the
+    score. `outcome` is 'unflagged', or for a flagged price 'replaced', 'kept' or 'nulled'.
+    """
     return repair.audit(align_venues(spark, data_dir, rules=rules), rules)
 
 
 def repair_side_effects(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """List the repaired candles that are still wrong, or that the repair itself damaged."""
+    """Point out the candles to distrust even after the repair.
+
+    One row per pair, day and `issue`, with the repaired target prices. The issues are described in
+    `twintape.operators.repair.side_effects`.
+    """
     return repair.side_effects(align_venues(spark, data_dir, rules=rules), rules)
 
 
 def outlier_blame(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Tell which venue caused each flagged disagreement, as the repair always assumes the target did."""
+    """Decide for each flagged price which venue jumped. A deviation alone can't tell.
+
+    One row per flagged pair, day and field. `baseline` is the median of both venues' prices in the three rows
+    on either side, and `blamed` is the venue further from it, or 'unclear'.
+    """
     return blame.blame(_scored(spark, data_dir, rules))
 
 
@@ -86,17 +130,28 @@ def threshold_sweep(
     rules: Rules = DEFAULT_RULES,
     thresholds: Sequence[float] = (3.0, 4.0, 5.0, 6.0, 7.5, 10.0),
 ) -> DataFrame:
-    """Show what each threshold would flag, and how well it agrees with the analysts' verdicts."""
+    """Try several thresholds against the analysts' verdicts, to help choose one.
+
+    One row per threshold, with the values, days and pairs that it flags, the bad days `caught` and `missed`,
+    and the `false_alarms` on days judged sound.
+    """
     return diagnosis.sweep_thresholds(_scored(spark, data_dir, rules), read_verdicts(spark, data_dir), thresholds)
 
 
 def venue_incident_days(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Count the pairs that were flagged or missing on each day, to expose venue-wide faults."""
+    """Tally the troubled pairs day by day. A high `affected_share` means an outage, not a bad pair.
+
+    One row per day, counting the pairs that were live, flagged, without anchor bars, and without a target bar.
+    """
     return diagnosis.incident_days(*daily_candles(spark, data_dir, rules), rules)
 
 
 def session_offset_detection(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Check for each pair at which UTC hour the target's trading day really starts."""
+    """Test the session hour against the data, because a pair on another clock disagrees every day.
+
+    One row per pair and candidate hour, with the median deviation between the closes if days began then.
+    `is_best` marks each pair's closest fit.
+    """
     return diagnosis.session_offsets(*(read_bars(spark, data_dir, venue, rules) for venue in VENUES))
 
 

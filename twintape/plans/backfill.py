@@ -19,7 +19,11 @@ DEFAULT_PAGING = Paging()
 
 
 def plan_backfill_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each requested stretch of history into the page windows that its venue serves."""
+    """Turn each backfill request into the calls that would fetch it.
+
+    One row per request and page, from `window_start` up to `window_end`. Requests without a proper range or a
+    known venue get none.
+    """
     windows = page_windows(read_table(spark, data_dir, "backfill_requests"))
     return windows.select("request_id", "page_no", "venue", "symbol", "window_start", "window_end")
 
@@ -48,9 +52,10 @@ def gap_refetch_plan(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAU
 def candle_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, paging: Paging = DEFAULT_PAGING
 ) -> DataFrame:
-    """Page through every symbol's candle history, replaying the recorded responses as the venues.
+    """Run the backfill against the recorded candle pages, which stand in for the venues.
 
-    Returns the report of `land_histories`, and in `pages_beyond` the answers that stopping lost.
+    One row per venue and symbol: the report of `land_histories`, and in `pages_beyond` the recorded answers
+    that lay past the point where it stopped.
     """
     pages = read_pages(spark, data_dir, "candle").where(is_known_venue())
     histories = pages.select(*HISTORY_KEY).distinct()

@@ -30,50 +30,85 @@ def anchor_days(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
 
 
 def session_daily_candles(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Roll the anchor's four-hour bars up into gap-filled daily candles on the session clock."""
+    """Build the anchor's daily candles on the target's clock, so that the two can be compared.
+
+    One row per pair and session day from its first bar to its last. `bars` counts the day's four-hour bars; a
+    day without any has null prices and volume 0.
+    """
     return fill_days(session_candles(read_bars(spark, data_dir, ANCHOR, rules), rules))
 
 
 def target_daily_candles(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Type the target's daily bars, keep the newest version of each, and number them per pair."""
+    """Clean the target's bar archive: numbers instead of text, and one version of each bar.
+
+    One row per pair and `ts`, which is midnight for a bar that starts in the session hour. `row_no` counts
+    through a pair's history.
+    """
     return number_rows(read_bars(spark, data_dir, TARGET, rules), ["key_name"], ["ts"], "row_no")
 
 
 def align_venues(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Put both venues' daily candles side by side on the days that both have."""
+    """Pair up the two venues' daily candles, which is where all scoring starts.
+
+    One row per pair and day that the target has within the anchor's history, with both venues' five values
+    rounded to eight places.
+    """
     return align(*daily_candles(spark, data_dir, rules))
 
 
 def align_venues_outer(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Put both venues' daily candles side by side on every day that either has."""
+    """Pair up the venues' daily candles without dropping any, to show where their coverage differs.
+
+    One row per pair and `ts` of either venue, unrounded. `found_in` is 'both', 'anchor' or 'target'.
+    """
     sessions, target = daily_candles(spark, data_dir, rules)
     return pair_up(stamped(fill_days(sessions)).drop("bars"), target)
 
 
 def resample_aligned(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Roll both venues' daily candles up to gap-filled weeks and months."""
+    """Compare the venues at a coarser grain: weekly and monthly candles of both in one table.
+
+    One row per pair, `width` and period, empty periods included. Weeks start on Monday, and nothing is
+    repaired.
+    """
     return resample_paired(pair_up(*daily_candles(spark, data_dir, rules)), ["week", "month"])
 
 
 def candle_quality_report(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Count the flat, zero, incomplete and inconsistent daily candles of each venue and pair."""
+    """Grade every history by its own candles, before any comparison between the venues.
+
+    One row per venue and pair, with its span and the number of candles that lack a price, have one of zero or
+    less, are flat, have no volume, or have a price outside their own range.
+    """
     sessions, target = daily_candles(spark, data_dir, rules)
     return quality.count_faults(stack_venues(stamped(fill_days(sessions)).drop("bars"), target))
 
 
 def calendar_gaps(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """List the stretches of days that are missing from each venue's history of a pair."""
+    """Locate the holes in each history. `gap_refetch_plan` turns them into requests.
+
+    One row per venue, pair and run of missing days between two days that are present, with how many of them the
+    other venue has.
+    """
     anchor, target = (read_copies(spark, data_dir, venue, rules) for venue in VENUES)
     anchor_days = anchor.select("key_name", session_day("ts", rules.session_hour).alias("day"))
     return quality.missing_stretches(stack_venues(anchor_days, dated(target).select("key_name", "day")))
 
 
 def flat_candle_runs(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Find stretches in which the target's price stood still, and what the anchor traded meanwhile."""
+    """Locate stalls in the target's feed: two or more days in a row at one single price.
+
+    One row per pair and run, with both venues' volume over it. Volume on the anchor suggests a stuck feed
+    rather than a quiet market.
+    """
     sessions, target = daily_candles(spark, data_dir, rules)
     return quality.flat_runs(target, sessions)
 
 
 def bar_revisions(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Find bars that were delivered more than once, and the volume that plain appending would add."""
+    """Account for the repeated deliveries in the bar archives.
+
+    One row per bar with several copies. More than one of its `versions` means that the venue revised it, and
+    `surplus_volume` is what the losing copies would add to a careless sum.
+    """
     return quality.revisions(stack_venues(*(read_copies(spark, data_dir, venue, rules) for venue in VENUES)))

@@ -33,11 +33,11 @@ def reconciled_panel(
     rules: Rules = DEFAULT_RULES,
     strict: bool = False,
 ) -> DataFrame:
-    """Go from landed responses to the pair list, a repaired daily panel and the drawn pairs' trades.
+    """Run the whole reconciliation on the landed responses, and publish its CSV files.
 
-    Publishes `pairs`, `panel`, `anchor_trades` and `target_trades` in `reconciliation`, and returns the
-    panel file in long form. The pass over all pairs only counts their days; prices are read for the
-    drawn pairs alone.
+    Draws `count` pairs with enough shared history, and publishes `pairs`, `panel`, `anchor_trades` and
+    `target_trades` in `reconciliation`. Returns the panel file with one row per day and drawn pair. The pass
+    over all pairs only counts their days; prices are read for the drawn pairs alone.
     """
     output_dir = output_folder(spark, output_dir)
     _, candle_pages, trade_pages = screened_pages(spark, data_dir, KINDS, output_dir, strict)
@@ -65,7 +65,11 @@ def build_panel(
     count: int = PANEL_PAIRS,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Put the repaired archived candles of a few drawn pairs side by side, and publish them as `panel`."""
+    """Publish `panel`, a wide CSV file of a few drawn pairs' repaired candles from the archives.
+
+    Returns that file: one row per day that all of them have, with the columns of each suffixed by its place in
+    the draw.
+    """
     drawn = _key_names(sample_eligible_pairs(spark, data_dir, count=count, seed=seed, rules=rules))
     candles = (venue.where(F.col("key_name").isin(drawn)) for venue in daily_candles(spark, data_dir, rules))
     export = Editions(spark, f"{output_folder(spark, output_dir)}/panel")
@@ -77,7 +81,10 @@ def build_panel(
 def common_pairs_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Publish the pairs listed on both venues, with each venue's name for them, as `pairs`."""
+    """Publish `pairs`, the CSV list of what both venues currently trade and what each calls it.
+
+    Returns that list. It keeps ambiguous matches such as AB/CD with A-BCD, which the other jobs leave out.
+    """
     output_dir = output_folder(spark, output_dir)
     screened_pages(spark, data_dir, ["catalogue"], output_dir, strict)
     export = Editions(spark, f"{output_dir}/pairs")
@@ -89,14 +96,20 @@ def common_pairs_export(
 def anchor_trades_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Publish one file per pair with its latest 1000 trades on the anchor, as `anchor_trades`."""
+    """Publish `anchor_trades`: a CSV file per pair with the last 1000 trades in the anchor's pages.
+
+    The files keep the venue's field names and order, with amounts to eight decimals. Returns their rows.
+    """
     return _export_trades(spark, data_dir, output_folder(spark, output_dir), ANCHOR, strict)
 
 
 def target_trades_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Publish one file per pair with its latest 100 trades on the target, as `target_trades`."""
+    """Publish `target_trades`: a CSV file per pair with the last 100 trades in the target's pages.
+
+    The files keep the venue's field names and order, with amounts to eight decimals. Returns their rows.
+    """
     return _export_trades(spark, data_dir, output_folder(spark, output_dir), TARGET, strict)
 
 
@@ -109,9 +122,10 @@ def full_history_export(
     rules: Rules = DEFAULT_RULES,
     strict: bool = False,
 ) -> DataFrame:
-    """Publish each common pair's whole unrepaired history, with the days of either venue, as `histories`.
+    """Publish `histories`: a CSV file per common pair with both venues' candles as they were delivered.
 
-    The last `unsettled_days` of a pair are left out, because the venues may still revise them.
+    Each runs from the first day of either venue, without holes or repairs, and stops `unsettled_days` short of
+    the last, which the venues may still revise. Returns the rows of the files.
     """
     output_dir = output_folder(spark, output_dir)
     _, candle_pages = screened_pages(spark, data_dir, ["catalogue", "candle"], output_dir, strict)

@@ -26,9 +26,11 @@ def bad_bar_classifier(
     cutoff: date = DEFAULT_CUTOFF,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Learn from analysts' verdicts to spot bad target candles, including errors below the threshold.
+    """Train on the analysts' verdicts, and rate each later target candle from 0 (sound) to 1 (bad).
 
-    Saves the model as `bad_bar_model` and scores with the saved copy, as a later job would.
+    Unlike the threshold, the model also weighs small errors and which venue moved. It is saved as
+    `bad_bar_model` and applied from there. One row per pair and day, with the verdict `is_bad` where there is
+    one.
     """
     described = bad_bars.describe(align_venues(spark, data_dir, rules=rules))
     labelled = materialize(described.join(read_verdicts(spark, data_dir), ["key_name", "day"], "left"))
@@ -41,26 +43,41 @@ def bad_bar_classifier(
 def target_close_estimate(
     spark: SparkSession, data_dir: str, *, cutoff: date = DEFAULT_CUTOFF, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Learn a replacement for a bad or missing target close that allows for the pair's premium."""
+    """Predict the target's close from the anchor's, as a better stand-in than the anchor's close itself.
+
+    One row per pair and day from the cutoff on. The `estimate` follows the premium that the target has recently
+    paid, and never sees that day's target candle.
+    """
     return forecasts.estimate_target_closes(align_venues(spark, data_dir, rules=rules), cutoff)
 
 
 def next_day_range_forecast(
     spark: SparkSession, data_dir: str, *, cutoff: date = DEFAULT_CUTOFF, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Forecast each pair's range for the next session, as a yardstick for normal price movement."""
+    """Predict how far each pair will move tomorrow, so that an unusual move can be recognised.
+
+    One row per pair and day from the cutoff on, with the log ratio of high to low for that day, for the next if
+    it is known, and as `forecast` for the next.
+    """
     return forecasts.forecast_ranges(anchor_days(spark, data_dir, rules), cutoff)
 
 
 def pair_quality_clusters(
     spark: SparkSession, data_dir: str, *, count: int = 4, seed: int = DEFAULT_SEED, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Cluster pairs by how their venues disagree and trade, to find groups that need the same cleaning."""
+    """Sort the pairs into a few groups with similar data problems, so that each can get its own treatment.
+
+    One row per pair, with its `cluster_id` and the three traits behind it: how often the closes are over 1%
+    apart, how often the target is flat, and the target's share of the volume.
+    """
     return clusters.cluster(clusters.profile(align_venues(spark, data_dir, rules=rules)), count, seed)
 
 
 def market_factor(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Learn the one movement that best explains all pairs' daily returns, and each pair's weight in it."""
+    """Extract the common movement of the market as the first principal component of the anchor's returns.
+
+    One row per repaired pair whose returns vary, with their number and the pair's `loading`.
+    """
     repaired = repair_anomalies(spark, data_dir, rules=rules)
     return factor.factor_loadings(repaired.selectExpr("key_name", "day", "close_anchor AS close"))
 
@@ -68,7 +85,11 @@ def market_factor(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_
 def unsupervised_candle_anomalies(
     spark: SparkSession, data_dir: str, *, max_distance: float = 6.0, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Learn what normal daily candles look like, and score those of pairs that only one venue has."""
+    """Look for bad candles in the pairs that only one venue has, and that no comparison can therefore check.
+
+    Normal shapes are learned from all candles. One row per venue, pair and day, with the distance from normal
+    as `score`, whether it `is_anomaly`, and if so the `cause`.
+    """
     sessions, target = daily_candles(spark, data_dir, rules)
     measured = materialize(novelty.measure(dated(stack_venues(sessions.drop("bars"), target))))
     return novelty.score(measured.where("one_venue"), novelty.learn(measured, max_distance), max_distance)

@@ -17,44 +17,73 @@ APPROXIMATE_SEARCH = Search()
 
 
 def consolidated_candles(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Combine both venues' repaired candles into one daily candle per pair."""
+    """Blend the two venues into a single price series per pair, for users who want just one.
+
+    One row per repaired pair and day. `venues_used` counts the venues whose candle was complete and had volume;
+    with none, the prices are null.
+    """
     return market.consolidate(repair_anomalies(spark, data_dir, rules=rules))
 
 
 def venue_volume_share(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Compare the venues' turnover by quote asset and month, with an all-time total."""
+    """Show where the trading happens: each venue's close times volume, and the target's share of it.
+
+    One row per quote asset and month, and one for the month 'all'. Turnover is in the quote asset, so rows of
+    different assets can't be added up.
+    """
     return market.turnover_by_quote(align_venues(spark, data_dir, rules=rules), _markets(spark, data_dir))
 
 
 def most_divergent_pairs(
     spark: SparkSession, data_dir: str, *, places: int = 10, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Rank, for each month, the pairs whose closes still differ most between the venues after repair."""
+    """Name each month's worst-matching pairs, whose venues differ persistently rather than in spikes.
+
+    One row per month and `place`, ranked by the mean deviation between the repaired closes.
+    """
     return market.most_divergent(repair_anomalies(spark, data_dir, rules=rules), places)
 
 
 def returns_and_volatility(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Derive daily returns, rolling volatility and drawdown from each venue's repaired closes."""
+    """Compute the usual risk figures from the repaired closes, separately for each venue.
+
+    One row per venue, pair and day, with the log return since the previous calendar day, its standard deviation
+    over 30 days, and the `drawdown` from the highest close so far.
+    """
     return market.risk_measures(repair_anomalies(spark, data_dir, rules=rules))
 
 
 def venue_return_regression(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Fit, for each pair, how closely the target's daily return follows the anchor's after repair."""
+    """Measure how well the repaired target tracks the anchor, by regressing its daily returns on the anchor's.
+
+    One row per repaired pair. With perfect tracking, `slope` and `r_squared` are 1 and `intercept` is 0.
+    """
     return market.regress_returns(repair_anomalies(spark, data_dir, rules=rules))
 
 
 def cross_rate_check(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Check each close against the price implied by two other pairs on the same venue."""
+    """Test a venue against itself: the close of X/A should be near that of X/B times that of B/A.
+
+    One row per venue, pair, `via_asset` and day, with both prices and their deviation, before any repair.
+    """
     return assets.cross_rates(_markets(spark, data_dir), align_venues(spark, data_dir, rules=rules))
 
 
 def asset_conversion_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find how many trades turn each listed asset into its venue's main quote asset, and the first step."""
+    """Map the shortest way from every asset to its venue's `hub`, the asset that most symbols are quoted in.
+
+    One row per venue and asset, with the number of `hops` and the `next_asset` to trade into. Pairs can be
+    traded in either direction, and both columns are null where no way exists.
+    """
     return assets.conversion_routes(read_current_symbols(spark, data_dir))
 
 
 def asset_daily_values(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Value every asset in one common unit each day, by following chains of the anchor's closes."""
+    """Price all assets in the same `unit`, even those that are never quoted in it.
+
+    One row per asset and day on which the anchor's closes form a chain from it to the most common quote asset.
+    `value` is the product along the shortest chain, which starts with `via_asset`.
+    """
     return assets.daily_values(_markets(spark, data_dir), anchor_days(spark, data_dir, rules))
 
 
@@ -66,9 +95,11 @@ def comoving_pair_groups(
     search: Search = EXACT_SEARCH,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Group the pairs whose daily returns move together, directly or through other pairs.
+    """Gather the pairs that are in effect the same market, so that a panel can avoid holding one twice.
 
-    One missed link can split a group, so the search is exact at any size unless `search` says otherwise.
+    Two pairs are linked if their daily returns correlate strongly, and a group is all that links connect. One
+    row per pair, with its group's lowest name and size. One missed link can split a group, so the search is
+    exact at any size unless `search` says otherwise.
     """
     return correlation.comoving_groups(anchor_days(spark, data_dir, rules), min_correlation, search)
 
@@ -81,7 +112,11 @@ def approx_correlated_pairs(
     search: Search = APPROXIMATE_SEARCH,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Find each pair's most strongly correlated other pairs, allowing a few misses in a large market."""
+    """Give each pair its `count` closest relatives by correlation of daily returns.
+
+    One row per pair and neighbour. In a large market a few true neighbours may be missed, but the figures
+    returned are always exact.
+    """
     return correlation.nearest_neighbours(anchor_days(spark, data_dir, rules), count, search)
 
 

@@ -26,7 +26,11 @@ def repaired_history_table(
     buckets: int = PAIR_BUCKETS,
     strict: bool = False,
 ) -> DataFrame:
-    """Store the repaired daily candles of every common pair in the landed pages as `repaired_history`."""
+    """Reconcile all common pairs in the landed pages, and store the result as the table `repaired_history`.
+
+    Returns that table, which each run replaces: one row per pair and day, as `repair_anomalies` gives for the
+    archives.
+    """
     output_dir = output_folder(spark, output_dir)
     _, candle_pages = screened_pages(spark, data_dir, ["catalogue", "candle"], output_dir, strict)
     common = unambiguous_pairs(read_current_symbols(spark, data_dir))

@@ -12,22 +12,38 @@ from twintape.sources.trades import read_trade_copies, read_trades
 
 
 def trade_tape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge both venues' trades into one time-ordered tape per pair, without repeats."""
+    """Interleave the two venues' trades, to replay a pair's trading in the order that it happened.
+
+    One row per venue, pair and trade id. `tape_no` counts through a pair's trades by time, with the anchor
+    first on a tie.
+    """
     return trades.tape(read_trades(spark, data_dir))
 
 
 def latest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each pair's latest 1000 anchor trades and latest 100 target trades."""
+    """Cut from the archives the snapshot that each venue would serve now.
+
+    One row for each of a pair's last 1000 trades on the anchor and last 100 on the target, with amounts rounded
+    to eight places. The newest has `recency` 1.
+    """
     return trades.round_amounts(trades.most_recent(read_trades(spark, data_dir)))
 
 
 def trades_to_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild four-hour candles from each venue's trades, with average price and volume by side."""
+    """Aggregate the trades into four-hour candles, which don't depend on what the venues publish.
+
+    One row per venue, pair and bar with a trade. Beside the five usual values it has the volume-weighted price
+    `vwap`, the volume of each side and the number of trades.
+    """
     return trades.candles_of(trades.executed(read_trades(spark, data_dir)))
 
 
 def trades_against_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the anchor's published four-hour bars against its own trades."""
+    """Audit the anchor's bars with its trades, since the repair takes those bars on trust.
+
+    One row per bar that holds a trade, with the trades priced above its high or below its low, and the share of
+    its volume that they add up to.
+    """
     anchor_trades = trades.executed(read_trades(spark, data_dir).where(on_venue(ANCHOR)))
     # Bars go back much further than trades, and those that ended before the first trade needn't be shuffled.
     first_trade = read_trade_copies(spark, data_dir).where(on_venue(ANCHOR)).select(F.min("ts")).scalar()
@@ -43,26 +59,44 @@ def off_market_trades(
 
 
 def trade_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the trades that polling missed, as ranges of absent ids for each venue and pair."""
+    """Detect lost trades from the holes in each pair's id counter.
+
+    One row per venue, pair and range of missing ids, with the times of the trades on either side.
+    """
     return trades.id_gaps(read_trade_copies(spark, data_dir))
 
 
 def cross_venue_trade_deviation(spark: SparkSession, data_dir: str, *, max_age_ms: int = 60_000) -> DataFrame:
-    """Compare each target trade with the anchor's most recent trade in the same pair."""
+    """Price each target trade against what the anchor had just traded at.
+
+    One row per target trade with a positive price. The anchor's trade, its `age_ms` and the deviation are null
+    if the anchor had none within `max_age_ms`.
+    """
     target = read_trades(spark, data_dir).where(on_venue(TARGET))
     return trades.compare_with_anchor(target, read_trade_copies(spark, data_dir).where(on_venue(ANCHOR)), max_age_ms)
 
 
 def approx_trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the typical and the large trade sizes of every pair on each venue."""
+    """Sketch what counts as an ordinary and as a large trade in each pair.
+
+    One row per venue and pair, with the exact count and maximum, and estimates of the 50th, 90th and 99th
+    percentile of the quantity.
+    """
     return sketches.size_quantiles(read_trades(spark, data_dir))
 
 
 def approx_distinct_trades(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Estimate how many different trades and pairs each venue delivered per session day."""
+    """Monitor the trade feeds without the cost of dropping their repeats.
+
+    One row per venue and session day, and one for the period 'all', with the exact rows landed and estimates of
+    the distinct trades and pairs among them.
+    """
     return sketches.distinct_counts(read_trade_copies(spark, data_dir), rules)
 
 
 def approx_busiest_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs that make up 1% or more of each venue's trade feed."""
+    """Name the pairs that dominate each trade feed, and so need the most capacity.
+
+    One row per venue and pair with about 1% or more of the delivered rows, with an estimate of how many it has.
+    """
     return sketches.busiest_pairs(read_trade_copies(spark, data_dir))
