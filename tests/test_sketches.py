@@ -6,8 +6,9 @@ import pandas as pd
 import pytest
 
 from twintape import plans
+from twintape.operators.sketches import busiest_pairs
 
-from tests.support import expected
+from tests.support import expected, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +70,9 @@ def test_busiest_pairs(spark, large):
     for key, row in found.items():
         assert row.venue_rows == counts[row.venue].sum()
         assert abs(row.estimated_rows - counts[key]) <= 0.0025 * row.venue_rows
+
+
+def test_a_busy_pair_is_found_among_more_pairs_than_the_sketch_tracks(spark):
+    name = "CASE WHEN id % 100 = 0 THEN 'busy' WHEN id % 250 = 1 THEN 'modest' ELSE string(id) END"
+    copies = spark.range(300_000).selectExpr("'anchor' AS venue", f"{name} AS key_name")
+    assert rows_of(busiest_pairs(copies)) == [("anchor", "busy", pytest.approx(3000, abs=120), 300_000)]

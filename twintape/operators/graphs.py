@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from twintape.storage.scratch import materialize
 
+# A search stores the links of the nodes that it hasn't reached this often, so that later levels read few.
+_LEVELS_PER_REWRITE = 2
+
 
 def shortest_routes(links: DataFrame, roots: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Search breadth first for every node that has a route to a root, in many graphs at once.
@@ -29,7 +32,9 @@ def shortest_routes(links: DataFrame, roots: DataFrame, scope: Sequence[str]) ->
     start = {"via": F.lit(None).cast("string"), "value": F.lit(1.0), "hops": F.lit(0)}
     levels = [materialize(roots.select(*node_key).withColumns(start))]
     while True:
-        links = materialize(links.join(levels[-1].select(*node_key), node_key, "left_anti"))
+        links = links.join(levels[-1].select(*node_key), node_key, "left_anti")
+        if len(levels) % _LEVELS_PER_REWRITE == 0:
+            links = materialize(links)
         frontier = levels[-1].select(*scope, F.col("node").alias("via"), "value")
         step = F.struct("via", (F.col("rate") * F.col("value")).alias("value"))
         reached = materialize(

@@ -88,13 +88,16 @@ def trailing_flags(
     """
     values = scores_by_field(scored).where(F.isnotnull("dev"))
     suspects = _trailing_suspects(values, rules.threshold, lookback_days, min_values)
-    earlier = values.select("key_name", "field", F.col("day").alias("then"), F.col("dev").alias("past"))
+    # Joining on the pair alone keeps the partitioning that both sides already have.
+    history = scored.select("key_name", F.col("day").alias("then"), *(f"dev_{field}" for field in PRICES))
+    same_field = F.coalesce(*(F.when(F.col("field") == field, F.col(f"dev_{field}")) for field in PRICES))
     z = F.when(varies("past"), F.try_divide(F.col("dev") - F.avg("past"), F.stddev_samp("past")))
     return (
-        suspects.join(earlier, ["key_name", "field"])
+        suspects.join(history, "key_name")
         .where(F.datediff("day", "then").between(1, lookback_days))
+        .withColumn("past", same_field)
         .groupBy("key_name", "day", "field", "dev")
-        .agg(F.count("*").alias("n"), z.alias("z"), F.bool_or("flagged").alias("flagged_in_hindsight"))
+        .agg(F.count("past").alias("n"), z.alias("z"), F.bool_or("flagged").alias("flagged_in_hindsight"))
         .where(F.abs("z") > rules.threshold)
     )
 
@@ -105,12 +108,22 @@ def _trailing_suspects(values: DataFrame, threshold: float, lookback_days: int,
     before = by_day.rangeBetween(Window.unboundedPreceding, -1)
     expired = by_day.rangeBetween(Window.unboundedPreceding, -lookback_days - 1)
     dev = F.col("dev")
-    terms = {"n": F.lit(1), "total": dev, "squares": dev * dev}
-    sums = {name: F.sum(term).over(before) - F.zeroifnull(F.sum(term).over(expired)) for name, term in terms.items()}
-    sums["allowance"] = _ROUNDING_ALLOWANCE * F.sum(dev * dev).over(before)
 
+    def recent_sum(term: Column) -> Column:
+        return F.sum(term).over(before) - F.zeroifnull(F.sum(term).over(expired))
+
+    sums = {
+        "n": recent_sum(F.lit(1)),
+        "changes": recent_sum(F.col("changed").cast("int")),
+        "total": recent_sum(dev),
+        "squares_at_least": recent_sum(dev * dev) - _ROUNDING_ALLOWANCE * F.sum(dev * dev).over(before),
+    }
     n, total = F.col("n"), F.col("total")
     mean = F.try_divide(total, n)
-    least_variance = F.try_divide(F.col("squares") - total * mean - F.col("allowance"), n - 1)
-    is_suspect = (n >= min_values) & (F.pow(dev - mean, 2) > threshold**2 * least_variance)
-    return values.withColumns(sums).where(is_suspect).select("key_name", "day", "field", "dev", "flagged")
+    least_variance = F.try_divide(F.col("squares_at_least") - total * mean, n - 1)
+    return (
+        values.withColumn("changed", dev != F.lag(dev).over(by_day))
+        .withColumns(sums)
+        .where((n >= min_values) & (F.col("changes") > 0) & (F.pow(dev - mean, 2) > threshold**2 * least_variance))
+        .select("key_name", "day", "field", "dev", "flagged")
+    )

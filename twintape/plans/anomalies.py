@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twintape.operators import blame, diagnosis, iterative, repair, scoring, sketches
 from twintape.operators.resample import trim_head
-from twintape.plans.candles import align_venues, daily_candles
+from twintape.plans.candles import align_venues
+from twintape.plans.inputs import daily_candles
 from twintape.settings import DEFAULT_RULES, VENUES, Rules
 from twintape.sources.bars import read_bars
 from twintape.sources.reviews import read_verdicts

@@ -8,25 +8,9 @@ from twintape.operators.align import align, pair_up
 from twintape.operators.ranking import number_rows
 from twintape.operators.resample import dated, fill_days, resample_paired, session_candles, stamped
 from twintape.operators.reshape import stack_venues
+from twintape.plans.inputs import daily_candles
 from twintape.settings import ANCHOR, DEFAULT_RULES, TARGET, VENUES, Rules
-from twintape.sources.bars import paged_bars, read_bars, read_copies
-
-
-def daily_candles(spark: SparkSession, data_dir: str, rules: Rules) -> tuple[DataFrame, DataFrame]:
-    """The anchor's session candles, without filled days, and the target's daily bars."""
-    anchor, target = (read_bars(spark, data_dir, venue, rules) for venue in VENUES)
-    return session_candles(anchor, rules), target
-
-
-def paged_daily_candles(pages: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
-    """The same as `daily_candles`, from candle pages instead of the archives."""
-    anchor, target = (paged_bars(pages, venue, rules).drop("page_id") for venue in VENUES)
-    return session_candles(anchor, rules), target
-
-
-def anchor_days(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
-    """The anchor's session candles by `day`, without filled days."""
-    return dated(session_candles(read_bars(spark, data_dir, ANCHOR, rules), rules))
+from twintape.sources.bars import read_bars, read_copies
 
 
 def session_daily_candles(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -12,9 +12,10 @@ from twintape.operators.ranking import newest, top_rows
 from twintape.operators.repair import repair
 from twintape.operators.resample import resample_paired, trim_tail
 from twintape.operators.trades import newest_first, round_amounts
-from twintape.plans.candles import daily_candles, paged_daily_candles
-from twintape.plans.pairs import read_current_symbols, sample_eligible_pairs
+from twintape.plans.inputs import daily_candles, paged_daily_candles
+from twintape.plans.pairs import sample_eligible_pairs
 from twintape.settings import ANCHOR, DEFAULT_RULES, DEFAULT_SEED, PANEL_PAIRS, TARGET, VENUES, Rules, Venue
+from twintape.sources.catalogues import current_symbols
 from twintape.sources.pages import KINDS, PAGE_PRECEDENCE
 from twintape.sources.quarantine import screened_pages
 from twintape.sources.trades import native_copies
@@ -40,8 +41,8 @@ def reconciled_panel(
     over all pairs only counts their days; prices are read for the drawn pairs alone.
     """
     output_dir = output_folder(spark, output_dir)
-    _, candle_pages, trade_pages = screened_pages(spark, data_dir, KINDS, output_dir, strict)
-    symbols = materialize(read_current_symbols(spark, data_dir))
+    catalogues, candle_pages, trade_pages = screened_pages(spark, data_dir, KINDS, output_dir, strict)
+    symbols = materialize(current_symbols(catalogues))
     candidates = pairs.eligibility(symbols, align(*paged_daily_candles(candle_pages, rules)), rules)
     drawn = _key_names(pairs.draw_accepted(candidates, count, seed))
     repaired = repair(align(*paged_daily_candles(_pages_of(candle_pages, drawn), rules)), rules)
@@ -86,10 +87,10 @@ def common_pairs_export(
     Returns that list. It keeps ambiguous matches such as AB/CD with A-BCD, which the other jobs leave out.
     """
     output_dir = output_folder(spark, output_dir)
-    screened_pages(spark, data_dir, ["catalogue"], output_dir, strict)
+    [catalogues] = screened_pages(spark, data_dir, ["catalogue"], output_dir, strict)
     export = Editions(spark, f"{output_dir}/pairs")
     with export.publish() as draft:
-        csv_files.write_pairs(pairs.common_pairs(read_current_symbols(spark, data_dir)), f"{draft.path}/csv")
+        csv_files.write_pairs(pairs.common_pairs(current_symbols(catalogues)), f"{draft.path}/csv")
     return csv_files.read_pairs(spark, f"{export.current()}/csv")
 
 
@@ -128,8 +129,8 @@ def full_history_export(
     the last, which the venues may still revise. Returns the rows of the files.
     """
     output_dir = output_folder(spark, output_dir)
-    _, candle_pages = screened_pages(spark, data_dir, ["catalogue", "candle"], output_dir, strict)
-    names = pairs.unambiguous_pairs(read_current_symbols(spark, data_dir))
+    catalogues, candle_pages = screened_pages(spark, data_dir, ["catalogue", "candle"], output_dir, strict)
+    names = pairs.unambiguous_pairs(current_symbols(catalogues))
     days = resample_paired(pair_up(*paged_daily_candles(candle_pages, rules)), ["day"])
     settled = trim_tail(round_values(days.withColumnRenamed("period_start", "day")), unsettled_days)
 

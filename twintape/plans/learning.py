@@ -10,7 +10,8 @@ from twintape.models.linear import LinearModel
 from twintape.operators.resample import dated
 from twintape.operators.reshape import stack_venues
 from twintape.plans.anomalies import repair_anomalies
-from twintape.plans.candles import align_venues, anchor_days, daily_candles
+from twintape.plans.candles import align_venues
+from twintape.plans.inputs import anchor_days, daily_candles
 from twintape.settings import DEFAULT_RULES, DEFAULT_SEED, Rules
 from twintape.sources.reviews import read_verdicts
 from twintape.storage.scratch import materialize, output_folder

@@ -8,8 +8,8 @@ from twintape.operators import assets, correlation, market
 from twintape.operators.correlation import Search
 from twintape.operators.pairs import unambiguous_pairs
 from twintape.plans.anomalies import repair_anomalies
-from twintape.plans.candles import align_venues, anchor_days
-from twintape.plans.pairs import read_current_symbols
+from twintape.plans.candles import align_venues
+from twintape.plans.inputs import anchor_days, read_current_symbols
 from twintape.settings import DEFAULT_RULES, Rules
 
 EXACT_SEARCH = Search(exact_up_to=sys.maxsize)

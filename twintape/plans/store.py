@@ -7,10 +7,10 @@ from twintape.operators.align import align
 from twintape.operators.pairs import unambiguous_pairs
 from twintape.operators.repair import reconcile, repair
 from twintape.operators.reshape import stack_venues
-from twintape.plans.candles import paged_daily_candles
-from twintape.plans.pairs import read_current_symbols
+from twintape.plans.inputs import paged_daily_candles
 from twintape.settings import BAR_KEY, DEFAULT_RULES, PAIR_BUCKETS, TRADE_KEY, VALUES, VENUES, Rules
 from twintape.sources.bars import paged_bars, read_bars
+from twintape.sources.catalogues import current_symbols
 from twintape.sources.quarantine import screened_pages
 from twintape.sources.trades import paged_trades, read_trades
 from twintape.storage.scratch import materialize, output_folder
@@ -32,8 +32,8 @@ def repaired_history_table(
     archives.
     """
     output_dir = output_folder(spark, output_dir)
-    _, candle_pages = screened_pages(spark, data_dir, ["catalogue", "candle"], output_dir, strict)
-    common = unambiguous_pairs(read_current_symbols(spark, data_dir))
+    catalogues, candle_pages = screened_pages(spark, data_dir, ["catalogue", "candle"], output_dir, strict)
+    common = unambiguous_pairs(current_symbols(catalogues))
     aligned = align(*paged_daily_candles(candle_pages, rules)).join(common, "key_name", "left_semi")
     history = Table(spark, f"{output_dir}/repaired_history", by_hash("key_name", buckets))
     history.overwrite(repair(aligned, rules))
