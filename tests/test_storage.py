@@ -86,6 +86,16 @@ def test_a_partition_scattered_by_appends_is_gathered_again(table, monkeypatch):
     assert table.superseded_editions() == [f"{table.path}/v000002"]
 
 
+def test_a_writer_expires_only_its_own_editions_that_nothing_points_to(spark, table, monkeypatch):
+    monkeypatch.setattr("twintape.storage.table._GRACE_SECONDS", 0)
+    later_run = Table(spark, table.path)
+    later_run.overwrite(entries(("a", 1, 1), ("b", 2, 1)))
+    for version in (2, 3):
+        later_run.merge(entries(("a", 1, version)), ["key"], highest_version)
+    assert Editions(spark, table.path).names() == ["v000001", "v000002", "v000004"]
+    assert contents(table) == [("a", 1, 3), ("b", 2, 1)]
+
+
 def test_a_table_keeps_the_partitioning_that_it_was_created_with(spark, table):
     reopened = Table(spark, table.path, by_hash("key", 4))
     reopened.merge(entries(("a", 1, 2)), ["key"], highest_version)

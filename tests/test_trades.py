@@ -41,13 +41,14 @@ def test_top_rows_beyond_the_count_that_spark_cuts_by_itself(spark):
 
 def test_id_gaps_inside_across_and_over_blocks():
     block = 2**18
-    ids = [-2, 0, 0, 1, 4, block - 1, block, 5 * block]
+    ids = [-2, 0, 0, 1, 4, block - 1, block, 5 * block, 2**62]
     copies = frame([trade(n, None if n == 4 else at(1)) for n in ids], TRADES)
     assert rows_of(trades.id_gaps(copies).drop("venue", "key_name")) == [
         (-1, -1, 1, at(1), at(1)),
         (2, 3, 2, at(1), None),
         (5, block - 2, block - 6, None, at(1)),
         (block + 1, 5 * block - 1, 4 * block - 1, at(1), at(1)),
+        (5 * block + 1, 2**62 - 1, 2**62 - 5 * block - 1, at(1), at(1)),
     ]
 
 

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass, replace
 from datetime import date
@@ -51,6 +52,8 @@ _OPTION_HELP = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and publish what it returns as Parquet under `results` in the output folder."""
     options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("twintape").setLevel(logging.INFO)
     job = JOBS[options.job]
     spark = build_session(options.master)
     result = job(spark, options.input, **_arguments(job, options))

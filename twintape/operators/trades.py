@@ -1,5 +1,7 @@
 """Work on trades in common form. One pair may hold a third of them, so nothing here gathers a pair."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +16,9 @@ from twintape.storage.scratch import materialize
 
 BAR_MINUTES = ANCHOR.bar_hours * 60
 
-# Trade ids are searched for gaps in blocks of 2**18, which bounds the rows of a window partition.
-_ID_BLOCK_BITS = 18
+# Trade ids are searched for gaps in blocks of 2**18 and then of 2**41. That cuts their 64 bits into three
+# steps, so no window partition has more than 2**23 rows, however dense or sparse the ids are.
+_ID_BLOCK_BITS = (18, 41)
 _BASIS_POINTS = 10_000
 _FEED = ("venue", "key_name")
 
@@ -111,18 +114,22 @@ def off_market(trades: DataFrame, max_deviation: float, min_trades: int) -> Data
 def id_gaps(copies: DataFrame) -> DataFrame:
     """The ranges of trade ids missing from each venue's feed of a pair, with the times around them.
 
-    Gaps inside a block of ids are found among its trades, and gaps between blocks from their ends.
+    Gaps inside a block of ids are found among its trades, and gaps between blocks from their ends alone.
     """
-    block = F.shiftright("trade_id", _ID_BLOCK_BITS).alias("block")
-    trades = copies.select(*TRADE_KEY, "ts").distinct()
-    trades = trades.select(*_FEED, block, "trade_id", F.struct("trade_id", "ts").alias("trade"))
-    ends = trades.groupBy(*_FEED, "block").agg(F.min("trade").alias("first"), F.max("trade").alias("last"))
-
-    next_in_block = F.lead("trade").over(Window.partitionBy(*_FEED, "block").orderBy("trade_id"))
-    next_block = F.lead("first").over(Window.partitionBy(*_FEED).orderBy("block"))
-    neighbours = trades.select(*_FEED, "trade", next_in_block).union(ends.select(*_FEED, "last", next_block))
+
+    def neighbours_within(spans: DataFrame, *block: Column) -> DataFrame:
+        following = F.lead("first").over(Window.partitionBy(*block, *_FEED).orderBy("first.trade_id"))
+        return spans.select(*_FEED, F.col("last").alias("below"), following.alias("above"))
+
+    trade = F.struct("trade_id", "ts")
+    spans = copies.select(*TRADE_KEY, "ts").distinct().withColumns({"first": trade, "last": trade})
+    neighbours = []
+    for bits in _ID_BLOCK_BITS:
+        block = F.shiftright("first.trade_id", bits)
+        neighbours.append(neighbours_within(spans, block))
+        spans = spans.groupBy(block, *_FEED).agg(F.min("first").alias("first"), F.max("last").alias("last"))
     return (
-        neighbours.toDF(*_FEED, "below", "above")
+        reduce(DataFrame.union, neighbours, neighbours_within(spans))
         .where("above.trade_id - 1 > below.trade_id")
         .selectExpr(
             *_FEED,

@@ -69,7 +69,7 @@ def function_source(fetch: FetchPage, connections: int, tries: int = 3) -> PageS
     def bodies_of(request: dict) -> Iterator[str | None]:
         for _ in range(tries):
             try:
-                body = fetch(**request)
+                body = fetch(request["venue"], request["symbol"], request["page_no"])
             except OSError:
                 yield None
                 continue
@@ -108,6 +108,7 @@ def page_through(histories: DataFrame, source: PageSource, landing: Table, pagin
     while True:
         finished.append(cursors.where(F.isnotnull("stop_reason")))
         unfinished = cursors.where(F.isnull("stop_reason"))
+        # Even without any history, one wave runs, so that there is a table to read.
         if landing.exists() and unfinished.isEmpty():
             return reduce(DataFrame.unionByName, finished)
         pages = F.explode(F.sequence("next_page", F.col("next_page") + (wave - 1))).alias("page_no")

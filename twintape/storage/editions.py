@@ -6,6 +6,7 @@ publishes nothing, and a rerun supersedes the last edition without pulling it fr
 Like Spark's own streaming checkpoints, this needs a file system that renames atomically.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator
@@ -16,6 +17,8 @@ from pyspark.sql import SparkSession
 
 from twintape.storage.files import FileSystem, NewFolder
 
+_log = logging.getLogger(__name__)
+
 
 class Draft(NamedTuple):
     """An edition being written: the folder to fill, and the name that it will be published under."""
@@ -31,6 +34,7 @@ class Editions:
         self.path = path
         self._spark = spark
         self._files = FileSystem(spark, path)
+        self.published_here: dict[str, NewFolder] = {}
 
     def names(self) -> list[str]:
         """All published editions, oldest first."""
@@ -60,8 +64,11 @@ class Editions:
         try:
             yield Draft(folder.path, name)
             folder.move_to(f"{self.path}/{name}")
-        finally:
+        except BaseException:
             folder.discard()
+            raise
+        self.published_here[name] = folder
+        _log.info("published %s", folder.path)
 
 
 def _name(number: int) -> str:

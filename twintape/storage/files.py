@@ -61,9 +61,10 @@ class NewFolder(FileSystem):
             raise FileExistsError(f"another writer has created {destination}")
         if not self._hadoop.rename(self._path(self.path), self._path(destination)):
             raise OSError(f"could not move {self.path} to {destination}")
+        self.path = destination
 
     def discard(self) -> None:
-        """Remove the folder, unless it has been moved."""
+        """Remove the folder and all that was written to it."""
         self._hadoop.delete(self._path(self.path), True)
 
     def discard_at_exit(self) -> None:

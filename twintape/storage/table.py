@@ -6,6 +6,7 @@ than it touches, and a stop at any moment leaves the table as it was.
 """
 
 import json
+import time
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
@@ -24,6 +25,8 @@ _CONTENTS_FILE = "contents.json"
 _PART = "part"
 # A partition that appends have spread over this many editions is rewritten as one with the next append.
 _MAX_PIECES = 32
+# A writer keeps its own superseded editions this long, for readers that are still at work on them.
+_GRACE_SECONDS = 6 * 3600
 
 
 @dataclass(frozen=True)
@@ -62,6 +65,7 @@ class Table:
         self._spark = spark
         self._files = FileSystem(spark, path)
         self._editions = Editions(spark, path)
+        self._superseded_since: dict[str, float] = {}
         is_new = partitioning is not None and not self.exists()
         self._partitioning = partitioning if is_new else Partitioning(**self._contents()["partitioning"])
 
@@ -189,3 +193,12 @@ class Table:
                 "pieces": kept_pieces + written,
             }
             self._files.write_text(f"{draft.path}/{_CONTENTS_FILE}", json.dumps(contents))
+        self._expire_own_editions(needed={draft.name, *(edition for _, edition in kept_pieces)})
+
+    def _expire_own_editions(self, needed: set[str]) -> None:
+        """Keep a long-running stream from filling the disk. Editions of earlier runs are never touched."""
+        own, now = self._editions.published_here, time.monotonic()
+        self._superseded_since = {name: self._superseded_since.get(name, now) for name in own.keys() - needed}
+        for name, since in self._superseded_since.items():
+            if now - since >= _GRACE_SECONDS:
+                own.pop(name).discard()

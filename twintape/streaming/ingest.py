@@ -21,9 +21,10 @@ def stream_candle_ingest(
     rules: Rules = DEFAULT_RULES,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep the newest version of every bar in the landed candle pages in `candle_ingest/bars`.
+    """Follow the candle pages, and keep each bar's newest copy in the table `candle_ingest/bars`.
 
-    Each bar is stored with the page that it came from, so a late older page never overwrites it.
+    Each bar is stored with the page that it came from, so a late older page never overwrites it. Malformed
+    pages go to `candle_ingest/quarantine`. Returns one row per venue, pair and time.
     """
     folder = f"{output_folder(spark, output_dir)}/candle_ingest"
     table = Table(spark, f"{folder}/bars", by_month("ts"))
@@ -40,7 +41,11 @@ def stream_candle_ingest(
 def stream_trade_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Store every trade of the overlapping landed snapshots exactly once, in `trade_ingest/trades`."""
+    """Follow the trade pages, and keep each trade's newest copy in the table `trade_ingest/trades`.
+
+    Snapshots overlap, and a later one may correct a trade, even its time. Malformed pages go to
+    `trade_ingest/quarantine`. Returns one row per venue, pair and trade id.
+    """
     folder = f"{output_folder(spark, output_dir)}/trade_ingest"
     table = Table(spark, f"{folder}/trades", by_day("ts"))
 

@@ -39,7 +39,11 @@ def stream_latest_trades(
 def stream_trade_candles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Build both venues' four-hour candles live from their trades, in `trade_candles/candles`."""
+    """Maintain the candles of `trades_to_candles` in the table `trade_candles/candles` as trades arrive.
+
+    The trades seen so far are kept by day, which tells repeats from new ones however late they come, and
+    only the bars that a batch touches are aggregated anew. Returns one row per venue, pair and bar.
+    """
     folder = f"{output_folder(spark, output_dir)}/trade_candles"
     seen = Table(spark, f"{folder}/trades", by_day("bar_start"))
     candles = Table(spark, f"{folder}/candles", by_day("bar_start"))
@@ -56,7 +60,11 @@ def stream_trade_candles(
 def stream_venue_deviation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Watch the venues' price disagreement minute by minute, in `venue_deviation/minutes`."""
+    """Maintain `venue_deviation/minutes`, which shows the venues drifting apart long before the day closes.
+
+    Returns one row per pair and clock minute in which both venues traded, with each one's last price and
+    number of trades, and the deviation between the two prices.
+    """
     folder = f"{output_folder(spark, output_dir)}/venue_deviation"
     seen = Table(spark, f"{folder}/trades", by_day("minute_start"))
     minutes = Table(spark, f"{folder}/minutes", by_day("minute_start"))
@@ -79,7 +87,7 @@ def stream_trading_bursts(
     buckets: int = PAIR_BUCKETS,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Track each pair's stretches of uninterrupted trading on each venue, in `trading_bursts/bursts`.
+    """Maintain `trading_bursts/bursts`: each feed's runs of trades. The gaps between them are its silences.
 
     Trades are summed up per time slot, and a touched pair's bursts are joined anew from its slots, so a
     late trade can extend a burst or bridge two without the pair's older trades being read.
