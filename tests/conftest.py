@@ -20,8 +20,7 @@ def spark():
             # Far from UTC, and with daylight saving that skips midnight: no result may depend on it.
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn300m -XX:TieredStopAtLevel=1"
-            " -XX:ReservedCodeCacheSize=256m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms1500m -Xmn300m -XX:MetaspaceSize=512m",
             "spark.buffer.pageSize": "1m",
             "spark.log.level": "ERROR",
         },

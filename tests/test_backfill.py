@@ -71,6 +71,7 @@ def test_nearby_gaps_share_a_page_and_a_long_gap_takes_several(spark, landing):
     ],
 )
 def test_where_histories_stop(spark, landing, out, paging, short_history):
+    # The broken bodies are made up for the test.
     attempts = [
         *(("short", 0, "<html>"), ("short", 0, FULL), ("short", 0, []), ("short", 1, SHORT), ("short", 2, FULL)),
         *(("failing", 0, FULL), ("failing", 1, None), ("failing", 2, []), ("failing", 3, "[1]")),

@@ -26,6 +26,7 @@ from tests.support import (
     steady_history,
 )
 
+# These names are made up for the test.
 AWKWARD_NAMES = [" a", "a ", 'q"uo,te', "back\\", "two\nlines", "币", "1e5", "007", "a=b%20*", "#x", "Case", "CASE", ""]
 
 

@@ -10,6 +10,7 @@ from twintape import plans
 from twintape.models import bad_bars, clusters, factor, forecasts, novelty
 from twintape.models.linear import LinearModel
 from twintape.plans.learning import DEFAULT_CUTOFF
+from twintape.sources.reviews import read_verdicts
 from twintape.storage.scratch import materialize
 
 from tests.support import ALIGNED, day, expected, frame, rows_of, steady_history
@@ -36,6 +37,12 @@ def test_the_classifier_ranks_bad_bars_first(spark, small, aligned, out):
     assert LinearModel.load(spark, f"{out}/bad_bar_model").weights["blame"] > 0
 
 
+def test_the_classifier_depends_neither_on_later_verdicts_nor_on_partitioning(spark, small, aligned):
+    labelled = materialize(bad_bars.describe(aligned).join(read_verdicts(spark, small), ["key_name", "day"]))
+    later_reversed = labelled.withColumn("is_bad", F.col("is_bad") != (F.col("day") >= DEFAULT_CUTOFF))
+    assert bad_bars.train(later_reversed.repartition(5), DEFAULT_CUTOFF) == bad_bars.train(labelled, DEFAULT_CUTOFF)
+
+
 def test_without_verdicts_the_classifier_still_suspects_a_spike():
     described = bad_bars.describe(frame(steady_history("AB", 20, high_target={7: 150}, low_anchor={9: None}), ALIGNED))
     model = bad_bars.train(described.withColumn("is_bad", F.lit(None).cast("boolean")), day(30))

@@ -14,6 +14,7 @@ from twintape.storage.editions import Editions
 
 from tests.support import assert_same_rows, at, catalogue, day, epoch_ms, expected, frame, iso, land, page, rows_of
 
+# These bodies are made up for the test.
 ERROR = '{"code":1,"message":"busy"}'
 NEVER_JSON = [" ", "<html>", "[", "[[1],[2]", '{"a":', "[] x", "[][]", "[],[]", "[]]", "{}}", "[['a']]", "[[1,]]"]
 NEVER_SHAPED = [ERROR, "null", "7", '"text"', "true", "[null]", "[1]", '[""]']

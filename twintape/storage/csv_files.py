@@ -87,7 +87,7 @@ def read_panel(spark: SparkSession, path: str, pair_count: int) -> DataFrame:
     names = [f"{name}_{place}" for place in range(1, pair_count + 1) for name in PAIRED_VALUES]
     lines = spark.read.options(**_DIALECT).csv(path, ", ".join(f"{name} string" for name in ("day", *names)))
     days = lines.where(F.col("day") != _DATE_HEADING)
-    return days.selectExpr("date(day) AS day", *(f"double({name}) AS {name}" for name in names))
+    return days.selectExpr("try_cast(day AS date) AS day", *(f"try_cast({name} AS double) AS {name}" for name in names))
 
 
 def write_trades(trades: DataFrame, venue: Venue, path: str) -> None:
