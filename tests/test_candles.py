@@ -1,10 +1,17 @@
 """Rolling up, aligning and checking daily candles."""
 
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
 from twintape.operators import quality
 from twintape.operators.align import align, pair_up
 from twintape.operators.diagnosis import session_offsets
+from twintape.operators.intervals import merge_intervals
 from twintape.operators.resample import fill_days, resample_paired, session_candles
-from twintape.settings import Rules
+from twintape.settings import ANCHOR, Rules
+from twintape.sources.bars import archived_bars
 
 from tests.support import BARS, at, day, frame, rows_of
 
@@ -13,6 +20,18 @@ def bar(ts, price=1.0, volume=1.0):
     return "AB", ts, price, price, price, price, volume
 
 
+@pytest.mark.parametrize("session_hour", [0, 5, 16])
+def test_the_newest_copy_wins_on_and_off_the_grid_at_any_session_hour(session_hour):
+    generator = random.Random(session_hour)
+    copies = [
+        (*bar(at(1, generator.randrange(100) / 2), generator.choice([None, float(n)])), generator.randrange(3), n)
+        for n in range(400)
+    ]
+    newest = {copy[1]: copy[:-2] for copy in sorted(copies, key=lambda copy: copy[-2:])}
+    found = archived_bars(frame(copies, f"{BARS}, page_no int, bar_id bigint"), ANCHOR, Rules(session_hour))
+    assert rows_of(found) == [newest[ts] for ts in sorted(newest)]
+
+
 def test_sessions_skip_nulls_and_fill_empty_days():
     bars = [
         ("AB", at(1, 16), None, 5.0, 2.0, 3.0, None),
@@ -62,6 +81,17 @@ def test_gaps_count_the_days_that_the_other_venue_has():
     ]
 
 
+def test_merged_intervals_cover_the_same_points_in_maximal_runs():
+    generator = random.Random(1)
+    intervals = [("AB", start, start + generator.randrange(9)) for start in generator.choices(range(300), k=60)] * 2
+    covered = {point for _, start, end in intervals for point in range(start, end + 1)}
+    starts, ends = (sorted(point for point in covered if point + step not in covered) for step in (-1, 1))
+    table = frame(intervals, "key_name string, start int, end int")
+    runs = rows_of(merge_intervals(table, ["key_name"], "start", "end", 1, F.count("*")))
+    assert [(start, end) for _, start, end, _ in runs] == list(zip(starts, ends, strict=True))
+    assert sum(count for *_, count in runs) == len(intervals)
+
+
 def test_a_flat_run_ends_at_a_gap_a_null_or_another_price():
     prices = {1: 0.0, 2: 0.0, 3: 5.0, 4: 5.0, 6: 5.0, 7: None, 8: 5.0}
     target = frame([bar(at(n), price) for n, price in prices.items()], BARS)
