@@ -55,6 +55,10 @@ class NewFolder(FileSystem):
         self._hadoop.mkdirs(self._path(path))
         self.path = path
 
+    def qualified(self) -> str:
+        """The folder's absolute path, with its file system."""
+        return self._hadoop.makeQualified(self._path(self.path)).toString()
+
     def move_to(self, destination: str) -> None:
         """Rename the folder to a path that must not exist yet."""
         if self.exists(destination):

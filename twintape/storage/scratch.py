@@ -1,25 +1,34 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from twintape.session import setting
 from twintape.storage.files import NewFolder
 
+# Once rows are stored, nothing needs the shuffles that made them. Spark would keep those until a garbage collection.
+_DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MAX_BROADCAST_KEYS = 1_000_000
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach.
+
+    Only a local session may leave it unset. It then works in Spark's own folder for the application,
+    which Spark removes when the session stops.
+    """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="twintape-"))
-    return context.getCheckpointDir()
+    return f"file:{SparkFiles.getRootDirectory()}"
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -27,32 +36,65 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or f"{shared_folder(spark)}/twintape-output-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a Parquet table that lasts until the application ends.
+class Scratch:
+    """Intermediate Parquet tables. Each lasts until it is dropped, its `with` block ends, or the application does.
 
-    This cuts the lineage and survives the loss of executors. It also tells the planner the true size
-    of the rows, so a later join broadcasts them only if they really are small.
+    Storing rows cuts their lineage and survives the loss of executors. It also tells the planner their
+    true size, so a later join broadcasts them only if they really are small.
     """
-    folder = _scratch_folder(rows.sparkSession)
-    folder.discard_at_exit()
-    return _write_and_read(rows, folder)
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, NewFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.drop(*self._folders)
+
+    def store(self, rows: DataFrame, buckets: tuple[int, str] | None = None) -> DataFrame:
+        """Compute `rows` once. With a number of `buckets` and a column, grouping by it needs no further shuffle."""
+        spark = rows.sparkSession
+        name = f"twintape_scratch_{uuid.uuid4().hex}"
+        folder = NewFolder(spark, f"{shared_folder(spark)}/{name}")
+        folder.discard_at_exit()
+        path = f"{folder.qualified()}/rows"
+        with setting(spark, _DROP_FINISHED_SHUFFLES, "true"):
+            if buckets:
+                rows.write.bucketBy(*buckets).saveAsTable(name, format="parquet", path=path)
+                stored = spark.table(name)
+                # The DataFrame keeps the bucketing, and the files outlive the catalogue entry.
+                spark.sql(f"DROP TABLE {name}")
+            else:
+                rows.write.parquet(path)
+                stored = spark.read.schema(rows.schema).parquet(path)
+        self._folders[stored] = folder
+        return stored
+
+    def supersede(self, stored: DataFrame, rows: DataFrame, buckets: tuple[int, str] | None = None) -> DataFrame:
+        """Store `rows`, which may derive from `stored`, and then drop `stored`."""
+        successor = self.store(rows, buckets)
+        self.drop(stored)
+        return successor
+
+    def drop(self, *stored: DataFrame) -> None:
+        """Remove tables that this object has stored."""
+        for table in stored:
+            self._folders.pop(table).discard()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a scratch table that lasts until the application ends."""
+    return Scratch().store(rows)
 
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but only for the length of a `with` block, which suits a long-running stream."""
-    folder = _scratch_folder(rows.sparkSession)
-    try:
-        yield _write_and_read(rows, folder)
-    finally:
-        folder.discard()
-
-
-def _scratch_folder(spark: SparkSession) -> NewFolder:
-    return NewFolder(spark, f"{shared_folder(spark)}/twintape-scratch-{uuid.uuid4().hex}")
+    with Scratch() as scratch:
+        yield scratch.store(rows)
 
 
-def _write_and_read(rows: DataFrame, folder: NewFolder) -> DataFrame:
-    path = f"{folder.path}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark stored rows of a few short columns for broadcast if they number at most a million; more are shuffled."""
+    return F.broadcast(keys) if keys.count() <= _MAX_BROADCAST_KEYS else keys
