@@ -11,6 +11,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(name: str) -> Column:
+    """The column with exactly this name, even if it has dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def holds(condition: Column) -> Column:
     """The condition, with unknown counted as false."""
     return F.coalesce(condition, F.lit(False))
