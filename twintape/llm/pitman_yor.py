@@ -31,7 +31,9 @@ from twintape.llm.text import spaced_words, text_slices, whole_text
 from twintape.storage.scratch import Scratch
 
 _BOUNDARY = 0x5851F42D4C957F2D
-_SLICE_BYTES = 4 << 20
+_COUNTING_SLICE_BYTES = 4 << 20
+# A sweep has little to do in one shard, so each of its tasks takes several.
+_SHARDS_PER_SWEEP_TASK = 4
 
 _DISHES = Layout(context=np.uint64, word=np.uint64, count=np.int64)
 _SEATS = Layout(**_DISHES.fields, extra_tables=np.int64, mean_tables=np.float32)
@@ -106,20 +108,20 @@ def fit_pitman_yor(docs: DataFrame, sampling: Sampling = Sampling()) -> PitmanYo
     unknown word is the only one, and has probability 1.
     """
     shards = _text_bytes(docs) // sampling.shard_bytes + 1
-    by_shard = (shards, "shard")
+    by_shard, by_task = (shards, "shard"), (shards // _SHARDS_PER_SWEEP_TASK + 1, "shard")
     with Scratch() as scratch:
         dishes = scratch.store(_count_dishes(docs, shards), by_shard)
-        words = scratch.store(_count_words(dishes, shards), by_shard)
+        words = scratch.store(_count_words(dishes, shards), by_task)
         tokens, vocabulary = _COUNTS.total(words, "count"), _COUNTS.count(words)
         first_tables = _COUNTS.total(words, "served")
         parent = _Parent(vocabulary, first_tables, vocabulary)
-        seats = scratch.store(_for_each_shard(dishes, _first_seating, _SEATS), by_shard)
-        words = scratch.supersede(words, _reseat_parent(words, seats, parent, shards, sampling, sweep=0), by_shard)
+        seats = scratch.store(_for_each_shard(dishes, _first_seating, _SEATS), by_task)
+        words = scratch.supersede(words, _reseat_parent(words, seats, parent, shards, sampling, sweep=0), by_task)
         unknown_share = 0.0
         for sweep in range(1, sampling.burn_in + sampling.samples + 1):
-            seats = scratch.supersede(seats, _reseat_contexts(seats, words, shards, sampling, sweep), by_shard)
+            seats = scratch.supersede(seats, _reseat_contexts(seats, words, shards, sampling, sweep), by_task)
             parent = parent._replace(customers=first_tables + _SEATS.total(seats, "extra_tables"))
-            words = scratch.supersede(words, _reseat_parent(words, seats, parent, shards, sampling, sweep), by_shard)
+            words = scratch.supersede(words, _reseat_parent(words, seats, parent, shards, sampling, sweep), by_task)
             parent = parent._replace(tables=_WORDS.total(words, "tables"))
             strength = sampling.parent_strength + sampling.parent_discount * parent.tables
             unknown_share += _weight(sampling, sweep) * strength / (sampling.parent_strength + parent.customers)
@@ -145,7 +147,7 @@ def score_texts(docs: DataFrame, model: PitmanYorModel) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, slots, terms, counts = frequent_terms.value
-        for batch in text_slices(batches, _SLICE_BYTES):
+        for batch in text_slices(batches):
             contexts, words, offsets = _bigrams(batch["text"])
             keys = np.column_stack([words, _bigram_keys(contexts, words)]).reshape(-1)
             positions = look_up(keys, frequent, slots)
@@ -163,9 +165,9 @@ def score_texts(docs: DataFrame, model: PitmanYorModel) -> DataFrame:
     def answer(shard: pa.Table, messages: pa.Table) -> pa.Table:
         known, lookups = _TERMS.read(shard), _LOOKUPS.read(messages)
         positions = look_up(lookups.key, known.key, hash_slots(known.key))
-        firsts = np.flatnonzero(np.diff(lookups.asker, prepend=~lookups.asker[:1]))
-        sums = _sum_terms(lookups.key, positions, known.term, known.count, np.append(firsts, len(positions)))
-        found = _SUMS.rows(shard_of(lookups.asker[firsts], shards), owner=lookups.asker[firsts], **sums)
+        runs = _runs(lookups.asker)
+        askers, sums = lookups.asker[runs[:-1]], _sum_terms(lookups.key, positions, known.term, known.count, runs)
+        found = _SUMS.rows(shard_of(askers, shards), owner=askers, **sums)
         passing = messages.drop_columns(list(_LOOKUPS.fields)).filter(messages["key"].is_null())
         return pa.concat_tables([found, passing], promote_options="default")
 
@@ -204,6 +206,11 @@ def _bigram_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return combine(contexts, words) & ~np.uint64(1)
 
 
+def _runs(values: np.ndarray) -> np.ndarray:
+    """The offsets of the runs of equal values."""
+    return np.append(np.flatnonzero(np.diff(values, prepend=~values[:1])), len(values))
+
+
 def _weight(sampling: Sampling, sweep: int) -> float:
     """What a sweep counts in the averages."""
     return 1 / sampling.samples if sweep > sampling.burn_in else 0.0
@@ -228,24 +235,26 @@ def _meet(stored: DataFrame, messages: DataFrame, function: Callable[..., pa.Tab
 def _count_dishes(docs: DataFrame, shards: int) -> DataFrame:
     """Every different bigram with its customers. Each slice of text counts its own before the shuffle."""
 
-    def counted(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray | None) -> tuple[np.ndarray, ...]:
-        samples, codes = distinct(_bigram_keys(contexts, words))
-        return contexts[samples], words[samples], np.bincount(codes, counts)
+    def counted(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+        # Most bigrams differ, so sorting them takes a fraction of the memory of a hash table.
+        keys = _bigram_keys(contexts, words)
+        order = np.argsort(keys)
+        runs = _runs(keys[order])
+        counts, samples = row_sums(counts[order], runs), order[runs[:-1]]
+        # Equal contexts side by side compress well, and a fixed order gives each dish the same random numbers.
+        order = np.argsort(contexts[samples] << 32 | keys[samples] & 0xFFFFFFFF)
+        return {"context": contexts[samples[order]], "word": words[samples[order]], "count": counts[order]}
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, _SLICE_BYTES):
-            contexts, words, counts = counted(*_bigrams(batch["text"])[:2], None)
-            # Runs of equal contexts compress well.
-            order = np.argsort(contexts)
-            homes = shard_of(_bigram_keys(contexts, words), shards)[order]
-            yield from _DISHES.rows(homes, context=contexts[order], word=words[order], count=counts[order]).to_batches()
+        for batch in text_slices(batches, _COUNTING_SLICE_BYTES):
+            contexts, words, _ = _bigrams(batch["text"])
+            dishes = counted(contexts, words, np.ones(len(words), np.int32))
+            homes = shard_of(_bigram_keys(dishes["context"], dishes["word"]), shards)
+            yield from _DISHES.rows(homes, **dishes).to_batches()
 
     def merge(key: tuple, messages: pa.Table) -> pa.Table:
         dishes = _DISHES.read(messages)
-        contexts, words, counts = counted(dishes.context, dishes.word, dishes.count)
-        # A fixed order gives each dish the same random numbers, however the messages arrived.
-        order = np.lexsort((words, contexts))
-        return _DISHES.rows(key[0].as_py(), context=contexts[order], word=words[order], count=counts[order])
+        return _DISHES.rows(key[0].as_py(), **counted(dishes.context, dishes.word, dishes.count))
 
     sent = docs.select(whole_text().alias("text")).mapInArrow(send, _DISHES.schema)
     return sent.groupBy("shard").applyInArrow(merge, _DISHES.schema)
