@@ -13,7 +13,8 @@ _TABULATED_CUSTOMERS = 256
 def draw_tables(customers: np.ndarray, weights: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
     """A number of tables for each dish, from 1 to its `customers`.
 
-    The draw is exact up to 256 customers. Beyond, the law is narrow, and a saddle point gives its mean and variance.
+    The draw is exact up to 256 customers. Beyond, it comes from a saddle point, which gets the mean right to
+    about 2%, though the spread only to 40% where a dish is about to gather at one large table.
     """
     tables = np.ones(len(customers), np.int64)
     log_stirling = log_stirling_numbers(_TABULATED_CUSTOMERS, discount)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
+from twintape.functions.columns import named
 from twintape.llm.arrays import from_binary, offsets_of, to_binary
 from twintape.llm.lattice import Lattice, Vocabulary
 from twintape.llm.text import SPACE, text_slices, whole_text
@@ -111,7 +112,7 @@ def sample_segmentations(
             yield pa.record_batch(columns)
 
     added = StructType.fromDDL(_SAMPLES)
-    others = [docs[place] for place, name in enumerate(docs.columns) if name.lower() not in ("text", *added.names)]
+    others = [named(name) for name in docs.columns if name.lower() not in ("text", *added.names)]
     seeds = F.xxhash64(F.col(key).cast("string"), F.lit(seed))
     rows = docs.select(F.struct(*others).alias("row"), seeds.alias("seed"), whole_text().alias("text"))
     return rows.mapInArrow(draw, StructType([rows.schema["row"], *added])).select("row.*", *added.names)

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twintape.functions.columns import as_column
 from twintape.llm.arrays import combine, unit_interval
 from twintape.operators.ranking import number_rows
 from twintape.storage.editions import Editions
@@ -56,7 +57,7 @@ def shard_of(tree: Sequence[Shard], key: Column | str = "doc_id") -> Column:
         return pa.array(_place(keys.to_numpy().view(np.uint64), tree))
 
     # As text, a key lands on the same shard whichever integer type it has.
-    return place(F.xxhash64((F.col(key) if isinstance(key, str) else key).cast("string")))
+    return place(F.xxhash64(as_column(key).cast("string")))
 
 
 def assign_shards(docs: DataFrame, tree: Sequence[Shard]) -> DataFrame:
