@@ -1,8 +1,10 @@
 """Building small inputs, running plain SQL over a data folder, and comparing results."""
 
 import json
+import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -16,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from twintape.plain_sql import plain_sql
+from twintape.session import setting
 from twintape.settings import PAIRED_VALUES
 from twintape.sources.tables import SCHEMAS
 
@@ -121,3 +124,21 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns as sorted tuples, nulls first."""
     rows = map(tuple, (frame.select(*columns) if columns else frame).collect())
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+@contextmanager
+def executed_scans(spark: SparkSession) -> Iterator[list[list[str]]]:
+    """A list that, after the `with` block, has the folders of every file scan in the plans that the block ran."""
+    history, scans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def latest_execution() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId() if history.executionsCount() else -1
+
+    before = latest_execution()
+    with setting(spark, "spark.sql.ui.explainMode", "simple"), setting(spark, "spark.sql.maxMetadataStringLength", 10**6):
+        yield scans
+        after = latest_execution()
+    for execution in map(history.execution, range(before + 1, after + 1)):
+        plan = execution.get().physicalPlanDescription().partition("Initial Plan")[0] if execution.isDefined() else ""
+        scans += [folders.split(", ") for folders in re.findall(r"Location: \w+\(\d+ paths\)\[(.*?)\]", plan)]

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from datetime import UTC
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,7 @@ from twintape.sources.bars import paged_bars
 from twintape.sources.fetch import Paging, function_source
 from twintape.storage.table import Table
 
-from tests.support import Stop, at, frame, iso, land, page, rows_of
+from tests.support import Stop, at, epoch_ms, frame, iso, land, page, rows_of
 
 FULL, SHORT = [[]] * 200, [[]] * 199
 ONE_BY_ONE = Paging(first_wave=1, largest_wave=1)
@@ -114,3 +115,48 @@ def test_a_restart_fetches_no_landed_page_again(spark, tmp_path, out, stop_befor
     landed = rows_of(stored(spark, out, "landed_pages"), "page_no", "body")
     assert landed == list(enumerate(map(json.dumps, [FULL, FULL, SHORT])))
     assert [len(list(calls.glob(f"up {page_no} *"))) for page_no in range(4)] == [1, 2, 1, 0]
+
+
+@pytest.mark.parametrize("paging", [Paging(), Paging(first_wave=16)])
+def test_no_page_is_asked_for_after_a_short_one(tmp_path, out, paging):
+    def fetch(venue, symbol, page_no):
+        Path(tmp_path, f"call {symbol} {page_no} {uuid.uuid4().hex}").touch()
+        return json.dumps(FULL if page_no < int(symbol) else SHORT)
+
+    histories = frame([("target", "0"), ("target", "2")], "venue string, symbol string")
+    land_histories(histories, function_source(fetch, connections=1), out, paging)
+    assert sorted(call.name[5:8] for call in tmp_path.glob("call *")) == ["0 0", "2 0", "2 1", "2 2"]
+
+
+def test_fetching_the_planned_windows_closes_a_gap_and_a_restart_asks_only_for_what_failed(
+    spark, tmp_path, landing, out, stop_before
+):
+    land(landing, "anchor_bars", [(n, "A/B", 0, epoch_ms(at(n, 16)), *[1.0] * 5) for n in (1, 4)])
+    land(landing, "target_bars", [])
+    land(landing, "backfill_requests", [(n, "target", "DOWN", at(1), at(2)) for n in (1, 2)])
+
+    def fetch(venue, symbol, start, end):
+        Path(tmp_path, f"call {venue} {uuid.uuid4().hex}").touch()
+        first, last = (int(time.replace(tzinfo=UTC).timestamp() * 1000) for time in (start, end))
+        return "<html>" if symbol == "DOWN" else json.dumps([[ms, 2, 2, 2, 2, 2] for ms in range(first, last, 14_400_000)])
+
+    source = function_source(fetch, connections=2, tries=1)
+    stop_before("bars/v000002")
+    with pytest.raises(Stop):
+        plans.window_backfill(spark, landing, out, source)
+    assert rows_of(plans.window_backfill(spark, landing, out, source)) == [
+        ("anchor", "AB", 1, 0, 12, 12, 0, 14, 2),
+        ("target", "DOWN", 1, 1, 0, 0, 0, 0, 0),
+    ]
+    assert rows_of(stored(spark, out, "failed_windows")) == [("target", "DOWN", at(1), at(2))]
+    assert [len(list(tmp_path.glob(f"call {venue} *"))) for venue in ("anchor", "target")] == [1, 2]
+
+
+@pytest.mark.parametrize(("stop", "wanted"), [(False, (4, 1, 206)), (True, (2, 0, 205))])
+def test_a_requests_windows_can_end_at_its_first_short_page(spark, landing, stop, wanted):
+    for table in ("anchor_bars", "target_bars"):
+        land(landing, table, [])
+    land(landing, "backfill_requests", [(1, "target", "A-B", at(0), at(800))])
+    land(landing, "candle_pages", [page(1, "target", "A-B", 0, [[iso(at(n, 16)), "1"] for n in (1, *range(595, 800))])])
+    report = plans.window_backfill(spark, landing, stop_at_short_page=stop)
+    assert rows_of(report, "windows", "empty_windows", "inserted") == [wanted]

@@ -5,7 +5,8 @@ import pandas as pd
 import pytest
 
 from twintape import plans
-from twintape.operators.correlation import Search, comoving_groups, nearest_neighbours
+from twintape.operators.correlation import Hashing, Search, comoving_groups, nearest_neighbours
+from twintape.operators.series_hashing import SeriesHasher
 
 from tests.support import assert_same_rows, day, expected, frame, rows_of
 
@@ -23,7 +24,7 @@ def best_five(correlations):
 
 
 def test_results_do_not_depend_on_the_block_size(spark, small):
-    search = Search(block_size=3)
+    search = Search(block_size=5, tile_size=2)
     assert_same_rows(plans.comoving_pair_groups(spark, small, search=search), expected("comoving_pair_groups", small))
     truth = expected("return_correlations", small)
     best = truth.take(best_five(truth.to_pandas()).index.to_numpy())
@@ -33,7 +34,7 @@ def test_results_do_not_depend_on_the_block_size(spark, small):
 def test_hashing_finds_the_strong_neighbours_in_the_sample_market(spark, data_root):
     folder = str(data_root / "sf0.1")
     truth = best_five(expected("return_correlations", folder).to_pandas())
-    found = plans.approx_correlated_pairs(spark, folder, search=Search(exact_up_to=0)).toPandas()
+    found = plans.approx_correlated_pairs(spark, folder).toPandas()
     strong = truth.query("correlation >= 0.8")
     assert len(strong.merge(found, on=["key_name", "other_key_name", "common_days"])) >= 0.95 * len(strong)
     assert found.key_name.nunique() >= 0.95 * truth.key_name.nunique()
@@ -63,7 +64,7 @@ def test_a_crowded_bucket_is_searched_whole_and_ties_go_to_the_lowest_name():
     moves = np.random.default_rng(2).normal(0, 0.02, 200)
     names = [f"copy {n:02}" for n in range(30)]
     copies = frame([row for name in names for row in closes(name, moves)], CLOSES)
-    found = nearest_neighbours(copies, 2, Search(exact_up_to=0, block_size=8))
+    found = nearest_neighbours(copies, 2, Search(block_size=8, tile_size=3))
     wanted = [(name, other) for name in names for other in [n for n in names if n != name][:2]]
     assert rows_of(found, "key_name", "other_key_name") == wanted
 
@@ -80,7 +81,7 @@ def test_hashing_finds_the_strong_neighbours_of_staggered_histories():
     matrix = pd.DataFrame(returns).corr(min_periods=180).rename_axis(index="key_name", columns="other_key_name")
     truth = matrix.stack().rename("correlation").reset_index().query("key_name != other_key_name")
 
-    found = nearest_neighbours(frame(rows, CLOSES), 5, Search(exact_up_to=0)).toPandas()
+    found = nearest_neighbours(frame(rows, CLOSES), 5, Search()).toPandas()
     keys = ["key_name", "other_key_name"]
     strong = best_five(truth).query("correlation >= 0.8")
     assert len(strong) > 500
@@ -88,3 +89,38 @@ def test_hashing_finds_the_strong_neighbours_of_staggered_histories():
     assert found.key_name.nunique() == 400
     compared = found.merge(truth, on=keys, how="left")
     np.testing.assert_allclose(compared.correlation_x, compared.correlation_y, atol=1e-9)
+
+
+@pytest.mark.parametrize(("missing", "span"), [(0, 180), (0, 730), (0.1, 300), (0.25, 600), (0.25, 730)])
+def test_couples_with_missing_closes_share_a_bucket_in_a_large_market(missing, span):
+    generator, hashing = np.random.default_rng(4), Hashing()
+    hasher = SeriesHasher(300_000, 180, hashing.strong, hashing.recall, hashing.seed)
+
+    def buckets(number, common):
+        has_close = generator.random(span + 1) >= missing
+        days = np.flatnonzero(has_close[1:] & has_close[:-1])
+        returns = (common + generator.normal(0, 0.01, span))[days]
+        return set(hasher.buckets(number, days + number // 2, returns).tolist())
+
+    commons = generator.normal(0, 0.02, (300, span))
+    met = [bool(buckets(2 * n, common) & buckets(2 * n + 1, common)) for n, common in enumerate(commons)]
+    assert np.mean(met) >= 0.92
+
+
+def test_groups_of_gappy_staggered_series_equal_brute_force():
+    generator = np.random.default_rng(5)
+    sectors, prices = generator.normal(0, 0.02, (12, 1200)), {}
+    for n in range(120):
+        start = int(generator.integers(0, 900))
+        days = np.arange(start, min(start + int(generator.integers(200, 500)), 1200))
+        path = pd.Series(np.exp(np.cumsum(sectors[n % 12, days] + generator.normal(0, 0.01, len(days)))), days)
+        prices[f"P{n:03}"] = path[generator.random(len(days)) > 0.05]
+    returns = np.log(pd.DataFrame(prices).reindex(range(1200))).diff()
+    reach = (returns.corr(min_periods=180) >= 0.8).to_numpy() | np.eye(120, dtype=bool)
+    for _ in range(7):
+        reach = reach @ reach
+    wanted = [(name, f"P{row.argmax():03}", row.sum()) for name, row in zip(prices, reach, strict=True)]
+    assert 12 < len({group for _, group, _ in wanted}) < 100
+
+    rows = [(name, day(int(number)), price) for name, path in prices.items() for number, price in path.items()]
+    assert rows_of(comoving_groups(frame(rows, CLOSES), 0.8, Search(block_size=16, tile_size=5))) == wanted

@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from twintape import plans
-from twintape.sources.pages import check_pages
+from twintape.operators.coercion import coerce_columns, describe_columns
+from twintape.settings import ANCHOR
+from twintape.sources.pages import check_pages, read_pages
 from twintape.sources.quarantine import MalformedPageError, quarantine_table
 from twintape.storage.editions import Editions
 
@@ -17,6 +19,7 @@ from tests.support import assert_same_rows, at, catalogue, day, epoch_ms, expect
 # These bodies are made up for the test.
 ERROR = '{"code":1,"message":"busy"}'
 NEVER_JSON = [" ", "<html>", "[", "[[1],[2]", '{"a":', "[] x", "[][]", "[],[]", "[]]", "{}}", "[['a']]", "[[1,]]"]
+NEVER_JSON += ['[{"id":1,"time":1700000000000}]],"x":[1', '[]],"x":[[]', '[]]},"envelope":{"x":[[]', "[]]}}"]
 NEVER_SHAPED = [ERROR, "null", "7", '"text"', "true", "[null]", "[1]", '[""]']
 
 STATUSES = {
@@ -32,6 +35,7 @@ STATUSES = {
     ("trade", "anchor"): {
         "[ ]": ("empty", 0),
         '[{},{"id":[1],"isBuyerMaker":"yes"},{"id":1,"id":2}]': ("ok", 3),
+        '[{"isBuyerMaker":{"a":1,"a":2}}]': ("ok", 1),
         "[{},[]]": ("wrong_shape", None),
         '{"id":1}': ("wrong_shape", None),
         '[{"price":{"a":}}]': ("not_json", None),
@@ -56,7 +60,8 @@ def test_page_statuses(kind, venue):
         **dict.fromkeys(NEVER_SHAPED, ("wrong_shape", None)),
     }
     pages = frame([*((venue, body) for body in wanted), ("Anchor", "[[]]")], "venue string, body string")
-    found = {row.body: (row.status, row.records) for row in check_pages(pages, kind).collect()}
+    checked = check_pages(pages.withColumn("sent", pages.body), kind)
+    found = {row.sent: (row.status, row.records) for row in checked.collect()}
     assert found == {**wanted, "[[]]": ("unknown_venue", None)}
 
 
@@ -87,11 +92,13 @@ def test_responses_saved_as_files_give_the_same_result_as_the_tables(spark, tiny
 
 def test_catalogue_symbols_are_decoded_and_otherwise_untouched(spark, landing):
     mixed = '[{"instrument_id":"\\u00e9-B "},{"instrument_id":12},{"instrument_id":null},{"instrument_id":"12"}]'
+    repeated_keys = (5, "target", day(1), '[{"instrument_id":{"a":1,"a":2}},{"instrument_id":"z"},{"instrument_id":3}]')
     pages = [catalogue(1, "anchor", 1, ["a/B/c"]), catalogue(2, "anchor", 1, ["a/B/c"]), (3, "target", day(1), mixed)]
-    land(landing, "catalogue_pages", [*pages, catalogue(4, "other", 1, ["X-Y"])])
+    land(landing, "catalogue_pages", [*pages, repeated_keys, catalogue(4, "other", 1, ["X-Y"])])
     assert rows_of(plans.scan_catalogues(spark, landing), "venue", "symbol", "key_name") == [
         ("anchor", "a/B/c", "aBc"),
         ("target", "12", "12"),
+        ("target", "z", "z"),
         ("target", "é-B ", "éB "),
     ]
 
@@ -134,6 +141,32 @@ def test_trades_need_an_id_and_a_time_and_flags_must_be_booleans(spark, landing)
     ]
 
 
+def test_a_flag_that_repeats_a_key_nulls_only_itself(spark, landing):
+    body = '[{"id":1,"time":0,"isBuyerMaker":{"a":1,"a":2},"isBestMatch":true},{"id":2,"time":0,"isBuyerMaker":false}]'
+    land(landing, "trade_pages", [page(1, "anchor", "AB", 0, body)])
+    exported = plans.anchor_trades_export(spark, landing)
+    assert rows_of(exported, "trade_id", "is_buyer_maker", "is_best_match") == [(1, None, True), (2, False, None)]
+
+
+def test_every_sound_page_is_flattened_with_its_numbers_intact(spark, landing):
+    wanted = {
+        '[{"id":1,"price":1e999,"match":{"e":"x"}},{"id":2}]': ["1", "x", "1e999", "2"],
+        '[{"price":1e999}]': ["1e999"],
+        '[{"price": 12345678901234567.5,"size":0.25}]': ["12345678901234567.5", "0.25"],
+        '[{"list":[1E-999,{"a":"\\"","b":[]},null,true],"none":null}]': ['[1E-999,{"a":"\\"","b":[]},null,true]', None],
+        '[{"a":{"empty":"","lone":"\\ud800"}}]': ["", "?"],
+        "[" + '{"a":' * 990 + "7" + "}" * 990 + "]": ["7"],
+        '[{"a":' + "[" * 990 + "1e5" + "]" * 990 + "}]": ["[" * 990 + "1e5" + "]" * 990],
+    }
+    too_deep = "[" + '{"a":' * 50_000 + "7" + "}" * 50_000 + "]"
+    pages = [page(n, "anchor", "AB", 0, body) for n, body in enumerate([*wanted, too_deep])]
+    land(landing, "trade_pages", pages)
+    statuses = rows_of(check_pages(read_pages(spark, landing, "trade"), "trade"), "page_id", "status")
+    assert [status for _, status in statuses] == ["ok"] * len(wanted) + ["not_json"]
+    found = rows_of(plans.flatten_json_records(spark, landing))
+    assert [value for *_, value in found] == [value for values in wanted.values() for value in values]
+
+
 def test_flattening_keeps_every_field(spark, landing):
     nested = '[{"a":{"b":{"c":1},"none":{}},"x.y":1,"x":{"y":2,"y":3},"list":[{"k":1}]},{}]'
     flat = '[{"id":1,"ID":" é ","id":12345678901234567890123,"ok":false,"gone":null,"text":"{}"}]'
@@ -169,3 +202,46 @@ def test_a_field_is_numeric_only_if_every_value_is(spark, landing, out):
     written = spark.read.parquet(Editions(spark, f"{out}/typed_trade_records").current() + "/venue=anchor")
     assert written.columns == ["page_id", "record_no", "Whole", "a.b", "blank", "huge", "mixed", "whole_"]
     assert rows_of(written) == [(1, 0, 1.0, 3, None, 2.0**63, "1", 1), (1, 1, 2.5, None, None, 1.0, "x", None)]
+
+
+def test_a_record_with_ten_thousand_fields_spills_into_further_tables(spark, landing, out):
+    records = [{"id": 1}, {"id": 2, **{f"f{n:05}": n for n in range(10_000)}}]
+    land(landing, "trade_pages", [page(1, "anchor", "AB", 0, records)])
+    assert plans.coerce_numeric(spark, landing, out).where("inferred_type = 'bigint'").count() == 10_001
+    folder = Editions(spark, f"{out}/typed_trade_records").current()
+    assert rows_of(spark.read.parquet(f"{folder}/venue=anchor"), "id", "f00498") == [(1, None), (2, 498)]
+    assert rows_of(spark.read.parquet(f"{folder}/more_fields/20/venue=anchor")) == [(1, 1, 9999)]
+
+
+def test_any_tables_text_columns_become_numbers_where_all_values_are():
+    schema = "pair string, `a.b` string, n int, price string, note string, blank string"
+    table = frame([("x", " 1", 5, "1", "1", None), ("y", "-2 ", 6, "2.5", "", None), ("y", None, 7, None, "z", None)], schema)
+    coerced = coerce_columns(table)
+    assert [kind for _, kind in coerced.dtypes] == ["string", "bigint", "int", "double", "string", "string"]
+    assert coerced.columns == table.columns and rows_of(coerced)[0] == ("x", 1, 5, 1.0, "1", None)
+    assert rows_of(describe_columns(table, "pair").where("column_name = 'note'").drop("column_name")) == [
+        ("pair", "x", "bigint", 1, 0, 1.0, 1.0, None),
+        ("pair", "y", "string", 2, 2, None, None, ""),
+        ("table", "", "string", 3, 2, None, None, ""),
+    ]
+    for unchanged in (table.select("n"), table.limit(0)):
+        assert coerce_columns(unchanged).dtypes == unchanged.dtypes
+
+
+def test_declared_fields_come_from_the_newest_copy_and_misfits_are_counted(spark, landing, out):
+    older = [{"id": 1, "time": 0, "fee": {"rate": 9, "asset": "old"}}]
+    newer = [
+        {"id": 1, "time": 0, "fee": {"rate": "1e-8"}, "lane": "1e18", "final": True},
+        {"id": 2, "time": 5, "fee": {"rate": "", "asset": ' a,"b" '}, "lane": 1.5, "final": None, "other": 1},
+    ]
+    pages = [page(1, "anchor", "AB", 1, newer), page(2, "anchor", "AB", 0, older), page(3, "anchor", "AB", 2, ERROR)]
+    land(landing, "trade_pages", pages)
+    fields = {ANCHOR: {"fee.rate": "double", "fee.asset": "string", "lane": "bigint", "final": "boolean"}}
+    assert rows_of(plans.declared_trades_export(spark, landing, out, fields).drop("venue", "key_name", "ts")) == [
+        (1, 1e-8, None, 10**18, True, 0),
+        (2, None, ' a,"b" ', None, None, 2),
+    ]
+    [file] = Path(Editions(spark, f"{out}/declared_trades").current(), "anchor/key_name=AB").glob("*.csv")
+    header, first, _ = file.read_text().splitlines()
+    assert (header, first) == ("id,time,fee.rate,fee.asset,lane,final,misfits", f"1,0,0.00000001,,{10**18},true,0")
+    assert rows_of(quarantine_table(spark, out).read(), "page_id", "status") == [(3, "wrong_shape")]

@@ -1,11 +1,14 @@
 """The physical plans keep the properties that let the queries scale."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from twintape import plans
 
+from tests.support import executed_scans
+
 LAZY_QUERIES = [
     plans.repair_audit,
     plans.repair_by_blame,
@@ -60,6 +63,28 @@ def test_latest_trades_are_cut_down_before_the_shuffle_by_pair(plan_of):
     assert re.search(r"WindowGroupLimit .* 1000, Partial", plan_of(plans.latest_trades))
 
 
-@pytest.mark.parametrize("query", [plans.scan_intraday_candles, plans.flatten_json_records])
-def test_a_body_is_parsed_once(plan_of, query):
-    assert plan_of(query).count("from_json") == 1
+@pytest.mark.parametrize(
+    "query",
+    [
+        plans.scan_intraday_candles,
+        plans.flatten_json_records,
+        plans.full_history_export,
+        plans.merge_candle_pages,
+        plans.repaired_history_table,
+        plans.reconciled_panel,
+        plans.build_panel,
+        plans.trailing_deviation_flags,
+    ],
+)
+def test_a_whole_job_scans_each_input_once(spark, tiny, query):
+    with executed_scans(spark) as scans:
+        query(spark, tiny).collect()
+    assert set(Counter(folders[0] for folders in scans if tiny in folders[0]).values()) == {1}
+
+
+def test_flattening_parses_a_body_once(plan_of):
+    assert plan_of(plans.flatten_json_records).count("from_json") == 1
+
+
+def test_numbering_the_targets_candles_needs_no_scratch_table(plan_of):
+    assert "scratch" not in plan_of(plans.target_daily_candles)

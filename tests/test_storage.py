@@ -6,7 +6,7 @@ import pytest
 
 from twintape.operators.ranking import newest
 from twintape.storage.editions import Editions
-from twintape.storage.scratch import materialize, shared_folder
+from twintape.storage.scratch import Scratch, materialize, shared_folder
 from twintape.storage.table import Table, by_day, by_hash
 
 from tests.support import Stop, day, frame, rows_of
@@ -77,25 +77,34 @@ def test_replacing_can_empty_a_table(table):
     assert table.read().columns == ["key", "day", "version"]
 
 
-def test_a_partition_scattered_by_appends_is_gathered_again(table, monkeypatch):
-    monkeypatch.setattr("twintape.storage.table._MAX_PIECES", 2)
+def test_overwriting_a_table_with_itself_gathers_what_appends_have_scattered(table):
     table.append(entries(("e", 1, 1)))
     assert table.superseded_editions() == []
-    table.append(entries(("f", 1, 1), ("g", 2, 1)))
-    assert [key for key, *_ in contents(table)] == list("abcdefg")
-    assert table.superseded_editions() == [f"{table.path}/v000002"]
+    table.overwrite(table.read())
+    assert [key for key, *_ in contents(table)] == list("abcde")
+    assert len(table.read().inputFiles()) == 3
+    assert table.superseded_editions() == [f"{table.path}/v000001", f"{table.path}/v000002"]
 
 
-def test_a_writer_expires_only_its_own_editions_that_nothing_points_to(spark, table, monkeypatch):
-    monkeypatch.setattr("twintape.storage.table._GRACE_SECONDS", 0)
+def test_cleaning_up_removes_only_a_writers_own_editions_that_nothing_points_to(spark, table):
     later_run = Table(spark, table.path)
     later_run.overwrite(entries(("a", 1, 1), ("b", 2, 1)))
     for version in (2, 3):
         later_run.merge(entries(("a", 1, version)), ["key"], highest_version)
+    assert len(Editions(spark, table.path).names()) == 4
+    later_run.clean_up()
     assert Editions(spark, table.path).names() == ["v000001", "v000002", "v000004"]
     assert contents(table) == [("a", 1, 3), ("b", 2, 1)]
 
 
+def test_a_read_opens_the_partitions_that_any_part_of_the_layout_allows(spark, out):
+    table = Table(spark, out, by_hash("key", 1000), by_day("day"))
+    table.overwrite(entries(("a", 1, 1), ("a", 2, 1), ("b", 1, 1), ("c", 1, 1)))
+    like = entries(("a", 1, 0))
+    opened = [table.read(like.select(*names)).inputFiles() for names in (["key", "day"], ["key"], ["day"], ["version"])]
+    assert [len(files) for files in opened] == [1, 2, 3, 4]
+
+
 def test_a_table_keeps_the_partitioning_that_it_was_created_with(spark, table):
     reopened = Table(spark, table.path, by_hash("key", 4))
     reopened.merge(entries(("a", 1, 2)), ["key"], highest_version)
@@ -105,3 +114,13 @@ def test_a_table_keeps_the_partitioning_that_it_was_created_with(spark, table):
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     shared = shared_folder(spark).removeprefix("file:")
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
+
+
+def test_scratch_tables_go_when_superseded_or_at_the_end_of_their_block(spark):
+    with Scratch() as scratch:
+        first = scratch.store(spark.range(3).coalesce(1))
+        [first_file] = first.inputFiles()
+        second = scratch.supersede(first, first, buckets=(1, "id"))
+        files = [Path(file.removeprefix("file://")) for file in (first_file, *second.inputFiles())]
+        assert [file.exists() for file in files] == [False, True] and second.count() == 3
+    assert not any(file.exists() for file in files) and spark.catalog.listTables() == []

@@ -18,13 +18,15 @@ Job = Callable[..., DataFrame]
 JOBS: dict[str, Job] = {name: getattr(package, name) for package in (plans, streaming) for name in package.__all__}
 
 _OPTION_HELP = {
-    "block_size": "pairs in each block of a correlation tile",
+    "block_size": "pairs in each of the two blocks that a task correlates",
     "buckets": "partitions of a new table that is stored by pair",
+    "clean_up": "after each batch, remove the editions that this run has superseded",
     "count": "how many pairs, neighbours or clusters",
     "cutoff": "first day to predict; earlier days are for training",
-    "exact_up_to": "compare all pairs up to this many, and hash them beyond",
     "files_per_batch": "most files of each table in one micro-batch",
     "first_wave": "pages of each history to request at first",
+    "interval_seconds": "length of the intervals whose returns are compared",
+    "lags": "intervals by which to shift the target, either way",
     "largest_wave": "most pages of each history to request at once",
     "max_age_ms": "age of the oldest anchor trade that still matches",
     "max_deviation": "deviation from the median price beyond which a trade is listed",
@@ -33,17 +35,20 @@ _OPTION_HELP = {
     "min_common_days": "days with returns that two pairs must share",
     "min_correlation": "correlation that links two pairs",
     "min_history": "shared days that a pair must exceed to be repaired",
+    "min_matches": "matched returns that a correlation needs",
     "min_trades": "trades that a bar needs for its median to count",
     "pause_minutes": "longest pause within a burst",
     "places": "pairs to list for each month",
     "poll_seconds": "keep running and look for files this often; 0 catches up and stops",
-    "probes": "hash buckets per pair and window of days",
+    "recall": "share of the strong correlations that hashing should find",
     "seed": "seed of all random choices",
     "session_hour": "UTC hour at which a trading day starts",
     "stop_at_short_page": "end a history at its first page that isn't full",
     "strict": "fail at a malformed page instead of skipping it",
+    "strong": "correlation from which the recall applies",
     "threshold": "absolute z-score beyond which a deviation is flagged",
     "thresholds": "z-scores to try",
+    "tile_size": "pairs on each side of one matrix of correlations",
     "trim": "days to drop from the start of each repaired pair",
     "unsettled_days": "days to drop from the end of each history",
 }

@@ -42,7 +42,10 @@ def parse_whole_number(text: ColumnOrName) -> Column:
     """Read any spelling of a whole number, such as '1000', '1000.0' or '1e3', as a 64-bit integer."""
     number = parse_number(text)
     is_whole = (number == F.rint(number)) & (F.abs(number) < _LARGEST_EXACT_INTEGER)
-    return F.coalesce(parse_integer(text), F.when(is_whole, number).cast("bigint"))
+    # Beyond that, a double has lost digits.
+    large = F.when(F.abs(number).between(_LARGEST_EXACT_INTEGER, 2.0**63), as_column(text)).try_cast("decimal(38, 19)")
+    whole_large = F.when(large % 1 == 0, large).try_cast("bigint")
+    return F.coalesce(parse_integer(text), F.when(is_whole, number).cast("bigint"), whole_large)
 
 
 def round_amount(number: ColumnOrName) -> Column:

@@ -10,8 +10,10 @@ from twintape.functions.columns import ColumnOrName, as_column
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _LAST_MS_OF_9999 = 253_402_300_799_999
-# The years 1970 to 9999, written exactly like 2023-01-31T16:00:00.000Z.
-_ISO_TEXT = r"^(?:19[7-9]\d|[2-9]\d{3})-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z\z"
+# Written exactly like 2023-01-31T16:00:00.000Z, in any year or in one from 1970 on.
+_ISO_TEXT = r"^(?:{years})-\d\d-\d\dT\d\d:\d\d:\d\d\.\d\d\dZ\z"
+_ANY_YEAR = r"(?!0000)\d{4}"
+_VALID_YEARS = r"19[7-9]\d|[2-9]\d{3}"
 
 
 def hours(count: int) -> Column:
@@ -36,10 +38,17 @@ def epoch_ms(ts: ColumnOrName) -> Column:
     return F.call_function("div", as_column(ts) - F.expr(_EPOCH), F.expr("INTERVAL '0.001' SECOND"))
 
 
-def parse_iso_time(text: ColumnOrName) -> Column:
-    """Read a real instant written exactly like 2023-01-31T16:00:00.000Z; anything else is null."""
+def parse_iso_time(text: ColumnOrName, any_year: bool = False) -> Column:
+    """Read a real instant written exactly like 2023-01-31T16:00:00.000Z, by default from 1970 on; else null."""
     text = as_column(text)
-    return F.when(text.rlike(_ISO_TEXT), text).try_cast("timestamp_ntz")
+    pattern = _ISO_TEXT.format(years=_ANY_YEAR if any_year else _VALID_YEARS)
+    return F.when(text.rlike(pattern), text).try_cast("timestamp_ntz")
+
+
+def iso_text(ts: ColumnOrName) -> Column:
+    """Write a time as `parse_iso_time` reads it. `date_format` would take it through the session's zone."""
+    seconds = F.translate(F.left(as_column(ts).cast("string"), F.lit(19)), " ", "T")
+    return F.format_string("%s.%03dZ", seconds, F.pmod(epoch_ms(ts), F.lit(1000)))
 
 
 def date_of(ts: ColumnOrName) -> Column:

@@ -1,12 +1,13 @@
 """Finding pairs whose daily returns move together.
 
 Correlations are taken over the days that two pairs share. The series are cut into blocks, and a task
-correlates one *tile* of two blocks with a few matrix products. It passes on only a spanning forest or
-a few best neighbours per series, so no table of all pairs of pairs is ever shuffled.
+correlates two blocks, tile by tile, with a few matrix products. It passes on only a spanning forest or
+a few best neighbours per series, so no table of all pairs of pairs is ever made.
 """
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations_with_replacement, product
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from twintape.operators.graphs import connected_groups
 from twintape.operators.market import daily_return
-from twintape.operators.ranking import top_rows
+from twintape.operators.ranking import number_rows, top_rows
+from twintape.operators.series_hashing import SeriesHasher
 from twintape.settings import DEFAULT_SEED
 from twintape.storage.scratch import materialize
 
@@ -25,32 +27,34 @@ from twintape.storage.scratch import materialize
 _CONSTANT_SHARE = 1e-12
 # Correlations that agree to this many decimals are tied, whichever tile computed them.
 _TIE_DECIMALS = 12
-# Hash directions grow with the square root of the number of series, which balances hashing against comparing.
-_DIRECTIONS_PER_ROOT = 8
 
 
 @dataclass(frozen=True)
 class Search:
-    """What counts as moving together, and how the work is cut up.
+    """What can be compared, and how the work is cut up.
 
     Attributes:
         min_common_days: pairs that share fewer days with a return are not compared.
-        block_size: series per block. A task holds a few square matrices of this size.
-        exact_up_to: with more series than this, only those that share a hash bucket are compared, so a few
-            correlations are missed. Below about 20,000, comparing all tiles is cheaper than hashing.
-        probes: the buckets that a series enters for each window of days. Four find about 98% of the
-            correlations of 0.8, and six over 99%.
+        block_size: series per block. A task holds two blocks, and a series is shuffled once for each that it meets.
+        tile_size: a task works through its blocks with a few square matrices of this size.
     """
 
     min_common_days: int = 180
-    block_size: int = 1024
-    exact_up_to: int = 20_000
-    probes: int = 4
+    block_size: int = 8192
+    tile_size: int = 1024
+
+
+@dataclass(frozen=True)
+class Hashing:
+    """An approximate search should find the share `recall` of the correlations from `strong` up."""
+
+    strong: float = 0.8
+    recall: float = 0.95
     seed: int = DEFAULT_SEED
 
 
 class _Tile(NamedTuple):
-    """The correlations between two blocks. `rows` and `columns` index the sorted `names`."""
+    """Some correlations between two blocks. `rows` and `columns` index `names`, each in order of name."""
 
     names: pa.ChunkedArray
     rows: np.ndarray
@@ -63,38 +67,43 @@ class _Tile(NamedTuple):
 
 
 def comoving_groups(candles: DataFrame, min_correlation: float, search: Search) -> DataFrame:
-    """Each pair's group of pairs connected by strong correlations: its lowest name and its size."""
+    """Each pair's group of pairs connected by strong correlations: its lowest name and its size.
+
+    The search is exact. Blocks and tiles hold series of like spans, and those that can't share enough days never
+    meet. Among series that do, the work grows with the square of their number.
+    """
 
     def spanning_links(key: tuple, series: pa.Table) -> pa.Table:
-        tile = _correlate(key, series, search.min_common_days)
-        rows, columns = np.nonzero(tile.correlations >= min_correlation)
-        roots = _lowest_connected(len(tile.names), tile.rows[rows], tile.columns[columns])
+        roots = np.arange(len(series))
+        for tile in _tiles(key, series, search):
+            rows, columns = np.nonzero(tile.correlations >= min_correlation)
+            roots = _lowest_connected(len(series), roots[tile.rows[rows]], roots[tile.columns[columns]])[roots]
         linked = np.flatnonzero(roots != np.arange(len(roots)))
-        return pa.table({"one": tile.names.take(linked), "other": tile.names.take(roots[linked])})
+        return pa.table({"one": series["key_name"].take(linked), "other": series["key_name"].take(roots[linked])})
 
     series = materialize(_return_series(candles))
-    comparable = series.where(F.array_size("days") >= search.min_common_days)
-    roots = connected_groups(_tiles(comparable, search).applyInArrow(spanning_links, "one string, other string"))
-    members = roots.toDF("key_name", "group_key")
+    meetings = _blocks_by_span(series.where(F.array_size("days") >= search.min_common_days), search)
+    members = connected_groups(meetings.applyInArrow(spanning_links, "one string, other string"))
+    members = members.toDF("key_name", "group_key")
     sized = members.join(materialize(members.groupBy("group_key").count()), "group_key")
     return series.join(sized, "key_name", "left").selectExpr(
         "key_name", "coalesce(group_key, key_name) AS group_key", "coalesce(count, 1L) AS group_size"
     )
 
 
-def nearest_neighbours(candles: DataFrame, count: int, search: Search) -> DataFrame:
-    """Each pair's `count` most correlated other pairs, with their exact common days and correlation."""
+def nearest_neighbours(candles: DataFrame, count: int, search: Search, hashing: Hashing = Hashing()) -> DataFrame:
+    """Each pair's `count` most correlated among those in its hash buckets, with exact common days and correlation."""
 
-    def best_in_tile(key: tuple, series: pa.Table) -> pa.Table:
-        tile = _correlate(key, series, search.min_common_days)
-        sides = [tile] if np.array_equal(tile.rows, tile.columns) else [tile, tile.transposed()]
-        return pa.concat_tables(_best_per_row(side, count) for side in sides)
+    def best_in_blocks(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in _tiles(key, pa.Table.from_batches(batches), search):
+            for side in [tile] if np.array_equal(tile.rows, tile.columns) else [tile, tile.transposed()]:
+                yield from _best_per_row(side, count).to_batches()
 
     series = materialize(_return_series(candles).where(F.array_size("days") >= search.min_common_days))
     schema = "key_name string, other_key_name string, common_days bigint, correlation double"
     found = (
-        _tiles(series, search)
-        .applyInArrow(best_in_tile, schema)
+        _blocks_by_hash(series, search, hashing)
+        .applyInArrow(best_in_blocks, schema)
         .groupBy("key_name", "other_key_name", "common_days")
         .agg(F.max("correlation").alias("correlation"))
     )
@@ -103,78 +112,88 @@ def nearest_neighbours(candles: DataFrame, count: int, search: Search) -> DataFr
 
 
 def _return_series(candles: DataFrame) -> DataFrame:
-    """One row per pair, with the arrays `days` (since the epoch) and `returns`. The calendar bounds their size."""
+    """One row per pair, with the arrays `days` (since the epoch) and `returns`, and the span of the days."""
     point = F.when(F.isnotnull("value"), F.struct(F.unix_date("day").alias("day"), "value"))
     return (
         candles.withColumn("value", daily_return("close"))
         .groupBy("key_name")
         .agg(F.collect_list(point).alias("points"))
         .selectExpr("key_name", "points.day AS days", "points.value AS returns")
+        .withColumns({"first_day": F.array_min("days"), "last_day": F.array_max("days")})
     )
 
 
-def _tiles(series: DataFrame, search: Search) -> GroupedData:
-    """Group the series so that any two in one bucket meet in a tile. An exact search has a single bucket."""
-    size = series.count()
-    if size <= search.exact_up_to:
-        members = series.withColumns({"bucket": F.lit(0), "blocks": F.lit(size // search.block_size + 1)})
-    else:
-        members = _hashed(series, size, search)
-    return (
-        members.withColumn("block", F.pmod(F.xxhash64("key_name"), "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"row_block": F.least("block", "partner"), "column_block": F.greatest("block", "partner")})
-        .groupBy("bucket", "row_block", "column_block")
-    )
+def _blocks_by_span(series: DataFrame, search: Search) -> GroupedData:
+    """Cut the series into blocks by the middle of their span, and pair the blocks that overlap for long enough."""
+    spans = series.selectExpr("key_name", "first_day", "last_day", "first_day + last_day AS middle", "0 AS bucket")
+    block = F.floor((F.col("place") - 1) / search.block_size)
+    placed = number_rows(spans, ["bucket"], ["middle", "key_name"], "place").withColumn("block", block)
+    one_row_per_block = placed.groupBy("block").agg(F.min("first_day"), F.max("last_day")).collect()
+    blocks = F.lit([list(row) for row in one_row_per_block]).cast("array<array<bigint>>")
+
+    def overlaps(other: Column) -> Column:
+        return F.least("last_day", other[2]) - F.greatest("first_day", other[1]) + 1 >= search.min_common_days
+
+    members = series.join(placed.select("key_name", "bucket", "block"), "key_name")
+    return _meetings(members, F.transform(F.filter(blocks, overlaps), lambda other: other[0]))
 
 
-def _hashed(series: DataFrame, size: int, search: Search) -> DataFrame:
-    """Each series in each of its hash buckets. A crowded bucket is cut into as many `blocks` as it needs."""
-    hashed = materialize(series.withColumn("buckets", _bucket_ids(size, search)))
+def _blocks_by_hash(series: DataFrame, search: Search, hashing: Hashing) -> GroupedData:
+    """Put each series into its hash buckets. A crowded bucket is cut into as many blocks as it needs."""
+    hasher = SeriesHasher(series.count(), search.min_common_days, hashing.strong, hashing.recall, hashing.seed)
+
+    @F.arrow_udf("array<bigint>")
+    def buckets(names: pa.Array, days: pa.Array, returns: pa.Array) -> pa.Array:
+        arrays = (column.to_numpy(zero_copy_only=False) for column in (days, returns))
+        return pa.array(map(hasher.buckets, names.to_pylist(), *arrays), pa.list_(pa.int64()))
+
+    hashed = materialize(series.withColumn("buckets", buckets(F.xxhash64("key_name"), "days", "returns")))
     members = hashed.withColumn("bucket", F.explode("buckets")).drop("buckets")
     shared = members.groupBy("bucket").count().where("count > 1")
-    blocks = F.ceil(F.col("count") / search.block_size).alias("blocks")
-    return members.join(materialize(shared.select("bucket", blocks)), "bucket")
+    sizes = materialize(shared.select("bucket", F.ceil(F.col("count") / search.block_size).alias("blocks")))
+    members = members.join(sizes, "bucket").withColumn("block", F.pmod(F.xxhash64("key_name"), "blocks"))
+    return _meetings(members, F.sequence(F.lit(0), F.col("blocks") - 1))
 
 
-def _bucket_ids(size: int, search: Search) -> Column:
-    """For each window of days, the few random directions that a series' returns point along most.
+def _meetings(members: DataFrame, partners: Column) -> GroupedData:
+    """Group the series by `bucket`, their own `block`, and each of the `partners` that they have to meet."""
+    return (
+        members.withColumn("partner", F.explode(partners))
+        .withColumns({"row_block": F.least("block", "partner"), "column_block": F.greatest("block", "partner")})
+        .groupBy("bucket", "row_block", "column_block")
+    )
 
-    These are the spherical filters of Becker et al. (2016): correlated series tend to share one. Histories
-    begin and end on different days, so they are hashed window by window. A window is half the required
-    overlap, so two comparable, unbroken histories always share a full one.
-    """
-    window_days = max(search.min_common_days // 2, 2)
-    count = max(round(_DIRECTIONS_PER_ROOT * math.sqrt(size)), search.probes)
-    directions = np.random.default_rng(search.seed).standard_normal((window_days, count), np.float32)
-    directions /= np.linalg.norm(directions, axis=0)
-
-    def ids_of(days: np.ndarray, returns: np.ndarray) -> np.ndarray:
-        windows, window_of_day, sizes = np.unique(days // window_days, return_inverse=True, return_counts=True)
-        pieces = np.zeros((len(windows), window_days), np.float32)
-        pieces[window_of_day, days % window_days] = returns - returns.mean()
-        nearest = np.argpartition(pieces @ directions, -search.probes)[:, -search.probes :]
-        # The few days at either end of a history point nowhere in particular, and would only crowd buckets.
-        return (windows[:, None].astype(np.int64) * count + nearest)[4 * sizes >= sizes.max()].ravel()
-
-    def ids_of_batch(days: pa.Array, returns: pa.Array) -> pa.Array:
-        arrays = (column.to_numpy(zero_copy_only=False) for column in (days, returns))
-        return pa.array(map(ids_of, *arrays), pa.list_(pa.int64()))
 
-    return F.arrow_udf(ids_of_batch, "array<bigint>")("days", "returns")
+def _tiles(key: tuple, series: pa.Table, search: Search) -> Iterator[_Tile]:
+    """The correlations between the two blocks of a meeting, except for tiles that can't share enough days."""
+    series = series.combine_chunks()
+    first, last, blocks = (series[name].to_numpy() for name in ("first_day", "last_day", "block"))
+    by_span, name_order = np.argsort(first + last), pc.rank(series["key_name"]).to_numpy()
+
+    def strips(block: pa.Scalar) -> list[np.ndarray]:
+        own = by_span[blocks[by_span] == block.as_py()]
+        runs = (own[start : start + search.tile_size] for start in range(0, len(own), search.tile_size))
+        return [run[np.argsort(name_order[run])] for run in runs]
+
+    _, one, other = key
+    sides = combinations_with_replacement(strips(one), 2) if one == other else product(strips(one), strips(other))
+    for rows, columns in sides:
+        overlap = min(last[rows].max(), last[columns].max()) - max(first[rows].min(), first[columns].min()) + 1
+        if overlap >= search.min_common_days:
+            yield _correlate(series, rows, columns, search.min_common_days)
 
 
-def _correlate(key: tuple, series: pa.Table, min_common_days: int) -> _Tile:
+def _correlate(series: pa.Table, rows: np.ndarray, columns: np.ndarray, min_common_days: int) -> _Tile:
     """Pearson correlations over common days; minus infinity where two series can't be compared."""
-    series = series.sort_by("key_name").combine_chunks()
-    calendar, day = np.unique(pc.list_flatten(series["days"]).to_numpy(), return_inverse=True)
-    owner = pc.list_parent_indices(series["days"]).to_numpy()
-    present, values = np.zeros((2, len(series), len(calendar)))
-    present[owner, day], values[owner, day] = 1, pc.list_flatten(series["returns"]).to_numpy()
+    both = series.select(["days", "returns"]).take(np.append(rows, columns))
+    calendar, day = np.unique(pc.list_flatten(both["days"]).to_numpy(), return_inverse=True)
+    owner = pc.list_parent_indices(both["days"]).to_numpy()
+    present, values = np.zeros((2, len(both), len(calendar)))
+    present[owner, day], values[owner, day] = 1, pc.list_flatten(both["returns"]).to_numpy()
     values -= present * (values.sum(axis=1) / present.sum(axis=1))[:, None]
 
-    rows, columns = (np.flatnonzero(series["block"].to_numpy() == block.as_py()) for block in key[1:])
-    x, y, has_x, has_y = values[rows], values[columns].T, present[rows], present[columns].T
+    split = len(rows)
+    x, y, has_x, has_y = values[:split], values[split:].T, present[:split], present[split:].T
     n, sum_x, sum_y, sum_xx, sum_yy = has_x @ has_y, x @ has_y, has_x @ y, x**2 @ has_y, has_x @ y**2
     with np.errstate(divide="ignore", invalid="ignore"):
         spread_x, spread_y = sum_xx - sum_x**2 / n, sum_yy - sum_y**2 / n

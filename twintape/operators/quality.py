@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from twintape.functions.candles import is_complete, is_flat, is_inconsistent
 from twintape.functions.symbols import on_venue
-from twintape.functions.times import date_of
+from twintape.functions.times import date_of, session_day
 from twintape.operators.intervals import merge_intervals
 from twintape.operators.resample import dated
 from twintape.operators.reshape import per_venue
-from twintape.settings import BAR_KEY, PRICES, VALUES, VENUES
+from twintape.settings import ANCHOR, BAR_KEY, DEFAULT_RULES, PRICES, TARGET, VALUES, VENUES, Rules
 from twintape.storage.scratch import materialize
 
 
@@ -27,6 +27,13 @@ def count_faults(candles: DataFrame) -> DataFrame:
     )
 
 
+def days_held(bars: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The venue, key_name and `day` of each bar that gives its venue a day: any on the anchor, midnight's on the target."""
+    anchor = bars.where(on_venue(ANCHOR)).withColumn("day", session_day("ts", rules.session_hour))
+    target = dated(bars.where(on_venue(TARGET)))
+    return anchor.select("venue", "key_name", "day").union(target.select("venue", "key_name", "day"))
+
+
 def missing_stretches(days: DataFrame) -> DataFrame:
     """The runs of days that a venue lacks inside a pair's history, and how many the other venue has.
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from twintape.functions.columns import holds
 from twintape.functions.numbers import relative_deviation, varies
 from twintape.operators.reshape import per_field
-from twintape.settings import DEFAULT_RULES, PRICES, Rules
+from twintape.settings import DEFAULT_RULES, PAIRED_VALUES, PRICES, Rules
+from twintape.storage.scratch import materialize
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 _MAD_TO_STD = 1.4826
@@ -86,9 +87,9 @@ def trailing_flags(
     Spark would add up a sliding frame anew for every row. Instead, running sums pick out the few
     suspects in one pass, and only those are scored exactly against their own history.
     """
+    scored = materialize(scored.drop(*PAIRED_VALUES))
     values = scores_by_field(scored).where(F.isnotnull("dev"))
     suspects = _trailing_suspects(values, rules.threshold, lookback_days, min_values)
-    # Joining on the pair alone keeps the partitioning that both sides already have.
     history = scored.select("key_name", F.col("day").alias("then"), *(f"dev_{field}" for field in PRICES))
     same_field = F.coalesce(*(F.when(F.col("field") == field, F.col(f"dev_{field}")) for field in PRICES))
     z = F.when(varies("past"), F.try_divide(F.col("dev") - F.avg("past"), F.stddev_samp("past")))

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from twintape.functions.columns import holds
 from twintape.functions.numbers import positive, relative_deviation, round_amount
 from twintape.functions.symbols import by_venue, on_venue
 from twintape.functions.times import floor_time, minutes
@@ -102,13 +103,14 @@ def off_market(trades: DataFrame, max_deviation: float, min_trades: int) -> Data
     The median is taken over prices rounded to a basis point. Tasks then pass on a count for each such
     level, however many trades a bar has. Bars with fewer than `min_trades` have no reliable median.
     """
-    bar = [*_FEED, "bar_start"]
-    level = F.rint(F.ln("price") * _BASIS_POINTS)
-    bars = trades.groupBy(*bar).agg(F.count("*").alias("size"), F.median(level).alias("level"))
-    market_price = F.exp(F.col("level") / _BASIS_POINTS).alias("market_price")
-    markets = materialize(bars.where(F.col("size") >= min_trades).select(*bar, market_price))
-    compared = trades.join(markets, bar).withColumn("dev", relative_deviation("price", "market_price"))
-    return compared.where(F.col("dev") > max_deviation).select(*TRADE_KEY, "ts", "price", "qty", "market_price", "dev")
+    off = _with_market_price(trades, min_trades, "inner").where(F.col("dev") > max_deviation)
+    return off.select(*TRADE_KEY, "ts", "price", "qty", "market_price", "dev")
+
+
+def on_market(trades: DataFrame, max_deviation: float, min_trades: int) -> DataFrame:
+    """The executed trades that aren't `off_market`."""
+    compared = _with_market_price(trades, min_trades, "left")
+    return compared.where(~holds(F.col("dev") > max_deviation)).select(*trades.columns)
 
 
 def id_gaps(copies: DataFrame) -> DataFrame:
@@ -185,5 +187,14 @@ def bursts(activity: DataFrame, pause_minutes: int) -> DataFrame:
     return merge_intervals(activity, _FEED, "first_ts", "last_ts", minutes(pause_minutes), *totals)
 
 
+def _with_market_price(trades: DataFrame, min_trades: int, how: str) -> DataFrame:
+    bar = [*_FEED, "bar_start"]
+    level = F.rint(F.ln("price") * _BASIS_POINTS)
+    bars = trades.groupBy(*bar).agg(F.count("*").alias("size"), F.median(level).alias("level"))
+    market_price = F.exp(F.col("level") / _BASIS_POINTS).alias("market_price")
+    markets = materialize(bars.where(F.col("size") >= min_trades).select(*bar, market_price))
+    return trades.join(markets, bar, how).withColumn("dev", relative_deviation("price", "market_price"))
+
+
 def _sequence() -> Column:
     return F.struct("ts", "trade_id")

@@ -22,7 +22,13 @@ from twintape.plans.anomalies import (
     trailing_deviation_flags,
     venue_incident_days,
 )
-from twintape.plans.backfill import candle_backfill, gap_refetch_plan, merged_backfill_plan, plan_backfill_pages
+from twintape.plans.backfill import (
+    candle_backfill,
+    gap_refetch_plan,
+    merged_backfill_plan,
+    plan_backfill_pages,
+    window_backfill,
+)
 from twintape.plans.candles import (
     align_venues,
     align_venues_outer,
@@ -38,6 +44,7 @@ from twintape.plans.exports import (
     anchor_trades_export,
     build_panel,
     common_pairs_export,
+    declared_trades_export,
     full_history_export,
     reconciled_panel,
     target_trades_export,
@@ -64,6 +71,7 @@ from twintape.plans.market import (
 )
 from twintape.plans.pages import (
     coerce_numeric,
+    coerce_table_columns,
     flatten_json_records,
     page_validation,
     scan_catalogues,
@@ -80,6 +88,7 @@ from twintape.plans.pairs import (
     sample_pairs,
 )
 from twintape.plans.store import (
+    gap_filled_history,
     incremental_repair_refresh,
     merge_candle_pages,
     merge_trade_pages,
@@ -96,6 +105,7 @@ from twintape.plans.trades import (
     trade_tape,
     trades_against_candles,
     trades_to_candles,
+    venue_lead_lag,
 )
 
 __all__ = [
@@ -117,16 +127,19 @@ __all__ = [
     "candle_quality_report",
     "catalogue_mismatches",
     "coerce_numeric",
+    "coerce_table_columns",
     "common_pairs_export",
     "comoving_pair_groups",
     "consolidated_candles",
     "cross_rate_check",
     "cross_venue_trade_deviation",
+    "declared_trades_export",
     "deviation_stats",
     "deviation_zscores",
     "flat_candle_runs",
     "flatten_json_records",
     "full_history_export",
+    "gap_filled_history",
     "gap_refetch_plan",
     "incremental_repair_refresh",
     "iterative_outlier_peeling",
@@ -174,6 +187,8 @@ __all__ = [
     "unanswered_requests",
     "unsupervised_candle_anomalies",
     "venue_incident_days",
+    "venue_lead_lag",
     "venue_return_regression",
     "venue_volume_share",
+    "window_backfill",
 ]

@@ -1,19 +1,24 @@
-"""Fetching history page by page."""
+"""Fetching history page by page, or window by window."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twintape.functions.symbols import is_known_venue, key_name
+from twintape.functions.symbols import by_venue, is_known_venue, key_name
 from twintape.operators.paging import merge_requests, page_windows, windows_for_gaps
+from twintape.operators.quality import days_held
 from twintape.operators.reshape import stack_venues
 from twintape.plans.candles import calendar_gaps
+from twintape.plans.stored_bars import bar_table, landed_bars, upsert_bars
 from twintape.settings import DEFAULT_RULES, VENUES, Rules
 from twintape.sources import fetch
 from twintape.sources.fetch import HISTORY_KEY, PageSource, Paging
 from twintape.sources.pages import read_pages
 from twintape.sources.tables import read_table
-from twintape.storage.scratch import output_folder
-from twintape.storage.table import Table, by_value
+from twintape.sources.windows import WINDOW_KEY, land_windows, replay_windows
+from twintape.storage.scratch import materialize, output_folder
+from twintape.storage.table import Table, by_month, by_value
 
 DEFAULT_PAGING = Paging()
 
@@ -41,12 +46,39 @@ def merged_backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_refetch_plan(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Plan the pages that would fill the archives' missing days, with nearby gaps sharing one page."""
-    names = (
-        read_table(spark, data_dir, f"{venue.name}_bars").select("symbol", key_name("symbol", venue))
-        for venue in VENUES
-    )
-    windows = windows_for_gaps(calendar_gaps(spark, data_dir, rules=rules), rules)
-    return stack_venues(*names).distinct().join(windows, ["venue", "key_name"]).drop("key_name")
+    return _gap_windows(spark, data_dir, calendar_gaps(spark, data_dir, rules=rules), rules)
+
+
+def window_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    source: PageSource | None = None,
+    *,
+    stop_at_short_page: bool = False,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Fetch the windows of `plan_backfill_pages` and `gap_refetch_plan`, and merge their bars into the table `bars`.
+
+    Without a `source`, the recorded candle pages stand in for the venues. Answers land unparsed in the table
+    `landed_windows`, and a restart asks only for the others. Windows without a sound answer are written to
+    `failed_windows`. Returns, per venue and pair with a window, what was fetched, what this run changed, and how
+    many of the archives' missing days the table now has.
+    """
+    output_dir = output_folder(spark, output_dir)
+    source = source or replay_windows(materialize(landed_bars(read_pages(spark, data_dir, "candle"), rules)))
+    gaps = materialize(calendar_gaps(spark, data_dir, rules=rules))
+    for_gaps = _gap_windows(spark, data_dir, gaps, rules).select(*WINDOW_KEY, F.lit(0).alias("page_no"))
+    windows = materialize(plan_backfill_pages(spark, data_dir).unionByName(for_gaps, allowMissingColumns=True))
+
+    landing = Table(spark, f"{output_dir}/landed_windows", by_value("venue"))
+    outcomes = land_windows(windows, source, landing, stop_at_short_page)
+    failures = outcomes.where(F.isnull("bars")).select(*WINDOW_KEY)
+    Table(spark, f"{output_dir}/failed_windows", by_value("venue")).overwrite(failures)
+
+    bars = bar_table(spark, data_dir, f"{output_dir}/bars", rules, by_month("ts"))
+    change = upsert_bars(bars, materialize(landed_bars(landing.read(), rules)))
+    return _gains(outcomes, bars.read().withColumn("change", change), gaps, rules)
 
 
 def candle_backfill(
@@ -86,3 +118,27 @@ def land_histories(
     return stops.join(landed, HISTORY_KEY, "left").selectExpr(
         *HISTORY_KEY, "bigint(next_page) AS pages_landed", "coalesce(bars, 0) AS bars_landed", "stop_reason"
     )
+
+
+def _gap_windows(spark: SparkSession, data_dir: str, gaps: DataFrame, rules: Rules) -> DataFrame:
+    names = (
+        read_table(spark, data_dir, f"{venue.name}_bars").select("symbol", key_name("symbol", venue))
+        for venue in VENUES
+    )
+    return stack_venues(*names).distinct().join(windows_for_gaps(gaps, rules), ["venue", "key_name"]).drop("key_name")
+
+
+def _gains(outcomes: DataFrame, merged: DataFrame, gaps: DataFrame, rules: Rules) -> DataFrame:
+    feed = ["venue", "key_name"]
+    named = outcomes.withColumn("key_name", by_venue(lambda venue: key_name("symbol", venue)))
+    fetched = named.groupBy(*feed).agg(
+        F.count("*").alias("windows"),
+        F.count_if(F.zeroifnull("bars") == 0).alias("empty_windows"),
+        F.sum("bars").alias("bars_fetched"),
+    )
+    changes = (F.count_if(F.col("change") == change).alias(change) for change in ("inserted", "updated"))
+    stored = merged.groupBy(*feed).agg(*changes, F.count("*").alias("bars_after"))
+    missing = gaps.select(*feed, F.explode(F.sequence("gap_start", "gap_end")).alias("day"))
+    found = missing.join(days_held(merged.where("merge_no > 0"), rules), [*feed, "day"], "left_semi")
+    recovered = found.groupBy(*feed).agg(F.count("*").alias("days_recovered"))
+    return reduce(lambda report, more: report.join(more, feed, "left"), (fetched, stored, recovered)).fillna(0)

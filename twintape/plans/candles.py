@@ -1,12 +1,11 @@
 """Daily candles from the bar archives, and reports on their quality."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from twintape.functions.times import session_day
 from twintape.operators import quality
 from twintape.operators.align import align, pair_up
-from twintape.operators.ranking import number_rows
-from twintape.operators.resample import dated, fill_days, resample_paired, session_candles, stamped
+from twintape.operators.resample import fill_days, resample_paired, session_candles, stamped
 from twintape.operators.reshape import stack_venues
 from twintape.plans.inputs import daily_candles
 from twintape.settings import ANCHOR, DEFAULT_RULES, TARGET, VENUES, Rules
@@ -28,7 +27,8 @@ def target_daily_candles(spark: SparkSession, data_dir: str, *, rules: Rules = D
     One row per pair and `ts`, which is midnight for a bar that starts in the session hour. `row_no` counts
     through a pair's history.
     """
-    return number_rows(read_bars(spark, data_dir, TARGET, rules), ["key_name"], ["ts"], "row_no")
+    position = F.row_number().over(Window.partitionBy("key_name").orderBy("ts"))
+    return read_bars(spark, data_dir, TARGET, rules).withColumn("row_no", position.cast("bigint"))
 
 
 def align_venues(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -74,9 +74,8 @@ def calendar_gaps(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_
     One row per venue, pair and run of missing days between two days that are present, with how many of them the
     other venue has.
     """
-    anchor, target = (read_copies(spark, data_dir, venue, rules) for venue in VENUES)
-    anchor_days = anchor.select("key_name", session_day("ts", rules.session_hour).alias("day"))
-    return quality.missing_stretches(stack_venues(anchor_days, dated(target).select("key_name", "day")))
+    copies = stack_venues(*(read_copies(spark, data_dir, venue, rules) for venue in VENUES))
+    return quality.missing_stretches(quality.days_held(copies, rules))
 
 
 def flat_candle_runs(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -92,7 +91,8 @@ def flat_candle_runs(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAU
 def bar_revisions(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Account for the repeated deliveries in the bar archives.
 
-    One row per bar with several copies. More than one of its `versions` means that the venue revised it, and
-    `surplus_volume` is what the losing copies would add to a careless sum.
+    One row per bar from 1970 on with several copies. More than one of its `versions` means that the venue revised
+    it, and `surplus_volume` is what the losing copies would add to a careless sum.
     """
-    return quality.revisions(stack_venues(*(read_copies(spark, data_dir, venue, rules) for venue in VENUES)))
+    copies = stack_venues(*(read_copies(spark, data_dir, venue, rules) for venue in VENUES))
+    return quality.revisions(copies.where(F.year("ts") >= 1970))

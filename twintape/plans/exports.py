@@ -1,27 +1,34 @@
 """Jobs that publish CSV files. Each run publishes all its files at once, as one edition."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twintape.functions.symbols import by_venue, key_name
+from twintape.functions.columns import named
+from twintape.functions.symbols import by_venue, is_known_venue, key_name
 from twintape.operators import pairs, panel
 from twintape.operators.align import align, pair_up, round_values
 from twintape.operators.ranking import newest, top_rows
 from twintape.operators.repair import repair
 from twintape.operators.resample import resample_paired, trim_tail
 from twintape.operators.trades import newest_first, round_amounts
-from twintape.plans.inputs import daily_candles, paged_daily_candles
-from twintape.plans.pairs import sample_eligible_pairs
+from twintape.plans.inputs import daily_candles, paged_daily_candles, pages_of, read_current_symbols
 from twintape.settings import ANCHOR, DEFAULT_RULES, DEFAULT_SEED, PANEL_PAIRS, TARGET, VENUES, Rules, Venue
 from twintape.sources.catalogues import current_symbols
-from twintape.sources.pages import KINDS, PAGE_PRECEDENCE
-from twintape.sources.quarantine import screened_pages
-from twintape.sources.trades import native_copies
+from twintape.sources.pages import KINDS, PAGE_PRECEDENCE, check_pages, read_pages
+from twintape.sources.quarantine import screened_pages, set_aside
+from twintape.sources.records import flat_records, with_flat_records
+from twintape.sources.trades import IDENTITY_FIELDS, declared_trades, native_copies, trade_time
 from twintape.storage import csv_files
 from twintape.storage.editions import Editions
-from twintape.storage.scratch import materialize, output_folder
+from twintape.storage.scratch import materialize, materialize_all, output_folder
+
+_MATCH_FIELDS = {"match.engine": "string", "match.lane": "bigint"}
+DECLARED_FIELDS = {
+    ANCHOR: {"price": "double", "qty": "double", **_MATCH_FIELDS},
+    TARGET: {"price": "double", "size": "double", **_MATCH_FIELDS},
+}
 
 
 def reconciled_panel(
@@ -37,23 +44,20 @@ def reconciled_panel(
     """Run the whole reconciliation on the landed responses, and publish its CSV files.
 
     Draws `count` pairs with enough shared history, and publishes `pairs`, `panel`, `anchor_trades` and
-    `target_trades` in `reconciliation`. Returns the panel file with one row per day and drawn pair. The pass
-    over all pairs only counts their days; prices are read for the drawn pairs alone.
+    `target_trades` in `reconciliation`. Returns the panel file with one row per day and drawn pair.
     """
     output_dir = output_folder(spark, output_dir)
     catalogues, candle_pages, trade_pages = screened_pages(spark, data_dir, KINDS, output_dir, strict)
-    symbols = materialize(current_symbols(catalogues))
-    candidates = pairs.eligibility(symbols, align(*paged_daily_candles(candle_pages, rules)), rules)
-    drawn = _key_names(pairs.draw_accepted(candidates, count, seed))
-    repaired = repair(align(*paged_daily_candles(_pages_of(candle_pages, drawn), rules)), rules)
+    symbols, aligned = materialize_all(current_symbols(catalogues), align(*paged_daily_candles(candle_pages, rules)))
+    drawn, repaired = _draw_and_repair(symbols, aligned, count, seed, rules)
+    trade_pages = trade_pages.where(by_venue(lambda venue: key_name("symbol", venue)).isin(drawn))
 
     export = Editions(spark, f"{output_dir}/reconciliation")
     with export.publish() as draft:
         csv_files.write_pairs(pairs.common_pairs(symbols), f"{draft.path}/pairs")
         csv_files.write_panel(panel.widen(repaired, drawn), drawn, f"{draft.path}/panel")
         for venue in VENUES:
-            snapshot = _trade_snapshot(_pages_of(trade_pages, drawn), venue)
-            csv_files.write_trades(snapshot, venue, f"{draft.path}/{venue.name}_trades")
+            csv_files.write_trades(_trade_snapshot(trade_pages, venue), venue, f"{draft.path}/{venue.name}_trades")
     return panel.lengthen(csv_files.read_panel(spark, f"{export.current()}/panel", count), drawn)
 
 
@@ -71,11 +75,11 @@ def build_panel(
     Returns that file: one row per day that all of them have, with the columns of each suffixed by its place in
     the draw.
     """
-    drawn = _key_names(sample_eligible_pairs(spark, data_dir, count=count, seed=seed, rules=rules))
-    candles = (venue.where(F.col("key_name").isin(drawn)) for venue in daily_candles(spark, data_dir, rules))
+    inputs = materialize_all(read_current_symbols(spark, data_dir), align(*daily_candles(spark, data_dir, rules)))
+    drawn, repaired = _draw_and_repair(*inputs, count, seed, rules)
     export = Editions(spark, f"{output_folder(spark, output_dir)}/panel")
     with export.publish() as draft:
-        csv_files.write_panel(panel.widen(repair(align(*candles), rules), drawn), drawn, f"{draft.path}/csv")
+        csv_files.write_panel(panel.widen(repaired, drawn), drawn, f"{draft.path}/csv")
     return panel.label_pairs(csv_files.read_panel(spark, f"{export.current()}/csv", count), drawn)
 
 
@@ -114,6 +118,39 @@ def target_trades_export(
     return _export_trades(spark, data_dir, output_folder(spark, output_dir), TARGET, strict)
 
 
+def declared_trades_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    fields: Mapping[Venue, Mapping[str, str]] = DECLARED_FIELDS,
+    *,
+    strict: bool = False,
+) -> DataFrame:
+    """Publish `declared_trades`: all landed trades as CSV per venue and pair, with the fields that the caller names.
+
+    `fields` gives each venue's field names, dotted where nested, and their types. A value that doesn't fit its
+    type is left empty and counted in `misfits`. Returns the rows of the files, with `_` for the dots in names
+    and the target's `size` as `qty`.
+    """
+    output_dir = output_folder(spark, output_dir)
+    pages = with_flat_records(read_pages(spark, data_dir, "trade"))
+    is_malformed = F.isnull("records") | ~is_known_venue()
+    pages = materialize(pages.withColumn("body", F.when(is_malformed, F.col("body"))))
+    set_aside([check_pages(pages.where(is_malformed), "trade")], output_dir, strict)
+
+    trades = {venue: declared_trades(flat_records(pages), venue, fields.get(venue, {})) for venue in VENUES}
+    export = Editions(spark, f"{output_dir}/declared_trades")
+    with export.publish() as draft:
+        for venue, rows in trades.items():
+            id_field, _ = IDENTITY_FIELDS[venue]
+            csv_files.write_declared(rows, id_field, f"{draft.path}/{venue.name}")
+    anchor, target = (
+        _in_common_form(csv_files.read_declared(spark, rows.schema, f"{export.current()}/{venue.name}"), venue)
+        for venue, rows in trades.items()
+    )
+    return anchor.unionByName(target.withColumnRenamed("size", "qty"), allowMissingColumns=True)
+
+
 def full_history_export(
     spark: SparkSession,
     data_dir: str,
@@ -130,8 +167,8 @@ def full_history_export(
     """
     output_dir = output_folder(spark, output_dir)
     catalogues, candle_pages = screened_pages(spark, data_dir, ["catalogue", "candle"], output_dir, strict)
-    names = pairs.unambiguous_pairs(current_symbols(catalogues))
-    days = resample_paired(pair_up(*paged_daily_candles(candle_pages, rules)), ["day"])
+    names = materialize(pairs.unambiguous_pairs(current_symbols(catalogues)))
+    days = resample_paired(pair_up(*paged_daily_candles(pages_of(candle_pages, names), rules)), ["day"])
     settled = trim_tail(round_values(days.withColumnRenamed("period_start", "day")), unsettled_days)
 
     export = Editions(spark, f"{output_dir}/histories")
@@ -154,9 +191,18 @@ def _trade_snapshot(pages: DataFrame, venue: Venue) -> DataFrame:
     return round_amounts(top_rows(trades, ["key_name"], newest_first(), venue.recent_trades, "recency"))
 
 
-def _pages_of(pages: DataFrame, key_names: Sequence[str]) -> DataFrame:
-    return pages.where(by_venue(lambda venue: key_name("symbol", venue)).isin(*key_names))
+def _in_common_form(lines: DataFrame, venue: Venue) -> DataFrame:
+    id_field, time_field = IDENTITY_FIELDS[venue]
+    others = (name for name in lines.columns if name not in ("key_name", id_field, time_field))
+    declared = (named(name).alias(name.replace(".", "_")) for name in others)
+    identity = ["key_name", F.col(id_field).alias("trade_id"), trade_time(time_field, venue).alias("ts")]
+    return lines.select(F.lit(venue.name).alias("venue"), *identity, *declared)
 
 
-def _key_names(drawn: DataFrame) -> list[str]:
-    return [name for _, name in sorted(drawn.select("draw_no", "key_name").collect())]
+def _draw_and_repair(
+    symbols: DataFrame, aligned: DataFrame, count: int, seed: int, rules: Rules
+) -> tuple[list[str], DataFrame]:
+    """The drawn key names in order, and their repaired candles. The stored `aligned` rows are sorted by pair."""
+    drawn = pairs.draw_accepted(pairs.eligibility(symbols, aligned, rules), count, seed)
+    key_names = [name for _, name in sorted(drawn.select("draw_no", "key_name").collect())]
+    return key_names, repair(aligned.where(F.col("key_name").isin(key_names)), rules)

@@ -2,16 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from twintape.functions.symbols import by_venue, key_name
 from twintape.operators.resample import dated, session_candles
 from twintape.settings import ANCHOR, VENUES, Rules
 from twintape.sources.bars import paged_bars, read_bars
 from twintape.sources.catalogues import current_symbols
-from twintape.sources.pages import read_pages
+from twintape.sources.pages import read_pages, with_records
+from twintape.storage.scratch import materialize
 
 
 def read_current_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each venue's symbols in its latest catalogue snapshot."""
-    return current_symbols(read_pages(spark, data_dir, "catalogue"))
+    return current_symbols(materialize(with_records(read_pages(spark, data_dir, "catalogue"), "catalogue")))
 
 
 def daily_candles(spark: SparkSession, data_dir: str, rules: Rules) -> tuple[DataFrame, DataFrame]:
@@ -26,6 +28,12 @@ def paged_daily_candles(pages: DataFrame, rules: Rules) -> tuple[DataFrame, Data
     return session_candles(anchor, rules), target
 
 
+def pages_of(pages: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pages whose symbol has a key_name in `pairs`."""
+    named = pages.withColumn("key_name", by_venue(lambda venue: key_name("symbol", venue)))
+    return named.join(pairs, "key_name", "left_semi").drop("key_name")
+
+
 def anchor_days(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
     """The anchor's archived session candles by `day`, without filled days."""
     return dated(session_candles(read_bars(spark, data_dir, ANCHOR, rules), rules))

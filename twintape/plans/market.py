@@ -1,19 +1,17 @@
 """Views of the market as a whole: turnover, risk, assets, and pairs that move together."""
 
-import sys
-
 from pyspark.sql import DataFrame, SparkSession
 
 from twintape.operators import assets, correlation, market
-from twintape.operators.correlation import Search
+from twintape.operators.correlation import Hashing, Search
 from twintape.operators.pairs import unambiguous_pairs
 from twintape.plans.anomalies import repair_anomalies
 from twintape.plans.candles import align_venues
 from twintape.plans.inputs import anchor_days, read_current_symbols
 from twintape.settings import DEFAULT_RULES, Rules
 
-EXACT_SEARCH = Search(exact_up_to=sys.maxsize)
-APPROXIMATE_SEARCH = Search()
+DEFAULT_SEARCH = Search()
+DEFAULT_HASHING = Hashing()
 
 
 def consolidated_candles(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -92,14 +90,14 @@ def comoving_pair_groups(
     data_dir: str,
     *,
     min_correlation: float = 0.8,
-    search: Search = EXACT_SEARCH,
+    search: Search = DEFAULT_SEARCH,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Gather the pairs that are in effect the same market, so that a panel can avoid holding one twice.
 
     Two pairs are linked if their daily returns correlate strongly, and a group is all that links connect. One
     row per pair, with its group's lowest name and size. One missed link can split a group, so the search is
-    exact at any size unless `search` says otherwise.
+    exact.
     """
     return correlation.comoving_groups(anchor_days(spark, data_dir, rules), min_correlation, search)
 
@@ -109,15 +107,16 @@ def approx_correlated_pairs(
     data_dir: str,
     *,
     count: int = 5,
-    search: Search = APPROXIMATE_SEARCH,
+    search: Search = DEFAULT_SEARCH,
+    hashing: Hashing = DEFAULT_HASHING,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Give each pair its `count` closest relatives by correlation of daily returns.
 
-    One row per pair and neighbour. In a large market a few true neighbours may be missed, but the figures
-    returned are always exact.
+    One row per pair and neighbour. Only pairs that share a hash bucket are compared, so a few true neighbours
+    may be missed, but the figures returned are always exact.
     """
-    return correlation.nearest_neighbours(anchor_days(spark, data_dir, rules), count, search)
+    return correlation.nearest_neighbours(anchor_days(spark, data_dir, rules), count, search, hashing)
 
 
 def _markets(spark: SparkSession, data_dir: str) -> DataFrame:

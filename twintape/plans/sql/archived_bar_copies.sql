@@ -1,4 +1,4 @@
--- Every delivery in both bar archives that has a valid time, typed.
+-- Every delivery in both bar archives that has a real time, typed.
 WITH delivered AS (
     SELECT 'anchor' AS venue, replace(symbol, '/', '') AS key_name, page_no, bar_id,
         make_timestamp_ms(CASE WHEN time_ms BETWEEN 0 AND 253402300799999 THEN time_ms END) AS start,
@@ -14,4 +14,4 @@ WITH delivered AS (
 SELECT venue, key_name,
     CASE WHEN venue = 'target' AND hour(start) = 16 THEN start - INTERVAL 16 HOUR ELSE start END AS ts,
     v[1] AS open, v[2] AS high, v[3] AS low, v[4] AS close, v[5] AS volume, page_no, bar_id
-FROM typed WHERE year(start) >= 1970
+FROM typed WHERE year(start) >= 1

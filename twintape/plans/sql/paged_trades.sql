@@ -21,7 +21,7 @@ WITH typed AS (
 SELECT venue, key_name, try_cast(id AS BIGINT) AS trade_id, ts, amounts[1] AS price,
     CASE venue WHEN 'anchor' THEN amounts[2] ELSE amounts[3] END AS qty, amounts[4] AS quote_qty,
     flags[1] AS is_buyer_maker, flags[2] AS is_best_match,
-    item ->> 'timestamp' AS time_iso, item ->> 'side' AS side
+    item ->> 'timestamp' AS time_iso, item ->> 'side' AS side, item
 FROM typed WHERE regexp_full_match(id, '-?\d+') AND year(ts) BETWEEN 1970 AND 9999
 QUALIFY row_number() OVER (
     PARTITION BY venue, key_name, trade_id ORDER BY page_no DESC, page_id DESC, record_no DESC

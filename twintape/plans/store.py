@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twintape.operators.align import align
+from twintape.operators.filling import fill_gaps
 from twintape.operators.pairs import unambiguous_pairs
 from twintape.operators.repair import reconcile, repair
-from twintape.operators.reshape import stack_venues
-from twintape.plans.inputs import paged_daily_candles
-from twintape.settings import BAR_KEY, DEFAULT_RULES, PAIR_BUCKETS, TRADE_KEY, VALUES, VENUES, Rules
-from twintape.sources.bars import paged_bars, read_bars
+from twintape.operators.resample import dated
+from twintape.plans.inputs import daily_candles, paged_daily_candles, pages_of
+from twintape.plans.stored_bars import bar_table, landed_bars, upsert_bars
+from twintape.settings import BAR_KEY, DEFAULT_RULES, PAIR_BUCKETS, TRADE_BLOCK_BITS, TRADE_KEY, VALUES, Rules
 from twintape.sources.catalogues import current_symbols
 from twintape.sources.quarantine import screened_pages
 from twintape.sources.trades import paged_trades, read_trades
 from twintape.storage.scratch import materialize, output_folder
-from twintape.storage.table import Table, by_day, by_hash, by_month
+from twintape.storage.table import Table, by_block, by_hash, by_month, by_year
 
 
 def repaired_history_table(
@@ -23,7 +24,6 @@ def repaired_history_table(
     output_dir: str | None = None,
     *,
     rules: Rules = DEFAULT_RULES,
-    buckets: int = PAIR_BUCKETS,
     strict: bool = False,
 ) -> DataFrame:
     """Reconcile all common pairs in the landed pages, and store the result as the table `repaired_history`.
@@ -33,10 +33,24 @@ def repaired_history_table(
     """
     output_dir = output_folder(spark, output_dir)
     catalogues, candle_pages = screened_pages(spark, data_dir, ["catalogue", "candle"], output_dir, strict)
-    common = unambiguous_pairs(current_symbols(catalogues))
-    aligned = align(*paged_daily_candles(candle_pages, rules)).join(common, "key_name", "left_semi")
-    history = Table(spark, f"{output_dir}/repaired_history", by_hash("key_name", buckets))
-    history.overwrite(repair(aligned, rules))
+    common = materialize(unambiguous_pairs(current_symbols(catalogues)))
+    history = Table(spark, f"{output_dir}/repaired_history", by_year("day"))
+    history.overwrite(repair(align(*paged_daily_candles(pages_of(candle_pages, common), rules)), rules))
+    return history.read()
+
+
+def gap_filled_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Store the repaired candles without holes as the table `filled_history`, for models that need every day.
+
+    Returns that table, which each run replaces: one row per venue, repaired pair and day. `origin` tells whether
+    a candle is the venue's 'own', taken from the 'other_venue', 'carried' over from the day before, or 'none'.
+    """
+    sessions, target = daily_candles(spark, data_dir, rules)
+    sessions = materialize(sessions)
+    history = Table(spark, f"{output_folder(spark, output_dir)}/filled_history", by_year("day"))
+    history.overwrite(fill_gaps(repair(align(sessions, target), rules), dated(sessions)))
     return history.read()
 
 
@@ -55,10 +69,9 @@ def merge_candle_pages(
     """
     output_dir = output_folder(spark, output_dir)
     [pages] = screened_pages(spark, data_dir, ["candle"], output_dir, strict)
-    bars = _bar_table(spark, data_dir, output_dir, rules)
-    merge_no = _upsert_bars(bars, _landed_bars(pages, rules))
-    change = F.when(F.col("merge_no") == merge_no, F.col("change")).otherwise("kept")
-    return bars.read().select(*BAR_KEY, *VALUES, change.alias("change"))
+    bars = bar_table(spark, data_dir, f"{output_dir}/bars", rules, by_month("ts"))
+    change = upsert_bars(bars, materialize(landed_bars(pages, rules)))
+    return bars.read().select(*BAR_KEY, *VALUES, change)
 
 
 def incremental_repair_refresh(
@@ -72,19 +85,20 @@ def incremental_repair_refresh(
 ) -> DataFrame:
     """Bring the table `repaired` up to date with the landed pages, redoing only the pairs that they touch.
 
-    A new day shifts a pair's mean and standard deviation, so the pages are merged into the table `bars`
-    and each touched pair is redone from there as a whole. Returns the repaired candles, with `refreshed`
-    true for those pairs.
+    A new day shifts a pair's mean and standard deviation, so the pages are merged into the table `pair_bars`
+    and each touched pair is redone from there as a whole. Both tables are split by pair, and only the touched
+    buckets are opened. Returns the repaired candles, with `refreshed` true for those pairs.
     """
     output_dir = output_folder(spark, output_dir)
     [pages] = screened_pages(spark, data_dir, ["candle"], output_dir, strict)
-    bars = _bar_table(spark, data_dir, output_dir, rules)
-    repaired = Table(spark, f"{output_dir}/repaired", by_hash("key_name", buckets))
+    by_pair = by_hash("key_name", buckets)
+    bars = bar_table(spark, data_dir, f"{output_dir}/pair_bars", rules, by_pair, by_year("ts"))
+    repaired = Table(spark, f"{output_dir}/repaired", by_pair)
     if not repaired.exists():
         repaired.overwrite(reconcile(bars.read(), rules))
 
-    landed = materialize(_landed_bars(pages, rules))
-    _upsert_bars(bars, landed)
+    landed = materialize(landed_bars(pages, rules))
+    upsert_bars(bars, landed)
     # All pairs in the pages count, not just the changed ones: a stopped run may have merged their bars.
     touched = materialize(landed.select("key_name").distinct())
     repaired.refresh(bars, touched, lambda pair_bars: reconcile(pair_bars, rules))
@@ -93,66 +107,41 @@ def incremental_repair_refresh(
 
 
 def merge_trade_pages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    buckets: int = PAIR_BUCKETS,
+    strict: bool = False,
 ) -> DataFrame:
     """Add the unseen trades of the landed snapshots to the table `trades`, which starts out as the archives.
 
-    Stored trades are never changed. Returns, per venue and pair, the counts before and after this run.
+    Stored trades are never changed, and the merge opens only the blocks of ids that the snapshots reach into.
+    Returns, per venue and pair, the counts before and after this run.
     """
     output_dir = output_folder(spark, output_dir)
     [pages] = screened_pages(spark, data_dir, ["trade"], output_dir, strict)
-    trades = Table(spark, f"{output_dir}/trades", by_day("ts"))
+    trades = Table(spark, f"{output_dir}/trades", by_hash("key_name", buckets), by_block("trade_id", TRADE_BLOCK_BITS))
     if not trades.exists():
         trades.overwrite(read_trades(spark, data_dir))
-    before, offered = trades.read(), materialize(paged_trades(pages))
-    trades.insert_new(offered, TRADE_KEY)
-    return _merge_report(before, offered, trades.read())
-
-
-def _bar_table(spark: SparkSession, data_dir: str, output_dir: str, rules: Rules) -> Table:
-    """The stored bars of both venues, loaded from the archives on first use."""
-    bars = Table(spark, f"{output_dir}/bars", by_month("ts"))
-    if not bars.exists():
-        archived = stack_venues(*(read_bars(spark, data_dir, venue, rules) for venue in VENUES))
-        bars.overwrite(_as_inserted(archived, merge_no=0))
-    return bars
-
-
-def _landed_bars(pages: DataFrame, rules: Rules) -> DataFrame:
-    return stack_venues(*(paged_bars(pages, venue, rules) for venue in VENUES)).drop("page_id")
-
-
-def _upsert_bars(bars: Table, landed: DataFrame) -> int:
-    """Merge the landed bars into the table, and return the number of this merge."""
-    merge_no = bars.version()
-    bars.merge(_as_inserted(landed, merge_no), BAR_KEY, _latest_change)
-    return merge_no
-
-
-def _as_inserted(bars: DataFrame, merge_no: int) -> DataFrame:
-    return bars.withColumns({"change": F.lit("inserted"), "merge_no": F.lit(merge_no)})
-
-
-def _latest_change(pool: DataFrame) -> DataFrame:
-    """Of a stored and an offered bar, the offered one as an update if a value differs, else the stored one."""
-    version = F.struct("merge_no", "change", F.struct(*VALUES).alias("values"))
-    older, newer = F.min(version), F.max(version)
-    kept = F.when(older["values"] == newer["values"], older).otherwise(newer.withField("change", F.lit("updated")))
-    return pool.groupBy(*BAR_KEY).agg(kept.alias("bar")).select(*BAR_KEY, "bar.values.*", "bar.change", "bar.merge_no")
+    offered = materialize(paged_trades(pages))
+    unseen = materialize(offered.join(trades.read(like=offered), list(TRADE_KEY), "left_anti"))
+    trades.append(unseen)
+    return _merge_report(offered, unseen, trades.read())
 
 
-def _merge_report(before: DataFrame, offered: DataFrame, after: DataFrame) -> DataFrame:
+def _merge_report(offered: DataFrame, inserted: DataFrame, after: DataFrame) -> DataFrame:
     feed = ["venue", "key_name"]
     totals = after.groupBy(*feed).agg(
         F.count("*").alias("trades_after"), F.max("trade_id").alias("last_trade_id"), F.max("ts").alias("last_ts")
     )
-    for name, trades in {"trades_before": before, "offered": offered}.items():
+    for name, trades in {"inserted": inserted, "offered": offered}.items():
         totals = totals.join(trades.groupBy(*feed).agg(F.count("*").alias(name)), feed, "left").fillna({name: 0})
     return totals.selectExpr(
         *feed,
-        "trades_before",
-        "trades_after - trades_before AS inserted",
-        "offered - (trades_after - trades_before) AS already_stored",
+        "trades_after - inserted AS trades_before",
+        "inserted",
+        "offered - inserted AS already_stored",
         "trades_after",
         "last_trade_id",
         "last_ts",

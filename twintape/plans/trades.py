@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from twintape.functions.symbols import on_venue
 from twintape.functions.times import hours
-from twintape.operators import sketches, trades
+from twintape.operators import lead_lag, sketches, trades
 from twintape.settings import ANCHOR, DEFAULT_RULES, TARGET, Rules
 from twintape.sources.bars import archived_bars, read_copies
 from twintape.sources.trades import read_trade_copies, read_trades
@@ -76,6 +76,26 @@ def cross_venue_trade_deviation(spark: SparkSession, data_dir: str, *, max_age_m
     return trades.compare_with_anchor(target, read_trade_copies(spark, data_dir).where(on_venue(ANCHOR)), max_age_ms)
 
 
+def venue_lead_lag(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    interval_seconds: int = 10,
+    lags: int = 6,
+    min_matches: int = 30,
+    max_deviation: float = 0.1,
+    min_trades: int = 5,
+) -> DataFrame:
+    """Test for each pair whether the anchor's price really moves before the target's.
+
+    One row per pair and `lag_seconds`, with the number `n` of anchor returns that have a target return that much
+    later, and their `correlation`. It is null below `min_matches`, or if either side never varies. Off-market
+    trades are left out.
+    """
+    sound = trades.on_market(trades.executed(read_trades(spark, data_dir)), max_deviation, min_trades)
+    return lead_lag.lagged_correlations(sound, interval_seconds, lags, min_matches)
+
+
 def approx_trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch what counts as an ordinary and as a large trade in each pair.
 

@@ -55,7 +55,9 @@ DEFAULT_SEED = 42
 PANEL_PAIRS = 3
 
 # Tables that change pair by pair are split this many ways. More buckets make a small change cheaper.
-PAIR_BUCKETS = 16
+PAIR_BUCKETS = 256
+# Within a bucket, stored trades are split into blocks of 2**24 ids. New trades lie in the last block of their pair.
+TRADE_BLOCK_BITS = 24
 
 PRICES = ("open", "high", "low", "close")
 VALUES = (*PRICES, "volume")

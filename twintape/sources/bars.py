@@ -1,9 +1,9 @@
 """Typed bars from the archives and from candle pages.
 
 A bar is key_name, ts, open, high, low, close and volume. On the anchor `ts` is the bar's start; on the
-target, a bar that starts in the session hour is relabelled as hour 0. Records without a valid time are
-dropped. Venues deliver a bar many times, so the `*_copies` functions keep every delivery, along with
-the columns that tell which is the newest.
+target, a bar that starts in the session hour is relabelled as hour 0. Records without a time from 1970 to
+9999 are dropped, except that the target's archive may go further back. Venues deliver a bar many times,
+so the `*_copies` functions keep every delivery, along with the columns that tell which is the newest.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +27,7 @@ def archived_copies(records: DataFrame, venue: Venue, rules: Rules = DEFAULT_RUL
     if venue == ANCHOR:
         start, values = from_epoch_ms("time_ms"), [finite(value) for value in VALUES]
     else:
-        start, values = once(parse_iso_time("time_iso")), [parse_number(value) for value in VALUES]
+        start, values = once(parse_iso_time("time_iso", any_year=True)), [parse_number(value) for value in VALUES]
     return _typed(records, venue, rules, start, values, ARCHIVE_PRECEDENCE)
 
 

@@ -1,11 +1,12 @@
 """Paging through candle histories with a source that the caller supplies.
 
-A *source* takes requests (venue, symbol, page_no) and returns the attempts made at them: the same
-three columns, a rising `attempt` number and the `body`. A page that doesn't exist has no attempts.
+A *source* takes requests, such as (venue, symbol, page_no), and returns the attempts made at them: the
+same columns, a rising `attempt` number and the `body`. A page that doesn't exist has no attempts.
+Requests for pages also have `min_bars`: no page after one with fewer bars will be used.
 """
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,7 +21,7 @@ from twintape.storage.scratch import materialize
 from twintape.storage.table import Table
 
 PageSource = Callable[[DataFrame], DataFrame]
-FetchPage = Callable[[str, str, int], str | None]
+FetchPage = Callable[..., str | None]
 
 HISTORY_KEY = ["venue", "symbol"]
 REQUEST_KEY = [*HISTORY_KEY, "page_no"]
@@ -30,7 +31,7 @@ REQUEST_KEY = [*HISTORY_KEY, "page_no"]
 class Paging:
     """How to page through a history.
 
-    All histories advance together in waves, each twice as long as the last, so a long history takes
+    All histories advance together in waves, each four times as long as the last, so a long history takes
     few Spark jobs. Pages that a wave fetched beyond a history's end are not landed. With both sizes
     at 1, no page is requested before its predecessor has been answered.
 
@@ -40,7 +41,7 @@ class Paging:
     """
 
     stop_at_short_page: bool = True
-    first_wave: int = 16
+    first_wave: int = 1
     largest_wave: int = 1024
 
     def __post_init__(self) -> None:
@@ -60,41 +61,55 @@ def recorded_attempts(pages: DataFrame) -> DataFrame:
 
 
 def function_source(fetch: FetchPage, connections: int, tries: int = 3) -> PageSource:
-    """A source that calls `fetch(venue, symbol, page_no)` from at most `connections` tasks at a time.
+    """A source that calls `fetch` with the columns of each request, from at most `connections` tasks at a time.
+
+    That is `fetch(venue, symbol, page_no)` for pages, and `fetch(venue, symbol, window_start, window_end)` for
+    windows. A history's pages are asked for in order, and none after the one that ends it.
 
     `fetch` returns the body, or None if there is no such page. It is tried again after an `OSError` or
-    a body that isn't a JSON array, and also when Spark reruns a task, so it must be safe to repeat.
+    a body that isn't an array of bars, and also when Spark reruns a task, so it must be safe to repeat.
     """
 
     def bodies_of(request: dict) -> Iterator[str | None]:
         for _ in range(tries):
             try:
-                body = fetch(request["venue"], request["symbol"], request["page_no"])
+                body = fetch(*request.values())
             except OSError:
                 yield None
                 continue
             if body is None:
                 return
             yield body
-            if _is_json_array(body):
+            if _count_bars(body) >= 0:
                 return
 
     def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ended = None
         for batch in batches:
-            schema = pa.schema([*batch.schema, ("attempt", pa.int64()), ("body", pa.string())])
+            fields = [field for field in batch.schema if field.name != "min_bars"]
+            schema = pa.schema([*fields, ("attempt", pa.int64()), ("body", pa.string())])
             for request in batch.to_pylist():
-                attempts = [{**request, "attempt": n, "body": body} for n, body in enumerate(bodies_of(request))]
+                history, min_bars = [request[name] for name in HISTORY_KEY], request.pop("min_bars", None)
+                if history == ended:
+                    continue
+                bodies = list(bodies_of(request))
+                if min_bars is not None and max(map(_count_bars, bodies), default=-1) < min_bars:
+                    ended = history
+                attempts = [{**request, "attempt": number, "body": body} for number, body in enumerate(bodies)]
                 yield pa.RecordBatch.from_pylist(attempts, schema)
 
-    attempt_schema = "venue string, symbol string, page_no int, attempt bigint, body string"
-    return lambda requests: requests.repartition(connections, *REQUEST_KEY).mapInArrow(fetch_all, attempt_schema)
+    def source(requests: DataFrame) -> DataFrame:
+        in_order = requests.repartition(connections, *HISTORY_KEY).sortWithinPartitions(*requests.columns)
+        return in_order.mapInArrow(fetch_all, f"{requests.drop('min_bars').schema.toDDL()}, attempt bigint, body string")
+
+    return source
 
 
-def first_answers(attempts: DataFrame) -> DataFrame:
+def first_answers(attempts: DataFrame, key: Sequence[str] = tuple(REQUEST_KEY)) -> DataFrame:
     """For each attempted request, the `body` and number of `bars` of its first sound attempt, if any."""
     parsed = parse_bodies(attempts, BODY_SCHEMAS["candle", ANCHOR]).withColumn("bars", F.array_size("records"))
     answer = F.min_by(F.struct("body", "bars"), F.when(F.isnotnull("bars"), F.col("attempt")))
-    return parsed.groupBy(*REQUEST_KEY).agg(answer.alias("answer")).select(*REQUEST_KEY, "answer.*")
+    return parsed.groupBy(*key).agg(answer.alias("answer")).select(*key, "answer.*")
 
 
 def page_through(histories: DataFrame, source: PageSource, landing: Table, paging: Paging) -> DataFrame:
@@ -116,7 +131,7 @@ def page_through(histories: DataFrame, source: PageSource, landing: Table, pagin
         cursors = materialize(_advance(outcomes))
         reached = outcomes.drop("stop_reason").join(cursors, HISTORY_KEY).where("page_no < next_page")
         landing.append(reached.select(F.xxhash64(*REQUEST_KEY).alias("page_id"), *REQUEST_KEY, "body", "bars"))
-        wave = min(2 * wave, paging.largest_wave)
+        wave = min(4 * wave, paging.largest_wave)
 
 
 def _resume(histories: DataFrame, landing: Table, paging: Paging) -> DataFrame:
@@ -133,7 +148,8 @@ def _resume(histories: DataFrame, landing: Table, paging: Paging) -> DataFrame:
 
 def _ask(requests: DataFrame, source: PageSource, paging: Paging) -> DataFrame:
     """Each request with its answer, and the `stop_reason` if it would end its history."""
-    answers = first_answers(source(requests)).withColumn("attempted", F.lit(True))
+    attempts = source(requests.withColumn("min_bars", _min_bars(paging)))
+    answers = first_answers(attempts).withColumn("attempted", F.lit(True))
     reason = _short_page(paging).when(F.isnull("attempted"), "no_page").when(F.isnull("bars"), "failed")
     return requests.join(answers, REQUEST_KEY, "left").withColumn("stop_reason", reason).drop("attempted")
 
@@ -147,13 +163,18 @@ def _advance(outcomes: DataFrame) -> DataFrame:
     return moved.select(*HISTORY_KEY, "cursor.*")
 
 
+def _min_bars(paging: Paging) -> Column:
+    return by_venue(lambda venue: venue.bars_per_page if paging.stop_at_short_page else 0)
+
+
 def _short_page(paging: Paging) -> Column:
-    is_short = F.col("bars") < by_venue(lambda venue: venue.bars_per_page)
-    return F.when(is_short & F.lit(paging.stop_at_short_page), "short_page")
+    return F.when(F.col("bars") < _min_bars(paging), "short_page")
 
 
-def _is_json_array(body: str) -> bool:
+def _count_bars(body: str | None) -> int:
+    """The length of a JSON array of arrays; -1 for any other body."""
     try:
-        return isinstance(json.loads(body), list)
+        bars = json.loads(body or "")
     except ValueError:
-        return False
+        return -1
+    return len(bars) if isinstance(bars, list) and all(isinstance(bar, list) for bar in bars) else -1

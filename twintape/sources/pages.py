@@ -1,7 +1,10 @@
 """Parsing and checking landed responses. A *page* is one response, with its JSON text in `body`."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from twintape.functions.columns import ColumnOrName, once
 from twintape.functions.symbols import is_known_venue, on_venue
@@ -32,6 +35,8 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
+# The keys before and after a body in its envelope. No body can know them, so none can pass for a whole envelope.
+_SEALS = [uuid.uuid4().hex, uuid.uuid4().hex]
 
 
 def read_pages(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
@@ -62,15 +67,30 @@ def spread(pages: DataFrame) -> DataFrame:
 
 def parse_bodies(pages: DataFrame, schema: str, body: ColumnOrName = "body") -> DataFrame:
     """Add `records`: the body read as an array or map of `schema`, or null if it has another shape."""
-    parsed = pages.withColumn("envelope", once(_parse_enveloped(body, schema)))
-    records = F.when(_is_whole(F.col("envelope")), F.get("envelope.content", 0))
-    elements = F.map_values(records) if schema.startswith("map") else records
-    return parsed.withColumn("records", F.when(~F.exists(elements, F.isnull), records)).drop("envelope")
+    records = _records(body, schema)
+    if "variant" in schema:
+        records = F.coalesce(records, _records_field_by_field(body, schema))
+    return pages.withColumn("records", once(records))
+
+
+def with_records(pages: DataFrame, kind: str) -> DataFrame:
+    """Parse each page by its venue's schema, and keep the `body` only if that fails.
+
+    The other functions here take such pages too, and then parse no sound body again.
+    """
+    for venue in VENUES:
+        parsed = parse_bodies(pages, BODY_SCHEMAS[kind, venue], F.when(on_venue(venue), F.col("body")))
+        pages = parsed.withColumnRenamed("records", _records_column(venue))
+    is_malformed = F.isnull(_records_column(ANCHOR)) & F.isnull(_records_column(TARGET))
+    return pages.withColumn("body", F.when(is_malformed, F.col("body")))
 
 
 def parse_pages(pages: DataFrame, kind: str, venue: Venue) -> DataFrame:
     """One venue's pages with their `records`, which are null on malformed pages."""
-    return parse_bodies(pages.where(on_venue(venue)), BODY_SCHEMAS[kind, venue])
+    own = pages.where(on_venue(venue))
+    if _records_column(venue) in pages.columns:
+        return own.withColumnRenamed(_records_column(venue), "records")
+    return parse_bodies(own, BODY_SCHEMAS[kind, venue])
 
 
 def page_records(pages: DataFrame, kind: str, venue: Venue) -> DataFrame:
@@ -80,36 +100,64 @@ def page_records(pages: DataFrame, kind: str, venue: Venue) -> DataFrame:
 
 
 def check_pages(pages: DataFrame, kind: str) -> DataFrame:
-    """Add `kind`, `status` and the number of `records` to every page.
+    """Add `kind`, `status` and the number of `records` to every page. Only malformed ones keep their `body`.
 
     Sound pages are 'ok' or 'empty'. The others have no record count, and are 'unknown_venue',
-    'no_body', 'not_json' or 'wrong_shape'.
+    'no_body', 'not_json' or 'wrong_shape'. JSON nested over 1000 deep is beyond Spark's parser, and 'not_json'.
     """
-    counts = {}
-    for venue in VENUES:
-        schema = BODY_SCHEMAS[kind, venue]
-        entries = F.array_distinct(F.map_keys("records")) if schema.startswith("map") else F.col("records")
-        counts[venue] = f"{venue.name}_records"
-        parsed = parse_bodies(pages, schema, F.when(on_venue(venue), F.col("body")))
-        pages = parsed.withColumn(counts[venue], F.array_size(entries).cast("bigint"))
+    columns = {venue: _records_column(venue) for venue in VENUES}
+    if columns[ANCHOR] not in pages.columns:
+        pages = with_records(pages, kind)
+    entries = (
+        F.array_distinct(F.map_keys(name)) if BODY_SCHEMAS[kind, venue].startswith("map") else name
+        for venue, name in columns.items()
+    )
     status = (
         F.when(~is_known_venue(), "unknown_venue")
         .when(F.col("records") > 0, "ok")
         .when(F.col("records") == 0, "empty")
         .when(F.col("body").isNull() | (F.col("body") == ""), "no_body")
-        .when(_is_whole(_parse_enveloped("body", "string")), "wrong_shape")
+        .when(F.isnotnull(_sole_value("body", "string")), "wrong_shape")
         .otherwise("not_json")
     )
-    counted = pages.withColumn("records", F.coalesce(*counts.values())).drop(*counts.values())
-    return counted.withColumns({"status": status, "kind": F.lit(kind)})
+    counted = pages.withColumn("records", F.coalesce(*map(F.array_size, entries)).cast("bigint"))
+    return counted.drop(*columns.values()).withColumns({"status": status, "kind": F.lit(kind)})
+
+
+def _records_column(venue: Venue) -> str:
+    return f"{venue.name}_records"
 
 
-def _parse_enveloped(body: ColumnOrName, schema: str) -> Column:
-    """Parse a body inside a larger document, because `from_json` ignores text after the first value."""
-    enveloped = F.concat(F.lit('{"content":['), body, F.lit('],"sealed":true}'))
-    return F.from_json(enveloped, f"content array<{schema}>, sealed boolean, unreadable string", _STANDARD_JSON)
+def _records(body: ColumnOrName, schema: str) -> Column:
+    def is_complete(records: Column) -> Column:
+        return ~F.exists(F.map_values(records) if schema.startswith("map") else records, F.isnull)
+
+    return F.get(F.filter(_sole_value(body, schema), is_complete), 0)
+
+
+def _records_field_by_field(body: ColumnOrName, schema: str) -> Column:
+    """A variant rejects some sound JSON, such as repeated keys. Read this slow way, it then nulls only itself."""
+
+    def read(record: Column) -> Column:
+        fields = DataType.fromDDL(schema).elementType
+        alone = {field.name: F.from_json(record, f"{field.name} {field.dataType.simpleString()}") for field in fields}
+        return F.struct(*(parsed[name].alias(name) for name, parsed in alone.items()))
+
+    is_sound = F.isnotnull(_records(body, schema.replace("variant", "string")))
+    return F.when(is_sound, F.transform(F.from_json(body, "array<string>"), read))
+
+
+def _sole_value(body: ColumnOrName, schema: str) -> Column:
+    """An array of the body's one JSON value; null if it has none, more, or one that doesn't fit the schema.
+
+    The body is parsed inside an envelope, because `from_json` ignores any text after the first value.
+    """
+    before, after = _SEALS
 
+    def content(parsed: Column) -> Column:
+        is_intact = parsed["unreadable"].isNull() & (F.map_keys(parsed["envelope"]) == F.lit(_SEALS))
+        return F.when(is_intact & (F.array_size(parsed["envelope"][before]) == 1), parsed["envelope"][before])
 
-def _is_whole(envelope: Column) -> Column:
-    """Whether an envelope held exactly one value, and all of it could be read."""
-    return envelope["unreadable"].isNull() & envelope["sealed"] & (F.array_size(envelope["content"]) == 1)
+    enveloped = F.concat(F.lit(f'{{"envelope":{{"{before}":['), body, F.lit(f'],"{after}":[]}}}}'))
+    parsed = F.from_json(enveloped, f"envelope map<string, array<{schema}>>, unreadable string", _STANDARD_JSON)
+    return F.transform(F.array(parsed), content)[0]

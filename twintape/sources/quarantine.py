@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from twintape.functions.symbols import on_venue
 from twintape.settings import Venue
-from twintape.sources.pages import check_pages, read_pages
-from twintape.storage.scratch import output_folder
+from twintape.sources.pages import check_pages, read_pages, with_records
+from twintape.storage.scratch import materialize_all, output_folder
 from twintape.storage.table import Table, by_value
 
 
@@ -45,9 +45,13 @@ def screened_pages(
     strict: bool,
     venue: Venue | None = None,
 ) -> list[DataFrame]:
-    """Read the landed pages of each kind, or only one venue's, once the malformed ones are in quarantine."""
+    """Read the landed pages of each kind, or only one venue's, once the malformed ones are in quarantine.
+
+    They are stored parsed, so that the quarantine and all later steps share one reading of each body.
+    """
     tables = [read_pages(spark, data_dir, kind) for kind in kinds]
     if venue:
         tables = [pages.where(on_venue(venue)) for pages in tables]
+    tables = materialize_all(*map(with_records, tables, kinds))
     set_aside(list(map(check_pages, tables, kinds)), output_folder(spark, output_dir), strict)
     return tables

@@ -4,12 +4,14 @@ In common form a trade is venue, key_name, trade_id, ts, price, qty and the take
 a trade many times, so the `*_copies` functions keep every delivery.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twintape.functions.columns import once
 from twintape.functions.numbers import finite, parse_number, parse_whole_number
-from twintape.functions.symbols import key_name
+from twintape.functions.symbols import key_name, on_venue
 from twintape.functions.times import from_epoch_ms, parse_iso_time
 from twintape.operators.ranking import newest
 from twintape.operators.reshape import stack_venues
@@ -17,6 +19,16 @@ from twintape.settings import ANCHOR, TARGET, TRADE_KEY, VENUES, Venue
 from twintape.sources.pages import PAGE_PRECEDENCE, page_records
 from twintape.sources.tables import read_table
 
+# The fields in which each venue sends a trade's id and time, with their types.
+IDENTITY_FIELDS = {ANCHOR: {"id": "bigint", "time": "bigint"}, TARGET: {"trade_id": "bigint", "timestamp": "string"}}
+
+_READERS = {
+    "string": lambda text: F.nullif(text, F.lit("")),
+    "double": parse_number,
+    "bigint": parse_whole_number,
+    "boolean": lambda text: F.when(text.isin("true", "false"), text == "true"),
+}
+
 
 def archived_copies(anchor_records: DataFrame, target_records: DataFrame) -> DataFrame:
     """Both trade archives in common form. `ts` is null where a record has no valid time."""
@@ -79,6 +91,35 @@ def native_copies(pages: DataFrame, venue: Venue) -> DataFrame:
     return typed.withColumn("ts", once(F.when(F.isnotnull("trade_id"), ts))).where(F.isnotnull("ts"))
 
 
+def declared_trades(records: DataFrame, venue: Venue, types: Mapping[str, str]) -> DataFrame:
+    """The newest copy of each of a venue's trades in flat `records`, with the fields that the caller declares.
+
+    `types` maps field names, dotted where nested, to 'string', 'double', 'bigint' or 'boolean'. The columns are
+    key_name, the venue's id and time, the declared fields, and `misfits`: how many values were nulled because
+    they didn't fit their type.
+    """
+    if unknown := set(types.values()) - _READERS.keys():
+        raise ValueError(f"fields can't be declared as {sorted(unknown)}")
+    types = IDENTITY_FIELDS[venue] | dict(types) | IDENTITY_FIELDS[venue]
+    texts = [F.col("fields")[name] for name in types]
+    values = [_READERS[kind](text) for kind, text in zip(types.values(), texts, strict=True)]
+    checked = (pair for kind, *pair in zip(types.values(), texts, values, strict=True) if kind != "string")
+    misfits = sum((text.isNotNull() & value.isNull()).cast("int") for text, value in checked)
+    # Until the end, the fields go by number, because their own names may be anything.
+    numbered = [value.alias(f"field_{number}") for number, value in enumerate(values)]
+    typed = records.where(on_venue(venue)).select(
+        key_name("symbol", venue), F.inline(F.array(F.struct(*numbered, misfits.alias("misfits")))), *PAGE_PRECEDENCE
+    )
+    valid = typed.where(F.isnotnull("field_0") & trade_time("field_1", venue).isNotNull())
+    latest = newest(valid, ["key_name", "field_0"], PAGE_PRECEDENCE).drop(*PAGE_PRECEDENCE)
+    return latest.toDF("key_name", *types, "misfits")
+
+
+def trade_time(field: str, venue: Venue) -> Column:
+    """The time in a venue's own time field; null if it isn't valid."""
+    return from_epoch_ms(field) if venue == ANCHOR else parse_iso_time(field)
+
+
 def paged_copies(pages: DataFrame) -> DataFrame:
     """The trades in both venues' pages in common form, with the columns that tell the newest copy."""
     anchor = native_copies(pages, ANCHOR)

@@ -5,10 +5,12 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from twintape.functions.numbers import format_amount
+from twintape.functions.columns import named
+from twintape.functions.numbers import format_amount, round_amount
 from twintape.session import setting
-from twintape.settings import ANCHOR, PAIRED_VALUES, TARGET, VENUES, Venue
+from twintape.settings import ANCHOR, PAIRED_VALUES, TARGET, TRADE_BLOCK_BITS, VENUES, Venue
 
 
 class _Field(NamedTuple):
@@ -103,6 +105,21 @@ def read_trades(spark: SparkSession, venue: Venue, path: str) -> DataFrame:
     return _read_per_name(spark, "key_name", _TRADE_LAYOUTS[venue], path, ",")
 
 
+def write_declared(trades: DataFrame, id_field: str, path: str) -> None:
+    """Write trades with any columns as a folder per key_name, in order of id. A busy pair takes several files."""
+    tasks = trades.sparkSession.sparkContext.defaultParallelism
+    blocks = trades.repartition(tasks, "key_name", F.shiftright(id_field, TRADE_BLOCK_BITS))
+    lines = blocks.sortWithinPartitions("key_name", id_field)
+    doubles = (name for name, kind in lines.dtypes if kind == "double")
+    lines = lines.withColumns({name: format_amount(round_amount(named(name))) for name in doubles})
+    lines.write.partitionBy("key_name").options(**_DIALECT).csv(path, header=True)
+
+
+def read_declared(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+    """Read back what `write_declared` made of trades with this schema."""
+    return _read_folders(spark, schema, path, ",").fillna({"key_name": ""})
+
+
 def write_histories(candles: DataFrame, path: str) -> None:
     """Write paired daily candles as one semicolon-separated file per target_name, in day order."""
     _write_per_name(_in_files(candles, "target_name", F.asc("day")), "target_name", _HISTORY_LAYOUT, path, ";")
@@ -126,8 +143,12 @@ def _write_per_name(rows: DataFrame, name: str, layout: Sequence[_Field], path:
 
 def _read_per_name(spark: SparkSession, name: str, layout: Sequence[_Field], path: str, separator: str) -> DataFrame:
     schema = ", ".join([*(f"{field.heading} {field.kind}" for field in layout), f"{name} string"])
+    lines = _read_folders(spark, schema, path, separator)
+    return lines.fillna({name: ""}).selectExpr(name, *(f"{field.heading} AS {field.column}" for field in layout))
+
+
+def _read_folders(spark: SparkSession, schema: StructType | str, path: str, separator: str) -> DataFrame:
     # By default Spark would start a task for every folder, just to list its one file.
     tasks = spark.sparkContext.defaultParallelism
     with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
-        lines = spark.read.options(**_DIALECT).csv(path, schema, sep=separator, header=True)
-    return lines.fillna({name: ""}).selectExpr(name, *(f"{field.heading} AS {field.column}" for field in layout))
+        return spark.read.options(**_DIALECT).csv(path, schema, sep=separator, header=True)

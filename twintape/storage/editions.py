@@ -67,7 +67,7 @@ class Editions:
         except BaseException:
             folder.discard()
             raise
-        self.published_here[name] = folder
+        self.published_here[folder.path] = folder
         _log.info("published %s", folder.path)
 
 

@@ -2,10 +2,11 @@
 
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Self
 
-from pyspark import SparkFiles
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,6 +89,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch().store(rows)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """`materialize` independent tables side by side, so that none waits for the last tasks of another."""
+    spark = tables[0].sparkSession
+    with setting(spark, _DROP_FINISHED_SHUFFLES, "true"), ThreadPoolExecutor(len(tables)) as pool:
+        stored = [pool.submit(inheritable_thread_target(spark)(materialize), rows) for rows in tables]
+        return [table.result() for table in stored]
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but only for the length of a `with` block, which suits a long-running stream."""

@@ -1,4 +1,4 @@
-"""A partitioned Parquet table that can be merged into without a table-format plug-in.
+"""A partitioned Parquet table whose changes appear whole or not at all.
 
 Each change is published as one edition. It holds only the partitions that the change rewrote or added
 to, and a short list that points to the earlier editions for the rest. A merge therefore rewrites no more
@@ -6,15 +6,14 @@ than it touches, and a stop at any moment leaves the table as it was.
 """
 
 import json
-import time
-from collections import Counter
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from twintape.session import setting
 from twintape.storage.editions import Editions
 from twintape.storage.files import FileSystem
 from twintape.storage.scratch import staged
@@ -23,15 +22,11 @@ Transform = Callable[[DataFrame], DataFrame]
 
 _CONTENTS_FILE = "contents.json"
 _PART = "part"
-# A partition that appends have spread over this many editions is rewritten as one with the next append.
-_MAX_PIECES = 32
-# A writer keeps its own superseded editions this long, for readers that are still at work on them.
-_GRACE_SECONDS = 6 * 3600
+_LABEL_SEPARATOR = "~"
 
 
-@dataclass(frozen=True)
-class Partitioning:
-    """A SQL expression over one column, whose few, plain and non-null values name a table's partitions."""
+class Partitioning(NamedTuple):
+    """A SQL expression over one column, whose few, plain and non-null values label a table's partitions."""
 
     column: str
     label: str
@@ -52,22 +47,34 @@ def by_month(column: str) -> Partitioning:
     return Partitioning(column, f"left(string(date({column})), 7)")
 
 
+def by_year(column: str) -> Partitioning:
+    """One partition for each year of a time or date."""
+    return Partitioning(column, f"string(year({column}))")
+
+
+def by_block(column: str, bits: int) -> Partitioning:
+    """One partition for each run of 2**bits values of a counter."""
+    return Partitioning(column, f"string(shiftright({column}, {bits:d}))")
+
+
 def by_hash(column: str, buckets: int) -> Partitioning:
     """A fixed number of partitions, with equal values in the same one."""
     return Partitioning(column, f"string(pmod(xxhash64({column}), {buckets:d}))")
 
 
 class Table:
-    """The table at `path`. `partitioning` is needed only to create it; an existing table keeps its own."""
+    """The table at `path`, with a partition for each combination of the labels of `layout`.
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None) -> None:
+    Lay a table out by what its rows are looked up by. That is needed only to create it; an existing table keeps its own.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, *layout: Partitioning) -> None:
         self.path = path
         self._spark = spark
         self._files = FileSystem(spark, path)
         self._editions = Editions(spark, path)
-        self._superseded_since: dict[str, float] = {}
-        is_new = partitioning is not None and not self.exists()
-        self._partitioning = partitioning if is_new else Partitioning(**self._contents()["partitioning"])
+        is_new = layout and not self.exists()
+        self._layout = layout if is_new else [Partitioning(*level) for level in self._contents()["layout"]]
 
     def exists(self) -> bool:
         """Whether the table has been written, even without rows."""
@@ -77,31 +84,20 @@ class Table:
         """How many changes the table has had."""
         return self._editions.latest_number()
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows as they are now, of all or some partitions. Later changes don't affect them."""
-        contents = self._contents()
-        schema = StructType.fromJson(contents["schema"])
-        folders = [
-            f"{self.path}/{edition}/rows/{_PART}={partition}"
-            for partition, edition in contents["pieces"]
-            if partitions is None or partition in partitions
-        ]
-        if not folders:
-            return self._spark.createDataFrame([], schema).limit(0)
-        return self._spark.read.schema(schema).parquet(*folders)
+    def read(self, like: DataFrame | None = None) -> DataFrame:
+        """The rows as they are now; later changes don't affect them.
+
+        With `like`, only the partitions are opened in which a row could match one of those in their shared columns.
+        """
+        return self._read(None if like is None else self._partitions_like(like))
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
+        """Make `rows` the whole table. Given the table's own rows, this gathers what appends have scattered."""
         self._publish(rows, kept_pieces=[])
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` beside the stored ones."""
-        pieces = self._pieces()
-        counts = Counter(partition for partition, _ in pieces)
-        if scattered := {partition for partition, count in counts.items() if count >= _MAX_PIECES}:
-            self._rewrite(scattered, lambda stored: stored.unionByName(rows))
-        else:
-            self._publish(rows, pieces)
+        self._publish(rows, self._pieces())
 
     def insert_new(self, rows: DataFrame, on: Sequence[str]) -> None:
         """Append those of `rows` whose columns `on` match no stored row."""
@@ -121,22 +117,11 @@ class Table:
             self.overwrite(resolve(rows))
             return
         with staged(resolve(rows)) as arrived:
-            keys = arrived.select(*on)
-
-            def merged(stored: DataFrame) -> DataFrame:
-                pool = stored.join(keys, list(on), "left_semi").unionByName(arrived)
-                return stored.join(keys, list(on), "left_anti").unionByName(resolve(pool))
-
-            partitions = self._partitions_of(arrived)
-            if self._partitioning.column not in on:
-                partitions |= self._partitions_of(self._matching(keys))
-            self._rewrite(partitions, merged)
+            self._rewrite(arrived.select(*on), lambda matching: resolve(matching.unionByName(arrived)))
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Swap the groups `keys`, which must include the partition column, for their new `rows`, if any."""
-        self._rewrite(
-            self._partitions_of(keys), lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(rows)
-        )
+        """Swap the groups `keys` for their new `rows`, if any."""
+        self._rewrite(keys, lambda _: rows)
 
     def refresh(self, source: "Table", keys: DataFrame, derive: Transform) -> None:
         """Keep this table equal to `derive(source)` after the source has changed in the groups `keys`."""
@@ -152,6 +137,12 @@ class Table:
         needed = {edition for _, edition in self._pieces()}
         return [f"{self.path}/{name}" for name in older if name not in needed]
 
+    def clean_up(self) -> None:
+        """Remove the superseded editions that this object published. Those of earlier runs are never touched."""
+        own = self._editions.published_here
+        for folder in own.keys() & self.superseded_editions():
+            own.pop(folder).discard()
+
     def _contents(self) -> dict:
         return json.loads(self._files.read_text(f"{self._editions.current()}/{_CONTENTS_FILE}"))
 
@@ -159,46 +150,54 @@ class Table:
         """A [partition, edition] entry for each folder of current rows."""
         return self._contents()["pieces"] if self.exists() else []
 
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        return {label for (label,) in rows.selectExpr(self._partitioning.label).distinct().collect()}
+    def _read(self, partitions: Collection[str] | None) -> DataFrame:
+        contents = self._contents()
+        schema = StructType.fromJson(contents["schema"])
+        folders = [
+            f"{self.path}/{edition}/rows/{_PART}={partition}"
+            for partition, edition in contents["pieces"]
+            if partitions is None or partition in partitions
+        ]
+        if not folders:
+            return self._spark.createDataFrame([], schema).limit(0)
+        # By default Spark would start a task for every folder, just to list its few files.
+        tasks = self._spark.sparkContext.defaultParallelism
+        with setting(self._spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
+            return self._spark.read.schema(schema).parquet(*folders)
+
+    def _partitions_like(self, rows: DataFrame) -> set[str]:
+        """The stored partitions that agree with one of `rows` in all labels that its columns decide."""
+        stored = {partition: partition.split(_LABEL_SEPARATOR) for partition, _ in self._pieces()}
+        decided = {place: level.label for place, level in enumerate(self._layout) if level.column in rows.columns}
+        wanted = set(map(tuple, rows.selectExpr(*decided.values()).distinct().collect()))
+        return {partition for partition, labels in stored.items() if tuple(labels[n] for n in decided) in wanted}
 
     def _matching(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that equal a row of `keys` in all its columns."""
-        column = self._partitioning.column
-        if column not in keys.columns:
-            return self.read().join(keys, keys.columns, "left_semi")
-        # Within a partition, Parquet statistics then skip the files that were appended at other times.
-        in_range = F.col(column).between(keys.select(F.min(column)).scalar(), keys.select(F.max(column)).scalar())
-        return self.read(self._partitions_of(keys)).where(in_range).join(keys, keys.columns, "left_semi")
-
-    def _rewrite(self, partitions: Collection[str], change: Transform) -> None:
-        if partitions:
-            stored = self.read(partitions)
+        return self.read(like=keys).join(keys, keys.columns, "left_semi")
+
+    def _rewrite(self, keys: DataFrame, change: Transform) -> None:
+        """Swap the stored rows that match `keys` for what `change` makes of them."""
+        decides_all = all(level.column in keys.columns for level in self._layout)
+        partitions = self._partitions_like(keys if decides_all else self._matching(keys))
+        if partitions or not keys.isEmpty():
+            stored = self._read(partitions)
+            others, matching = (stored.join(keys, keys.columns, how) for how in ("left_anti", "left_semi"))
             untouched = [piece for piece in self._pieces() if piece[0] not in partitions]
-            self._publish(change(stored).select(*stored.columns), untouched)
+            self._publish(others.unionByName(change(matching)).select(*stored.columns), untouched)
 
     def _publish(self, rows: DataFrame, kept_pieces: list[list[str]]) -> None:
-        with self._editions.publish() as draft:
-            labelled = rows.withColumn(_PART, F.expr(self._partitioning.label))
-            # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-            labelled.hint("rebalance", _PART).write.partitionBy(_PART).parquet(f"{draft.path}/rows")
+        columns, labels = zip(*self._layout, strict=True)
+        labelled = rows.withColumn(_PART, F.concat_ws(_LABEL_SEPARATOR, *map(F.expr, labels)))
+        # Rebalancing gives a small partition one file and splits a large one. Small files cost as much to open as
+        # large ones, so all cores take part however few the bytes are.
+        laid_out = labelled.hint("rebalance", _PART).sortWithinPartitions(_PART, *columns)
+        all_cores = setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+        with all_cores, self._editions.publish() as draft:
+            laid_out.write.partitionBy(_PART).parquet(f"{draft.path}/rows")
             written = [
                 [name.removeprefix(f"{_PART}="), draft.name]
                 for name in self._files.names_in(f"{draft.path}/rows")
                 if name.startswith(f"{_PART}=")
             ]
-            contents = {
-                "schema": rows.schema.jsonValue(),
-                "partitioning": asdict(self._partitioning),
-                "pieces": kept_pieces + written,
-            }
+            contents = {"schema": rows.schema.jsonValue(), "layout": self._layout, "pieces": kept_pieces + written}
             self._files.write_text(f"{draft.path}/{_CONTENTS_FILE}", json.dumps(contents))
-        self._expire_own_editions(needed={draft.name, *(edition for _, edition in kept_pieces)})
-
-    def _expire_own_editions(self, needed: set[str]) -> None:
-        """Keep a long-running stream from filling the disk. Editions of earlier runs are never touched."""
-        own, now = self._editions.published_here, time.monotonic()
-        self._superseded_since = {name: self._superseded_since.get(name, now) for name in own.keys() - needed}
-        for name, since in self._superseded_since.items():
-            if now - since >= _GRACE_SECONDS:
-                own.pop(name).discard()

@@ -2,8 +2,9 @@
 
 A record may come again, revised or a week late, and none may be lost, so there are no watermarks.
 Spark's state store would then have to hold every key for ever. These jobs keep their state in Parquet
-tables instead, where a micro-batch opens only the partitions that it touches. Every step can be
-repeated without effect, so a batch that Spark replays after a stop neither loses nor doubles rows.
+tables instead. Each is split by what it is looked up by, so a micro-batch opens only the days, or the
+buckets of pairs, that it touches. Every step can be repeated without effect, so a batch that Spark
+replays after a stop neither loses nor doubles rows.
 """
 
 from twintape.streaming.candles import stream_repaired_candles, stream_session_candles

@@ -11,7 +11,7 @@ from twintape.settings import ANCHOR, BAR_KEY, DEFAULT_RULES, PAIR_BUCKETS, VENU
 from twintape.sources.bars import ARCHIVE_PRECEDENCE, archived_copies
 from twintape.sources.tables import stream_table
 from twintape.storage.scratch import output_folder
-from twintape.storage.table import Table, by_hash, by_month
+from twintape.storage.table import Table, by_hash, by_month, by_year
 from twintape.streaming.runner import CATCH_UP, Pace, maintain
 
 
@@ -37,7 +37,7 @@ def stream_session_candles(
         candles.refresh(bars, copies.select("key_name", "day"), lambda days: dated(session_candles(days, rules)))
 
     stream = _bar_stream(spark, data_dir, ANCHOR, rules, pace)
-    return maintain(candles, stream.withColumn("day", session_day("ts", rules.session_hour)), absorb, pace)
+    return maintain([bars, candles], stream.withColumn("day", session_day("ts", rules.session_hour)), absorb, pace)
 
 
 def stream_repaired_candles(
@@ -55,7 +55,7 @@ def stream_repaired_candles(
     every pair that a batch touches is redone as a whole.
     """
     folder = f"{output_folder(spark, output_dir)}/repaired_candles"
-    bars = Table(spark, f"{folder}/bars", by_month("ts"))
+    bars = Table(spark, f"{folder}/bars", by_hash("key_name", buckets), by_year("ts"))
     candles = Table(spark, f"{folder}/candles", by_hash("key_name", buckets))
 
     def absorb(copies: DataFrame) -> None:
@@ -63,7 +63,7 @@ def stream_repaired_candles(
         candles.refresh(bars, copies.select("key_name"), lambda pair_bars: reconcile(pair_bars, rules))
 
     stream = stack_venues(*(_bar_stream(spark, data_dir, venue, rules, pace) for venue in VENUES))
-    return maintain(candles, stream, absorb, pace)
+    return maintain([bars, candles], stream, absorb, pace)
 
 
 def _bar_stream(spark: SparkSession, data_dir: str, venue: Venue, rules: Rules, pace: Pace) -> DataFrame:

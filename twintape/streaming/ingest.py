@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from twintape.operators.ranking import newest
-from twintape.settings import BAR_KEY, DEFAULT_RULES, TRADE_KEY, Rules
+from twintape.settings import BAR_KEY, DEFAULT_RULES, PAIR_BUCKETS, TRADE_BLOCK_BITS, TRADE_KEY, Rules
 from twintape.sources import bars, trades
-from twintape.sources.pages import PAGE_PRECEDENCE, check_pages, spread
+from twintape.sources.pages import PAGE_PRECEDENCE, check_pages, spread, with_records
 from twintape.sources.quarantine import set_aside
 from twintape.sources.tables import stream_table
-from twintape.storage.scratch import output_folder
-from twintape.storage.table import Table, by_day, by_month
+from twintape.storage.scratch import output_folder, staged
+from twintape.storage.table import Table, by_block, by_hash, by_month
 from twintape.streaming.runner import CATCH_UP, Pace, maintain
 
 
@@ -30,29 +30,35 @@ def stream_candle_ingest(
     table = Table(spark, f"{folder}/bars", by_month("ts"))
 
     def absorb(batch: DataFrame) -> None:
-        pages = spread(batch)
-        set_aside([check_pages(pages, "candle")], folder)
-        table.merge(bars.all_paged_copies(pages, rules), BAR_KEY, lambda pool: newest(pool, BAR_KEY, PAGE_PRECEDENCE))
+        with staged(with_records(spread(batch), "candle")) as pages:
+            set_aside([check_pages(pages, "candle")], folder)
+            copies = bars.all_paged_copies(pages, rules)
+            table.merge(copies, BAR_KEY, lambda pool: newest(pool, BAR_KEY, PAGE_PRECEDENCE))
 
     stream = stream_table(spark, data_dir, "candle_pages", pace.files_per_batch)
-    return maintain(table, stream, absorb, pace).drop("page_no", "record_no")
+    return maintain([table], stream, absorb, pace).drop("page_no", "record_no")
 
 
 def stream_trade_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    buckets: int = PAIR_BUCKETS,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Follow the trade pages, and keep each trade's newest copy in the table `trade_ingest/trades`.
 
-    Snapshots overlap, and a later one may correct a trade, even its time. Malformed pages go to
-    `trade_ingest/quarantine`. Returns one row per venue, pair and trade id.
+    Snapshots overlap, and a later one may correct a trade, even its time, so the table is split by pair and id.
+    Malformed pages go to `trade_ingest/quarantine`. Returns one row per venue, pair and trade id.
     """
     folder = f"{output_folder(spark, output_dir)}/trade_ingest"
-    table = Table(spark, f"{folder}/trades", by_day("ts"))
+    table = Table(spark, f"{folder}/trades", by_hash("key_name", buckets), by_block("trade_id", TRADE_BLOCK_BITS))
 
     def absorb(batch: DataFrame) -> None:
-        pages = spread(batch)
-        set_aside([check_pages(pages, "trade")], folder)
-        table.merge(trades.paged_copies(pages), TRADE_KEY, lambda pool: newest(pool, TRADE_KEY, PAGE_PRECEDENCE))
+        with staged(with_records(spread(batch), "trade")) as pages:
+            set_aside([check_pages(pages, "trade")], folder)
+            table.merge(trades.paged_copies(pages), TRADE_KEY, lambda pool: newest(pool, TRADE_KEY, PAGE_PRECEDENCE))
 
     stream = stream_table(spark, data_dir, "trade_pages", pace.files_per_batch)
-    return maintain(table, stream, absorb, pace).drop(*PAGE_PRECEDENCE)
+    return maintain([table], stream, absorb, pace).drop(*PAGE_PRECEDENCE)

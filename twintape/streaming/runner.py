@@ -1,6 +1,6 @@
 """Running a stream of landed files through a function that stores each micro-batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,22 +16,32 @@ class Pace:
         files_per_batch: the most files of each table in one micro-batch.
         poll_seconds: keep running, and look for new files this often. With 0, a job catches up with
             what has landed and returns; the next run carries on from there.
+        clean_up: after each batch, remove the editions that this run has written and superseded. That keeps
+            disk use flat, but a reader that outlasts a batch may then fail.
     """
 
     files_per_batch: int = 1000
     poll_seconds: int = 0
+    clean_up: bool = False
 
 
 CATCH_UP = Pace()
 
 
-def maintain(table: Table, stream: DataFrame, absorb: Callable[[DataFrame], None], pace: Pace) -> DataFrame:
-    """Feed each micro-batch to `absorb`, which updates `table`, and return the table's rows at the end.
+def maintain(tables: Sequence[Table], stream: DataFrame, absorb: Callable[[DataFrame], None], pace: Pace) -> DataFrame:
+    """Feed each micro-batch to `absorb`, which updates `tables`, and return the rows of the last of them at the end.
 
-    Spark records beside the table which files have been taken, so that a later run takes only new ones.
+    Spark records beside that table which files have been taken, so that a later run takes only new ones.
     """
+
+    def take(batch: DataFrame, _: int) -> None:
+        absorb(batch)
+        for written in tables if pace.clean_up else ():
+            written.clean_up()
+
+    table = tables[-1]
     trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(lambda batch, _: absorb(batch)).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(take).trigger(**trigger)
     query = writer.start(checkpointLocation=f"{table.path}/progress")
     try:
         query.awaitTermination()

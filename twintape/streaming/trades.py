@@ -1,14 +1,15 @@
 """Tables that follow both venues' trade streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from twintape.functions.times import floor_time
+from twintape.functions.times import date_of, floor_time
 from twintape.operators import trades
 from twintape.settings import PAIR_BUCKETS, TRADE_KEY, VENUES
 from twintape.sources.tables import stream_table
 from twintape.sources.trades import archived_copies, distinct_trades
-from twintape.storage.scratch import output_folder
-from twintape.storage.table import Table, by_day, by_hash
+from twintape.storage.scratch import Scratch, output_folder
+from twintape.storage.table import Table, by_day, by_hash, by_month
 from twintape.streaming.runner import CATCH_UP, Pace, maintain
 
 
@@ -33,7 +34,7 @@ def stream_latest_trades(
     def absorb(copies: DataFrame) -> None:
         snapshot.merge(trades.round_amounts(copies), ["venue", "key_name"], keep_latest)
 
-    return maintain(snapshot, _trade_stream(spark, data_dir, pace), absorb, pace)
+    return maintain([snapshot], _trade_stream(spark, data_dir, pace), absorb, pace)
 
 
 def stream_trade_candles(
@@ -53,7 +54,7 @@ def stream_trade_candles(
         seen.insert_new(arrived, [*TRADE_KEY, "bar_start"])
         candles.refresh(seen, arrived.select("venue", "key_name", "bar_start"), trades.candles_of)
 
-    stored = maintain(candles, _trade_stream(spark, data_dir, pace), absorb, pace)
+    stored = maintain([seen, candles], _trade_stream(spark, data_dir, pace), absorb, pace)
     return stored.drop("vwap", "buy_volume", "sell_volume")
 
 
@@ -75,7 +76,7 @@ def stream_venue_deviation(
         seen.insert_new(arrived, [*TRADE_KEY, "minute_start"])
         minutes.refresh(seen, arrived.select("key_name", "minute_start"), trades.minute_deviations)
 
-    return maintain(minutes, _trade_stream(spark, data_dir, pace), absorb, pace)
+    return maintain([seen, minutes], _trade_stream(spark, data_dir, pace), absorb, pace)
 
 
 def stream_trading_bursts(
@@ -89,12 +90,12 @@ def stream_trading_bursts(
 ) -> DataFrame:
     """Maintain `trading_bursts/bursts`: each feed's runs of trades. The gaps between them are its silences.
 
-    Trades are summed up per time slot, and a touched pair's bursts are joined anew from its slots, so a
-    late trade can extend a burst or bridge two without the pair's older trades being read.
+    Trades are summed up per time slot, and the bursts next to the touched slots are joined anew from theirs,
+    so a late trade can extend a burst or bridge two without the pair's older trades being read.
     """
     folder = f"{output_folder(spark, output_dir)}/trading_bursts"
     seen = Table(spark, f"{folder}/trades", by_day("slot_start"))
-    slots = Table(spark, f"{folder}/slots", by_day("slot_start"))
+    slots = Table(spark, f"{folder}/slots", by_hash("key_name", buckets), by_month("slot_start"))
     bursts = Table(spark, f"{folder}/bursts", by_hash("key_name", buckets))
 
     def absorb(copies: DataFrame) -> None:
@@ -102,9 +103,29 @@ def stream_trading_bursts(
         arrived = sized.withColumn("slot_start", floor_time("ts", pause_minutes))
         seen.insert_new(arrived, [*TRADE_KEY, "slot_start"])
         slots.refresh(seen, arrived.select("venue", "key_name", "slot_start"), trades.slot_activity)
-        bursts.refresh(slots, arrived.select("venue", "key_name"), lambda rows: trades.bursts(rows, pause_minutes))
-
-    return maintain(bursts, _trade_stream(spark, data_dir, pace), absorb, pace)
+        if bursts.exists():
+            _rejoin_bursts(bursts, slots, arrived, pause_minutes)
+        else:
+            bursts.overwrite(trades.bursts(slots.read(), pause_minutes))
+
+    return maintain([seen, slots, bursts], _trade_stream(spark, data_dir, pace), absorb, pace)
+
+
+def _rejoin_bursts(bursts: Table, slots: Table, arrived: DataFrame, pause_minutes: int) -> None:
+    """Redo the bursts that lie within a pause of the arrived trades, from the slots of the months that they span."""
+    feed, pause = ["venue", "key_name"], F.make_dt_interval(mins=F.lit(pause_minutes))
+    overlaps = (F.col("last_ts") >= F.col("since")) & (F.col("first_ts") <= F.col("until"))
+    with Scratch() as scratch:
+        reach = arrived.groupBy(*feed).agg((F.min("ts") - pause).alias("since"), (F.max("ts") + pause).alias("until"))
+        reach = scratch.store(reach)
+        stored = bursts.read(like=reach).join(reach, feed)
+        spans = reach.union(stored.where(overlaps).select(*feed, "first_ts", "last_ts")).groupBy(*feed)
+        spans = scratch.store(spans.agg(F.min("since").alias("since"), F.max("until").alias("until")))
+        first_month = F.trunc(date_of(F.col("since") - pause), "month")
+        months = F.explode(F.sequence(first_month, date_of("until"), F.expr("INTERVAL 1 MONTH"))).alias("slot_start")
+        nearby = slots.read(like=spans.select("key_name", months)).join(spans, feed).where(overlaps)
+        settled = stored.where(~overlaps).drop("since", "until")
+        bursts.replace(reach.select(*feed), settled.unionByName(trades.bursts(nearby, pause_minutes)))
 
 
 def _trade_stream(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
