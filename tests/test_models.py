@@ -34,7 +34,8 @@ def test_the_classifier_ranks_bad_bars_first(spark, small, aligned, out):
     assert scored.score.between(0, 1).all()
     reviewed = scored.dropna()
     assert area_under_roc(reviewed.score, reviewed.is_bad.astype(bool)) >= 0.9
-    assert LinearModel.load(spark, f"{out}/bad_bar_model").weights["blame"] > 0
+    saved = LinearModel.load(spark, f"{out}/bad_bar_model")
+    assert saved.trained and saved.weights["blame"] > 0
 
 
 def test_the_classifier_depends_neither_on_later_verdicts_nor_on_partitioning(spark, small, aligned):
@@ -43,9 +44,10 @@ def test_the_classifier_depends_neither_on_later_verdicts_nor_on_partitioning(sp
     assert bad_bars.train(later_reversed.repartition(5), DEFAULT_CUTOFF) == bad_bars.train(labelled, DEFAULT_CUTOFF)
 
 
-def test_without_verdicts_the_classifier_still_suspects_a_spike():
+def test_without_verdicts_the_classifier_says_so_and_still_suspects_a_spike(caplog):
     described = bad_bars.describe(frame(steady_history("AB", 20, high_target={7: 150}, low_anchor={9: None}), ALIGNED))
     model = bad_bars.train(described.withColumn("is_bad", F.lit(None).cast("boolean")), day(30))
+    assert not model.trained and "untrained" in caplog.text
     assert bad_bars.score(described, model).orderBy(F.desc_nulls_first("score")).first().day == day(7)
 
 
@@ -111,8 +113,23 @@ def test_pair_profiles():
     assert rows_of(clusters.profile(frame(rows, ALIGNED))) == [("AB", 0.25, 0.25, 0.75), ("CD", 0.0, 0.0, 0.0)]
 
 
-@pytest.mark.parametrize("direct_up_to_days", [1500, 10])
-def test_the_market_factor_is_the_first_singular_vector(direct_up_to_days):
+def test_the_sample_markets_factor_explains_all_that_one_can(spark, small):
+    moves = expected("returns_and_volatility", small).to_pandas().query("venue == 'anchor'")
+    returns = moves.pivot(index="day", columns="key_name", values="log_return")
+    matrix = ((returns - returns.mean()) / returns.std()).fillna(0)
+    found = plans.market_factor(spark, small).toPandas().set_index("key_name").sort_index()
+    assert found.days.to_dict() == returns.count().to_dict()
+    assert (found.loading**2).sum() == pytest.approx(1) and found.loading.sum() > 0
+    assert ((matrix @ found.loading) ** 2).sum() >= 0.99999 * np.linalg.norm(matrix, 2) ** 2
+
+
+def test_sample_candles_that_analysts_rejected_are_further_from_normal(spark, small):
+    scored = plans.unsupervised_candle_anomalies(spark, small)
+    reviewed = scored.where("venue = 'target'").join(read_verdicts(spark, small), ["key_name", "day"]).toPandas()
+    assert area_under_roc(reviewed.score, reviewed.is_bad.astype(bool)) >= 0.85
+
+
+def test_the_market_factor_is_the_first_singular_vector():
     generator = np.random.default_rng(6)
     market = generator.normal(0, 0.01, 120)
     matrix, rows = np.zeros((120, 60)), [("constant", day(n), 5.0) for n in range(9)]
@@ -123,7 +140,7 @@ def test_the_market_factor_is_the_first_singular_vector(direct_up_to_days):
         rows += [(f"P{pair:02}", day(start + n), price) for n, price in enumerate(np.exp(np.cumsum([0, *moves])))]
     wanted = np.linalg.svd(matrix)[2][0]
 
-    found = rows_of(factor.factor_loadings(frame(rows, "key_name string, day date, close double"), direct_up_to_days))
+    found = rows_of(factor.factor_loadings(frame(rows, "key_name string, day date, close double")))
     assert [days for _, days, _ in found] == list(np.count_nonzero(matrix, axis=0))
     np.testing.assert_allclose([loading for *_, loading in found], wanted * np.sign(wanted.sum()), atol=1e-5)
     assert sum(loading**2 for *_, loading in found) == pytest.approx(1, abs=1e-9)

@@ -14,7 +14,6 @@ from twintape.storage.scratch import materialize
 _TRAITS = ["apart_share", "flat_share", "target_volume_share"]
 # Closes that deviate by more than this are apart.
 _APART = 0.01
-_PAIRS_PER_TASK = 100_000
 # A single start of k-means often ends in a poor local optimum.
 _STARTS = 3
 
@@ -31,19 +30,18 @@ def profile(aligned: DataFrame) -> DataFrame:
     )
 
 
-def cluster(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Add a `cluster_id` from k-means over the standardised traits."""
+def cluster(profiles: DataFrame, clusters: int, seed: int, tasks: int = 16) -> DataFrame:
+    """Add a `cluster_id` from k-means over the standardised traits, with the pairs spread over `tasks`."""
     profiles = materialize(profiles)
-    size = profiles.count()
-    if size < 2:
+    if profiles.count() < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     stages = [
         VectorAssembler(inputCols=_TRAITS, outputCol="traits"),
         StandardScaler(inputCol="traits", outputCol="features", withMean=True),
     ]
     points = Pipeline(stages=stages).fit(profiles).transform(profiles)
-    # k-means draws its starting points per partition, so the layout must follow from the data alone.
-    laid_out = points.repartition(size // _PAIRS_PER_TASK + 1, "key_name").sortWithinPartitions("key_name")
+    # k-means draws its starting points per partition, so the layout must not depend on the input's.
+    laid_out = points.repartition(tasks, "key_name").sortWithinPartitions("key_name")
     k_means = KMeans(k=clusters, maxIter=50, predictionCol="cluster_id")
     fits = (k_means.setSeed(seed + start).fit(laid_out) for start in range(_STARTS))
     tightest = min(fits, key=lambda fit: settled(fit.summary.trainingCost))

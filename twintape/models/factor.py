@@ -15,24 +15,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twintape.operators.market import daily_return
-from twintape.storage.scratch import materialize
+from twintape.storage.scratch import materialize, staged
 
 _SUBSPACE_WIDTH = 32
 _PAIRS_PER_PRODUCT = 512
 _CONVERGED = 1e-7
 
 
-def factor_loadings(candles: DataFrame, direct_up_to_days: int = 1500) -> DataFrame:
+def factor_loadings(candles: DataFrame) -> DataFrame:
     """Each pair's number of returns, `days`, and its `loading`. The loadings have unit length.
 
     A missing return counts as 0 after standardising, and pairs whose returns never vary are left out.
-    Up to `direct_up_to_days` days, one pass yields the whole day-by-day matrix. Beyond that, a narrow
-    subspace is iterated instead.
     """
     entries = materialize(_standardised_returns(candles))
     days = entries.groupBy("day_no").agg(F.sum("entry").alias("total")).toArrow().sort_by("day_no")
     calendar = days["day_no"].to_numpy()
-    weights = _day_weights(entries, calendar, direct_up_to_days) if len(calendar) else np.zeros(0)
+    weights = _day_weights(entries, calendar) if len(calendar) else np.zeros(0)
     if weights @ days["total"].to_numpy() < 0:
         weights = -weights
     one_row_per_day = candles.sparkSession.createDataFrame(pa.table({"day_no": calendar, "weight": weights}))
@@ -51,24 +49,22 @@ def _standardised_returns(candles: DataFrame) -> DataFrame:
     return moves.select("key_name", F.unix_date("day").alias("day_no"), entry.alias("entry")).dropna()
 
 
-def _day_weights(entries: DataFrame, calendar: np.ndarray, direct_up_to_days: int) -> np.ndarray:
-    """Weights for the days that turn a pair's entries into its loading, by subspace iteration."""
-    series = entries.groupBy("key_name").agg(F.collect_list(F.struct("day_no", "entry")).alias("points"))
-    series = series.select("points.day_no", "points.entry")
-    direct = len(calendar) <= direct_up_to_days
-    if direct:
-        basis = np.eye(len(calendar))
-    else:
-        series = materialize(series)
-        basis, _ = np.linalg.qr(np.random.default_rng(0).standard_normal((len(calendar), _SUBSPACE_WIDTH)))
-    previous = 0.0
-    while True:
-        image = _gram_times(series, calendar, basis)
-        values, vectors = np.linalg.eigh(basis.T @ image)
-        if direct or values[-1] - previous <= _CONVERGED * values[-1]:
-            return basis @ vectors[:, -1] / np.sqrt(values[-1])
-        previous = values[-1]
-        basis, _ = np.linalg.qr(image)
+def _day_weights(entries: DataFrame, calendar: np.ndarray) -> np.ndarray:
+    """Weights for the days that turn a pair's entries into its loading, by subspace iteration.
+
+    Each pass collects a few numbers per day. The variance found can only rise towards the greatest, so the passes
+    end once it has all but stopped.
+    """
+    grouped = entries.groupBy("key_name").agg(F.collect_list(F.struct("day_no", "entry")).alias("points"))
+    image = np.random.default_rng(0).standard_normal((len(calendar), _SUBSPACE_WIDTH))
+    variance, gain = 0.0, np.inf
+    with staged(grouped.select("points.day_no", "points.entry")) as series:
+        while gain > _CONVERGED * variance:
+            basis, _ = np.linalg.qr(image)
+            image = _gram_times(series, calendar, basis)
+            values, vectors = np.linalg.eigh(basis.T @ image)
+            variance, gain = values[-1], values[-1] - variance
+    return basis @ vectors[:, -1] / np.sqrt(variance)
 
 
 def _gram_times(series: DataFrame, calendar: np.ndarray, basis: np.ndarray) -> np.ndarray:

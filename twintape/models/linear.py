@@ -1,6 +1,7 @@
 """Linear models that MLlib fits and that are then applied as ordinary column expressions."""
 
 import json
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from twintape.storage.editions import Editions
 from twintape.storage.files import FileSystem
 
+_log = logging.getLogger(__name__)
+
 # Sums over a cluster differ in their last digits from run to run. Rounding removes that from a model.
 SIGNIFICANT_DIGITS = 6
 _MODEL_FILE = "model.json"
@@ -25,14 +28,15 @@ def settled(number: float) -> float:
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A weight for each feature column, and an intercept."""
+    """A weight for each feature column, and an intercept. Weights that were set by hand aren't `trained`."""
 
     weights: dict[str, float]
     intercept: float = 0.0
+    trained: bool = False
 
     @classmethod
     def of(cls, features: Sequence[str], weights: Iterable[float], intercept: float) -> "LinearModel":
-        return cls(dict(zip(features, map(settled, weights), strict=True)), settled(intercept))
+        return cls(dict(zip(features, map(settled, weights), strict=True)), settled(intercept), trained=True)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":
@@ -51,7 +55,7 @@ class LinearModel:
 def fit_regression(examples: DataFrame, untrained: LinearModel) -> LinearModel:
     """Least squares of `label` on the features of `untrained`, weighted by `weight`.
 
-    Without two different labels there is nothing to learn, and `untrained` is returned.
+    Without two different labels there is nothing to learn, so a warning is logged and `untrained` returned.
     """
     return _fit(LinearRegression(solver="normal", regParam=1e-6, weightCol="weight"), examples, untrained)
 
@@ -64,6 +68,7 @@ def fit_classifier(examples: DataFrame, untrained: LinearModel) -> LinearModel:
 def _fit(learner: LinearRegression | LogisticRegression, examples: DataFrame, untrained: LinearModel) -> LinearModel:
     lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
+        _log.warning("the examples have fewer than two different labels; using untrained weights %s", untrained.weights)
         return untrained
     features = list(untrained.weights)
     fitted = learner.fit(examples.withColumn("features", array_to_vector(F.array(*features))))
