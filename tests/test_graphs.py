@@ -3,8 +3,11 @@
 import itertools
 import random
 
+import pytest
+
 from twintape.operators import assets
-from twintape.operators.graphs import connected_groups
+from twintape.operators.graphs import connected_groups, shortest_routes
+from twintape.storage.scratch import Scratch
 
 from tests.support import day, frame, rows_of
 
@@ -38,6 +41,33 @@ def test_routes_go_both_ways_and_take_the_lowest_of_equal_steps():
     ]
 
 
+def test_a_chain_of_200_hops_takes_few_rounds(monkeypatch):
+    stores, store = itertools.count(), Scratch.store
+    monkeypatch.setattr(Scratch, "store", lambda *arguments: (next(stores), store(*arguments))[1])
+    names = ["X/A000", *(f"A{n + 1:03}/A{n:03}" for n in range(200))]
+    routes = assets.conversion_routes(frame([("anchor", name) for name in names], "venue string, symbol string"))
+    assert rows_of(routes, "asset", "hops", "next_asset")[1:-1] == [(f"A{n + 1:03}", n + 1, f"A{n:03}") for n in range(200)]
+    assert next(stores) < 20
+
+
+def test_routes_through_chains_forks_and_circles_equal_a_breadth_first_search():
+    generator, links, wanted = random.Random(6), [], []
+    for graph in range(40):
+        nodes = [f"{n:02}" for n in range(30)]
+        rates = {(node, generator.choice(nodes)): generator.uniform(0.5, 2) for node in nodes + nodes[: graph // 2]}
+        if graph % 2:
+            rates |= {(via, node): 1 / rate for (node, via), rate in rates.items()}
+        links += [(graph, *link, rate) for link, rate in rates.items()]
+        found = {"00": (0, None, 1.0)}
+        for hops, (node, via) in itertools.product(range(30), sorted(rates)):
+            if node not in found and via in found and found[via][0] == hops:
+                found[node] = (hops + 1, via, rates[node, via] * found[via][2])
+        wanted += [(graph, node, hops, via, pytest.approx(value)) for node, (hops, via, value) in sorted(found.items())]
+    roots = frame([(graph, "00") for graph in range(40)], "graph int, node string")
+    routes = shortest_routes(frame(links, "graph int, node string, via string, rate double"), roots, ["graph"])
+    assert rows_of(routes, "graph", "node", "hops", "via", "value") == wanted
+
+
 def test_values_follow_that_days_closes_and_never_invert_a_pair():
     closes = [("AU", 1, 2.0), ("BU", 1, 7.0), ("BA", 1, 3.0), ("UV", 1, 5.0)]
     closes += [("AU", 2, 2.0), ("BU", 2, 0.0), ("BA", 2, 3.0), ("BA", 3, 3.0)]

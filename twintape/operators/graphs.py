@@ -5,19 +5,17 @@ a third of all links is combined on each task and never gathered in one.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twintape.storage.scratch import materialize
-
-# A search stores the links of the nodes that it hasn't reached this often, so that later levels read few.
-_LEVELS_PER_REWRITE = 2
+from twintape.storage.scratch import Scratch
 
 
 def shortest_routes(links: DataFrame, roots: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Search breadth first for every node that has a route to a root, in many graphs at once.
+    """Find every node's shortest route to a root, in many graphs at once.
+
+    Chains are first cut short by pointer jumping, so the search takes a round only for each fork on a route.
 
     Args:
         links: the `scope` columns, which tell the graphs apart, and `node`, `via` and `rate`: one step
@@ -28,24 +26,45 @@ def shortest_routes(links: DataFrame, roots: DataFrame, scope: Sequence[str]) ->
         The `scope` columns and `node`; `hops` to the root; `via`, the first step, which is the lowest
         of those that are equally good; and `value`, the product of the rates on the way.
     """
-    node_key = [*scope, "node"]
-    start = {"via": F.lit(None).cast("string"), "value": F.lit(1.0), "hops": F.lit(0)}
-    levels = [materialize(roots.select(*node_key).withColumns(start))]
+    node_key, tables = [*scope, "node"], Scratch()
+    start = {"hops": F.lit(0), "via": F.lit(None).cast("string"), "age": F.lit(0), "value": F.lit(1.0)}
+    routes = tables.store(roots.select(*node_key).withColumns(start))
+    leaps = _leaps(links, routes.select(*node_key), scope, tables)
     while True:
-        links = links.join(levels[-1].select(*node_key), node_key, "left_anti")
-        if len(levels) % _LEVELS_PER_REWRITE == 0:
-            links = materialize(links)
-        frontier = levels[-1].select(*scope, F.col("node").alias("via"), "value")
-        step = F.struct("via", (F.col("rate") * F.col("value")).alias("value"))
-        reached = materialize(
-            links.join(frontier, [*scope, "via"])
-            .groupBy(*node_key)
-            .agg(F.min(step).alias("step"))
-            .select(*node_key, "step.*", F.lit(len(levels)).alias("hops"))
+        changed = routes.where("age = 0").selectExpr(*scope, "node AS end", "hops AS hops_on", "value")
+        offers = leaps.join(changed, [*scope, "end"])
+        offers = offers.selectExpr(*node_key, "hops + hops_on AS hops", "via", "0 AS age", "rate * value AS value")
+        # An offer over the same first step replaces the older route, whose value may have changed further on.
+        known = routes.withColumn("age", F.col("age") + 1).unionByName(offers).groupBy(*node_key)
+        best = known.agg(F.min(F.struct(*start)).alias("best")).select(*node_key, "best.*")
+        routes = tables.supersede(routes, best)
+        if routes.where("age = 0").isEmpty():
+            tables.drop(leaps)
+            return routes.drop("age")
+
+
+def _leaps(links: DataFrame, roots: DataFrame, scope: Sequence[str], tables: Scratch) -> DataFrame:
+    """Follow each link for as long as there is just one way on, to its `end`, with the `hops` and `rate` of it all.
+
+    A shortest route never turns back, so the link that it came by doesn't count as a way on. Each round doubles
+    the hops. Links that are still open after a round in which none has ended run in circles, and lead nowhere.
+    """
+    links = links.where("node <> via").join(roots, [*scope, "node"], "left_anti")
+    links = links.groupBy(*scope, "node", "via").agg(F.min("rate").alias("rate"))
+    exits = links.groupBy(*scope, F.col("node").alias("end"))
+    exits = tables.store(exits.agg(F.array(F.min("via"), F.max("via")).alias("exits"), F.count("*").alias("size")))
+    ways_on = F.array_except("exits", F.array("node"))
+    first_steps = links.withColumn("end", F.col("via")).join(exits.where("size <= 2"), [*scope, "end"], "left")
+    next_node = F.when(F.array_size(ways_on) == 1, ways_on[0]).alias("next")
+    leaps = first_steps.select(*scope, "node", "via", "end", next_node, F.lit(1).alias("hops"), "rate")
+    leaps, open_before = tables.supersede(exits, leaps), None
+    while (still_open := leaps.where(F.isnotnull("next")).count()) not in (0, open_before):
+        onward = leaps.selectExpr(*scope, "node AS end", "via AS next", "struct(end, next, hops, rate) AS onward")
+        longer = leaps.join(onward, [*scope, "end", "next"]).selectExpr(
+            *scope, "node", "via", "onward.end", "onward.next", "hops + onward.hops", "rate * onward.rate"
         )
-        if reached.isEmpty():
-            return reduce(DataFrame.unionByName, levels)
-        levels.append(reached)
+        leaps, open_before = tables.supersede(leaps, leaps.where(F.isnull("next")).union(longer)), still_open
+    return leaps
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -56,9 +75,11 @@ def connected_groups(links: DataFrame) -> DataFrame:
     """
     one, other = links.columns
     links = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    links = materialize(links.where("node <> root").distinct())
+    tables = Scratch()
+    links = tables.store(links.where("node <> root").distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        with Scratch() as steps:
+            links = tables.supersede(links, _small_star(steps.store(_large_star(links, steps)), steps))
     return links.unionByName(links.select(F.col("root").alias("node"), "root").distinct())
 
 
@@ -66,16 +87,16 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, steps: Scratch) -> DataFrame:
     """Point each link at the lowest neighbour of its lower end."""
-    onwards = materialize(_lowest_neighbours(links)).withColumnRenamed("node", "root")
+    onwards = steps.store(_lowest_neighbours(links)).withColumnRenamed("node", "root")
     moved = links.join(onwards, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
     return moved.distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, steps: Scratch) -> DataFrame:
     """Point each node and all its lower neighbours at the lowest of them."""
-    lowest = materialize(_lowest_neighbours(links))
+    lowest = steps.store(_lowest_neighbours(links))
     neighbours = links.join(lowest, "node").where("root <> lowest").select("root", "lowest")
     return lowest.union(neighbours).toDF("node", "root").distinct()
 
