@@ -80,9 +80,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def sampled_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Three different SentencePiece encodings of each document, their scores, and whether each decodes to the text."""
     model = PieceModel(spark, tokenizer_file(PIECE_BPE, tokenizer_dir))
-    docs = read_documents(spark, data_dir).select("doc_id", "text", F.xxhash64(whole_text()).alias("digest"))
-    sampled = sample_segmentations(docs, model)
-    return sampled.withColumn("round_trip", F.xxhash64(model.decode()) == F.col("digest")).drop("digest")
+    return sample_segmentations(read_documents(spark, data_dir).select("doc_id", "text"), model)
 
 
 def shard_assignments(spark: SparkSession, data_dir: str, *, shards: int = 40) -> DataFrame:

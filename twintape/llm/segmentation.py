@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,11 +16,11 @@ from sentencepiece import SentencePieceProcessor
 from twintape.functions.columns import named
 from twintape.llm.arrays import from_binary, offsets_of, to_binary
 from twintape.llm.lattice import Lattice, Vocabulary
-from twintape.llm.text import SPACE, text_slices, whole_text
+from twintape.llm.text import SPACE, slice_bounds, text_slices, whole_text
 
 PIECE_BPE = "piece_bpe_32k.model"
 
-_SAMPLES = "sample_no int, ids array<int>, log_probability double, log_inclusion double"
+_SAMPLES = "sample_no int, ids array<int>, log_probability double, log_inclusion double, round_trip boolean"
 _SPACE_MARK = "▁"
 # A lattice takes some hundred times the bytes of its text.
 _SLICE_BYTES = 1 << 20
@@ -50,7 +51,7 @@ class PieceModel:
         for byte, piece in enumerate(byte_pieces):
             spellings[piece] = bytes([byte])
         self._vocabulary = spark.sparkContext.broadcast(vocabulary)
-        self._spellings = spark.sparkContext.broadcast((pa.array(spellings, pa.large_binary()), starts_word))
+        self._spellings = spark.sparkContext.broadcast((pa.array([*spellings, b""], pa.large_binary()), starts_word))
 
     def lattice(self, texts: pa.Array) -> Lattice:
         """All segmentations of some texts."""
@@ -64,22 +65,24 @@ class PieceModel:
 
         Null, control and out-of-range ids give nothing, and bytes that aren't UTF-8 give U+FFFD.
         """
-        shared, has_prefix = self._spellings, self._has_prefix
 
         @F.arrow_udf("binary")
-        def spell(arrays: pa.Array) -> pa.Array:
-            spellings, starts_word = shared.value
-            values = arrays.flatten().fill_null(-1).to_numpy()
-            valid = np.flatnonzero((values >= 0) & (values < len(spellings)))
-            values = values[valid]
-            offsets = np.searchsorted(valid, offsets_of(arrays.value_lengths().fill_null(0).to_numpy()))
-            data, bounds = from_binary(spellings.take(values), np.uint8)
-            offsets = bounds[offsets]
-            prefixed = (np.diff(offsets) > 0) & has_prefix
-            prefixed[prefixed] = starts_word[values[np.searchsorted(bounds, offsets[:-1][prefixed], "right") - 1]]
-            return to_binary(np.delete(data, offsets[:-1][prefixed]), offsets - offsets_of(prefixed))
-
-        return F.make_valid_utf8(spell(ids).cast("string"))
+        def in_slices(arrays: pa.Array) -> pa.Array:
+            bounds = slice_bounds(arrays.value_lengths().fill_null(0).to_numpy())
+            return pa.concat_arrays([self.spell(arrays[start:end]) for start, end in bounds])
+
+        return F.make_valid_utf8(in_slices(ids).cast("string"))
+
+    def spell(self, arrays: pa.Array) -> pa.Array:
+        """The bytes of each array of ids, without the space that encoding puts first."""
+        spellings, starts_word = self._spellings.value
+        blank = len(spellings) - 1
+        ids = np.minimum(arrays.flatten().cast(pa.int32()).fill_null(blank).to_numpy().view(np.uint32), blank)
+        data, bounds = from_binary(spellings.take(ids), np.uint8)
+        offsets = bounds[offsets_of(arrays.value_lengths().fill_null(0).to_numpy())]
+        prefixed = (np.diff(offsets) > 0) & self._has_prefix
+        prefixed[prefixed] = starts_word[ids[np.searchsorted(bounds, offsets[:-1][prefixed], "right") - 1]]
+        return to_binary(np.delete(data, offsets[:-1][prefixed]), offsets - offsets_of(prefixed))
 
 
 def sample_segmentations(
@@ -92,8 +95,9 @@ def sample_segmentations(
 
     Returns:
         The other columns, and `sample_no` from 0 in the order drawn; `ids`; `log_probability` among the text's
-        segmentations; and `log_inclusion`, the log of the chance of being drawn. Weighting each sample by
-        exp(log_probability - log_inclusion) estimates a mean over all segmentations without bias.
+        segmentations; `log_inclusion`, the log of the chance of being drawn; and `round_trip`, whether the ids
+        decode to the text. Weighting each sample by exp(log_probability - log_inclusion) estimates a mean over all
+        segmentations without bias.
     """
     if samples < 1:
         raise ValueError(f"samples must be positive, not {samples}")
@@ -102,12 +106,15 @@ def sample_segmentations(
         for batch in text_slices(batches, _SLICE_BYTES):
             drawn = list(model.lattice(batch["text"]).draw(batch["seed"].to_numpy().view(np.uint64), samples))
             ids, log_probabilities, log_inclusions = zip(*(sample for text in drawn for sample in text), strict=True)
+            rows = np.repeat(np.arange(len(drawn)), [len(text) for text in drawn])
+            arrays = pa.ListArray.from_arrays(offsets_of([len(pieces) for pieces in ids]), np.concatenate(ids))
             columns = {
-                "row": batch["row"].take([row for row, text in enumerate(drawn) for _ in text]),
+                "row": batch["row"].take(rows),
                 "sample_no": pa.array([number for text in drawn for number in range(len(text))], pa.int32()),
-                "ids": pa.ListArray.from_arrays(offsets_of([len(pieces) for pieces in ids]), np.concatenate(ids)),
+                "ids": arrays,
                 "log_probability": pa.array(log_probabilities, pa.float64()),
                 "log_inclusion": pa.array(log_inclusions, pa.float64()),
+                "round_trip": pc.equal(model.spell(arrays), batch["text"].take(rows).cast(pa.binary())),
             }
             yield pa.record_batch(columns)
 
