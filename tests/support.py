@@ -136,7 +136,8 @@ def executed_scans(spark: SparkSession) -> Iterator[list[list[str]]]:
         return history.executionsList().last().executionId() if history.executionsCount() else -1
 
     before = latest_execution()
-    with setting(spark, "spark.sql.ui.explainMode", "simple"), setting(spark, "spark.sql.maxMetadataStringLength", 10**6):
+    all_folders = setting(spark, "spark.sql.maxMetadataStringLength", 10**6)
+    with all_folders, setting(spark, "spark.sql.ui.explainMode", "simple"):
         yield scans
         after = latest_execution()
     for execution in map(history.execution, range(before + 1, after + 1)):

@@ -138,7 +138,9 @@ def test_fetching_the_planned_windows_closes_a_gap_and_a_restart_asks_only_for_w
     def fetch(venue, symbol, start, end):
         Path(tmp_path, f"call {venue} {uuid.uuid4().hex}").touch()
         first, last = (int(time.replace(tzinfo=UTC).timestamp() * 1000) for time in (start, end))
-        return "<html>" if symbol == "DOWN" else json.dumps([[ms, 2, 2, 2, 2, 2] for ms in range(first, last, 14_400_000)])
+        bars = [[ms, 2, 2, 2, 2, 2] for ms in range(first, last, 14_400_000)]
+        # The broken body is made up for the test.
+        return "<html>" if symbol == "DOWN" else json.dumps(bars)
 
     source = function_source(fetch, connections=2, tries=1)
     stop_before("bars/v000002")

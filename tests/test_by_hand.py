@@ -196,7 +196,8 @@ def test_a_request_is_unanswered_only_if_no_attempt_was_sound(spark, landing):
 
 def test_a_candle_ends_just_before_the_next_and_ids_break_ties(spark, landing):
     last_moment = at(1, 4, milliseconds=-1)
-    land_trades(landing, [(at(1), 10, 1), (at(1), 40, 2), (last_moment, 20, 5), (at(1, 1), 99, 0), (at(1, 4), 7, 1)], [])
+    trades = [(at(1), 10, 1), (at(1), 40, 2), (last_moment, 20, 5), (at(1, 1), 99, 0), (at(1, 4), 7, 1)]
+    land_trades(landing, trades, [])
     assert rows_of(plans.trades_to_candles(spark, landing).drop("venue", "key_name")) == [
         (at(1), 10, 40, 10, 20, 8, 190 / 8, 2, 5, 3),
         (at(1, 4), 7, 7, 7, 7, 1, 7, 0, 1, 1),
@@ -218,7 +219,7 @@ def test_a_minute_needs_a_priced_trade_on_both_venues(spark, landing):
 
 def test_a_target_that_copies_the_anchor_twenty_seconds_later_is_led_by_it(spark, landing):
     prices = [100 + n**3 % 7 for n in range(31)]
-    anchor, target = ([(at(1, seconds=10 * n + delay), price, 1) for n, price in enumerate(prices)] for delay in (0, 29))
+    anchor, target = ([(at(1, seconds=10 * n + lag), price, 1) for n, price in enumerate(prices)] for lag in (0, 29))
     land_trades(landing, [*anchor, (at(1, seconds=55), 900, 1)], target)
     found = rows_of(plans.venue_lead_lag(spark, landing).drop("key_name"))
     assert found == [(lag, 30 - abs(lag - 20) // 10, 1 if lag == 20 else None) for lag in range(-60, 61, 10)]

@@ -46,7 +46,8 @@ def test_a_chain_of_200_hops_takes_few_rounds(monkeypatch):
     monkeypatch.setattr(Scratch, "store", lambda *arguments: (next(stores), store(*arguments))[1])
     names = ["X/A000", *(f"A{n + 1:03}/A{n:03}" for n in range(200))]
     routes = assets.conversion_routes(frame([("anchor", name) for name in names], "venue string, symbol string"))
-    assert rows_of(routes, "asset", "hops", "next_asset")[1:-1] == [(f"A{n + 1:03}", n + 1, f"A{n:03}") for n in range(200)]
+    wanted = [(f"A{n + 1:03}", n + 1, f"A{n:03}") for n in range(200)]
+    assert rows_of(routes, "asset", "hops", "next_asset")[1:-1] == wanted
     assert next(stores) < 20
 
 

@@ -215,7 +215,8 @@ def test_a_record_with_ten_thousand_fields_spills_into_further_tables(spark, lan
 
 def test_any_tables_text_columns_become_numbers_where_all_values_are():
     schema = "pair string, `a.b` string, n int, price string, note string, blank string"
-    table = frame([("x", " 1", 5, "1", "1", None), ("y", "-2 ", 6, "2.5", "", None), ("y", None, 7, None, "z", None)], schema)
+    rows = [("x", " 1", 5, "1", "1", None), ("y", "-2 ", 6, "2.5", "", None), ("y", None, 7, None, "z", None)]
+    table = frame(rows, schema)
     coerced = coerce_columns(table)
     assert [kind for _, kind in coerced.dtypes] == ["string", "bigint", "int", "double", "string", "string"]
     assert coerced.columns == table.columns and rows_of(coerced)[0] == ("x", 1, 5, 1.0, "1", None)

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, is_dataclass, replace
 from datetime import date
 
@@ -54,12 +54,14 @@ _OPTION_HELP = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS, option_help: Mapping[str, str] = _OPTION_HELP
+) -> None:
     """Run one job, and publish what it returns as Parquet under `results` in the output folder."""
-    options = _parser().parse_args(argv)
+    options = _parser(jobs, option_help).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("twintape").setLevel(logging.INFO)
-    job = JOBS[options.job]
+    job = jobs[options.job]
     spark = build_session(options.master)
     result = job(spark, options.input, **_arguments(job, options))
     results = Editions(spark, f"{options.output}/results/{options.job}")
@@ -68,10 +70,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     print(results.current())
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="twintape", description="Reconcile two venues' market data on Spark.")
+def _parser(jobs: Mapping[str, Job], option_help: Mapping[str, str]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="twintape", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -80,18 +82,18 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--master", help="Spark master URL, unless spark-submit sets it")
         for option, default in _defaults(job).items():
             for setting, value in (asdict(default) if is_dataclass(default) else {option: default}).items():
-                _add_option(command, setting, value)
+                _add_option(command, setting, value, option_help[setting])
     return parser
 
 
-def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
+def _add_option(command: argparse.ArgumentParser, name: str, default: object, meaning: str) -> None:
     if isinstance(default, bool):
         reading = {"action": argparse.BooleanOptionalAction}
     elif isinstance(default, tuple):
         reading = {"type": type(default[0]), "nargs": "+"}
     else:
         reading = {"type": date.fromisoformat if isinstance(default, date) else type(default)}
-    text = f"{_OPTION_HELP[name]} (default: %(default)s)"
+    text = f"{meaning} (default: %(default)s)"
     command.add_argument(f"--{name.replace('_', '-')}", default=default, help=text, **reading)
 
 

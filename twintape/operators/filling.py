@@ -17,7 +17,8 @@ def fill_gaps(repaired: DataFrame, anchor_days: DataFrame) -> DataFrame:
     from `anchor_days`. 'other_venue' is the other's, scaled by the ratio of the closes when both were last usable.
     'carried' stands still at the day before's close, and 'none' has no prices. Only own candles have volume.
     """
-    days = fill_periods(repaired.withColumn("is_repaired", F.lit(True)), ["key_name"], "day", F.expr("INTERVAL 1 DAY"), [])
+    marked = repaired.withColumn("is_repaired", F.lit(True))
+    days = fill_periods(marked, ["key_name"], "day", F.expr("INTERVAL 1 DAY"), [])
     spare = anchor_days.select("key_name", "day", *(round_amount(value).alias(value) for value in VALUES))
     paired = days.join(spare, ["key_name", "day"], "left").withColumns(
         {f"{value}_anchor": F.nvl2("is_repaired", f"{value}_anchor", value) for value in VALUES}

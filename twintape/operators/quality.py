@@ -28,7 +28,7 @@ def count_faults(candles: DataFrame) -> DataFrame:
 
 
 def days_held(bars: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The venue, key_name and `day` of each bar that gives its venue a day: any on the anchor, midnight's on the target."""
+    """The venue, key_name and `day` of each anchor bar, and of each target bar that is stamped at midnight."""
     anchor = bars.where(on_venue(ANCHOR)).withColumn("day", session_day("ts", rules.session_hour))
     target = dated(bars.where(on_venue(TARGET)))
     return anchor.select("venue", "key_name", "day").union(target.select("venue", "key_name", "day"))

@@ -100,7 +100,8 @@ def function_source(fetch: FetchPage, connections: int, tries: int = 3) -> PageS
 
     def source(requests: DataFrame) -> DataFrame:
         in_order = requests.repartition(connections, *HISTORY_KEY).sortWithinPartitions(*requests.columns)
-        return in_order.mapInArrow(fetch_all, f"{requests.drop('min_bars').schema.toDDL()}, attempt bigint, body string")
+        key = requests.drop("min_bars").schema.toDDL()
+        return in_order.mapInArrow(fetch_all, f"{key}, attempt bigint, body string")
 
     return source
 

@@ -70,6 +70,7 @@ class NewFolder(FileSystem):
     def discard(self) -> None:
         """Remove the folder and all that was written to it."""
         self._hadoop.delete(self._path(self.path), True)
+        self._hadoop.cancelDeleteOnExit(self._path(self.path))
 
     def discard_at_exit(self) -> None:
         """Remove the folder when the application ends."""

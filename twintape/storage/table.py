@@ -65,7 +65,7 @@ def by_hash(column: str, buckets: int) -> Partitioning:
 class Table:
     """The table at `path`, with a partition for each combination of the labels of `layout`.
 
-    Lay a table out by what its rows are looked up by. That is needed only to create it; an existing table keeps its own.
+    Lay a table out by what its rows are looked up by. An existing table keeps the layout that it was created with.
     """
 
     def __init__(self, spark: SparkSession, path: str, *layout: Partitioning) -> None:
