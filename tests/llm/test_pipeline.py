@@ -20,8 +20,8 @@ def test_each_stage_drops_what_was_planted_for_it(spark, small):
     texts = sample_texts(small)
     # The planted documents are made up for the test.
     planted = [None, "1234 5678", f"{texts[4]} idiot moron loser scum " * 2, texts[0], f"{texts[0]} one more"]
-    extra = frame([(5000 + n, text, "en", "planted", 0) for n, text in enumerate(planted)], f"{DOCUMENTS}, n_chars long")
-    docs = read_documents(spark, small).union(extra)
+    extra = [(5000 + n, text, "en", "planted", 0) for n, text in enumerate(planted)]
+    docs = read_documents(spark, small).union(frame(extra, f"{DOCUMENTS}, n_chars bigint"))
     for (_, stage), doomed in zip(FILTERS, [{5000, 5001}, {5002}, {5003, 5004}], strict=True):
         kept = materialize(stage(spark, docs, small))
         dropped = ids_of(docs) - ids_of(kept)

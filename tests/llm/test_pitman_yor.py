@@ -116,5 +116,6 @@ def test_held_out_sample_documents_are_likelier_than_under_word_counts(spark, sm
     rows = queries.perplexity_scores(spark, small).collect()
     assert {row.doc_id: row.held_out for row in rows} == held_out
     assert {row.train_tokens for row in rows} == {counts.total()}
-    assert all((row.n_tokens, row.n_known, row.base_score) == unigram_figures(texts[row.doc_id], counts) for row in rows)
+    for row in rows:
+        assert (row.n_tokens, row.n_known, row.base_score) == unigram_figures(texts[row.doc_id], counts)
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0

@@ -61,7 +61,8 @@ def test_odd_rows_each_get_a_slot_whatever_the_partitioning():
 
 def test_written_shards_hold_every_row(spark, out):
     docs, tree = frame(odd_rows(), DOCUMENTS), regular_tree(3)
-    assert rows_of(spark.read.parquet(write_shards(docs, tree, out))) == rows_of(docs.withColumn("shard", shard_of(tree)))
+    written = spark.read.parquet(write_shards(docs, tree, out))
+    assert rows_of(written) == rows_of(docs.withColumn("shard", shard_of(tree)))
 
 
 @pytest.mark.parametrize("tree", [[], [Shard(0, "a", "a", 0)], [Shard(0, "a", "a"), Shard(0, "b", "b")]])

@@ -10,6 +10,7 @@ from twintape.llm.pitman_yor import fit_pitman_yor, score_texts
 from twintape.llm.quality import apply_quality_rules
 from twintape.llm.segmentation import PIECE_BPE, PieceModel, sample_segmentations
 from twintape.llm.sharding import assign_shards, regular_tree, shard_of
+from twintape.llm.spot_signatures import group_by_fingerprint
 from twintape.llm.tables import in_fold, read_documents, read_labels
 from twintape.llm.text import whole_text
 from twintape.llm.tokens import BYTE_BPE, count_tokens, tokenizer_file
@@ -70,7 +71,14 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(read_documents(spark, data_dir), shingle_words=3, threshold=0.85)
 
 
-def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, *, limit: int = 512) -> DataFrame:
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of those that say much the same, whatever menus and banners surround it."""
+    return group_by_fingerprint(read_documents(spark, data_dir))
+
+
+def token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, *, limit: int = 512
+) -> DataFrame:
     """Each document's bytes and tokens, and whether it has over `limit` tokens."""
     counted = count_tokens(read_documents(spark, data_dir), tokenizer_file(BYTE_BPE, tokenizer_dir))
     n_bytes = F.octet_length(whole_text()).cast("bigint").alias("n_bytes")

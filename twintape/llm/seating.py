@@ -42,7 +42,9 @@ def log_stirling_numbers(customers: int, discount: float) -> np.ndarray:
     return numbers
 
 
-def _further_tables(others: np.ndarray, weights: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
+def _further_tables(
+    others: np.ndarray, weights: np.ndarray, discount: float, random: np.random.Generator
+) -> np.ndarray:
     """The tables beside the first customer's, as a binomial with the saddle point's mean and variance.
 
     With every customer weighted by x, the tables are Poisson with mean w * (1 - (1 - x)**d) / d and seat

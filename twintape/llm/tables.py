@@ -3,10 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_DOCUMENTS_PER_CORE = 20_000
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`doc_id`, `text`, `lang`, `source` and `n_chars`."""
-    return spread(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """`doc_id`, `text`, `lang`, `source` and `n_chars`. A few small files are dealt out, so that all cores get work."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    is_lumpy = len(docs.inputFiles()) < cores and docs.count() < cores * _DOCUMENTS_PER_CORE
+    return docs.repartition(cores, "doc_id") if is_lumpy else docs
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,12 +19,6 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet")
 
 
-def spread(docs: DataFrame) -> DataFrame:
-    """Give every core some documents, if they come in fewer partitions than that."""
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    return docs.repartition(cores, "doc_id") if docs.rdd.getNumPartitions() < cores else docs
-
-
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of a row's id, as text, leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
