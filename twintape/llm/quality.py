@@ -3,6 +3,7 @@
 A word is a run between ASCII white space, and a line ends at a line feed.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from twintape.storage.scratch import Scratch, materialize
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW_WORDS = 3
+_PLACE_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -42,24 +44,24 @@ def measure_texts(docs: DataFrame, *, min_words: int = 50, max_repeat_percent: i
     `max_repeat_percent` of the words repeat.
     """
     text = whole_text()
-    words = F.regexp_extract_all(text, F.lit(_WORD), 0)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
 
-    def measures(parts: Column) -> Column:
-        counts = {
-            "n_words": F.size(parts["words"]),
-            "word_chars": F.length(F.concat_ws("", parts["words"])),
-            "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
-            "n_dup_lines": F.size(parts["lines"]) - F.size(F.array_distinct(parts["lines"])),
-            "n_repeat_words": _repeated_words(parts["words"]),
-        }
-        return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
-
-    # As the argument of a lambda, the words and lines are split once, however many measures use them.
-    measured = F.inline(F.transform(F.array(F.struct(words.alias("words"), lines.alias("lines"))), measures))
+    def of_words(words: Column) -> Column:
+        return F.array(F.size(words), F.length(F.concat_ws("", words)), _repeated_words(words))
+
+    # The three measures of the words share one column at first, so that the text is split only once.
+    shared = F.col("n_words")
+    counts = {
+        "n_words": shared[0],
+        "word_chars": shared[1],
+        "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
+        "n_dup_lines": _given(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
+        "n_repeat_words": shared[2],
+    }
+    measured = docs.withColumn("n_words", _given(F.regexp_extract_all(text, F.lit(_WORD), 0), of_words))
+    measured = measured.withColumns({name: count.cast("bigint") for name, count in counts.items()})
     is_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    rest = docs.drop(*docs.select(measured).columns)
-    return rest.select("*", measured).withColumn("base_failed", (F.col("n_words") < min_words) | is_repetitive)
+    return measured.withColumn("base_failed", (F.col("n_words") < min_words) | is_repetitive)
 
 
 def remove_boilerplate(docs: DataFrame, host: str = "source", limits: LineLimits = LineLimits()) -> DataFrame:
@@ -106,29 +108,49 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: LineLimit
     return judged.withColumn("kept", ~F.col("base_failed") & ~F.col("depleted"))
 
 
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _repeated_words(words: Column) -> Column:
-    """Sorting the windows by their 64-bit hash puts equal ones side by side; then count the places they cover."""
-    count = F.greatest(F.size(words) - (_WINDOW_WORDS - 1), F.lit(0))
-    windows = F.arrays_zip(*(F.slice(words, shift + 1, count) for shift in range(_WINDOW_WORDS)))
-    hashed = F.transform(windows, lambda window, at: F.struct(F.xxhash64(window).alias("hash"), at.alias("at")))
+    """The number of words that repeated windows cover.
+
+    Sorting puts equal windows side by side. Spark sorts numbers far faster than words, so a first sort by a short
+    hash, with the window's place in the low bits, picks the few suspects whose words need comparing.
+    """
 
-    def covered_if_equal(one: Column, other: Column) -> Column:
-        places = (window["at"] + shift for window in (one, other) for shift in range(_WINDOW_WORDS))
-        return F.when(one["hash"] == other["hash"], F.array(*places))
+    def window_at(place: Column) -> list[Column]:
+        return [words[place + shift] for shift in range(_WINDOW_WORDS)]
 
-    def covered(ordered: Column) -> Column:
-        return F.flatten(F.array_compact(F.zip_with(ordered, F.slice(ordered, 2, count), covered_if_equal)))
+    def with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+        def keep(ordered: Column) -> Column:
+            def has_twin(value: Column, at: Column) -> Column:
+                return (key(value) == key(F.get(ordered, at - 1))) | (key(value) == key(F.get(ordered, at + 1)))
 
-    return F.size(F.array_distinct(F.transform(F.array(F.sort_array(hashed)), covered)[0]))
+            return F.filter(ordered, has_twin)
+
+        return _given(F.sort_array(values), keep)
+
+    last_words = F.slice(words, _WINDOW_WORDS, F.size(words))
+    tags = F.transform(last_words, lambda _, place: F.shiftleft(F.xxhash64(*window_at(place)), _PLACE_BITS) + place)
+    suspects = with_twins(tags, lambda tag: F.shiftright(tag, _PLACE_BITS))
+    places = F.transform(suspects, lambda tag: tag.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int"))
+    windows = F.transform(places, lambda at: F.struct(F.concat_ws(" ", *window_at(at)).alias("words"), at.alias("at")))
+    repeated = with_twins(windows, lambda window: window["words"])
+    covered = F.transform(repeated, lambda window: F.array(*(window["at"] + shift for shift in range(_WINDOW_WORDS))))
+    return F.size(F.array_distinct(F.flatten(covered)))
 
 
 def _hashed_lines(rows: DataFrame) -> DataFrame:
     """A row for each line with a letter or number. `line` is a hash of the host and the normalised line."""
     lines = rows.select("document", "version", "host", F.posexplode(F.split("text", "\n")).alias("number", "text"))
-    plain = F.lower(F.regexp_replace(F.regexp_replace("text", r"[^\p{L}\p{N}]+", ""), r"\p{N}+", "0"))
-    return lines.where(F.col("text").rlike(r"[\p{L}\p{N}]")).select(
-        "document", "version", "host", "number", F.length("text").alias("chars"), F.xxhash64("host", plain).alias("line")
-    )
+    # Dropping the spaces first, and naming a-z, spares the regular expression most matches and Unicode lookups.
+    bare = F.regexp_replace(F.replace("text", F.lit(" ")), r"[^a-z\p{L}\p{N}]+", "")
+    plain = F.lower(F.regexp_replace(bare, r"\p{N}+", "0"))
+    line, chars = F.xxhash64("host", plain).alias("line"), F.length("text").alias("chars")
+    has_content = F.col("text").rlike(r"[\p{L}\p{N}]")
+    return lines.where(has_content).select("document", "version", "host", "number", chars, line)
 
 
 def _frequent_lines(lines: DataFrame, rows: DataFrame, limits: LineLimits, scratch: Scratch) -> DataFrame:
@@ -147,4 +169,4 @@ def _without_lines(text: Column, numbers: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
-    return F.transform(F.array(F.split(text, "\n")), remaining)[0]
+    return _given(F.split(text, "\n"), remaining)
