@@ -129,16 +129,16 @@ def hash_slots(keys: np.ndarray) -> np.ndarray:
 def look_up(sought: np.ndarray, keys: np.ndarray, slots: np.ndarray) -> np.ndarray:
     """The position in `keys` of each sought hash, or -1. `slots` is `hash_slots(keys)`."""
     tried = _home_slots(sought, slots)
-    positions = slots[tried]
+    positions = slots.take(tried).astype(np.int64)
     if len(keys) == 0:
         return positions
-    waiting = np.flatnonzero((positions >= 0) & (keys[positions] != sought))
+    waiting = np.flatnonzero((positions >= 0) & (keys.take(positions) != sought))
     tried = tried[waiting]
     while len(waiting):
-        tried = (tried + 1) % len(slots)
-        positions[waiting] = found = slots[tried]
-        is_other = (found >= 0) & (keys[found] != sought[waiting])
-        waiting, tried = waiting[is_other], tried[is_other]
+        tried = (tried + 1) & (len(slots) - 1)
+        positions[waiting] = found = slots.take(tried)
+        others = np.flatnonzero((found >= 0) & (keys.take(found) != sought[waiting]))
+        waiting, tried = waiting[others], tried[others]
     return positions
 
 

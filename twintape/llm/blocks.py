@@ -1,7 +1,8 @@
 """Billions of tiny numeric records as few DataFrame rows.
 
 A row of its own for each n-gram would cost Spark several times the record. Here a row has a `shard` and, for each
-field, the values of many records as one binary column. Spark shuffles and stores the rows; NumPy reads them in place.
+field, the values of many records as one binary column. Spark shuffles and stores the rows, and NumPy reads them.
+Rows that were made together are put back in order by their `start`.
 """
 
 from types import SimpleNamespace
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 
 from twintape.llm.arrays import from_binary, row_sums, to_binary
 
+# Cells of megabytes would cost the JVM several copies each, on and off its heap.
+_RECORDS_PER_ROW = 2048
+
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     """Split the range of 64-bit hashes evenly, so that a higher shard has higher hashes."""
@@ -24,23 +28,25 @@ class Layout:
 
     def __init__(self, **fields: type) -> None:
         self.fields = fields
-        self.schema = ", ".join(["shard int", *(f"{name} binary" for name in fields)])
+        self.schema = ", ".join(["shard int", "start bigint", *(f"{name} binary" for name in fields)])
 
     def rows(self, shard: np.ndarray | int, /, **values: np.ndarray | float) -> pa.Table:
-        """The records in one row per shard, keeping their order. A single value stands for all records."""
+        """The records in rows by shard, keeping their order. A single value stands for all records."""
         shards, *columns = np.broadcast_arrays(shard, *(values[name] for name in self.fields))
         order = np.argsort(shards, kind="stable") if np.ndim(shard) else slice(None)
         shards = shards[order].astype(np.int32)
-        firsts = np.flatnonzero(np.diff(shards, prepend=-1))
+        firsts = np.union1d(np.flatnonzero(np.diff(shards)) + 1, np.arange(0, len(shards), _RECORDS_PER_ROW))
         offsets = np.append(firsts, len(shards))
         packed = {
             name: to_binary(column[order].astype(dtype, copy=False), offsets)
             for (name, dtype), column in zip(self.fields.items(), columns, strict=True)
         }
-        return pa.table({"shard": shards[firsts], **packed})
+        return pa.table({"shard": shards[firsts], "start": firsts, **packed})
 
-    def read(self, rows: pa.Table | pa.RecordBatch) -> SimpleNamespace:
+    def read(self, rows: pa.Table) -> SimpleNamespace:
         """The records of some rows, as one array for each field that the rows have."""
+        if (np.diff(rows["start"].to_numpy()) < 0).any():
+            rows = rows.sort_by("start")
         present = (name for name in self.fields if name in rows.column_names)
         return SimpleNamespace(**{name: from_binary(rows[name], self.fields[name])[0] for name in present})
 

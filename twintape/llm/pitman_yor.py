@@ -15,7 +15,9 @@ a sweep shuffles only what the shards have to tell each other.
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
@@ -28,14 +30,18 @@ from twintape.llm.arrays import combine, distinct, hash_slots, look_up, row_numb
 from twintape.llm.blocks import Layout, shard_of
 from twintape.llm.seating import draw_tables
 from twintape.llm.text import spaced_words, text_slices, whole_text
-from twintape.storage.scratch import Scratch
+from twintape.session import setting
+from twintape.storage.scratch import Scratch, materialize
 
 _BOUNDARY = 0x5851F42D4C957F2D
-_COUNTING_SLICE_BYTES = 4 << 20
+_BATCH_BYTES = 4 << 20
 # A sweep has little to do in one shard, so each of its tasks takes several.
 _SHARDS_PER_SWEEP_TASK = 4
 
-_DISHES = Layout(context=np.uint64, word=np.uint64, count=np.int64)
+_BIGRAMS = Layout(context=np.uint64, word=np.uint64, count=np.int64)
+# A shard lists its different words once, in ascending order. Its dishes give their context and word as places there.
+_MENU = Layout(word=np.uint64)
+_DISHES = Layout(**_MENU.fields, context_place=np.int32, word_place=np.int32, count=np.int64)
 _SEATS = Layout(**_DISHES.fields, extra_tables=np.int64, mean_tables=np.float32)
 # Every dish has a first table: a word has `serves` of them as a context, and `served` as a dish. `opening` and `share`
 # are its current draws in those two roles. `strength` and `own_share` are the means that predictions use.
@@ -109,7 +115,7 @@ def fit_pitman_yor(docs: DataFrame, sampling: Sampling = Sampling()) -> PitmanYo
     """
     shards = _text_bytes(docs) // sampling.shard_bytes + 1
     by_shard, by_task = (shards, "shard"), (shards // _SHARDS_PER_SWEEP_TASK + 1, "shard")
-    with Scratch() as scratch:
+    with Scratch() as scratch, _small_batches(docs):
         dishes = scratch.store(_count_dishes(docs, shards), by_shard)
         words = scratch.store(_count_words(dishes, shards), by_task)
         tokens, vocabulary = _COUNTS.total(words, "count"), _COUNTS.count(words)
@@ -127,7 +133,7 @@ def fit_pitman_yor(docs: DataFrame, sampling: Sampling = Sampling()) -> PitmanYo
             unknown_share += _weight(sampling, sweep) * strength / (sampling.parent_strength + parent.customers)
         unknown_share /= vocabulary + 1
         terms = Scratch().store(_terms(dishes, seats, words, unknown_share, shards, sampling), by_shard)
-    frequent = _broadcast_frequent(terms, sampling.broadcast_terms)
+        frequent = _broadcast_frequent(terms, sampling.broadcast_terms // shards)
     return PitmanYorModel(terms, frequent, math.log10(unknown_share), tokens, vocabulary, shards, sampling.shard_bytes)
 
 
@@ -180,7 +186,7 @@ def score_texts(docs: DataFrame, model: PitmanYorModel) -> DataFrame:
     answered = _meet(terms, sent, answer, Layout(**_SUMS.fields, **_TEXTS.fields))
     schema = "doc_id bigint, n_tokens bigint, terms double, known double, log_counts double"
     score = F.col("terms") + F.col("n_tokens") * model.unknown_term
-    return answered.groupBy("shard").applyInArrow(_add_up, schema).select(
+    scored = answered.groupBy("shard").applyInArrow(_add_up, schema).select(
         "doc_id",
         "n_tokens",
         F.col("known").cast("bigint").alias("n_known"),
@@ -188,6 +194,18 @@ def score_texts(docs: DataFrame, model: PitmanYorModel) -> DataFrame:
         F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
         (F.col("log_counts") - F.col("n_tokens") * math.log10(model.tokens + model.vocabulary + 1)).alias("base_score"),
     )
+    with _small_batches(docs):
+        return materialize(scored)
+
+
+@contextmanager
+def _small_batches(docs: DataFrame) -> Iterator[None]:
+    """Spark sizes its batches for rows of a few values. Of texts and blocks, it should hold far fewer at a time."""
+    with (
+        setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES),
+        setting(docs.sparkSession, "spark.sql.parquet.columnarReaderBatchSize", 32),
+    ):
+        yield
 
 
 def _text_bytes(docs: DataFrame) -> int:
@@ -216,15 +234,9 @@ def _weight(sampling: Sampling, sweep: int) -> float:
     return 1 / sampling.samples if sweep > sampling.burn_in else 0.0
 
 
-def _for_each_shard(stored: DataFrame, function: Callable[[int, pa.RecordBatch], pa.Table], result: Layout) -> DataFrame:
-    """Call `function` with the number and the row of each shard of a stored table."""
-
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for place, shard in enumerate(batch["shard"].to_pylist()):
-                yield from function(shard, batch.slice(place, 1)).to_batches()
-
-    return stored.mapInArrow(each, result.schema)
+def _for_each_shard(blocks: DataFrame, function: Callable[[int, pa.Table], pa.Table], result: Layout) -> DataFrame:
+    """Call `function` with the number and the rows of each shard. For a stored table, that takes no shuffle."""
+    return blocks.groupBy("shard").applyInArrow(lambda key, rows: function(key[0].as_py(), rows), result.schema)
 
 
 def _meet(stored: DataFrame, messages: DataFrame, function: Callable[..., pa.Table], result: Layout) -> DataFrame:
@@ -235,71 +247,81 @@ def _meet(stored: DataFrame, messages: DataFrame, function: Callable[..., pa.Tab
 def _count_dishes(docs: DataFrame, shards: int) -> DataFrame:
     """Every different bigram with its customers. Each slice of text counts its own before the shuffle."""
 
-    def counted(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+    def counted(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         # Most bigrams differ, so sorting them takes a fraction of the memory of a hash table.
-        keys = _bigram_keys(contexts, words)
         order = np.argsort(keys)
         runs = _runs(keys[order])
-        counts, samples = row_sums(counts[order], runs), order[runs[:-1]]
-        # Equal contexts side by side compress well, and a fixed order gives each dish the same random numbers.
-        order = np.argsort(contexts[samples] << 32 | keys[samples] & 0xFFFFFFFF)
-        return {"context": contexts[samples[order]], "word": words[samples[order]], "count": counts[order]}
+        return order[runs[:-1]], row_sums(counts[order], runs)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, _COUNTING_SLICE_BYTES):
+        for batch in batches:
             contexts, words, _ = _bigrams(batch["text"])
-            dishes = counted(contexts, words, np.ones(len(words), np.int32))
-            homes = shard_of(_bigram_keys(dishes["context"], dishes["word"]), shards)
-            yield from _DISHES.rows(homes, **dishes).to_batches()
-
-    def merge(key: tuple, messages: pa.Table) -> pa.Table:
-        dishes = _DISHES.read(messages)
-        return _DISHES.rows(key[0].as_py(), **counted(dishes.context, dishes.word, dishes.count))
-
-    sent = docs.select(whole_text().alias("text")).mapInArrow(send, _DISHES.schema)
-    return sent.groupBy("shard").applyInArrow(merge, _DISHES.schema)
-
-
-def _words_of(contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different words of some dishes in ascending order, and the place there of each dish's context and word."""
-    both = np.concatenate([contexts, words])
-    samples, codes = distinct(both)
-    ordered, ranks = np.unique(both[samples], return_inverse=True)
-    return ordered, *np.split(ranks[codes], 2)
+            keys = _bigram_keys(contexts, words)
+            samples, counts = counted(keys, np.ones(len(keys), np.int32))
+            # Equal contexts side by side compress well.
+            order = np.argsort(contexts[samples])
+            samples = samples[order]
+            bigrams = {"context": contexts[samples], "word": words[samples], "count": counts[order]}
+            yield from _BIGRAMS.rows(shard_of(keys[samples], shards), **bigrams).to_batches()
+
+    def merge(shard: int, messages: pa.Table) -> pa.Table:
+        bigrams = _BIGRAMS.read(messages)
+        both = np.concatenate([bigrams.context, bigrams.word])
+        firsts, codes = distinct(both)
+        menu, ranks = np.unique(both[firsts], return_inverse=True)
+        contexts, words = np.split(ranks[codes], 2)
+        # In this order each dish gets the same random numbers, however the messages arrived.
+        samples, counts = counted(contexts << 32 | words, bigrams.count)
+        places = {"context_place": contexts[samples], "word_place": words[samples]}
+        return _dish_rows(_DISHES, shard, menu, **places, count=counts)
+
+    sent = docs.select(whole_text().alias("text")).mapInArrow(send, _BIGRAMS.schema)
+    return _for_each_shard(sent, merge, _DISHES)
+
+
+def _dish_rows(layout: Layout, shard: int, word: np.ndarray, **dishes: np.ndarray | int) -> pa.Table:
+    """The rows of a shard's list of words, and those of its dishes."""
+    per_dish = Layout(**{name: dtype for name, dtype in layout.fields.items() if name in dishes})
+    return pa.concat_tables([_MENU.rows(shard, word=word), per_dish.rows(shard, **dishes)], promote_options="default")
 
 
 def _count_words(dishes: DataFrame, shards: int) -> DataFrame:
     """The vocabulary in ascending order, with each word's tokens and first tables."""
 
-    def send(_: int, row: pa.RecordBatch) -> pa.Table:
-        own = _DISHES.read(row)
-        words, as_context, as_dish = _words_of(own.context, own.word)
-        counts = np.bincount(as_dish, own.count, len(words))
-        serves, served = (np.bincount(places, minlength=len(words)) for places in (as_context, as_dish))
-        return _COUNTS.rows(shard_of(words, shards), word=words, count=counts, serves=serves, served=served)
+    def send(_: int, rows: pa.Table) -> pa.Table:
+        own = _DISHES.read(rows)
+        counts = np.bincount(own.word_place, own.count, len(own.word))
+        return _COUNTS.rows(shard_of(own.word, shards), count=counts, **_tables_by_word(own, None))
 
-    def merge(key: tuple, messages: pa.Table) -> pa.Table:
+    def merge(shard: int, messages: pa.Table) -> pa.Table:
         fields = vars(_COUNTS.read(messages))
         words, places = np.unique(fields.pop("word"), return_inverse=True)
         totals = {name: np.bincount(places, values) for name, values in fields.items()}
-        return _COUNTS.rows(key[0].as_py(), word=words, **totals)
+        return _COUNTS.rows(shard, word=words, **totals)
+
+    return _for_each_shard(_for_each_shard(dishes, send, _COUNTS), merge, _COUNTS)
 
-    return _for_each_shard(dishes, send, _COUNTS).groupBy("shard").applyInArrow(merge, _COUNTS.schema)
 
+def _tables_by_word(dishes: SimpleNamespace, tables: np.ndarray | None) -> dict[str, np.ndarray]:
+    """The `tables` of a shard's dishes, or else one for each, summed by context and by word."""
+    places = {"serves": dishes.context_place, "served": dishes.word_place}
+    return {"word": dishes.word} | {role: np.bincount(at, tables, len(dishes.word)) for role, at in places.items()}
 
-def _first_seating(shard: int, row: pa.RecordBatch) -> pa.Table:
+
+def _first_seating(shard: int, rows: pa.Table) -> pa.Table:
     """The dishes with several customers, all at one table. A lone customer has no choice, and needs no sampling."""
-    dishes = vars(_DISHES.read(row))
-    repeated = {name: values[dishes["count"] > 1] for name, values in dishes.items()}
-    return _SEATS.rows(shard, **repeated, extra_tables=0, mean_tables=0)
+    own = _DISHES.read(rows)
+    repeated = np.flatnonzero(own.count > 1)
+    used, (contexts, words) = np.unique([own.context_place[repeated], own.word_place[repeated]], return_inverse=True)
+    dishes = {"context_place": contexts, "word_place": words, "count": own.count[repeated]}
+    return _dish_rows(_SEATS, shard, own.word[used], **dishes, extra_tables=0, mean_tables=0)
 
 
 def _ask_words(words: DataFrame, dishes: DataFrame, shards: int, as_context: str, as_dish: str) -> DataFrame:
     """Send each shard of `dishes` two fields of the words that it has, each word once."""
 
-    def ask(shard: int, row: pa.RecordBatch) -> pa.Table:
-        own = _DISHES.read(row)
-        wanted = _words_of(own.context, own.word)[0]
+    def ask(shard: int, rows: pa.Table) -> pa.Table:
+        wanted = _MENU.read(rows).word
         return _QUESTIONS.rows(shard_of(wanted, shards), word=wanted, sender=shard)
 
     def answer(key: tuple, shard: pa.Table, messages: pa.Table) -> pa.Table:
@@ -308,16 +330,16 @@ def _ask_words(words: DataFrame, dishes: DataFrame, shards: int, as_context: str
         values = {"as_context": own[as_context][places], "as_dish": own[as_dish][places]}
         return _ANSWERS.rows(asked.sender, sender=key[0].as_py(), **values)
 
-    questions = _for_each_shard(dishes.select("shard", "context", "word"), ask, _QUESTIONS)
-    return _meet(words.select("shard", "word", as_context, as_dish), questions, answer, _ANSWERS)
+    questions = _for_each_shard(dishes.select("shard", "start", "word").dropna(), ask, _QUESTIONS)
+    return _meet(words.select("shard", "start", "word", as_context, as_dish), questions, answer, _ANSWERS)
 
 
-def _answers_for(contexts: np.ndarray, words: np.ndarray, messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _answers_for(dishes: SimpleNamespace, messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """What `_ask_words` says of each dish's context and word. Answers in order of sender are in order of word."""
     answers = _ANSWERS.read(messages)
     order = np.argsort(answers.sender, kind="stable")
-    _, as_context, as_dish = _words_of(contexts, words)
-    return answers.as_context[order].astype(float)[as_context], answers.as_dish[order].astype(float)[as_dish]
+    as_context, as_dish = (values[order].astype(float) for values in (answers.as_context, answers.as_dish))
+    return as_context[dishes.context_place], as_dish[dishes.word_place]
 
 
 def _reseat_contexts(seats: DataFrame, words: DataFrame, shards: int, sampling: Sampling, sweep: int) -> DataFrame:
@@ -325,11 +347,11 @@ def _reseat_contexts(seats: DataFrame, words: DataFrame, shards: int, sampling:
 
     def reseat(key: tuple, shard: pa.Table, messages: pa.Table) -> pa.Table:
         own = _SEATS.read(shard)
-        opening, share = _answers_for(own.context, own.word, messages)
+        opening, share = _answers_for(own, messages)
         random = np.random.default_rng([sampling.seed, sweep, key[0].as_py(), 1])
         tables = draw_tables(own.count, opening * share, sampling.context_discount, random)
         own.extra_tables, own.mean_tables = tables - 1, own.mean_tables + _weight(sampling, sweep) * tables
-        return _SEATS.rows(key[0].as_py(), **vars(own))
+        return _dish_rows(_SEATS, key[0].as_py(), **vars(own))
 
     return _meet(seats, _ask_words(words, seats, shards, "opening", "share"), reseat, _SEATS)
 
@@ -344,12 +366,9 @@ def _reseat_parent(
     opening = np.random.default_rng([sampling.seed, sweep]).gamma(strength / discount, discount)
     uniform = 1 / (parent.vocabulary + 1)
 
-    def send(_: int, row: pa.RecordBatch) -> pa.Table:
-        own = _SEATS.read(row)
-        busy = np.flatnonzero(own.extra_tables)
-        found, *roles = _words_of(own.context[busy], own.word[busy])
-        serves, served = (np.bincount(places, own.extra_tables[busy], len(found)) for places in roles)
-        return _TALLIES.rows(shard_of(found, shards), word=found, serves=serves, served=served)
+    def send(_: int, rows: pa.Table) -> pa.Table:
+        own = _SEATS.read(rows)
+        return _TALLIES.rows(shard_of(own.word, shards), **_tables_by_word(own, own.extra_tables))
 
     def reseat(key: tuple, shard: pa.Table, messages: pa.Table) -> pa.Table:
         own, extra = {"strength": 0.0, "own_share": 0.0} | vars(_WORDS.read(shard)), _TALLIES.read(messages)
@@ -369,8 +388,7 @@ def _reseat_parent(
         }
         return _WORDS.rows(key[0].as_py(), **own)
 
-    tallies = _for_each_shard(seats.select("shard", "context", "word", "extra_tables"), send, _TALLIES)
-    return _meet(words, tallies, reseat, _WORDS)
+    return _meet(words, _for_each_shard(seats.drop("count", "mean_tables"), send, _TALLIES), reseat, _WORDS)
 
 
 def _terms(
@@ -381,44 +399,34 @@ def _terms(
     Every token of a text is once a dish and once a context, so a word's two terms are stored as their sum.
     """
 
-    def of_words(shard: int, row: pa.RecordBatch) -> pa.Table:
-        own = _WORDS.read(row)
+    def of_words(shard: int, rows: pa.Table) -> pa.Table:
+        own = _WORDS.read(rows)
         backoff = own.strength / (sampling.context_strength + own.count)
         term = np.log10(backoff * (1 + own.own_share.astype(float) / unknown_share))
         return _TERMS.rows(shard, key=own.word, term=term, count=own.count)
 
     def of_bigrams(key: tuple, shard: pa.Table, messages: pa.Table) -> pa.Table:
         own = _DISHES.read(shard)
-        strength, own_share = _answers_for(own.context, own.word, messages)
+        strength, own_share = _answers_for(own, messages)
         tables = np.ones(len(own.count))
         tables[own.count > 1] = _SEATS.read(messages).mean_tables
         gain = (own.count - sampling.context_discount * tables) / (strength * (own_share + unknown_share))
-        keys = _bigram_keys(own.context, own.word)
+        keys = _bigram_keys(own.word[own.context_place], own.word[own.word_place])
         return _TERMS.rows(key[0].as_py(), key=keys, term=np.log10(1 + gain), count=own.count)
 
     answers = _ask_words(words, dishes, shards, "strength", "own_share")
-    messages = answers.unionByName(seats.select("shard", "mean_tables"), allowMissingColumns=True)
+    messages = answers.unionByName(seats.select("shard", "start", "mean_tables"), allowMissingColumns=True)
     return _meet(dishes, messages, of_bigrams, _TERMS).union(_for_each_shard(words, of_words, _TERMS))
 
 
-def _broadcast_frequent(terms: DataFrame, limit: int) -> Broadcast:
-    """The keys, their index, the terms and the counts of at most `limit` of the most frequent words and bigrams."""
-
-    @F.arrow_udf("array<bigint>")
-    def histogram(counts: pa.Array) -> pa.Array:
-        rows = (np.frombuffer(row.as_buffer(), np.int64) for row in counts)
-        return pa.array([np.bincount(np.log2(row).astype(int)) for row in rows], pa.list_(pa.int64()))
-
-    by_magnitude = terms.select(F.posexplode(histogram("count"))).groupBy("pos").agg(F.sum("col")).collect()
-    least, taken = 1, 0
-    for magnitude, size in sorted(by_magnitude, reverse=True):
-        if (taken := taken + size) > limit:
-            least = 2 << magnitude
-            break
+def _broadcast_frequent(terms: DataFrame, per_shard: int) -> Broadcast:
+    """The keys, their index, the terms and the counts of each shard's most frequent words and bigrams."""
 
-    def select(shard: int, row: pa.RecordBatch) -> pa.Table:
-        own = vars(_TERMS.read(row))
-        return _TERMS.rows(shard, **{name: values[own["count"] >= least] for name, values in own.items()})
+    def select(shard: int, rows: pa.Table) -> pa.Table:
+        own = vars(_TERMS.read(rows))
+        repeated = np.flatnonzero(own["count"] > 1)
+        best = repeated[np.argsort(-own["count"][repeated])[:per_shard]]
+        return _TERMS.rows(shard, **{name: values[best] for name, values in own.items()})
 
     chosen = _TERMS.read(_for_each_shard(terms, select, _TERMS).toArrow())
     return terms.sparkSession.sparkContext.broadcast((chosen.key, hash_slots(chosen.key), chosen.term, chosen.count))

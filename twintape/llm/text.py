@@ -59,7 +59,7 @@ def whole_text(text: Column | str = "text") -> Column:
 
 def slice_bounds(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Cut rows into runs whose sizes add up to about `limit`. No row is split."""
-    block = np.cumsum(sizes, dtype=np.int64) // limit
+    block = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
     return pairwise([0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(sizes)])
 
 
