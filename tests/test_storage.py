@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from twintape.operators.ranking import newest
+from twintape.session import setting
 from twintape.storage.editions import Editions
 from twintape.storage.scratch import Scratch, materialize, shared_folder
 from twintape.storage.table import Table, by_day, by_hash
@@ -124,3 +125,13 @@ def test_scratch_tables_go_when_superseded_or_at_the_end_of_their_block(spark):
         files = [Path(file.removeprefix("file://")) for file in (first_file, *second.inputFiles())]
         assert [file.exists() for file in files] == [False, True] and second.count() == 3
     assert not any(file.exists() for file in files) and spark.catalog.listTables() == []
+
+
+def test_a_setting_is_restored_when_overlapping_changes_end_out_of_order(spark):
+    key = "spark.sql.shuffle.partitions"
+    first, second = setting(spark, key, 3), setting(spark, key, 5)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key) == "5"
+    assert spark.conf.get(key) == "8"

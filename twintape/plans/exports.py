@@ -1,6 +1,7 @@
 """Jobs that publish CSV files. Each run publishes all its files at once, as one edition."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from twintape.operators.repair import repair
 from twintape.operators.resample import resample_paired, trim_tail
 from twintape.operators.trades import newest_first, round_amounts
 from twintape.plans.inputs import daily_candles, paged_daily_candles, pages_of, read_current_symbols
+from twintape.session import side_by_side
 from twintape.settings import ANCHOR, DEFAULT_RULES, DEFAULT_SEED, PANEL_PAIRS, TARGET, VENUES, Rules, Venue
 from twintape.sources.catalogues import current_symbols
 from twintape.sources.pages import KINDS, PAGE_PRECEDENCE, check_pages, read_pages
@@ -54,10 +56,16 @@ def reconciled_panel(
 
     export = Editions(spark, f"{output_dir}/reconciliation")
     with export.publish() as draft:
-        csv_files.write_pairs(pairs.common_pairs(symbols), f"{draft.path}/pairs")
-        csv_files.write_panel(panel.widen(repaired, drawn), drawn, f"{draft.path}/panel")
-        for venue in VENUES:
+
+        def write_trades(venue: Venue) -> None:
             csv_files.write_trades(_trade_snapshot(trade_pages, venue), venue, f"{draft.path}/{venue.name}_trades")
+
+        side_by_side(
+            spark,
+            lambda: csv_files.write_pairs(pairs.common_pairs(symbols), f"{draft.path}/pairs"),
+            lambda: csv_files.write_panel(panel.widen(repaired, drawn), drawn, f"{draft.path}/panel"),
+            *(partial(write_trades, venue) for venue in VENUES),
+        )
     return panel.lengthen(csv_files.read_panel(spark, f"{export.current()}/panel", count), drawn)
 
 

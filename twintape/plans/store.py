@@ -10,6 +10,7 @@ from twintape.operators.repair import reconcile, repair
 from twintape.operators.resample import dated
 from twintape.plans.inputs import daily_candles, paged_daily_candles, pages_of
 from twintape.plans.stored_bars import bar_table, landed_bars, upsert_bars
+from twintape.session import side_by_side
 from twintape.settings import BAR_KEY, DEFAULT_RULES, PAIR_BUCKETS, TRADE_BLOCK_BITS, TRADE_KEY, VALUES, Rules
 from twintape.sources.catalogues import current_symbols
 from twintape.sources.quarantine import screened_pages
@@ -68,9 +69,12 @@ def merge_candle_pages(
     what this run did to each bar: 'inserted', 'updated' or 'kept'.
     """
     output_dir = output_folder(spark, output_dir)
-    [pages] = screened_pages(spark, data_dir, ["candle"], output_dir, strict)
-    bars = bar_table(spark, data_dir, f"{output_dir}/bars", rules, by_month("ts"))
-    change = upsert_bars(bars, materialize(landed_bars(pages, rules)))
+    bars, landed = side_by_side(
+        spark,
+        lambda: bar_table(spark, data_dir, f"{output_dir}/bars", rules, by_month("ts")),
+        lambda: _screened_bars(spark, data_dir, output_dir, rules, strict),
+    )
+    change = upsert_bars(bars, landed)
     return bars.read().select(*BAR_KEY, *VALUES, change)
 
 
@@ -90,14 +94,16 @@ def incremental_repair_refresh(
     buckets are opened. Returns the repaired candles, with `refreshed` true for those pairs.
     """
     output_dir = output_folder(spark, output_dir)
-    [pages] = screened_pages(spark, data_dir, ["candle"], output_dir, strict)
     by_pair = by_hash("key_name", buckets)
-    bars = bar_table(spark, data_dir, f"{output_dir}/pair_bars", rules, by_pair, by_year("ts"))
+    bars, landed = side_by_side(
+        spark,
+        lambda: bar_table(spark, data_dir, f"{output_dir}/pair_bars", rules, by_pair, by_year("ts")),
+        lambda: _screened_bars(spark, data_dir, output_dir, rules, strict),
+    )
     repaired = Table(spark, f"{output_dir}/repaired", by_pair)
     if not repaired.exists():
         repaired.overwrite(reconcile(bars.read(), rules))
 
-    landed = materialize(landed_bars(pages, rules))
     upsert_bars(bars, landed)
     # All pairs in the pages count, not just the changed ones: a stopped run may have merged their bars.
     touched = materialize(landed.select("key_name").distinct())
@@ -130,6 +136,11 @@ def merge_trade_pages(
     return _merge_report(offered, unseen, trades.read())
 
 
+def _screened_bars(spark: SparkSession, data_dir: str, output_dir: str, rules: Rules, strict: bool) -> DataFrame:
+    [pages] = screened_pages(spark, data_dir, ["candle"], output_dir, strict)
+    return materialize(landed_bars(pages, rules))
+
+
 def _merge_report(offered: DataFrame, inserted: DataFrame, after: DataFrame) -> DataFrame:
     feed = ["venue", "key_name"]
     totals = after.groupBy(*feed).agg(

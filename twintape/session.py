@@ -1,8 +1,11 @@
 """A Spark session with defaults that suit these jobs. Any other session works too."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -14,6 +17,10 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# For each setting that is changed just now: its original value, and then those of the open `with` blocks.
+_changed: dict[tuple[SparkSession, str], list[str | int]] = {}
+_changed_lock = Lock()
+
 
 def build_session(master: str | None = None, config: Mapping[str, object] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
@@ -23,10 +30,23 @@ def build_session(master: str | None = None, config: Mapping[str, object] | None
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
-    """Change a session setting for the length of a `with` block."""
-    original = spark.conf.get(key)
-    spark.conf.set(key, value)
+    """Change a session setting for the length of a `with` block. Blocks on several threads may end in any order."""
+    with _changed_lock:
+        values = _changed.setdefault((spark, key), [spark.conf.get(key)])
+        values.append(value)
     try:
+        spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(key, original)
+        with _changed_lock:
+            del values[values.index(value, 1)]
+            spark.conf.set(key, values[-1])
+            if len(values) == 1:
+                del _changed[spark, key]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once and return their results. An error is raised only after all have ended."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -2,15 +2,15 @@
 
 import uuid
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import Self
 
-from pyspark import SparkFiles, inheritable_thread_target
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twintape.session import setting
+from twintape.session import setting, side_by_side
 from twintape.storage.files import NewFolder
 
 # Once rows are stored, nothing needs the shuffles that made them. Spark would keep those until a garbage collection.
@@ -91,10 +91,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """`materialize` independent tables side by side, so that none waits for the last tasks of another."""
-    spark = tables[0].sparkSession
-    with setting(spark, _DROP_FINISHED_SHUFFLES, "true"), ThreadPoolExecutor(len(tables)) as pool:
-        stored = [pool.submit(inheritable_thread_target(spark)(materialize), rows) for rows in tables]
-        return [table.result() for table in stored]
+    return side_by_side(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
 
 
 @contextmanager
