@@ -27,19 +27,30 @@ UNDETERMINED = "und"
 _BLOCK_BYTES = 1024
 # No UTF-8 text has this byte, so it can fill up a text's last block.
 _FILLER = 0xFF
-_MAX_MODEL_BYTES = 1 << 30
+# An automaton takes some 300 bytes for each byte of its sample, so this many need about 1 GB in a worker.
+_MAX_SAMPLE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language in order of name: the name, its sample's length, and its automaton's columns and moves."""
+    """The `samples` of each language, in order of name.
 
-    automata: Broadcast
+    Their automata are hundreds of times larger, so each Python worker builds its own, and keeps them from task to
+    task in its copy of the broadcast.
+    """
+
+    shared: Broadcast
 
     def guess(self, text: Column | str = "text") -> Column:
         """A struct of `lang_pred` and `score` for each text; see `identify_language`."""
-        automata = self.automata
-        return map_texts(lambda texts: _guess(texts, automata.value), "lang_pred string, score double", text)
+        return map_texts(lambda texts: _guess(texts, self._automata()), "lang_pred string, score double", text)
+
+    def _automata(self) -> list[tuple]:
+        worker = self.shared.value
+        if "automata" not in worker:
+            samples = ((name, np.frombuffer(sample, np.uint8)) for name, sample in worker["samples"])
+            worker["automata"] = [(name, len(sample), *_parser(sample)) for name, sample in samples]
+        return worker["automata"]
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -62,14 +73,12 @@ def fit_languages(docs: DataFrame, *, documents: int = 500, sample_bytes: int =
     """Learn each non-null value of `lang` from its texts that have a letter.
 
     A language's sample has at most `sample_bytes`, in equal parts from up to `documents` texts drawn by hash.
-    Its automaton takes some 300 bytes for each of them; a model of over 1 GB is refused.
+    Samples of over 4 MB in all are refused, because every worker has to hold their automata.
     """
 
     def build(texts: pa.Table) -> pa.Table:
         sample = _sample(texts.sort_by("digest")["text"].combine_chunks().unique(), sample_bytes)
-        columns, moves = _parser(sample)
-        row = {"length": len(sample), "columns": columns.tobytes(), "moves": moves.tobytes()}
-        return pa.Table.from_pylist([{"lang": texts["lang"][0].as_py(), **row}])
+        return pa.table({"lang": texts["lang"][:1], "sample": [sample.tobytes()]})
 
     labelled = docs.select("lang", whole_text().alias("text")).withColumn("digest", F.xxhash64("lang", "text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -77,15 +86,11 @@ def fit_languages(docs: DataFrame, *, documents: int = 500, sample_bytes: int =
         digests = labelled.select("lang", "digest").distinct()
         drawn = scratch.store(top_rows(digests, ["lang"], [F.col("digest")], documents, "place").select("digest"))
         texts = labelled.join(broadcast_if_few(drawn), "digest", "left_semi").distinct()
-        schema = "lang string, length bigint, columns binary, moves binary"
-        built = scratch.store(texts.groupBy("lang").applyInArrow(build, schema))
-        if (built.agg(F.sum(F.octet_length("moves"))).first()[0] or 0) > _MAX_MODEL_BYTES:
-            raise ValueError("the automata of so many languages are too large to broadcast; lower sample_bytes")
-        automata = [
-            (row.lang, row.length, np.frombuffer(row.columns, np.uint8), np.frombuffer(row.moves, np.int32))
-            for row in sorted(built.collect())
-        ]
-    return LanguageModel(docs.sparkSession.sparkContext.broadcast(automata))
+        built = scratch.store(texts.groupBy("lang").applyInArrow(build, "lang string, sample binary"))
+        if (built.agg(F.sum(F.octet_length("sample"))).first()[0] or 0) > _MAX_SAMPLE_BYTES:
+            raise ValueError("the automata of so many languages would be too large; lower sample_bytes")
+        samples = sorted((lang, bytes(sample)) for lang, sample in built.collect())
+    return LanguageModel(docs.sparkSession.sparkContext.broadcast({"samples": samples}))
 
 
 def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
