@@ -29,7 +29,7 @@ from twintape.llm.arrays import (
     sorted_sets,
     to_binary,
 )
-from twintape.llm.text import bare_words, map_texts, text_slices, whole_text
+from twintape.llm.text import bare_words, map_texts, slice_bounds, text_slices, whole_text
 from twintape.storage.scratch import staged
 
 _log = logging.getLogger(__name__)
@@ -38,6 +38,9 @@ _BUCKET_BITS = 22
 _NGRAM_CHARS = (3, 4, 5)
 # A text has about three subwords to a byte, so training cuts its slices smaller than scoring does.
 _TRAINING_SLICE_BYTES = 512 << 10
+_SHARES_PER_BLOCK = 1 << 16
+# A softmax over two labels depends only on the toxic logit less the clean one.
+_CONTRAST = np.array([-1.0, 1.0])
 
 
 @dataclass(frozen=True)
@@ -75,13 +78,13 @@ class ToxicityModel:
     def probability(self, text: Column | str = "text") -> Column:
         """How likely each text is to be toxic. A text without words gets the probability of the bias alone."""
         # Both layers are linear, so each embedding can be projected once, before the averaging.
-        margins = self.embeddings @ (self.weights[:, 1] - self.weights[:, 0])
-        buckets, bias = self.buckets, self.bias[1] - self.bias[0]
+        margins = self.embeddings @ (self.weights @ _CONTRAST)
+        buckets, bias = self.buckets, self.bias @ _CONTRAST
 
         def score(texts: pa.Array) -> pa.Array:
             bags = _bags(texts).restricted_to(buckets)
             totals = row_sums(row_sums(margins[bags.subwords], bags.word_offsets)[bags.words], bags.text_offsets)
-            return pa.array(np.exp(-np.logaddexp(0, -bias - totals / np.maximum(bags.sizes, 1))))
+            return pa.array(_chance_of_toxic(bias + totals / np.maximum(bags.sizes, 1)))
 
         return map_texts(score, "double", text)
 
@@ -133,6 +136,10 @@ class _Bags(NamedTuple):
         return self.subwords[ranges(self.word_offsets[self.words], counts)], offsets_of(counts)[self.text_offsets]
 
 
+def _chance_of_toxic(margins: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -margins))
+
+
 def _bags(texts: pa.Array) -> _Bags:
     words = bare_words(texts)
     hashes = words.hashes()
@@ -218,11 +225,9 @@ def _bag_shares(examples: DataFrame, buckets: np.ndarray) -> pa.Table:
 def _train(buckets: np.ndarray, bags: pa.Table, training: Training) -> ToxicityModel:
     """Minimise the softmax loss over embeddings, weights and bias together."""
     places, offsets = from_binary(bags["places"], np.int32)
-    shares = from_binary(bags["shares"], np.float32)[0].astype(np.float64)
+    shares = from_binary(bags["shares"], np.float32)[0]
     # Shares are tiny. Training on multiples of the typical one keeps all parameters near 1.
-    unit = np.median(shares) if len(shares) else 1.0
-    shares /= unit
-    owners = row_numbers(offsets)
+    unit = float(np.median(shares)) if len(shares) else 1.0
     targets = np.eye(2)[bags["toxic"].to_numpy()]
     # One more example without words, which leans to clean, decides where the labels say nothing.
     targets, offsets = np.vstack([targets, [0.75, 0.25]]), np.append(offsets, offsets[-1])
@@ -234,14 +239,19 @@ def _train(buckets: np.ndarray, bags: pa.Table, training: Training) -> ToxicityM
     moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
     for step in range(1, training.steps + 1):
         # The mean embedding times the weights, multiplied in the order that needs no row for each subword.
-        logits = np.column_stack([row_sums(shares * column[places], offsets) for column in (embeddings @ weights).T])
-        logits += bias
-        errors = np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)) - targets
-        blame = np.column_stack([np.bincount(places, shares * error[owners], len(buckets)) for error in errors.T])
+        margins = embeddings @ (weights @ _CONTRAST) / unit
+        error, blame = 0.0, np.zeros(len(buckets))
+        for first, last in slice_bounds(np.diff(offsets), _SHARES_PER_BLOCK):
+            block, bounds = slice(offsets[first], offsets[last]), offsets[first : last + 1] - offsets[first]
+            logits = row_sums(shares[block] * margins.take(places[block]), bounds) + bias @ _CONTRAST
+            errors = _chance_of_toxic(logits) - targets[first:last, 1]
+            blame += np.bincount(places[block], shares[block] * np.repeat(errors, np.diff(bounds)), len(buckets))
+            error += errors.sum()
+        blame = np.outer(blame / unit, _CONTRAST)
         gradients = (
             blame @ weights.T + training.decay * embeddings,
             embeddings.T @ blame + training.decay * weights,
-            errors.sum(axis=0),
+            error * _CONTRAST,
         )
         rate = training.learning_rate * (1 - (step - 1) / training.steps)
         for values, gradient, (mean, square) in zip(parameters, gradients, moments, strict=True):
