@@ -29,6 +29,8 @@ from twintape.llm.tokens import CachingEncoder
 _SEQUENCES = """sequence_id bigint, step bigint, tier bigint, ids binary,
     pieces array<struct<doc_id bigint, start bigint, length bigint, doc_tokens bigint, offset bigint>>"""
 _ID_BYTES = 4
+# A worker holds a whole group, the tokenizer and its cache, so the working arrays have to be small.
+_SLICE_BYTES = 512 << 10
 
 
 @dataclass(frozen=True)
@@ -82,8 +84,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
 
     def pack_group(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        # Arrow would otherwise keep what earlier groups and jobs have freed.
+        pa.default_memory_pool().release_unused()
         documents = []
-        for batch in text_slices(rows.to_batches()):
+        for batch in text_slices(rows.to_batches(), _SLICE_BYTES):
             ids, offsets = encoder.encode(batch["text"])
             ended = np.insert(ids, offsets[1:], packing.end_id)
             documents += np.split(ended, offsets[1:-1] + np.arange(1, len(batch)))

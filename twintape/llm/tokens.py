@@ -33,8 +33,8 @@ from twintape.llm.text import SPACE, map_texts, text_slices, whole_text
 
 BYTE_BPE = "byte_bpe_50k.json"
 
-# A worker keeps two generations of this many encoded pre-tokens, about 30 MB each.
-_CACHE_ENTRIES = 250_000
+# A worker keeps two generations of this many encoded pre-tokens, about 20 MB each.
+_CACHE_ENTRIES = 150_000
 _SAMPLING_TASKS = 8
 
 _LETTER, _DIGIT, _OTHER, _BLANK = range(4)
