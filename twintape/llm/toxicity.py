@@ -172,8 +172,9 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
         shuffled.where(F.col("toxic") == label).orderBy(order).limit(training.documents_per_label) for label in (0, 1)
     )
     drawn = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(clean.union(toxic)), "doc_id")
-    spread = drawn.repartition(docs.sparkSession.sparkContext.defaultParallelism, "text")
-    return spread.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    # One id may have any number of rows, so each task merges its copies before the texts are dealt out.
+    merged = drawn.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    return merged.repartition(docs.sparkSession.sparkContext.defaultParallelism, "text")
 
 
 def _telling_buckets(examples: DataFrame, training: Training) -> np.ndarray:
