@@ -6,8 +6,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from twintape.llm import queries
-from twintape.llm.language import _count_phrases, _parser, fit_languages, identify_language, keep_identified
+from twintape.llm.language import (
+    _count_phrases,
+    _lowest_digests,
+    _parser,
+    fit_languages,
+    identify_language,
+    keep_identified,
+)
 from twintape.llm.tables import read_documents
+from twintape.storage.scratch import Scratch
 
 from tests.llm.corpus import DOCUMENTS, documents, odd_rows, with_clashes
 from tests.support import frame, rows_of
@@ -35,6 +43,18 @@ def test_the_automaton_finds_the_same_phrases_as_a_substring_search(sample, text
     assert _count_phrases(block, *_parser(np.frombuffer(sample.encode(), np.uint8))).tolist() == [phrases]
 
 
+def test_the_drawn_digests_are_exactly_the_lowest_of_each_language():
+    digests = {
+        "busy": np.random.default_rng(1).integers(-(2**63), 2**63, 3000).tolist(),
+        "rare": [-(2**63), -1, 0, 2**63 - 1],
+        "bunched": list(range(100, 160)),
+    }
+    rows = [(lang, digest) for lang, own in digests.items() for digest in own * 2]
+    with Scratch() as scratch:
+        drawn = rows_of(_lowest_digests(frame(rows, "lang string, digest bigint"), 25, scratch))
+    assert sorted(drawn) == sorted((digest,) for own in digests.values() for digest in sorted(own)[:25])
+
+
 def test_held_out_languages_are_recognised(spark, small):
     guessed = queries.language_guesses(spark, small).join(read_documents(spark, small), "doc_id").toPandas()
     tested = guessed[guessed.held_out]

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twintape.llm.arrays import offsets_of, ranges, row_sums
@@ -83,8 +83,7 @@ def fit_languages(docs: DataFrame, *, documents: int = 500, sample_bytes: int =
     labelled = docs.select("lang", whole_text().alias("text")).withColumn("digest", F.xxhash64("lang", "text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     with Scratch() as scratch:
-        digests = labelled.select("lang", "digest").distinct()
-        drawn = scratch.store(top_rows(digests, ["lang"], [F.col("digest")], documents, "place").select("digest"))
+        drawn = _lowest_digests(labelled, documents, scratch)
         texts = labelled.join(broadcast_if_few(drawn), "digest", "left_semi").distinct()
         built = scratch.store(texts.groupBy("lang").applyInArrow(build, "lang string, sample binary"))
         if (built.agg(F.sum(F.octet_length("sample"))).first()[0] or 0) > _MAX_SAMPLE_BYTES:
@@ -93,6 +92,21 @@ def fit_languages(docs: DataFrame, *, documents: int = 500, sample_bytes: int =
     return LanguageModel(docs.sparkSession.sparkContext.broadcast({"samples": samples}))
 
 
+def _lowest_digests(labelled: DataFrame, count: int, scratch: Scratch) -> DataFrame:
+    """The `count` lowest different digests of each language.
+
+    Digests are counted by the bit length of their distance from the lowest possible one. Each length has about
+    as many as all shorter ones together, so a language of any size has only some `2 * count` left to be ranked.
+    """
+    bits = F.length(F.bin(F.col("digest").bitwiseXOR(-1 << 63)))
+    digests = scratch.store(labelled.select("lang", "digest").distinct().withColumn("bits", bits))
+    shorter = F.sum("count").over(Window.partitionBy("lang").orderBy("bits")) - F.col("count")
+    lengths = digests.groupBy("lang", "bits").count().withColumn("shorter", shorter)
+    needed = scratch.store(lengths.where(F.col("shorter") < count).select("lang", "bits"))
+    low = digests.join(broadcast_if_few(needed), ["lang", "bits"], "left_semi")
+    return scratch.store(top_rows(low, ["lang"], [F.col("digest")], count, "place").select("digest"))
+
+
 def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of each text's words, each followed by one space, as a ragged array."""
     words = bare_words(texts)
