@@ -6,7 +6,7 @@ import pytest
 
 from twintape.llm import queries
 from twintape.llm.tables import read_labels
-from twintape.llm.toxicity import Training, _bags, drop_toxic, fit_toxicity, score_toxicity
+from twintape.llm.toxicity import Training, _bags, _examples, drop_toxic, fit_toxicity, score_toxicity
 
 from tests.llm.corpus import DOCUMENTS, documents, odd_rows, prose, with_clashes
 from tests.support import frame, rows_of
@@ -71,6 +71,11 @@ def test_the_sample_is_bounded_for_each_label(examples):
     assert score_toxicity(documents([""]), even).first().score == pytest.approx(20.25 / 41, abs=0.01)
 
 
+def test_an_id_with_many_texts_is_one_example():
+    docs = frame([*((1, f"version {n:03}", None, None) for n in range(500)), (2, None, None, None)], DOCUMENTS)
+    assert rows_of(_examples(docs, frame([(1, 1), (2, 0)], LABELS), Training())) == [("", 0), ("version 499", 1)]
+
+
 def test_odd_rows_all_get_a_score(model):
     scored = score_toxicity(with_clashes(frame(odd_rows(), DOCUMENTS), "score", "predicted"), model).collect()
     assert len(scored) == len(odd_rows())

@@ -103,8 +103,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the documents that `labels` (`doc_id`, `toxic`) marks with 0 or 1.
 
-    Other labels and null ids are ignored. Equal texts count once, as toxic if any label says so. If no subword
-    tells the labels apart, a warning is logged and every text gets the smoothed share of toxic examples.
+    Other labels and null ids are ignored. An id with several texts is learned from the last in binary order. Equal
+    texts count once, as toxic if any label says so. If no subword tells the labels apart, a warning is logged and
+    every text gets the smoothed share of toxic examples.
     """
     with staged(_examples(docs, labels, training)) as examples:
         buckets = _telling_buckets(examples, training)
@@ -172,8 +173,9 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
         shuffled.where(F.col("toxic") == label).orderBy(order).limit(training.documents_per_label) for label in (0, 1)
     )
     drawn = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(clean.union(toxic)), "doc_id")
-    # One id may have any number of rows, so each task merges its copies before the texts are dealt out.
-    merged = drawn.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    # An id may have any number of rows and a text any number of ids, so both are merged within each task first.
+    one_per_id = drawn.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    merged = one_per_id.groupBy("text").agg(F.max("toxic").alias("toxic"))
     return merged.repartition(docs.sparkSession.sparkContext.defaultParallelism, "text")
 
 
