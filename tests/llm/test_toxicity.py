@@ -6,7 +6,7 @@ import pytest
 
 from twintape.llm import queries
 from twintape.llm.tables import read_labels
-from twintape.llm.toxicity import Training, _bags, _examples, drop_toxic, fit_toxicity, score_toxicity
+from twintape.llm.toxicity import Training, _bags, _examples, _telling_buckets, drop_toxic, fit_toxicity, score_toxicity
 
 from tests.llm.corpus import DOCUMENTS, documents, odd_rows, prose, with_clashes
 from tests.support import frame, rows_of
@@ -76,6 +76,15 @@ def test_an_id_with_many_texts_is_one_example():
     assert rows_of(_examples(docs, frame([(1, 1), (2, 0)], LABELS), Training())) == [("", 0), ("version 499", 1)]
 
 
+def test_a_common_word_that_barely_leans_to_a_label_gets_no_embedding():
+    clean = [("the" if n % 100 < 45 else "", 0) for n in range(2000)]
+    toxic = [("the numbskull" if n % 100 < 55 else "numbskull", 1) for n in range(2000)]
+    texts = frame(clean + toxic, "text string, toxic int")
+    insult, common = (set(_bags(pa.array([word])).subwords) for word in ("numbskull", "the"))
+    assert set(_telling_buckets(texts, Training(min_evidence_per_text=0))) == insult | common
+    assert set(_telling_buckets(texts, Training())) == insult
+
+
 def test_odd_rows_all_get_a_score(model):
     scored = score_toxicity(with_clashes(frame(odd_rows(), DOCUMENTS), "score", "predicted"), model).collect()
     assert len(scored) == len(odd_rows())

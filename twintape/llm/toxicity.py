@@ -51,6 +51,8 @@ class Training:
         documents_per_label: most labelled documents of each label to learn from, drawn by hash.
         subwords: most buckets that get an embedding. With the documents, this bounds what is collected.
         min_evidence: G statistic of a bucket against the label that it needs for an embedding.
+        min_evidence_per_text: it also needs this much for each text that has it. In a large sample even the
+            commonest subwords lean a little to one label, and would swamp the few that matter.
         dimensions: length of an embedding.
         steps, learning_rate: of the Adam optimiser, which sees all documents in each step.
         decay: weight of the squared parameters, relative to one document's loss.
@@ -59,6 +61,7 @@ class Training:
     documents_per_label: int = 10_000
     subwords: int = 2048
     min_evidence: float = 10.0
+    min_evidence_per_text: float = 0.1
     dimensions: int = 8
     steps: int = 300
     learning_rate: float = 0.05
@@ -200,8 +203,10 @@ def _telling_buckets(examples: DataFrame, training: Training) -> np.ndarray:
     clean, toxic = F.sum("clean"), F.sum("toxic")
     split = log_likelihood(clean, toxic) + log_likelihood(all_clean - clean, all_toxic - toxic)
     counts = examples.mapInArrow(count_texts, "bucket bigint, clean int, toxic int")
-    ranked = counts.groupBy("bucket").agg((2 * (split - log_likelihood(all_clean, all_toxic))).alias("evidence"))
-    best = ranked.where(F.col("evidence") >= training.min_evidence).orderBy(F.desc("evidence"), "bucket")
+    evidence = 2 * (split - log_likelihood(all_clean, all_toxic))
+    needed = F.greatest(F.lit(training.min_evidence), training.min_evidence_per_text * (clean + toxic))
+    ranked = counts.groupBy("bucket").agg(evidence.alias("evidence"), needed.alias("needed"))
+    best = ranked.where("evidence >= needed").orderBy(F.desc("evidence"), "bucket")
     return best.limit(training.subwords).toArrow()["bucket"].to_numpy()
 
 
