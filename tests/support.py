@@ -3,7 +3,7 @@
 import json
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -143,3 +143,17 @@ def executed_scans(spark: SparkSession) -> Iterator[list[list[str]]]:
     for execution in map(history.execution, range(before + 1, after + 1)):
         plan = execution.get().physicalPlanDescription().partition("Initial Plan")[0] if execution.isDefined() else ""
         scans += [folders.split(", ") for folders in re.findall(r"Location: \w+\(\d+ paths\)\[(.*?)\]", plan)]
+
+
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How much `work` shuffles when no table is small enough for Spark to broadcast it unasked."""
+    context = spark._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        work()
+    return so_far() - before

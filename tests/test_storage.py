@@ -10,7 +10,7 @@ from twintape.storage.editions import Editions
 from twintape.storage.scratch import Scratch, materialize, shared_folder
 from twintape.storage.table import Table, by_day, by_hash
 
-from tests.support import Stop, day, frame, rows_of
+from tests.support import Stop, day, frame, rows_of, shuffled_bytes
 
 
 def entries(*rows):
@@ -66,6 +66,29 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(table):
     assert before.count() == 4
 
 
+def test_replacing_a_row_does_not_shuffle_the_rest_of_its_partition(spark, table):
+    table.append(entries(*((f"k{number}", 1, number) for number in range(20_000))))
+    revised = entries(("a", 1, 2))
+    assert 0 < shuffled_bytes(spark, lambda: table.replace(revised.select("key"), revised)) < 5_000
+    assert contents(table)[:2] == [("a", 1, 2), ("b", 1, 1)] and table.read().count() == 20_004
+
+
+def test_many_rewrites_do_not_scatter_a_partition_over_ever_more_files(table, monkeypatch):
+    monkeypatch.setattr("twintape.storage.table._MAX_ADDITIONS", 2)
+    for key in "efg":
+        added = entries((key, 1, 1))
+        table.replace(added.select("key", "day"), added)
+    assert [key for key, *_ in contents(table)] == list("abcdefg")
+    assert len(table.read().inputFiles()) == 3
+
+
+def test_a_merge_with_too_many_keys_to_broadcast_gives_the_same_rows(table, monkeypatch):
+    monkeypatch.setattr("twintape.storage.scratch._MAX_BROADCAST_KEYS", 1)
+    table.merge(entries(("a", 1, 0), ("c", 4, 2), ("e", 1, 1)), ["key"], highest_version)
+    assert contents(table) == [("a", 1, 1), ("b", 1, 1), ("c", 4, 2), ("d", 3, 1), ("e", 1, 1)]
+    assert len(table.read().inputFiles()) == 3
+
+
 def test_inserting_skips_known_keys_in_any_partition(table):
     for _ in range(2):
         table.insert_new(entries(("a", 9, 9), ("e", 1, 1)), ["key"])

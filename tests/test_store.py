@@ -6,7 +6,7 @@ from twintape import plans
 from twintape.settings import Rules
 from twintape.storage.table import Table
 
-from tests.support import Stop, assert_same_rows, at, day, epoch_ms, expected, iso, land, page, rows_of
+from tests.support import Stop, assert_same_rows, at, day, epoch_ms, expected, iso, land, page, rows_of, shuffled_bytes
 
 
 def test_a_stopped_candle_merge_leaves_the_table_readable(spark, tiny, out, stop_before):
@@ -60,3 +60,18 @@ def test_refreshes_build_on_each_other_and_leave_other_pairs_files_alone(spark,
     grown = refresh(str(tmp_path / "only_new_pages"), 3)
     assert rows_of(grown, "key_name", "day", "refreshed") == [("AX", day(n), True) for n in (1, 2, 3)] + untouched
     assert any("repaired/v000001" in file for file in grown.inputFiles())
+
+
+def test_a_refresh_shuffles_a_pair_that_it_cannot_repair_no_more_than_a_merge_does(spark, landing, out):
+    held = [("A", 1), *(("ALONE", number) for number in range(1, 8_000))]
+    land(landing, "anchor_bars", [(1, "A/X", 0, epoch_ms(at(1, 16)), *[1.0] * 5)])
+    land(landing, "target_bars", [(n, f"{base}-X", 0, iso(at(1, 15 + n)), *[str(n**0.5)] * 5) for base, n in held])
+    revision = [[iso(at(1, 16)), *["2"] * 5]]
+    land(landing, "candle_pages", [page(1, "target", "A-X", 0, revision), page(2, "target", "ALONE-X", 0, revision)])
+
+    def refresh():
+        repaired = plans.incremental_repair_refresh(spark, landing, out, rules=Rules(min_history=0, trim=0))
+        assert rows_of(repaired, "key_name", "day", "close_target", "refreshed") == [("AX", day(1), 2.0, True)]
+
+    merging = shuffled_bytes(spark, lambda: plans.merge_candle_pages(spark, landing))
+    assert shuffled_bytes(spark, refresh) < 1.2 * merging

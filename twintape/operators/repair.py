@@ -34,6 +34,13 @@ def reconcile(bars: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return repair(align(session_candles(anchor, rules), target), rules)
 
 
+def repairable_pairs(bars: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The pairs for which `reconcile` can give rows: it needs an anchor bar, and a target bar for each shared day."""
+    anchor_bars, target_bars = (F.count_if(on_venue(venue)) for venue in VENUES)
+    enough = (anchor_bars > 0) & (target_bars > rules.min_history)
+    return bars.groupBy("key_name").agg(enough.alias("enough")).where("enough").select("key_name")
+
+
 def audit(aligned: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each target price before and after repair, with the anchor's price, the score and the outcome."""
     fields = per_field(

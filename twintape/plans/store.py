@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from twintape.operators.align import align
 from twintape.operators.filling import fill_gaps
 from twintape.operators.pairs import unambiguous_pairs
-from twintape.operators.repair import reconcile, repair
+from twintape.operators.repair import reconcile, repair, repairable_pairs
 from twintape.operators.resample import dated
 from twintape.plans.inputs import daily_candles, paged_daily_candles, pages_of
 from twintape.plans.stored_bars import bar_table, landed_bars, upsert_bars
@@ -15,7 +15,7 @@ from twintape.settings import BAR_KEY, DEFAULT_RULES, PAIR_BUCKETS, TRADE_BLOCK_
 from twintape.sources.catalogues import current_symbols
 from twintape.sources.quarantine import screened_pages
 from twintape.sources.trades import paged_trades, read_trades
-from twintape.storage.scratch import materialize, output_folder
+from twintape.storage.scratch import broadcast_if_few, materialize, output_folder
 from twintape.storage.table import Table, by_block, by_hash, by_month, by_year
 
 
@@ -102,13 +102,13 @@ def incremental_repair_refresh(
     )
     repaired = Table(spark, f"{output_dir}/repaired", by_pair)
     if not repaired.exists():
-        repaired.overwrite(reconcile(bars.read(), rules))
+        repaired.overwrite(_reconcile_stored(bars.read(), rules))
 
     upsert_bars(bars, landed)
     # All pairs in the pages count, not just the changed ones: a stopped run may have merged their bars.
     touched = materialize(landed.select("key_name").distinct())
-    repaired.refresh(bars, touched, lambda pair_bars: reconcile(pair_bars, rules))
-    marks = touched.withColumn("refreshed", F.lit(True))
+    repaired.refresh(bars, touched, lambda pair_bars: _reconcile_stored(pair_bars, rules))
+    marks = broadcast_if_few(touched.withColumn("refreshed", F.lit(True)))
     return repaired.read().join(marks, "key_name", "left").fillna({"refreshed": False})
 
 
@@ -141,6 +141,12 @@ def _screened_bars(spark: SparkSession, data_dir: str, output_dir: str, rules: R
     return materialize(landed_bars(pages, rules))
 
 
+def _reconcile_stored(bars: DataFrame, rules: Rules) -> DataFrame:
+    """Stored bars are cheap to count, which spares shuffling the pairs that `reconcile` would drop at its end."""
+    pairs = broadcast_if_few(materialize(repairable_pairs(bars, rules)))
+    return reconcile(bars.join(pairs, bars["key_name"].eqNullSafe(pairs["key_name"]), "left_semi"), rules)
+
+
 def _merge_report(offered: DataFrame, inserted: DataFrame, after: DataFrame) -> DataFrame:
     feed = ["venue", "key_name"]
     totals = after.groupBy(*feed).agg(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from twintape.operators.reshape import stack_venues
 from twintape.settings import BAR_KEY, VALUES, VENUES, Rules
 from twintape.sources.bars import paged_bars, read_bars
-from twintape.storage.scratch import staged
+from twintape.storage.scratch import Scratch, are_few
 from twintape.storage.table import Partitioning, Table
 
 
@@ -30,9 +30,22 @@ def upsert_bars(bars: Table, landed: DataFrame) -> Column:
     Returns a column of the table that tells what this merge did to each bar: 'inserted', 'updated' or 'kept'.
     """
     merge_no = bars.version()
-    stored = bars.read(like=landed).select(*BAR_KEY, F.struct(*VALUES).alias("stored"))
-    differing = landed.join(stored, list(BAR_KEY), "left").where(~F.struct(*VALUES).eqNullSafe(F.col("stored")))
-    change = F.when(F.isnull("stored"), "inserted").otherwise("updated")
-    with staged(differing.withColumns({"change": change, "merge_no": F.lit(merge_no)}).drop("stored")) as changed:
+    with Scratch() as scratch:
+        stored = _within_reach(bars.read(like=landed), landed, scratch)
+        changed = scratch.store(_changes(landed, stored).withColumn("merge_no", F.lit(merge_no)))
         bars.replace(changed.select(*BAR_KEY), changed)
     return F.when(F.col("merge_no") == merge_no, F.col("change")).otherwise("kept").alias("change")
+
+
+def _within_reach(stored: DataFrame, landed: DataFrame, scratch: Scratch) -> DataFrame:
+    """Leave out the stored bars outside the time that their pair's landed bars span, if that takes no shuffle."""
+    feed = ["venue", "key_name"]
+    spans = scratch.store(landed.groupBy(*feed).agg(F.min("ts").alias("since"), F.max("ts").alias("until")))
+    return stored.join(F.broadcast(spans), feed).where("ts BETWEEN since AND until") if are_few(spans) else stored
+
+
+def _changes(landed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The landed bars that are new or differ from the stored ones, with their `change`."""
+    stored = stored.select(*BAR_KEY, F.struct(*VALUES).alias("stored"))
+    differing = landed.join(stored, list(BAR_KEY), "left").where(~F.struct(*VALUES).eqNullSafe(F.col("stored")))
+    return differing.withColumn("change", F.when(F.isnull("stored"), "inserted").otherwise("updated")).drop("stored")

@@ -6,6 +6,7 @@ than it touches, and a stop at any moment leaves the table as it was.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
@@ -16,13 +17,17 @@ from pyspark.sql.types import StructType
 from twintape.session import setting
 from twintape.storage.editions import Editions
 from twintape.storage.files import FileSystem
-from twintape.storage.scratch import staged
+from twintape.storage.scratch import are_few, broadcast_if_few, staged
 
 Transform = Callable[[DataFrame], DataFrame]
 
 _CONTENTS_FILE = "contents.json"
 _PART = "part"
 _LABEL_SEPARATOR = "~"
+# Each addition to a partition brings files of its own. After this many, the next rewrite gathers them.
+_MAX_ADDITIONS = 8
+# A task sorts the rows that it carries over. So much Parquet still fits into its memory when unpacked.
+_CARRIED_PER_TASK = "32m"
 
 
 class Partitioning(NamedTuple):
@@ -150,6 +155,10 @@ class Table:
         """A [partition, edition] entry for each folder of current rows."""
         return self._contents()["pieces"] if self.exists() else []
 
+    def _additions(self) -> Counter[str]:
+        """How often each partition has been added to since it was last written in one go."""
+        return Counter(self._contents().get("additions") if self.exists() else None)
+
     def _read(self, partitions: Collection[str] | None) -> DataFrame:
         contents = self._contents()
         schema = StructType.fromJson(contents["schema"])
@@ -173,31 +182,54 @@ class Table:
         return {partition for partition, labels in stored.items() if tuple(labels[n] for n in decided) in wanted}
 
     def _matching(self, keys: DataFrame) -> DataFrame:
-        return self.read(like=keys).join(keys, keys.columns, "left_semi")
+        return self.read(like=keys).join(broadcast_if_few(keys), keys.columns, "left_semi")
 
     def _rewrite(self, keys: DataFrame, change: Transform) -> None:
-        """Swap the stored rows that match `keys` for what `change` makes of them."""
+        """Swap the stored rows that match `keys` for what `change` makes of them.
+
+        If the keys can be broadcast, the other rows of their partitions go from file to file without a shuffle.
+        """
         decides_all = all(level.column in keys.columns for level in self._layout)
         partitions = self._partitions_like(keys if decides_all else self._matching(keys))
-        if partitions or not keys.isEmpty():
-            stored = self._read(partitions)
-            others, matching = (stored.join(keys, keys.columns, how) for how in ("left_anti", "left_semi"))
-            untouched = [piece for piece in self._pieces() if piece[0] not in partitions]
-            self._publish(others.unionByName(change(matching)).select(*stored.columns), untouched)
-
-    def _publish(self, rows: DataFrame, kept_pieces: list[list[str]]) -> None:
+        if not partitions and keys.isEmpty():
+            return
+        stored, few = self._read(partitions), are_few(keys)
+        sought = F.broadcast(keys) if few else keys
+        others = stored.join(sought, keys.columns, "left_anti").select(*stored.columns)
+        changed = change(stored.join(sought, keys.columns, "left_semi"))
+        untouched = [piece for piece in self._pieces() if piece[0] not in partitions]
+        additions = self._additions()
+        if few and all(additions[partition] < _MAX_ADDITIONS for partition in partitions):
+            with setting(stored.sparkSession, "spark.sql.files.maxPartitionBytes", _CARRIED_PER_TASK):
+                self._publish(changed, untouched, carried=others)
+        else:
+            self._publish(others.unionByName(changed), untouched)
+
+    def _publish(self, rows: DataFrame, kept_pieces: list[list[str]], carried: DataFrame | None = None) -> None:
+        """Publish `rows`, which are shuffled into their partitions, and `carried` rows, which come from theirs."""
         columns, labels = zip(*self._layout, strict=True)
-        labelled = rows.withColumn(_PART, F.concat_ws(_LABEL_SEPARATOR, *map(F.expr, labels)))
+        label = F.concat_ws(_LABEL_SEPARATOR, *map(F.expr, labels))
         # Rebalancing gives a small partition one file and splits a large one. Small files cost as much to open as
         # large ones, so all cores take part however few the bytes are.
-        laid_out = labelled.hint("rebalance", _PART).sortWithinPartitions(_PART, *columns)
-        all_cores = setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+        laid_out = rows.withColumn(_PART, label).hint("rebalance", _PART)
+        if carried is not None:
+            laid_out = carried.withColumn(_PART, label).unionByName(laid_out)
+        laid_out = laid_out.sortWithinPartitions(_PART, *columns)
+        all_cores = setting(laid_out.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
         with all_cores, self._editions.publish() as draft:
-            laid_out.write.partitionBy(_PART).parquet(f"{draft.path}/rows")
+            laid_out.write.partitionBy(_PART).parquet(f"{draft.path}/rows", compression="zstd")
             written = [
                 [name.removeprefix(f"{_PART}="), draft.name]
                 for name in self._files.names_in(f"{draft.path}/rows")
                 if name.startswith(f"{_PART}=")
             ]
-            contents = {"schema": rows.schema.jsonValue(), "layout": self._layout, "pieces": kept_pieces + written}
+            pieces, additions = kept_pieces + written, self._additions()
+            additions.update(partition for partition, _ in written)
+            ungathered = kept_pieces if carried is None else pieces
+            contents = {
+                "schema": laid_out.drop(_PART).schema.jsonValue(),
+                "layout": self._layout,
+                "pieces": pieces,
+                "additions": {partition: additions[partition] for partition, _ in ungathered},
+            }
             self._files.write_text(f"{draft.path}/{_CONTENTS_FILE}", json.dumps(contents))
