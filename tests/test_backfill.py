@@ -162,3 +162,16 @@ def test_a_requests_windows_can_end_at_its_first_short_page(spark, landing, stop
     land(landing, "candle_pages", [page(1, "target", "A-B", 0, [[iso(at(n, 16)), "1"] for n in (1, *range(595, 800))])])
     report = plans.window_backfill(spark, landing, stop_at_short_page=stop)
     assert rows_of(report, "windows", "empty_windows", "inserted") == [wanted]
+
+
+@pytest.mark.parametrize(("last_close", "updated"), [(1, 0), (2, 1)])
+def test_closing_a_gap_rewrites_only_the_months_with_a_revised_bar(spark, landing, out, last_close, updated):
+    held = [number for number in range(1, 41) if number != 2]
+    land(landing, "anchor_bars", [(n, "A/B", 0, epoch_ms(at(n, 16)), *[1.0] * 5) for n in held])
+    land(landing, "target_bars", [])
+    land(landing, "backfill_requests", [(1, "anchor", "A/B", at(40), at(41))])
+    bars = [[epoch_ms(at(2, 16)), 1, 1, 1, 1, 1], [epoch_ms(at(40, 16)), 1, 1, 1, last_close, 1]]
+    land(landing, "candle_pages", [page(1, "anchor", "A/B", 0, bars)])
+    assert rows_of(plans.window_backfill(spark, landing, out)) == [("anchor", "AB", 2, 0, 2, 1, updated, 40, 1)]
+    first_files = [file for file in stored(spark, out, "bars").inputFiles() if "/v000001/" in file]
+    assert sorted(Path(file).parent.name for file in first_files) == ["part=2023-01", "part=2023-02"][: 2 - updated]

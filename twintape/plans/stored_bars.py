@@ -25,7 +25,7 @@ def landed_bars(pages: DataFrame, rules: Rules) -> DataFrame:
 
 
 def upsert_bars(bars: Table, landed: DataFrame) -> Column:
-    """Merge stored `landed` bars into the table. A partition is rewritten only if one of its bars is new or differs.
+    """Merge stored `landed` bars into the table. New ones are appended; only a revised one rewrites its partition.
 
     Returns a column of the table that tells what this merge did to each bar: 'inserted', 'updated' or 'kept'.
     """
@@ -33,7 +33,11 @@ def upsert_bars(bars: Table, landed: DataFrame) -> Column:
     with Scratch() as scratch:
         stored = _within_reach(bars.read(like=landed), landed, scratch)
         changed = scratch.store(_changes(landed, stored).withColumn("merge_no", F.lit(merge_no)))
-        bars.replace(changed.select(*BAR_KEY), changed)
+        revised = changed.where("change = 'updated'").select(*BAR_KEY)
+        if not revised.isEmpty():
+            bars.replace(revised, changed)
+        elif not changed.isEmpty():
+            bars.append(changed)
     return F.when(F.col("merge_no") == merge_no, F.col("change")).otherwise("kept").alias("change")
 
 

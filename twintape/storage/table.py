@@ -125,7 +125,7 @@ class Table:
             self._rewrite(arrived.select(*on), lambda matching: resolve(matching.unionByName(arrived)))
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Swap the groups `keys` for their new `rows`, if any."""
+        """Swap the groups `keys` for `rows`, if any, which may bring new groups along."""
         self._rewrite(keys, lambda _: rows)
 
     def refresh(self, source: "Table", keys: DataFrame, derive: Transform) -> None:
