@@ -3,8 +3,9 @@
 import pytest
 
 from twintape import plans
+from twintape.plans.stored_bars import bar_table
 from twintape.settings import Rules
-from twintape.storage.table import Table
+from twintape.storage.table import Table, by_month
 
 from tests.support import Stop, assert_same_rows, at, day, epoch_ms, expected, iso, land, page, rows_of, shuffled_bytes
 
@@ -25,6 +26,24 @@ def test_a_stopped_candle_merge_leaves_the_table_readable(spark, tiny, out, stop
     assert_same_rows(Table(spark, f"{out}/bars").read(), stored)
 
 
+@pytest.mark.parametrize("can_broadcast", [True, False])
+def test_a_merge_shuffles_the_stored_history_only_if_its_keys_are_too_many_to_broadcast(
+    spark, landing, out, monkeypatch, can_broadcast
+):
+    land(landing, "anchor_bars", [(n, "A/X", 0, epoch_ms(at(1, minutes=n)), *[n**0.5] * 5) for n in range(20_000)])
+    land(landing, "target_bars", [])
+    bar_table(spark, landing, f"{out}/bars", Rules(), by_month("ts"))
+    polled = [[epoch_ms(at(1, minutes=n)), *[value] * 5] for n, value in ((1, 1), (1.5, 7), (4, None))]
+    land(landing, "candle_pages", [page(1, "anchor", "A/X", 0, polled)])
+    if not can_broadcast:
+        monkeypatch.setattr("twintape.storage.scratch._MAX_BROADCAST_KEYS", 0)
+
+    def merge():
+        assert_same_rows(plans.merge_candle_pages(spark, landing, out), expected("merge_candle_pages", landing))
+
+    assert (shuffled_bytes(spark, merge) < 20_000) == can_broadcast
+
+
 def test_a_stored_trade_stays_even_where_a_page_disagrees(spark, landing, out):
     land(landing, "anchor_trades", [(5, "AB", 1.0, 1.0, 1.0, epoch_ms(at(5)), True, True)] * 2)
     land(landing, "target_trades", [])
