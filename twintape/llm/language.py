@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from twintape.llm.arrays import offsets_of, ranges, row_sums
+from twintape.llm.arrays import offsets_of, row_sums
 from twintape.llm.text import SPACE, bare_words, map_texts, whole_text
 from twintape.operators.ranking import top_rows
 from twintape.storage.scratch import Scratch, broadcast_if_few
@@ -127,31 +127,29 @@ def _sample(texts: pa.Array, size: int) -> np.ndarray:
     return np.concatenate(parts)
 
 
-def _suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
-    """The transitions of each state. From state 0, exactly the substrings of `symbols` can be followed."""
-    edges: list[dict[int, int]] = [{}]
-    links, depths, last = [-1], [0], 0
-
-    def add_state(transitions: dict[int, int], link: int, depth: int) -> int:
-        edges.append(transitions)
-        links.append(link)
-        depths.append(depth)
-        return len(edges) - 1
-
+def _suffix_automaton(symbols: list[int], width: int) -> np.ndarray:
+    """Each state's target for each symbol, or 0. From state 0, exactly the substrings of `symbols` can be followed."""
+    # A symbol adds two states at most. Rows that are never written take no memory.
+    table = np.zeros((2 * len(symbols) + 1, width), np.int32)
+    edges, links, depths = map(memoryview, (table, *np.zeros((2, len(table)), np.int32)))
+    links[0], last, states = -1, 0, 1
     for symbol in symbols:
-        state, last = last, add_state({}, 0, depths[last] + 1)
-        while state >= 0 and symbol not in edges[state]:
-            edges[state][symbol] = last
+        state, last, states = last, states, states + 1
+        depths[last] = depths[state] + 1
+        while state >= 0 and not edges[state, symbol]:
+            edges[state, symbol] = last
             state = links[state]
         if state < 0:
             continue
-        target = links[last] = edges[state][symbol]
+        target = links[last] = edges[state, symbol]
         if depths[target] > depths[state] + 1:
-            links[target] = links[last] = clone = add_state(dict(edges[target]), links[target], depths[state] + 1)
-            while state >= 0 and edges[state][symbol] == target:
-                edges[state][symbol] = clone
+            clone, states = states, states + 1
+            table[clone], links[clone], depths[clone] = table[target], links[target], depths[state] + 1
+            links[target] = links[last] = clone
+            while state >= 0 and edges[state, symbol] == target:
+                edges[state, symbol] = clone
                 state = links[state]
-    return edges
+    return table[:states]
 
 
 def _parser(sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -166,14 +164,11 @@ def _parser(sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     columns[alphabet] = np.arange(len(alphabet))
     columns[_FILLER] = filler
 
-    edges = _suffix_automaton(symbols.tolist())
-    moves = np.zeros((len(edges), width), np.int32)
-    for state, transitions in enumerate(edges):
-        for symbol, target in transitions.items():
-            moves[state, symbol] = 2 * width * target
+    moves = _suffix_automaton(symbols.tolist(), width)
+    moves *= 2 * width
     moves[0] += 1
-    moves = np.where(moves > 0, moves, moves[0])
-    moves[:, filler] = 2 * width * np.arange(len(edges))
+    np.copyto(moves, moves[0].copy(), where=moves == 0)
+    moves[:, filler] = 2 * width * np.arange(len(moves))
     return columns, moves.reshape(-1)
 
 
@@ -194,7 +189,8 @@ def _guess(texts: pa.Array, automata: list[tuple]) -> pa.Array:
         lengths = np.diff(offsets)
         first_block = offsets_of(-(-lengths // _BLOCK_BYTES))
         blocks = np.full(first_block[-1] * _BLOCK_BYTES, _FILLER, np.uint8)
-        blocks[ranges(first_block[:-1] * _BLOCK_BYTES, lengths)] = data
+        runs = np.column_stack([lengths, -lengths % _BLOCK_BYTES]).reshape(-1)
+        blocks[np.repeat(np.tile([True, False], len(lengths)), runs)] = data
         blocks = blocks.reshape(-1, _BLOCK_BYTES).T.copy()
         # A phrase is a place in the sample or else one plain byte, which puts samples of any size on a par.
         bits = np.array(

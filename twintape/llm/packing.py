@@ -84,8 +84,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
 
     def pack_group(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        # Arrow would otherwise keep what earlier groups and jobs have freed.
-        pa.default_memory_pool().release_unused()
         documents = []
         for batch in text_slices(rows.to_batches(), _SLICE_BYTES):
             ids, offsets = encoder.encode(batch["text"])

@@ -1,5 +1,7 @@
 """Handing texts to NumPy in batches of bounded size, and finding their words."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -63,9 +65,21 @@ def slice_bounds(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[
     return pairwise([0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(sizes)])
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Spark reuses its Python workers. Arrow and the C library would each keep what earlier tasks have freed, so that
+    the needs of a job's stages added up in a worker.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Batches cut down to about `limit` bytes of their column `text`."""
     for batch in batches:
+        release_memory()
         for start, end in slice_bounds(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[start:end]
 
@@ -75,6 +89,7 @@ def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str, text:
 
     @F.arrow_udf(result_type)
     def in_slices(texts: pa.Array) -> pa.Array:
+        release_memory()
         bounds = slice_bounds(pc.binary_length(texts).to_numpy())
         return pa.concat_arrays([function(texts[start:end]) for start, end in bounds])
 
