@@ -3,6 +3,8 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,25 @@ def test_random_mixtures_of_awkward_characters_encode_exactly(spark, path, ids_o
         assert [row.tolist() for row in np.split(ids, offsets[1:-1])] == [ids_of(text) for text in texts]
 
 
+def test_a_plain_word_goes_straight_to_the_model_and_only_once(spark, path, ids_of, monkeypatch):
+    encoder, tokenizer = CachingEncoder(spark, path), Mock(wraps=Tokenizer.from_file(path))
+    monkeypatch.setattr(encoder, "_tokenizer", lambda: tokenizer)
+    text = "Grüße from 1999, from 你好 it's"
+    for _ in range(2):
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
+    assert [call.args for call in tokenizer.encode.call_args_list] == [("'s",)]
+    assert tokenizer.model.tokenize.call_count == 6
+
+
+@pytest.mark.parametrize("entries", [1, 8, 1000])
+def test_ids_stay_exact_when_the_cache_collides_and_fills_up(spark, path, ids_of, monkeypatch, entries):
+    monkeypatch.setattr("twintape.llm.tokens._CACHE_ENTRIES", entries)
+    encoder = CachingEncoder(spark, path)
+    mixtures = map(" ".join, product(["the", "qzxv", "погода", "12345", "don't"], repeat=3))
+    for text in ["", "".join(map(chr, range(0x3100))), *mixtures]:
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
+
+
 def test_other_kinds_of_tokenizer_are_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         CachingEncoder(spark, tokenizer_file("word_bpe_49k.json"))

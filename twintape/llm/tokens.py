@@ -8,6 +8,7 @@ broadcast table of the frequent ones, then in a cache of the Python worker. Only
 import json
 import os
 from collections.abc import Iterator
+from itertools import chain, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -17,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from twintape.llm.arrays import (
     distinct,
@@ -33,13 +35,17 @@ from twintape.llm.text import SPACE, map_texts, text_slices, whole_text
 
 BYTE_BPE = "byte_bpe_50k.json"
 
-# A worker keeps two generations of this many encoded pre-tokens, about 20 MB each.
-_CACHE_ENTRIES = 150_000
+# A worker's cache has this many places, and room for so many ids to each: 32 MB, however long the pre-tokens are.
+_CACHE_ENTRIES = 1 << 20
+_IDS_PER_ENTRY = 4
 _SAMPLING_TASKS = 8
 
 _LETTER, _DIGIT, _OTHER, _BLANK = range(4)
 # A character belongs to the class of the one that it forms a single pre-token with.
 _CLASS_PROBES = {_LETTER: "a", _DIGIT: "1", _OTHER: "!"}
+# In the vocabulary a printable byte stands for itself, and the others for the code points from 256 on, in order.
+_IS_PRINTABLE = np.isin(np.arange(256), [ord(character) for character in ByteLevel.alphabet()])
+_BYTE_SPELLINGS = np.where(_IS_PRINTABLE, np.arange(256), 255 + np.cumsum(~_IS_PRINTABLE)).astype("<u2")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -55,11 +61,41 @@ class PreTokens(NamedTuple):
     hashes: np.ndarray
     offsets: np.ndarray
 
-    def strings(self, positions: np.ndarray) -> list[str]:
-        """The text of some pre-tokens."""
+    def contents(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of some pre-tokens as a ragged array."""
         lengths = self.bounds[positions + 1] - self.bounds[positions]
-        content = self.data[ranges(self.bounds[positions], lengths)]
-        return to_binary(content, offsets_of(lengths)).cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        return self.data[ranges(self.bounds[positions], lengths)], offsets_of(lengths)
+
+
+class _Cache:
+    """The ids of pre-tokens, in arrays of fixed size. A hash has one place, and takes it from an earlier one."""
+
+    def __init__(self, entries: int) -> None:
+        self._keys = np.zeros(entries, np.uint64)
+        self._starts, self._counts = np.zeros((2, entries), np.int32)
+        self._ids = np.empty(entries * _IDS_PER_ENTRY, np.uint32)
+        self._used = 0
+
+    def get(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the known hashes end to end, and how many each hash has: 0 if it is unknown."""
+        places = self._places(keys)
+        counts = self._counts[places] * (self._keys[places] == keys)
+        return self._ids[ranges(self._starts[places], counts)], counts
+
+    def put(self, keys: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> None:
+        """Remember a ragged array of ids, if it can fit. A full cache starts afresh."""
+        if len(ids) > len(self._ids):
+            return
+        if self._used + len(ids) > len(self._ids):
+            self._counts[:], self._used = 0, 0
+        places, rows = np.unique(self._places(keys), return_index=True)
+        self._keys[places] = keys[rows]
+        self._starts[places], self._counts[places] = self._used + offsets[rows], np.diff(offsets)[rows]
+        self._ids[self._used : self._used + len(ids)] = ids
+        self._used += len(ids)
+
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        return (keys % len(self._keys)).view(np.int64)
 
 
 class CachingEncoder:
@@ -76,7 +112,7 @@ class CachingEncoder:
         if splitter.get("type") != "ByteLevel" or not is_plain or definition["normalizer"]:
             raise ValueError(f"{path} is not a byte-level BPE tokenizer without a normalizer or prefix space")
         self._special_strings = [token["content"] for token in definition["added_tokens"]]
-        self._worker = spark.sparkContext.broadcast({"definition": json.dumps(definition), "recent": {}, "older": {}})
+        self._worker = spark.sparkContext.broadcast({"definition": json.dumps(definition)})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The unsigned 32-bit ids of each text, as a ragged array."""
@@ -111,17 +147,38 @@ class CachingEncoder:
     def encode_pre_tokens(self, pre_tokens: PreTokens, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some pre-tokens as a ragged array, from the worker's cache as far as possible."""
         worker = self._worker.value
-        if len(worker["recent"]) > _CACHE_ENTRIES:
-            worker["recent"], worker["older"] = {}, worker["recent"]
-        recent, older = worker["recent"], worker["older"]
-        keys = pre_tokens.hashes[positions].tolist()
-        encoded = [recent.get(key) or older.get(key) for key in keys]
-        misses = [place for place, ids in enumerate(encoded) if ids is None]
-        tokenizer = self._tokenizer()
-        for place, text in zip(misses, pre_tokens.strings(positions[misses]), strict=True):
-            encoded[place] = np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
-        recent.update(zip(keys, encoded, strict=True))
-        return from_binary(pa.array(encoded, pa.large_binary()), np.uint32)
+        if "cache" not in worker:
+            worker["cache"] = _Cache(_CACHE_ENTRIES)
+        keys = pre_tokens.hashes[positions]
+        known_ids, counts = worker["cache"].get(keys)
+        is_miss = counts == 0
+        new_ids, new_offsets = self._encode_anew(*pre_tokens.contents(positions[is_miss]))
+        worker["cache"].put(keys[is_miss], new_ids, new_offsets)
+        counts[is_miss] = np.diff(new_offsets)
+        is_new = np.repeat(is_miss, counts)
+        ids = np.empty(len(is_new), np.uint32)
+        ids[is_new], ids[~is_new] = new_ids, known_ids
+        return ids, offsets_of(counts)
+
+    def _encode_anew(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokenizer's ids for a ragged array of pre-tokens.
+
+        Only those in which `split` may have left a cut take its whole path. The others go straight to its model,
+        which is several times faster.
+        """
+        tokenizer, texts = self._tokenizer(), to_binary(data, offsets).cast(pa.string())
+        may_cut = (data == ord("'")) | (data >= 0x80) & (self._classes(data) == _BLANK)
+        is_uncut = row_sums(may_cut.astype(np.int32), offsets) > 0
+        for special in self._special_strings:
+            is_uncut |= pc.match_substring(texts, special).to_numpy(zero_copy_only=False)
+        tokenize, spelled = tokenizer.model.tokenize, _BYTE_SPELLINGS[data].tobytes().decode("utf-16-le")
+        encoded = [
+            tokenizer.encode(data[start:end].tobytes().decode(), add_special_tokens=False).ids
+            if uncut
+            else [token.id for token in tokenize(spelled[start:end])]
+            for (start, end), uncut in zip(pairwise(offsets.tolist()), is_uncut.tolist(), strict=True)
+        ]
+        return np.fromiter(chain.from_iterable(encoded), np.uint32), offsets_of([len(ids) for ids in encoded])
 
     def _tokenizer(self) -> Tokenizer:
         worker = self._worker.value
