@@ -14,7 +14,7 @@ from twintape.session import setting
 from tests.llm.corpus import documents
 
 
-def test_a_worker_returns_what_earlier_work_has_freed(spark):
+def test_a_worker_returns_what_earlier_work_has_freed():
     held = []
 
     def resident_mb():
@@ -25,8 +25,9 @@ def test_a_worker_returns_what_earlier_work_has_freed(spark):
         held.extend([np.ones(1 << 16, np.uint8) for _ in range(2000)][::-100])
         return pa.array([[before, resident_mb()]])
 
-    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 1):
-        sizes = documents(["one", "two"]).coalesce(1).select(map_texts(leave_holes, "array<bigint>")).collect()
+    docs = documents(["one", "two"]).coalesce(1)
+    with setting(docs.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", 1):
+        sizes = docs.select(map_texts(leave_holes, "array<bigint>")).collect()
     ((_, after_first),), ((before_second, _),) = sizes
     assert before_second < after_first - 80
 

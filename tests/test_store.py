@@ -1,6 +1,7 @@
 """Stored tables: merging, merging again, and carrying on after a stop."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from twintape import plans
 from twintape.plans.stored_bars import bar_table
@@ -44,6 +45,28 @@ def test_a_merge_shuffles_the_stored_history_only_if_its_keys_are_too_many_to_br
     assert (shuffled_bytes(spark, merge) < 20_000) == can_broadcast
 
 
+def test_a_revision_spills_none_of_the_rows_that_it_carries_over(spark, out):
+    def spilled_bytes():
+        context = spark._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        jobs = spark.sparkContext.statusTracker()
+        stages = jobs.getJobInfo(max(jobs.getJobIdsForGroup())).stageIds
+        return context.statusStore().lastStageAttempt(max(stages)).diskBytesSpilled()
+
+    rows = spark.range(20_000).withColumn("day", F.date_add(F.lit(day(1)), (F.col("id") % 90).cast("int")))
+    table, revised = Table(spark, out, by_month("day")), rows.where("id IN (0, 40, 80)")
+    table.overwrite(rows.withColumn("is_revised", F.lit(False)))
+    # This makes a sort of over 1000 rows spill, as if they didn't fit into memory.
+    tasks, limit = spark._jsc.sc().env().conf(), "spark.shuffle.spill.numElementsForceSpillThreshold"
+    tasks.set(limit, "1000")
+    try:
+        table.replace(revised, revised.withColumn("is_revised", F.lit(True)))
+    finally:
+        tasks.remove(limit)
+    assert spilled_bytes() == 0
+    assert_same_rows(table.read(), rows.withColumn("is_revised", F.expr("id IN (0, 40, 80)")))
+
+
 def test_a_stored_trade_stays_even_where_a_page_disagrees(spark, landing, out):
     land(landing, "anchor_trades", [(5, "AB", 1.0, 1.0, 1.0, epoch_ms(at(5)), True, True)] * 2)
     land(landing, "target_trades", [])

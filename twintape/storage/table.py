@@ -26,8 +26,9 @@ _PART = "part"
 _LABEL_SEPARATOR = "~"
 # Each addition to a partition brings files of its own. After this many, the next rewrite gathers them.
 _MAX_ADDITIONS = 8
-# A task sorts the rows that it carries over. So much Parquet still fits into its memory when unpacked.
+# A task carries over this much Parquet, a few files. With a file open for each one's partition, it needn't sort.
 _CARRIED_PER_TASK = "32m"
+_OPEN_FILES = 16
 
 
 class Partitioning(NamedTuple):
@@ -207,14 +208,23 @@ class Table:
 
     def _publish(self, rows: DataFrame, kept_pieces: list[list[str]], carried: DataFrame | None = None) -> None:
         """Publish `rows`, which are shuffled into their partitions, and `carried` rows, which come from theirs."""
-        columns, labels = zip(*self._layout, strict=True)
-        label = F.concat_ws(_LABEL_SEPARATOR, *map(F.expr, labels))
         # Rebalancing gives a small partition one file and splits a large one. Small files cost as much to open as
         # large ones, so all cores take part however few the bytes are.
-        laid_out = rows.withColumn(_PART, label).hint("rebalance", _PART)
-        if carried is not None:
-            laid_out = carried.withColumn(_PART, label).unionByName(laid_out)
-        laid_out = laid_out.sortWithinPartitions(_PART, *columns)
+        laid_out = self._labelled(rows).hint("rebalance", _PART).sortWithinPartitions(*self._order())
+        if carried is None:
+            self._write(laid_out, kept_pieces)
+            return
+        with setting(carried.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES):
+            self._write(self._labelled(carried).unionByName(laid_out), kept_pieces, is_gathered=False)
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_PART, F.concat_ws(_LABEL_SEPARATOR, *(F.expr(level.label) for level in self._layout)))
+
+    def _order(self) -> list[str]:
+        return [_PART, *(level.column for level in self._layout)]
+
+    def _write(self, laid_out: DataFrame, kept_pieces: list[list[str]], is_gathered: bool = True) -> None:
+        """Publish labelled rows from the tasks that they are in."""
         all_cores = setting(laid_out.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
         with all_cores, self._editions.publish() as draft:
             laid_out.write.partitionBy(_PART).parquet(f"{draft.path}/rows", compression="zstd")
@@ -225,7 +235,7 @@ class Table:
             ]
             pieces, additions = kept_pieces + written, self._additions()
             additions.update(partition for partition, _ in written)
-            ungathered = kept_pieces if carried is None else pieces
+            ungathered = kept_pieces if is_gathered else pieces
             contents = {
                 "schema": laid_out.drop(_PART).schema.jsonValue(),
                 "layout": self._layout,
